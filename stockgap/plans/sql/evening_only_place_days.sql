@@ -1,0 +1,9 @@
+-- uses: lots
+SELECT
+    ddate, similars_code, depts, storage_code, goods_groups, region,
+    count(*) FILTER (NOT late) AS morning_rows,
+    count(*) FILTER (late) AS evening_rows,
+    coalesce(sum(available) FILTER (late), 0) AS closing
+FROM lots
+WHERE counted
+GROUP BY ALL
