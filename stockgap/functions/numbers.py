@@ -23,6 +23,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """``value`` limited to the range from ``low`` to ``high``; ``low`` if it is null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def floor_quotient(numerator: Column, denominator: Column) -> Column:
     """The exact quotient rounded down, for a positive denominator."""
     return F.call_function("div", numerator - F.pmod(numerator, denominator), denominator)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from stockgap.folders import Location
 from stockgap.schemas import PRICE_HISTORY, STORED_MART
 from stockgap.sinks.load_log import LoadLog
 from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.sources.tables import Sources
 
+PRICE_TABLE = "price_history"
+MART_TABLE = "shortage_mart"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -23,8 +29,8 @@ class Warehouse:
     def at(cls, root: Location) -> Warehouse:
         """The warehouse kept in a folder, which need not exist yet."""
         return cls(
-            prices=PartitionedTable(root / "price_history", PRICE_HISTORY),
-            mart=PartitionedTable(root / "shortage_mart", STORED_MART),
+            prices=PartitionedTable(root / PRICE_TABLE, PRICE_HISTORY),
+            mart=PartitionedTable(root / MART_TABLE, STORED_MART),
             load_log=LoadLog(root / "price_loads"),
         )
 
@@ -40,6 +46,20 @@ class Warehouse:
             return sources
         return sources.replacing(price_history=self.prices.read())
 
+    def day_totals(self) -> DataFrame:
+        """Control totals of both tables per day, to verify a restart or compare two warehouses."""
+        prices = self.prices.read().withColumn("table_name", F.lit(PRICE_TABLE))
+        mart = self.mart.read().withColumn("table_name", F.lit(MART_TABLE))
+        return (
+            prices.unionByName(mart, allowMissingColumns=True)
+            .groupBy("table_name", "ddate")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum("price_buy_nonds").alias("net_sum"),
+                F.sum("price_buy_snds").alias("gross_sum"),
+            )
+        )
+
     @property
     def _adopted(self) -> Location:
         return self.prices.location / "_ADOPTED"
