@@ -65,7 +65,8 @@ def join_priced_items(rows: DataFrame, items: DataFrame, prices: DataFrame) -> D
     to the items first, so that the far more numerous rows go through one join instead of two.
     """
     periods = lookup(items, to_periods(prices, ["i_code"], "price_date"), ["i_code"])
-    return join_periods(rows, periods, ["similars_code"], "ddate", "inner")
+    # Spark cannot size the periods in advance, and might broadcast the rows if left to choose.
+    return join_periods(rows, periods.hint("shuffle_hash"), ["similars_code"], "ddate", "inner")
 
 
 def with_net_price(rows: DataFrame, dictionary: DataFrame, price_history: DataFrame) -> DataFrame:
