@@ -7,6 +7,7 @@ from stockgap.functions.days import arrived_in_time
 from stockgap.functions.labels import is_short
 from stockgap.functions.numbers import or_zero, total
 from stockgap.plans.catalog import item_counts
+from stockgap.plans.mart import unpriced_mart
 from stockgap.plans.positions import is_planned, measure_positions
 from stockgap.plans.purchases import CODE_DAY, listed_days
 from stockgap.plans.stock import (
@@ -17,7 +18,7 @@ from stockgap.plans.stock import (
     is_counted,
     with_region,
 )
-from stockgap.rules import STANDARD, Rules
+from stockgap.rules import LEGACY, STANDARD, Rules
 from stockgap.sources.tables import Sources
 
 
@@ -87,3 +88,25 @@ def drift(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
         is_short(old_amount, old_buffer, rules).cast("int").alias("old_no_product"),
         is_short(new_amount, new_buffer, rules).cast("int").alias("new_no_product"),
     )
+
+
+def legacy_differences(sources: Sources) -> DataFrame:
+    """Per day and management, the mart's short rows and stock beside the legacy statement's.
+
+    Pharmacy managements differ by the morning stock that it lost, the others by its misspelt label.
+    """
+
+    def totals(rules: Rules, prefix: str) -> DataFrame:
+        copies = F.col("copies")
+        return (
+            unpriced_mart(sources, rules)
+            .groupBy("ddate", "management")
+            .agg(
+                F.sum(copies).alias("mart_rows"),
+                F.sum(copies * F.col("no_product")).alias(f"{prefix}short_rows"),
+                F.sum(copies * F.col("amount")).alias(f"{prefix}amount"),
+            )
+        )
+
+    shared = ["ddate", "management", "mart_rows"]
+    return totals(STANDARD, "").join(totals(LEGACY, "legacy_"), shared)

@@ -50,3 +50,8 @@ def mart_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions left wrong because rows came after their day's last refresh."""
     return with_doubles(mart.drift(Sources.from_folder(spark, data_dir)))
+
+
+def mart_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's figures move when the legacy statement's two faults are put right."""
+    return with_doubles(mart.legacy_differences(Sources.from_folder(spark, data_dir)))

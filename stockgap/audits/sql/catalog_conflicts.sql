@@ -13,7 +13,8 @@ SELECT similars_code, 'mixed_label'
 FROM private_items JOIN product_dictionary USING (similars_code)
 WHERE stm IS DISTINCT FROM 'СТМ'
 UNION
-SELECT similars_code, 'not_in_master' FROM private_items ANTI JOIN product_master USING (similars_code)
+SELECT similars_code, 'not_in_master'
+FROM private_items ANTI JOIN product_master USING (similars_code)
 UNION
 SELECT similars_code, 'several_master_rows'
 FROM product_master SEMI JOIN private_items USING (similars_code)

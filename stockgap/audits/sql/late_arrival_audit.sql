@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT 'stock_snapshots' AS table_name, snapshot_ts::DATE AS ddate, loaded_at FROM stock_snapshots
+    SELECT 'stock_snapshots' AS table_name, snapshot_ts::DATE AS ddate, loaded_at
+    FROM stock_snapshots
     UNION ALL
     SELECT 'buffer_targets', ddate, loaded_at FROM buffer_targets
     UNION ALL

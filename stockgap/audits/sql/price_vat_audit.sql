@@ -3,7 +3,8 @@ WITH rated AS (
         *,
         (price_buy_nonds * 100)::HUGEINT AS net_cents,
         (price_buy_snds * 100)::HUGEINT - net_cents AS vat_cents,
-        100 * abs(vat_cents) // net_cents + (2 * (100 * abs(vat_cents) % net_cents) >= net_cents)::INT
+        100 * abs(vat_cents) // net_cents
+            + (2 * (100 * abs(vat_cents) % net_cents) >= net_cents)::INT
             AS magnitude,
         CASE WHEN price_buy_snds > 0 THEN (sign(vat_cents) * magnitude)::BIGINT END AS vat_percent
     FROM price_history

@@ -10,7 +10,8 @@ FROM (
         'stock_snapshots' AS table_name,
         snapshot_ts::DATE AS ddate,
         row_number() OVER (
-            PARTITION BY snapshot_ts, similars_code, depts, storage_code, goods_groups, amount, reserve
+            PARTITION BY
+                snapshot_ts, similars_code, depts, storage_code, goods_groups, amount, reserve
         ) AS copy_no,
         amount IS NULL OR reserve IS NULL AS has_null,
         amount < 0 OR reserve < 0 OR reserve > amount AS invalid

@@ -50,8 +50,8 @@ class Location:
     def copy_to(self, target: Location) -> None:
         """Copy this file, leaving it in place."""
         files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        delete_source = False
-        files.copy(self._fs, self._path, target._fs, target._path, delete_source, self._fs.getConf())
+        delete_source, settings = False, self._fs.getConf()
+        files.copy(self._fs, self._path, target._fs, target._path, delete_source, settings)
 
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[Location]:

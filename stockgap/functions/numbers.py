@@ -28,6 +28,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def middle(a: Column, b: Column, c: Column) -> Column:
+    """The median of three values, which ignores one that is far off."""
+    return clamp(a, F.least(b, c), F.greatest(b, c))
+
+
 def floor_quotient(numerator: Column, denominator: Column) -> Column:
     """The exact quotient rounded down, for a positive denominator."""
     return F.call_function("div", numerator - F.pmod(numerator, denominator), denominator)

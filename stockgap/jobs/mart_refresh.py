@@ -39,7 +39,7 @@ def refresh(
     lookback_days: int | None = None,
     rules: Rules = STANDARD,
 ) -> list[date]:
-    """Replace the ``lookback_days`` (default: the rules') before ``run_date``; return those days."""
+    """Replace the ``lookback_days`` (default: the rules') before ``run_date``, and return them."""
     return backfill(sources, mart, [run_date], lookback_days, rules)
 
 
@@ -82,4 +82,5 @@ def restate_prices(price_history: DataFrame, mart: PartitionedTable, since: Mome
 
 def _reprice(rows: DataFrame, prices: DataFrame) -> DataFrame:
     by_item = prices.withColumnRenamed("i_code", "priced_item")
-    return zero_missing_prices(asof_left_join(rows, by_item, ["priced_item"], "ddate", "price_date"))
+    priced = asof_left_join(rows, by_item, ["priced_item"], "ddate", "price_date")
+    return zero_missing_prices(priced)

@@ -140,4 +140,5 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[S
 
 
 def _scheduled_runs(first_day: Moment, last_day: Moment) -> list[datetime]:
-    return [datetime.combine(day, STANDARD.refresh_time) for day in days_between(first_day, last_day)]
+    days = days_between(first_day, last_day)
+    return [datetime.combine(day, STANDARD.refresh_time) for day in days]

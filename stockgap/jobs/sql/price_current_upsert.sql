@@ -7,5 +7,6 @@ FROM (
     FROM waiting_files JOIN clean_sheet_rows USING (file_id)
 )
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY i_code ORDER BY ddate DESC, load_date DESC, price_buy_snds DESC, price_buy_nonds DESC
+    PARTITION BY i_code
+    ORDER BY ddate DESC, load_date DESC, price_buy_snds DESC, price_buy_nonds DESC
 )

@@ -18,6 +18,6 @@ SELECT
     run_time,
     run_time::DATE AS run_date,
     file_id,
-    CASE WHEN file_id IS NULL THEN 'skipped' WHEN has_rows THEN 'loaded' ELSE 'failed' END AS outcome
+    CASE has_rows WHEN true THEN 'loaded' WHEN false THEN 'failed' ELSE 'skipped' END AS outcome
 FROM steps
 WHERE run_time >= (SELECT first_run FROM run_period)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.labels import is_evening
-from stockgap.functions.numbers import clamp, or_zero
+from stockgap.functions.numbers import clamp, middle, or_zero
 from stockgap.operators.joins import lookup
 from stockgap.plans.stock import CODE_PLACE, PLACE_DAY
 from stockgap.rules import STANDARD, Rules
@@ -43,11 +43,12 @@ def score_snapshots(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .withColumn("evening", is_evening(F.col("snapshot_ts"), rules))
     )
     expected, score = F.col("expected"), F.col("score")
+    nearest_plausible = F.when(amount.isNotNull(), clamp(amount, F.col("low"), F.col("high")))
     distance = or_zero(F.abs(amount - expected) / F.col("usual_step"))
     outlier = F.when(score >= SUSPECT_SCORE, F.when(amount > expected, "spike").otherwise("dip"))
     return (
         lookup(totals, _plausible_ranges(totals), _HALF_DAY)
-        .withColumn("expected", F.when(amount.isNotNull(), clamp(amount, F.col("low"), F.col("high"))))
+        .withColumn("expected", nearest_plausible)
         .withColumn("score", distance + F.nvl2("fault", F.lit(SUSPECT_SCORE), F.lit(0)))
         .withColumn("finding", F.coalesce("fault", outlier))
         .select("snapshot_ts", *CODE_PLACE, "amount", "expected", "usual_step", "score", "finding")
@@ -62,26 +63,31 @@ def _plausible_ranges(totals: DataFrame) -> DataFrame:
     """
     place = Window.partitionBy(*CODE_PLACE)
     in_order = place.orderBy("ddate", "evening")
-    level, before, after = F.col("level"), F.col("before"), F.col("after")
-    # At either end of a series, a delivery cannot be told from an error by its single neighbour.
-    low = F.least(or_zero(before), or_zero(after))
-    high = F.greatest(F.coalesce(before, "high_level"), F.coalesce(after, "high_level"))
-    ceiling = (F.greatest("high_level", F.lit(0)) + F.col("usual_step")) * GREATEST_RISE
+    level, high_level = F.col("level"), F.col("high_level")
+    before, after = ([step(level, n).over(in_order) for n in (1, 2, 3)] for step in (F.lag, F.lead))
+    # The median of each side speaks for it where the nearest neighbour is an error itself.
+    witnesses = [before[0], after[0], middle(*before), middle(*after)]
+    # At either end of a series, one side alone cannot tell a delivery from an error.
+    at_end = before[0].isNull() | after[0].isNull()
+    usual_step = F.greatest(F.percentile("step", 0.75).over(place), F.lit(1))
+    ceiling = (high_level + F.col("usual_step")) * GREATEST_RISE
     return (
         totals.where(F.col("amount") >= 0)
         .groupBy(*_HALF_DAY)
         .agg(F.avg("amount").alias("level"))
-        .withColumns({"before": F.lag(level).over(in_order), "after": F.lead(level).over(in_order)})
         .withColumns(
             {
-                "high_level": F.percentile(level, 0.9).over(place),
-                "usual_step": F.greatest(F.percentile(F.abs(level - before), 0.75).over(place), F.lit(1)),
+                "step": F.abs(level - before[0]),
+                "low": F.when(at_end, 0).otherwise(F.least(*witnesses)),
+                "high": F.greatest(*witnesses),
+                "at_end": at_end,
             }
         )
+        .withColumns({"high_level": F.percentile(level, 0.9).over(place), "usual_step": usual_step})
         .select(
             *_HALF_DAY,
             "usual_step",
-            F.least(low, "high_level").alias("low"),
-            F.least(high, ceiling).alias("high"),
+            F.least("low", high_level).alias("low"),
+            F.least(F.greatest("high", F.when(F.col("at_end"), high_level)), ceiling).alias("high"),
         )
     )

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.numbers import clamp, or_zero
 
-REGULARISATION = 1e-3
+REGULARISATION = 1e-4
 
 
 def ramps(value: Column, knots: Sequence[float]) -> list[Column]:
@@ -33,7 +33,8 @@ def learn_chance(examples: DataFrame) -> Column:
     count, ones = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if ones in (0, count):
         return F.lit((ones + 1) / (count + 2))
-    model = LogisticRegression(regParam=REGULARISATION).fit(
+    # With few features, this solver's Newton steps need far fewer passes than gradient steps do.
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION).fit(
         labelled.select("label", array_to_vector(F.col("features")).alias("features"))
     )
     terms = [F.col("features")[n] * weight for n, weight in enumerate(model.coefficients.toArray())]

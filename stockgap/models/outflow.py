@@ -29,7 +29,7 @@ def forecast_outflow(
         .agg(
             ratio(F.sum("outflow"), F.count("*")).alias("history_mean"),
             F.median("outflow").alias("usual"),
-            F.collect_list(F.struct(weekday, F.col("outflow").cast("double").alias("outflow"))).alias("days"),
+            F.collect_list(F.struct(weekday, "outflow")).alias("days"),
         )
         .where(F.size("days") >= min_history)
     )

@@ -48,8 +48,8 @@ def shortage_risk(balance: DataFrame, predict_from: Moment, rules: Rules = STAND
         tomorrow == SATURDAY,
         tomorrow == SUNDAY,
     ]
-    in_stock = history.where(~is_flagged())
-    examples = checkpoint(in_stock.select(*POSITION, "label", feature_array(features).alias("features")))
+    in_stock = history.where(~is_flagged()).withColumn("features", feature_array(features))
+    examples = checkpoint(in_stock.select(*POSITION, "label", "features"))
     first_day = as_date(predict_from)
     risk = learn_chance(examples.where(F.col("ddate") < first_day - ONE_DAY))
     return examples.where(F.col("ddate") >= first_day).select(*POSITION, risk.alias("risk"))

@@ -13,7 +13,7 @@ from stockgap.plans.stock import REGION_CODE
 from stockgap.session import checkpoint
 
 TRAITS = ("short_share", "over_share", "mean_fill")
-SEEDS = (1, 2, 3)
+SEED = 1
 PROFILES_PER_TASK = 200_000
 
 
@@ -38,8 +38,8 @@ def behaviour_profiles(positions: DataFrame, min_days: int = 14) -> DataFrame:
 def segment_profiles(profiles: DataFrame, segments: int = 4) -> DataFrame:
     """Add each profile's k-means ``segment``, numbered from 0 by rising mean fill.
 
-    The tightest of a few seeded fits is kept. Its random start depends on the layout of the rows,
-    so they are laid out by their content and number alone, whatever the cluster.
+    Even a seeded start depends on the layout of the rows, so they are laid out by their content
+    and number alone, whatever the cluster.
     """
     profiles = checkpoint(profiles)
     count = profiles.count()
@@ -50,8 +50,7 @@ def segment_profiles(profiles: DataFrame, segments: int = 4) -> DataFrame:
         .sortWithinPartitions(*REGION_CODE)
         .withColumn("features", array_to_vector(F.array(*TRAITS)))
     )
-    fits = [KMeans(k=segments, seed=seed).fit(points) for seed in SEEDS]
-    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    clustered = KMeans(k=segments, seed=SEED).fit(points).transform(points)
     fills = clustered.groupBy("prediction").agg(F.avg("mean_fill").alias("fill")).collect()
     rising = [row.prediction for row in sorted(fills, key=lambda row: (row.fill, row.prediction))]
     segment = F.array_position(F.lit(rising), F.col("prediction")) - 1

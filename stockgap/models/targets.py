@@ -1,9 +1,9 @@
 """Recommended stock targets, which weigh shortages against the money tied up in stock.
 
 A target has to carry a region from placing one order until the order after it arrives. Demand over
-that time is learned from the region's outflow, and the time itself from its deliveries and from the
-purchase lists before them. How much of the demand's spread to cover is the newsvendor's question:
-stock is added until one more unit costs as much to hold as it saves in shortages.
+that time is learned from the region's outflow, and the wait for a refill from its purchase lists
+and deliveries. How much of the demand's spread to cover is the newsvendor's question: stock is
+added until one more unit costs as much to hold as it saves in shortages.
 """
 
 import math
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockgap.functions.numbers import clamp, or_zero, total
-from stockgap.plans.positions import daily_balance, is_planned
+from stockgap.functions.numbers import middle, or_zero, total
+from stockgap.plans.positions import daily_balance, is_flagged, is_planned
 from stockgap.plans.prices import with_net_price
-from stockgap.plans.purchases import listed_days
+from stockgap.plans.purchases import CODE_DAY, listed_days
 from stockgap.plans.stock import POSITION, REGION_CODE
 from stockgap.rules import STANDARD, Rules
 from stockgap.sources.tables import Sources
@@ -24,6 +24,8 @@ from stockgap.sources.tables import Sources
 OUTFLOW_CAP = 3
 # A rise in stock is a delivery if it is at least this share of the stock that it leads to.
 DELIVERY_SHARE = 0.2
+# Purchase lists name no region. A line is taken to be for a region filled to less than this.
+REORDER_FILL = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,11 @@ class Economics:
     """The assumptions behind a recommendation, which the buying team should set.
 
     Attributes:
-        lost_margin: the share of its net price that is lost on a unit that cannot be supplied.
+        lost_margin: the share of its net price that each unit of a shortage costs.
         lost_goodwill: the further cost of such a unit, in money. It favours cheap goods.
         yearly_holding: the share of its net price that holding a unit for a year costs.
-        cycle_days, lead_days: days between deliveries, and from order to delivery, assumed at
-            first. Each weighs as much as one observed delivery.
+        review_days: the days between two orders.
+        refill_days: the wait for a delivery assumed at first. It weighs as one observed wait.
         min_history: days of known outflow below which the current target is left alone.
         tolerance: the relative difference up to which a target is not worth changing.
     """
@@ -43,14 +45,17 @@ class Economics:
     lost_margin: float = 0.10
     lost_goodwill: float = 5.0
     yearly_holding: float = 0.30
-    cycle_days: float = 7.0
-    lead_days: float = 2.0
+    review_days: float = 7.0
+    refill_days: float = 2.0
     min_history: int = 14
     tolerance: float = 0.15
 
 
+USUAL_ECONOMICS = Economics()
+
+
 def recommend_targets(
-    sources: Sources, economics: Economics = Economics(), rules: Rules = STANDARD
+    sources: Sources, economics: Economics = USUAL_ECONOMICS, rules: Rules = STANDARD
 ) -> DataFrame:
     """For each planned region and code: a new target, the ``action``, and what led to it.
 
@@ -60,16 +65,14 @@ def recommend_targets(
     learned = _learn_series(daily_balance(sources, rules), sources.purchase_lists, economics)
     series = with_net_price(learned, sources.product_dictionary, sources.price_history)
 
-    days, outflow, current = F.col("refill_days"), F.col("daily_outflow"), F.col("current_buffer")
     price = F.when(F.col("net_price") > 0, F.col("net_price").cast("double"))
     shortage_cost = economics.lost_margin + or_zero(economics.lost_goodwill / price)
-    holding_cost = economics.yearly_holding * days / 365
-    spread = F.sqrt(days * F.col("outflow_variance") + outflow**2 * F.col("cycle_variance"))
-    # The quantile of a logistic distribution, which is close to the normal with heavier tails.
-    safety = spread * math.sqrt(3) / math.pi * F.greatest(F.log(shortage_cost / holding_cost), F.lit(0))
-    needed = F.ceil((outflow * days + safety) / (1 - 1 / rules.shortage_divisor))
+    odds = shortage_cost / (economics.yearly_holding * economics.review_days / 365)
+    usable_share = 1 - 1 / rules.shortage_divisor
+    needed = F.ceil(_demand_to_cover(odds, economics.review_days) / usable_share)
 
-    known = F.col("observed_days") >= economics.min_history
+    current, known = F.col("current_buffer"), F.col("observed_days") >= economics.min_history
+    recommended = F.when(known, F.greatest(needed, F.lit(1))).otherwise(current)
     change = F.col("recommended_buffer") - current
     action = (
         F.when(~known, "too_little_history")
@@ -77,7 +80,6 @@ def recommend_targets(
         .when(change > 0, "raise")
         .otherwise("lower")
     )
-    recommended = F.when(known, F.greatest(needed, F.lit(1))).otherwise(current)
     return series.withColumn("recommended_buffer", recommended).select(
         *REGION_CODE,
         "current_buffer",
@@ -86,22 +88,34 @@ def recommend_targets(
         "short_share",
         "daily_outflow",
         "refill_days",
-        (shortage_cost / (shortage_cost + holding_cost)).alias("service_level"),
+        (odds / (1 + odds)).alias("service_level"),
         price.alias("net_price"),
         (change * price).alias("capital_change"),
     )
 
 
-def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Economics) -> DataFrame:
-    """Outflow and refill statistics per region and code, as of its last planned ``ddate``."""
+def _demand_to_cover(odds: Column, review_days: float) -> Column:
+    """The demand until the next order arrives that has these odds of not being exceeded.
+
+    Demand is taken to be logistic, which is close to normal with heavier tails.
+    """
+    days, outflow = F.col("refill_days") + review_days, F.col("daily_outflow")
+    deviation = F.sqrt(days * F.col("outflow_variance") + outflow**2 * F.col("refill_variance"))
+    return outflow * days + deviation * math.sqrt(3) / math.pi * F.log(odds)
 
-    def with_prior(name: str, prior: float) -> Column:
-        return (total(name) + prior) / (F.count(name) + 1)
 
+def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Economics) -> DataFrame:
+    """Outflow and refill statistics per region and code, as of its last planned ``ddate``."""
+    quantities = [F.col(name).cast("double") for name in ("buffer", "amount", "outflow")]
+    listed = balance.join(listed_days(purchase_lists), list(CODE_DAY), "left")
+    days = listed.select(*POSITION, "no_product", "reported", "lines", *quantities)
     planned_day = F.when(is_planned(), F.col("ddate"))
-    refill_days = with_prior("cycle", economics.cycle_days) + with_prior("lead", economics.lead_days)
+    mean_wait, mean_square = (
+        (total(F.col("wait") ** power) + economics.refill_days**power) / (F.count("wait") + 1)
+        for power in (1, 2)
+    )
     return (
-        _mark_deliveries(_with_last_order(balance, purchase_lists))
+        _with_waits(days.withColumn("demand", _demand()))
         .groupBy(*REGION_CODE)
         .agg(
             F.max(planned_day).alias("ddate"),
@@ -110,43 +124,35 @@ def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Econ
             F.count("demand").alias("observed_days"),
             F.avg("demand").alias("daily_outflow"),
             F.var_pop("demand").alias("outflow_variance"),
-            refill_days.alias("refill_days"),
-            or_zero(F.var_pop("cycle")).alias("cycle_variance"),
+            mean_wait.alias("refill_days"),
+            F.greatest(mean_square - mean_wait**2, F.lit(0)).alias("refill_variance"),
         )
         .where(F.col("ddate").isNotNull())
     )
 
 
-def _with_last_order(balance: DataFrame, purchase_lists: DataFrame) -> DataFrame:
-    """Add ``ordered``, the last earlier day on which the code was on a purchase list."""
-    quantities = [F.col(name).cast("double") for name in ("buffer", "amount", "outflow")]
-    earlier = Window.partitionBy("similars_code").orderBy(F.unix_date("ddate"))
-    listed_day = F.when(F.col("lines") > 0, F.col("ddate"))
-    return (
-        balance.select(*POSITION, "no_product", *quantities)
-        .unionByName(listed_days(purchase_lists), allowMissingColumns=True)
-        .withColumn("ordered", F.max(listed_day).over(earlier.rangeBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("region").isNotNull())
-    )
+def _demand() -> Column:
+    """A day's outflow with errors capped; null if unknown, as it is when the shelf stood empty."""
+    outflow = F.col("outflow")
+    high_day = F.percentile(outflow, 0.9).over(Window.partitionBy(*REGION_CODE))
+    capped = F.least(outflow, OUTFLOW_CAP * F.greatest(high_day, F.lit(1)))
+    return F.when((outflow > 0) | ((outflow == 0) & (F.col("amount") > 0)), capped)
 
 
-def _mark_deliveries(days: DataFrame) -> DataFrame:
-    """Add each day's ``demand``, and on days of delivery the ``cycle`` and ``lead`` time in days."""
-    series = Window.partitionBy(*REGION_CODE)
-    in_order = series.orderBy("ddate")
-    amount, outflow, level = F.col("amount"), F.col("outflow"), F.col("level")
+def _with_waits(days: DataFrame) -> DataFrame:
+    """On days of delivery, add the ``wait`` since the region was first short or on a list."""
+    in_order = Window.partitionBy(*REGION_CODE).orderBy("ddate")
+    amount, level = F.col("amount"), F.col("level")
     # The median of three days removes one-day errors and silences, and keeps real steps.
     around = [F.coalesce(step(amount).over(in_order), amount) for step in (F.lag, F.lead)]
-    cap = OUTFLOW_CAP * F.greatest(F.percentile(outflow, 0.9).over(series), F.lit(1))
     delivered = (level > 0) & (level - F.lag(level).over(in_order) >= level * DELIVERY_SHARE)
-    last_delivery = F.max("delivery").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    answers_order = F.coalesce(F.col("ordered") >= F.col("last_delivery"), F.lit(True))
+    listed = (F.col("lines") > 0) & (amount < F.col("buffer") * REORDER_FILL)
+    wanted = F.when(F.col("reported") & (is_flagged() | listed), F.col("ddate"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    first_wanted = F.min(wanted).over(Window.partitionBy(*REGION_CODE, "cycle"))
     return (
-        days.withColumn("level", clamp(amount, F.least(*around), F.greatest(*around)))
-        # An empty shelf says nothing about demand.
-        .withColumn("demand", F.when((outflow > 0) | ((outflow == 0) & (amount > 0)), F.least(outflow, cap)))
+        days.withColumn("level", middle(amount, *around))
         .withColumn("delivery", F.when(delivered, F.col("ddate")))
-        .withColumn("last_delivery", last_delivery)
-        .withColumn("cycle", F.datediff("delivery", "last_delivery"))
-        .withColumn("lead", F.when(answers_order, F.datediff("delivery", "ordered")))
+        .withColumn("cycle", F.count("delivery").over(earlier))
+        .withColumn("wait", F.datediff("delivery", first_wanted))
     )

@@ -19,8 +19,9 @@ def estimate_gross(price_history: DataFrame, master: DataFrame, predict_from: Mo
     """
     net, gross = F.col("price_buy_nonds"), F.col("price_buy_snds")
     past = F.col("ddate") < as_date(predict_from)
-    factors = price_history.where(past & (net > 0)).withColumn("factor", F.round(ratio(gross, net), 2))
-    by_item = checkpoint(most_frequent(factors.where(F.col("factor") > 0), ["i_code"], "factor"))
+    rated = price_history.withColumn("factor", F.round(ratio(gross, net), 2))
+    examples = rated.where(past & (net > 0) & (F.col("factor") > 0))
+    by_item = checkpoint(most_frequent(examples, ["i_code"], "factor"))
 
     makers = most_frequent(master, ["i_code"], "concerns")
     by_maker = most_frequent(by_item.join(makers, "i_code"), ["concerns"], "factor")

@@ -1,13 +1,13 @@
 """Following links of any length in a number of passes that grows with its logarithm.
 
-Every pass is checkpointed, so plans stay short and a lost executor costs at most one pass.
+Every pass is written out, so plans stay short and a lost executor costs at most one pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.operators.joins import lookup
-from stockgap.session import checkpoint
+from stockgap.session import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = _simple_graph(edges)
     while not remaining.isEmpty():
-        merge = checkpoint(_merge_into_neighbours(remaining, seed=len(merges)))
+        merge = _merge_into_neighbours(remaining, seed=len(merges))
         merges.append(merge)
         remaining = _simple_graph(_relabel(_relabel(remaining, "a", merge), "b", merge))
     labels = remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return scratch_table(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,15 +59,18 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     """
     parent = F.coalesce("parent", "node")
     is_root = parent == F.col("node")
-    paths = checkpoint(
+    paths = scratch_table(
         links.select(
-            "node", parent.alias("root"), (~is_root).cast("long").alias("hops"), is_root.alias("done")
+            "node",
+            parent.alias("root"),
+            (~is_root).cast("long").alias("hops"),
+            is_root.alias("done"),
         )
     )
     open_before = None
     while (open_now := paths.where(~F.col("done")).count()) not in (0, open_before):
         onward = paths.select(F.col("node").alias("root"), F.struct("*").alias("onward"))
-        paths = checkpoint(
+        paths = scratch_table(
             lookup(paths, onward, ["root"]).select(
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),

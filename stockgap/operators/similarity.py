@@ -20,7 +20,7 @@ ROWS_PER_TILE = 1000
 def similar_sets(
     sets: DataFrame, min_overlap: int, min_jaccard: Fraction, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
-    """All pairs within a block that share ``min_overlap`` elements and ``min_jaccard`` of their union.
+    """The pairs of a block that share ``min_overlap`` elements and ``min_jaccard`` of their union.
 
     Args:
         sets: ``block``, a unique ``id``, and ``elements``, a short array of distinct integers.

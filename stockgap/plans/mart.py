@@ -50,6 +50,12 @@ def counted_mart(
     )
 
 
+def unpriced_mart(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
+    """The compact mart with all prices 0, which is cheaper and has the same rows and flags."""
+    no_prices = sources.price_history.limit(0)
+    return counted_mart(sources.replacing(price_history=no_prices), rules=rules)
+
+
 def mart_products(dictionary: DataFrame, master: DataFrame) -> DataFrame:
     """Each private-label item with each item-master row of its code."""
     shown = master.withColumnRenamed("i_code", "shown_item")

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockgap.functions.numbers import with_doubles
-from stockgap.plans import demand, mart, positions, stock
+from stockgap.plans import catalog, demand, mart, positions, stock
 from stockgap.rules import LEGACY
 from stockgap.sources.tables import Sources
 
 
+def stm_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The private-label range: each distinct code and item, with the code's number of items."""
+    return catalog.counted_items(Sources.from_folder(spark, data_dir).product_dictionary)
+
+
 def demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-region stock targets as classified demand rows for private-label items."""
     sources = Sources.from_folder(spark, data_dir)

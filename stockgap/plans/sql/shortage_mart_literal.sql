@@ -1,3 +1,37 @@
--- uses: evening_only_place_days as place_days, shortage_mart
-SELECT * REPLACE ((3 * amount < buffer)::INT AS no_product)
-FROM (SELECT * REPLACE (if(management IN ('ЦС_АБ', 'РС_АБ'), amount, 0) AS amount) FROM shortage_mart)
+-- uses: demand_rows, place_days, private_items, daily_prices
+WITH evening_stock AS (
+    SELECT ddate, region, similars_code, i_code, sum(coalesce(evening, 0)) AS total
+    FROM (
+        SELECT p.*
+        FROM place_days p
+        LEFT JOIN private_items i
+            ON p.similars_code = i.similars_code AND p.morning_rows > 0 AND p.evening_rows > 0
+    )
+    JOIN private_items USING (similars_code)
+    GROUP BY ALL
+),
+stocked AS (
+    SELECT d.*, if(management IN ('ЦС_АБ', 'РС_АБ'), coalesce(total, 0), 0) AS amount
+    FROM demand_rows d
+    LEFT JOIN evening_stock USING (ddate, region, similars_code)
+)
+SELECT
+    d.ddate,
+    d.management,
+    d.similars_code,
+    m.concerns,
+    m.concern_name,
+    m.main_concern_name,
+    m.i_code,
+    d.replenishment,
+    (3 * d.amount < d.buffer)::INT AS no_product,
+    d.sign_db,
+    coalesce(l.sign_defecture, 0) AS sign_defecture,
+    d.amount,
+    d.buffer,
+    coalesce(p.price_buy_nonds, 0) AS price_buy_nonds,
+    coalesce(p.price_buy_snds, 0) AS price_buy_snds
+FROM stocked d
+ASOF LEFT JOIN daily_prices p ON d.i_code = p.i_code AND d.ddate >= p.ddate
+JOIN product_master m ON m.similars_code = d.similars_code
+LEFT JOIN purchase_lists l ON l.similars_code = d.similars_code AND l.create_date::DATE = d.ddate

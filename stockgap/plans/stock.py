@@ -64,8 +64,12 @@ def half_days(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def merge_half_days(parts: DataFrame) -> DataFrame:
-    """Add up the results of ``half_days`` over separate batches of snapshots."""
-    return parts.groupBy(*PLACE_DAY).agg(*[F.sum(name).alias(name) for name in HALF_DAY_MEASURES])
+    """Add up the results of ``half_days`` over separate batches of snapshots.
+
+    The parts are condensed already, so one shuffle by day and code serves the regional sums too.
+    """
+    sums = [F.sum(name).alias(name) for name in HALF_DAY_MEASURES]
+    return parts.repartition("ddate", "similars_code").groupBy(*PLACE_DAY).agg(*sums)
 
 
 def close_days(halves: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -90,8 +90,8 @@ def abc_xyz(balance: DataFrame, dictionary: DataFrame, price_history: DataFrame)
     ranked = running_totals(
         codes, [], [F.desc("turnover"), "similars_code"], {"running": F.col("turnover")}
     )
-    percent_before, whole = (F.col("running") - F.col("turnover")) * 100, F.col("running_total")
-    abc = F.when(percent_before < whole * A_PERCENT, "A").when(percent_before < whole * B_PERCENT, "B")
+    before, whole = (F.col("running") - F.col("turnover")) * 100, F.col("running_total")
+    abc = F.when(before < whole * A_PERCENT, "A").when(before < whole * B_PERCENT, "B")
     variation = F.round("variation", 6)
     xyz = F.when(variation < X_VARIATION, "X").when(variation < Y_VARIATION, "Y")
     return ranked.select(

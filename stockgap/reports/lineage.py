@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockgap.functions.labels import is_short
+from stockgap.functions.numbers import total
 from stockgap.operators.graph import connected_components, follow_to_root
 from stockgap.operators.joins import lookup
 from stockgap.operators.pick import most_frequent
-from stockgap.rules import NO_ITEM
+from stockgap.plans.positions import gap, is_flagged
+from stockgap.rules import NO_ITEM, STANDARD, Rules
 from stockgap.session import checkpoint
 
 
@@ -39,6 +42,28 @@ def code_families(dictionary: DataFrame) -> DataFrame:
     return lookup(members, families, ["component"], "inner").drop("component", "items")
 
 
+def pooled_shortages(
+    positions: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """Days and regions where one of a family's several planned codes is short, judged as a whole.
+
+    ``no_product`` is 0 where the stock is there, only under another code.
+    """
+    families = code_families(dictionary).where(F.col("family_size") > 1)
+    return (
+        positions.join(families, "similars_code")
+        .groupBy("ddate", "region", "family_code")
+        .agg(
+            F.count("*").alias("planned_codes"),
+            F.count_if(is_flagged()).alias("short_codes"),
+            F.sum("buffer").alias("buffer"),
+            F.sum("amount").alias("amount"),
+        )
+        .where((F.col("planned_codes") > 1) & (F.col("short_codes") > 0))
+        .withColumn("no_product", is_short(F.col("amount"), F.col("buffer"), rules).cast("int"))
+    )
+
+
 def top_owners(master: DataFrame) -> DataFrame:
     """Each maker's ultimate owner and the steps to it; null where ownership runs in a circle.
 
@@ -52,3 +77,28 @@ def top_owners(master: DataFrame) -> DataFrame:
         F.col("root").alias("top_owner"),
         F.col("hops").cast("int"),
     )
+
+
+def owner_shortages(priced_positions: DataFrame, master: DataFrame) -> DataFrame:
+    """Positions, shortages and the worth of missing stock per month and ultimate owner.
+
+    A code with several makers' names counts for the first. Codes without a maker, or whose owners
+    run in a circle, are reported under a null owner, so the rows add up to all positions.
+    """
+    worth = F.when(is_flagged() & (F.col("net_price") > 0), gap() * F.col("net_price"))
+    names = master.groupBy("similars_code").agg(F.min("concern_name").alias("concern_name"))
+    return (
+        priced_positions.groupBy(F.trunc("ddate", "month").alias("month_start"), "similars_code")
+        .agg(
+            F.count("*").alias("position_count"),
+            F.count_if(is_flagged()).alias("short_count"),
+            total(worth).alias("gap_value"),
+        )
+        .join(lookup(names, top_owners(master), ["concern_name"]), "similars_code", "left")
+        .groupBy("month_start", "top_owner")
+        .agg(
+            F.count("*").alias("code_count"),
+            *[F.sum(name).alias(name) for name in ("position_count", "short_count", "gap_value")],
+        )
+        .withColumn("shortage_rate", F.col("short_count") / F.col("position_count"))
+    )

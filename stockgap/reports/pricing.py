@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockgap.functions.days import Moment, as_date, as_datetime
-from stockgap.functions.numbers import or_zero, ratio
+from stockgap.functions.days import Moment, as_date, as_datetime, wall_clock
+from stockgap.functions.numbers import or_zero
 from stockgap.jobs.price_load import newest_files
 from stockgap.operators.asof import asof_left_join
 from stockgap.operators.pick import greatest_row
 from stockgap.operators.running import running_totals
 from stockgap.plans.prices import (
     PRICE_COLUMNS,
-    clean_prices,
     daily_prices,
+    history_rows,
     is_usable,
     latest_prices,
 )
@@ -74,6 +74,18 @@ def weekly_index(
     )
 
 
+def staleness(priced_demand: DataFrame, stale_days: int = 14) -> DataFrame:
+    """Per day and management: demand rows with no price, or with one older than ``stale_days``."""
+    age = F.col("price_age_days")
+    return priced_demand.groupBy("ddate", "management").agg(
+        F.count("*").alias("demand_rows"),
+        F.count_if(age.isNull()).alias("unpriced_rows"),
+        F.count_if(age > stale_days).alias("stale_rows"),
+        F.avg(age).alias("mean_age_days"),
+        F.max(age).alias("max_age_days"),
+    )
+
+
 def pending_files(landing: TableLanding) -> DataFrame:
     """The files not yet loaded, in the order that runs would take them, with what each holds."""
     net = F.when(is_usable(), F.col("price_no_vat"))
@@ -101,10 +113,16 @@ def pending_files(landing: TableLanding) -> DataFrame:
     )
 
 
+def rows_to_load(landing: Landing, run_time: Moment) -> DataFrame:
+    """The cleaned and stamped rows of the file that a run at ``run_time`` would take."""
+    chosen = [file.file_id for file in newest_files(landing.files(), [as_datetime(run_time)])]
+    stamped = landing.sheet_rows(chosen).withColumn("run_time", wall_clock(run_time))
+    return history_rows(stamped, "run_time")
+
+
 def preview_load(landing: Landing, price_history: DataFrame, run_time: Moment) -> DataFrame:
     """Each item's net price before the run day, against the file that the run would load."""
-    chosen = [file.file_id for file in newest_files(landing.files(), [as_datetime(run_time)])]
-    offered = greatest_row(clean_prices(landing.sheet_rows(chosen)), ["i_code"], PRICE_COLUMNS)
+    offered = greatest_row(rows_to_load(landing, run_time), ["i_code"], PRICE_COLUMNS)
     in_force = latest_prices(price_history.where(F.col("ddate") < as_date(run_time)))
     net, old, new = F.col("price_buy_nonds"), F.col("old_net"), F.col("new_net")
     change = (

@@ -66,7 +66,7 @@ def transfers(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def flag_agreement(positions: DataFrame, purchase_lists: DataFrame) -> DataFrame:
-    """Per day, how many codes are short by the rule, by the buyers' flags, by both or by neither."""
+    """Per day, how many codes are short by the rule, by the buyers' flags, by both or neither."""
     short, flagged = F.col("short"), F.col("buyer_flag").eqNullSafe(1)
     both = F.count_if(short & flagged)
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockgap.folders import output_location
 from stockgap.functions.days import Moment
 from stockgap.functions.numbers import with_doubles
-from stockgap.plans.mart import counted_mart
+from stockgap.plans.demand import priced_demand
+from stockgap.plans.mart import counted_mart, unpriced_mart
 from stockgap.plans.positions import daily_balance, positions, priced_positions
 from stockgap.plans.stock import daily_flows, place_days
 from stockgap.reports import (
@@ -28,7 +29,7 @@ from stockgap.sources.tables import Sources
 
 def shortage_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's shortage rate by day, management and planning kind, with all subtotals."""
-    return dashboards.rate_cube(counted_mart(Sources.from_folder(spark, data_dir)))
+    return dashboards.rate_cube(unpriced_mart(Sources.from_folder(spark, data_dir)))
 
 
 def shortage_value_by_concern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +176,27 @@ def price_index_by_concern(
     )
 
 
+def price_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the prices behind each day's demand are, and how much of it has none."""
+    sources = Sources.from_folder(spark, data_dir)
+    return pricing.staleness(
+        priced_demand(sources.buffer_targets, sources.product_dictionary, sources.price_history)
+    )
+
+
 def price_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder's backlog, in the order that runs would take it."""
     return pricing.pending_files(TableLanding(Sources.from_folder(spark, data_dir)))
 
 
+def price_latest_batch(
+    spark: SparkSession, data_dir: str, run_time: Moment = "2024-03-01 06:12:00"
+) -> DataFrame:
+    """The history rows that a price load would write, without writing them."""
+    landing = TableLanding(Sources.from_folder(spark, data_dir))
+    return with_doubles(pricing.rows_to_load(landing, run_time))
+
+
 def price_file_diff(
     spark: SparkSession, data_dir: str, run_time: Moment = "2024-03-01 06:12:00"
 ) -> DataFrame:
@@ -197,3 +214,15 @@ def item_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def concern_top_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each maker's ultimate owner."""
     return lineage.top_owners(Sources.from_folder(spark, data_dir).product_master)
+
+
+def family_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a shortage stands once recoded goods are counted as one product."""
+    sources = Sources.from_folder(spark, data_dir)
+    return with_doubles(lineage.pooled_shortages(positions(sources), sources.product_dictionary))
+
+
+def shortage_by_top_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortage rate and value per month and ultimate owner, for talks with supplier groups."""
+    sources = Sources.from_folder(spark, data_dir)
+    return with_doubles(lineage.owner_shortages(priced_positions(sources), sources.product_master))

@@ -41,7 +41,7 @@ def availability(positions: DataFrame, lengths: Sequence[int] = (7, 28)) -> Data
 
 
 def zone_days(positions: DataFrame) -> DataFrame:
-    """Per week, region and code: the days spent empty, in each third of the target, and above it."""
+    """Per week, region and code: days spent empty, in each third of the target, and above it."""
     amount, buffer = F.col("amount"), F.col("buffer")
     zone = (
         F.when(amount <= 0, "empty")

@@ -13,7 +13,8 @@ flags AS (
     SELECT cut_hour, divisor, region, no_product, divisor * coalesce(stock, 0) < buffer AS short
     FROM (FROM positions, hours, divisors)
     LEFT JOIN (
-        SELECT cut_hour, ddate, region, similars_code, sum(closing) AS stock FROM places GROUP BY ALL
+        SELECT cut_hour, ddate, region, similars_code, sum(closing) AS stock
+        FROM places GROUP BY ALL
     ) USING (cut_hour, ddate, region, similars_code)
 )
 SELECT

@@ -48,6 +48,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for the passes of a loop.
+
+    A checkpoint inherits its plan's size estimate, which joins multiply, so in a loop the estimate
+    soon has millions of digits and stalls the planner. A written table has its true size.
+    """
+    path = new_scratch_dir(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

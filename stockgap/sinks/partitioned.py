@@ -45,7 +45,9 @@ class PartitionedTable:
         rows = spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
         return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None
+    ) -> None:
         """Make ``partitions`` (default: all) hold exactly their share of ``rows``.
 
         Old rows stay readable until the new ones are completely written. A partition that gets no

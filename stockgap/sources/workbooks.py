@@ -39,7 +39,7 @@ def decode_price_sheets(workbooks: DataFrame) -> DataFrame:
     workbook also gives one row without these, so that its ``status`` is known even if it is
     unusable: ``ok``, ``unreadable``, ``no_sheet``, ``no_column`` or ``empty``.
     """
-    headers = [re.compile(ITEM_HEADER), *(re.compile(rf"{h}\Z") for h in (GROSS_HEADER, NET_HEADER))]
+    headers = [re.compile(text) for text in (ITEM_HEADER, rf"{GROSS_HEADER}\Z", rf"{NET_HEADER}\Z")]
     row_type = pa.struct(to_arrow_schema(_CELLS))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

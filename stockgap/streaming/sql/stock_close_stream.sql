@@ -1,5 +1,6 @@
 -- uses: lots
-SELECT ddate, region, similars_code, coalesce(sum(closing), 0) AS amount, sum(n)::BIGINT AS row_count
+SELECT
+    ddate, region, similars_code, coalesce(sum(closing), 0) AS amount, sum(n)::BIGINT AS row_count
 FROM (
     SELECT
         ddate, region, similars_code, depts, storage_code, goods_groups,

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for name in SOURCE_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -25,6 +27,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
+    """A result in pandas, sorted and with floats for decimals."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return _normalised(table).to_pandas(date_as_object=False)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows. Order does not matter, but repeats do."""
     got = actual.toArrow()
@@ -39,13 +47,17 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(f.name, pa.float64() if pa.types.is_decimal(f.type) else f.type) for f in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _normalised(table: pa.Table) -> pa.Table:
     table = table.sort_by([(name, "ascending") for name in table.column_names])
     columns = [
         column.cast(pa.string()).cast(pa.float64()) if pa.types.is_decimal(column.type) else column
         for column in table.columns
     ]
-    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+    return pa.table(columns, names=table.column_names)
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _normalised(table).columns), strict=True))
 
 
 def _close(a: object, b: object) -> bool:

@@ -70,7 +70,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def sources_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Sources]:
+def sources_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Sources]:
     """Build sources from rows given by table name; the other tables are empty."""
     return lambda **tables: Sources.from_folder(
         spark, write_tables(tmp_path_factory.mktemp("sources"), **tables)

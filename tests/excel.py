@@ -20,7 +20,9 @@ def price_list(*rows: tuple) -> bytes:
     return workbook({"products_stm_only": dict(enumerate([HEADERS, *rows], start=1))})
 
 
-def workbook(sheets: dict[str, dict[int, tuple]], shared: bool = True, addressed: bool = True) -> bytes:
+def workbook(
+    sheets: dict[str, dict[int, tuple]], shared: bool = True, addressed: bool = True
+) -> bytes:
     """A workbook from each sheet's rows by number, with shared or inline strings."""
     strings: list[str] = []
 
@@ -44,9 +46,9 @@ def workbook(sheets: dict[str, dict[int, tuple]], shared: bool = True, addressed
 
     parts, entries, links = {}, "", [("strings", "sharedStrings", "/xl/strings.xml")]
     for number, (name, rows) in enumerate(sheets.items(), start=1):
-        data = "".join(row(*numbered) for numbered in rows.items())
+        data = f"<sheetData>{''.join(row(*numbered) for numbered in rows.items())}</sheetData>"
         path = f"worksheets/part{9 - number}.xml"
-        parts[f"xl/{path}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        parts[f"xl/{path}"] = f'<worksheet xmlns="{_MAIN}">{data}</worksheet>'
         entries += f'<sheet name="{name}" sheetId="{number}" r:id="s{number}"/>'
         links.append((f"s{number}", "worksheet", path))
     parts["xl/strings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'

@@ -97,8 +97,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         return rows + rng.sample(rows, count // 10)
 
     def some_lot(day: date) -> tuple:
-        amount, reserve = pick([0, 1, 2, 3, 3.33, 10, 40, -2, None]), pick([0, 0, 0, 1, 9, -1, None])
-        return lot(amount, pick(times), day, pick(codes), reserve, pick(places + uncounted), loaded(day))
+        amount = pick([0, 1, 2, 3, 3.33, 10, 40, -2, None])
+        reserve = pick([0, 0, 0, 1, 9, -1, None])
+        at, code, place = pick(times), pick(codes), pick(places + uncounted)
+        return lot(amount, at, day, code, reserve, place, loaded(day))
 
     def some_target(day: date) -> tuple:
         sizes = [3, 6, 9, 9.99, 10, 30, 30, 0.01, 0, -6, None]

@@ -73,17 +73,18 @@ def test_the_published_mart_is_what_the_daily_refreshes_leave(nine_days, output)
     assert by_day(replayed, "amount") == by_day(direct, "amount") == [(2, 11)]
 
 
-def test_a_loaded_price_shows_from_its_day_on_and_a_failed_run_changes_nothing(nine_days, warehouse):
+def test_a_price_shows_from_its_load_day_and_a_failed_run_changes_nothing(nine_days, warehouse):
     files = [(1, "p.xlsx", january(5)), (2, "empty.xlsx", january(7))]
     sources = nine_days(price_files=files, price_feed=sheet(1, ("A", 0, 2)))
     reports = [run_day(sources, TableLanding(sources), warehouse, run_on(day)) for day in (5, 6, 7)]
     assert [report.load.outcome for report in reports] == ["loaded", "skipped", "failed"]
-    assert (reports[2].failed, reports[2].load.file_name, reports[2].mart_days) == (True, "empty.xlsx", [])
+    last = reports[-1]
+    assert (last.failed, last.load.file_name, last.mart_days) == (True, "empty.xlsx", [])
     assert by_day(warehouse, "price_buy_nonds") == [(2, 1), (3, 1), (4, 1), (5, 2)]
 
 
 @pytest.mark.parametrize(("reloaded_item", "net"), [("A", 5), ("another", 1)])
-def test_a_reloaded_price_reaches_only_the_days_that_it_affects(nine_days, warehouse, reloaded_item, net):
+def test_a_reloaded_price_reaches_only_affected_days(nine_days, warehouse, reloaded_item, net):
     history = [price(1, day=january(1)), price(2, day=january(3)), price(3, day=january(8))]
     mart_refresh.rebuild(nine_days(price_history=history), warehouse.mart)
     before = data_files(warehouse.mart.location)
@@ -102,7 +103,7 @@ def test_a_reloaded_price_reaches_only_the_days_that_it_affects(nine_days, wareh
 
 
 @pytest.mark.parametrize("stopped_write", range(1, 6))
-def test_a_run_stopped_at_any_write_is_restarted_without_loss(nine_days, output, monkeypatch, stopped_write):
+def test_a_run_stopped_at_any_write_restarts_cleanly(nine_days, output, monkeypatch, stopped_write):
     sources = nine_days(
         price_history=[price(1, day=january(1)), price(7, day=january(5))],
         price_files=[(1, "older.xlsx", january(3)), (2, "newer.xlsx", january(4))],

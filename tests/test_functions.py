@@ -14,7 +14,8 @@ from tests.tables import lot
 
 
 @pytest.mark.parametrize(
-    "run", [date(2024, 3, 1), datetime(2024, 3, 1, 6, 12), "2024-03-01", "2024-03-01T00:12:00+03:00"]
+    "run",
+    [date(2024, 3, 1), datetime(2024, 3, 1, 6, 12), "2024-03-01", "2024-03-01T00:12:00+03:00"],
 )
 def test_window_is_the_days_before_the_run_day(run):
     assert window_days([run], 3) == [date(2024, 2, 27), date(2024, 2, 28), date(2024, 2, 29)]

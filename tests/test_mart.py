@@ -52,7 +52,7 @@ def test_without_stock_lines_or_price_a_target_is_short_with_zeros(one_code):
         pytest.param([lot(6, "08:00:00"), lot(5, place=(10, 34, 7))], 11, 0, id="place by place"),
         pytest.param([lot(6), lot(6), lot(9, reserve=None)], 12, 0, id="repeated lots add up"),
         pytest.param([lot(9, place=(10, 40, 7)), lot(9, place=(10, 31, 44))], 0, 1, id="uncounted"),
-        pytest.param([lot(8, place=(15, 34, 7)), lot(9, place=(15, 36, 7))], 8, 1, id="two regions"),
+        pytest.param([lot(8, place=(15, 34, 7)), lot(9, place=(15, 36, 7))], 8, 1, id="regions"),
     ],
 )
 def test_closing_stock_against_the_target(one_code, lots, amount, short):
@@ -79,9 +79,9 @@ def test_management_and_planning_kind(one_code):
 
 
 def test_only_private_label_codes_with_an_item_and_a_master_row_appear(sources_of):
-    dictionary = [entry(1), entry(1), entry(2, "-"), entry(3, None), entry(4, label="CTM"), entry(5)]
+    without_item = [entry(2, "-"), entry(3, None), entry(4, label="CTM")]
     sources = sources_of(
-        product_dictionary=dictionary,
+        product_dictionary=[entry(1), entry(1), *without_item, entry(5)],
         product_master=[product(code) for code in (1, 2, 3, 4, 6)],
         buffer_targets=[target(30, code=code) for code in range(1, 7)],
     )
@@ -100,7 +100,8 @@ def test_items_multiply_rows_and_stock_in_the_mart_but_not_in_positions(one_code
 
 
 def test_each_line_of_the_day_repeats_the_row(one_code):
-    lines = [line(1), line(1), line(0), line(None), line(1, day=DAY + timedelta(1)), line(code=None)]
+    unrelated = [line(1, day=DAY + timedelta(1)), line(code=None)]
+    lines = [line(1), line(1), line(0), line(None), *unrelated]
     mart = build_mart(one_code(purchase_lists=lines))
     assert rows_of(mart, "sign_defecture") == [(0,), (0,), (1,), (1,)]
 

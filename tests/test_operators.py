@@ -38,7 +38,10 @@ def test_tiled_join_meets_each_pair_once_and_spreads_a_single_key(spark):
 
 def test_asof_join_takes_the_latest_fact_not_after_each_row(spark):
     rng = random.Random(1)
-    history = {(rng.choice([*"abc", None]), rng.randrange(5, 25)): rng.choice([1, 2, None]) for _ in range(20)}
+    history = {
+        (rng.choice([*"abc", None]), rng.randrange(5, 25)): rng.choice([1, 2, None])
+        for _ in range(20)
+    }
     rows = [(rng.choice([*"abcd", None]), rng.randrange(30)) for _ in range(300)]
 
     def in_force(key, at):
@@ -107,9 +110,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((5000, n) for n in range(2000, 2500))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (7000, 7000), (7001, None)]
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in rows_of(connected_components(graph)):
         members[component].add(node)
-    assert sorted(members.values(), key=len) == [{-1, -2, -3}, set(chain), {5000, *range(2000, 2500)}]
+    ring, star = {-1, -2, -3}, {5000, *range(2000, 2500)}
+    assert sorted(members.values(), key=len) == [ring, set(chain), star]
     assert all(component in nodes for component, nodes in members.items())
 
 
@@ -139,7 +144,7 @@ def test_similar_sets_finds_every_pair(spark, min_overlap, min_jaccard, span):
     rng = random.Random(6)
     themes = [set(rng.sample(range(-5, span), rng.randrange(1, 18))) for _ in range(8)]
     sets = [
-        (rng.choice([1, 1, 2]), n, rng.choice(themes) ^ set(rng.sample(range(span), rng.randrange(5))))
+        (rng.choice([1, 1, 2]), n, rng.choice(themes) ^ set(rng.sample(range(span), n % 5)))
         for n in range(250)
     ]
     expected = [
@@ -152,4 +157,5 @@ def test_similar_sets_finds_every_pair(spark, min_overlap, min_jaccard, span):
         "block int, id long, elements array<int>",
     )
     assert len(expected) > 100
-    assert rows_of(similar_sets(frame, min_overlap, min_jaccard, rows_per_tile=3)) == sorted(expected)
+    found = similar_sets(frame, min_overlap, min_jaccard, rows_per_tile=3)
+    assert rows_of(found) == sorted(expected)

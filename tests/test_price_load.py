@@ -110,7 +110,8 @@ def test_an_empty_file_blocks_older_ones_but_not_newer_ones(landing_of, warehous
         ("loaded", 5),
         ("failed", 4),
     ]
-    assert [(day.day, net) for day, _, net in net_prices(warehouse)] == [(1, 1), (10, 3), (11, 2), (13, 5)]
+    stored = [(day.day, net) for day, _, net in net_prices(warehouse)]
+    assert stored == [(1, 1), (10, 3), (11, 2), (13, 5)]
 
 
 def test_of_two_runs_on_one_day_the_later_stands(landing_of, warehouse):
@@ -120,8 +121,10 @@ def test_of_two_runs_on_one_day_the_later_stands(landing_of, warehouse):
     assert net_prices(warehouse) == [(EARLIER, "old", 1), (DAY, "B", 2)]
 
 
-@pytest.mark.parametrize(("then", "loaded"), [(RUN, [(RUN, 1)]), (NEXT_RUN, [(RUN, 1), (NEXT_RUN, 2)])])
-def test_a_stopped_load_is_finished_with_its_own_file(landing_of, warehouse, monkeypatch, then, loaded):
+@pytest.mark.parametrize(
+    ("then", "loaded"), [(RUN, [(RUN, 1)]), (NEXT_RUN, [(RUN, 1), (NEXT_RUN, 2)])]
+)
+def test_a_stopped_load_keeps_to_its_file(landing_of, warehouse, monkeypatch, then, loaded):
     files = [(1, "first.xlsx", EARLIER), (2, "turned up since.xlsx", RUN)]
     feed = sheet(1, ("A", 1, 1)) + sheet(2, ("A", 2, 2))
 
@@ -163,7 +166,8 @@ def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path: Path
     deliver("broken.xlsx", b"code;gross;net", day=8)
     assert run(13) == "failed"
 
-    assert net_prices(warehouse) == [(DAY, "1234", 7), (DAY, "A", 10.25), (date(2024, 1, 12), "A", 12)]
+    stored = [(day.day, item, net) for day, item, net in net_prices(warehouse)]
+    assert stored == [(10, "1234", 7), (10, "A", 10.25), (12, "A", 12)]
     assert (archive / "прайс [1]_2024-01-10_06-12-00.xlsx").read_bytes() == first
     assert len(list(archive.glob("[!.]*.xlsx"))) == 2
     assert len(list(incoming.iterdir())) == 3

@@ -56,7 +56,7 @@ def test_an_emptied_day_can_be_filled_again_and_any_reader_opens_the_table(spark
 
 
 def test_a_failed_write_leaves_the_old_rows(table):
-    failing = table.read().withColumn("n", F.when(F.col("n") < 3, 0).otherwise(F.raise_error("lost")))
+    failing = table.read().withColumn("n", F.when(F.col("n") == 3, F.raise_error("lost")))
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
@@ -82,7 +82,7 @@ def test_a_merge_rewrites_only_its_buckets_and_a_step_counts_once(spark, output,
 
 
 @pytest.mark.parametrize(("next_step", "expected"), [("second", 2), ("third", 3)])
-def test_an_interrupted_merge_is_finished_by_the_next(spark, monkeypatch, sums, next_step, expected):
+def test_the_next_merge_finishes_an_interrupted_one(spark, monkeypatch, sums, next_step, expected):
     ones = spark.createDataFrame([(key, 1) for key in range(50)], KEYED)
     sums.merge(ones, "first")
 

@@ -59,7 +59,7 @@ def deliver(data_dir):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, data_dir, output, monkeypatch, name):
+def test_shuffled_batches_and_a_crash_change_nothing(spark, data_dir, output, monkeypatch, name):
     job, tables = JOBS[name], messy_tables(seed=2)
     streamed = {table: tables.pop(table) for table in job.inputs}
     write_tables(data_dir, **tables)
@@ -122,9 +122,11 @@ def test_a_days_newest_price_file_wins_and_is_recorded(spark, data_dir, output,
     job = LivePrices(output, Sources.from_folder(spark, str(data_dir)))
     newer = sheet(2, ("A", 0, 8), ("B", 0, 9), ("C", 0, None))
     deliver(job, price_files=[(2, "newer.xlsx", f"{DAY} 12:00:00")], price_feed=newer[:1])
-    deliver(job, price_files=[(1, "older.xlsx", f"{DAY} 11:00:00")], price_feed=sheet(1, ("A", 0, 5)))
+    older = sheet(1, ("A", 0, 5))
+    deliver(job, price_files=[(1, "older.xlsx", f"{DAY} 11:00:00")], price_feed=older)
     deliver(job, price_feed=newer[1:])
-    assert rows_of(job.table.read(), "ddate", "price_buy_nonds") == [(earlier, 1), (DAY, 8), (DAY, 9)]
+    stored = rows_of(job.table.read(), "ddate", "price_buy_nonds")
+    assert stored == [(earlier, 1), (DAY, 8), (DAY, 9)]
     assert rows_of(job.loaded_files.read(), "file_name", "rows_loaded") == [("newer.xlsx", 2)]
 
 

@@ -32,7 +32,8 @@ def workbooks_of(sources_of):
 def test_prices_survive_a_round_trip_in_every_layout(workbooks_of, output):
     rng = random.Random(1)
     rows = [(f" И<{n}>& ", rng.uniform(0, 1e4), rng.uniform(-1, 1e-6)) for n in range(6000)]
-    sheets = {"first": {1: HEADERS, 2: ("decoy", 1, 1)}, SHEET: dict(enumerate([HEADERS, *rows], 1))}
+    decoy = {1: HEADERS, 2: ("decoy", 1, 1)}
+    sheets = {"first": decoy, SHEET: dict(enumerate([HEADERS, *rows], start=1))}
     layouts = [workbook(sheets), workbook(sheets, shared=False), workbook(sheets, addressed=False)]
     assert rows_of(import_workbooks(workbooks_of(*layouts), output)) == [
         (number, row_no, *row) for number in (1, 2, 3) for row_no, row in enumerate(rows, start=2)
@@ -60,7 +61,7 @@ def test_only_numbers_are_prices_and_only_text_or_whole_numbers_are_codes(workbo
     blank = [(None, None, None, "a note"), ("", Raw("><f>1+1</f>"), Raw('t="b"><v>1</v>'))]
     workbooks = workbooks_of(price_list(*kept, *dropped, *blank))
     assert [row[2:] for row in rows_of(import_workbooks(workbooks, output))] == list(kept.values())
-    assert rows_of(check_workbooks(workbooks)) == [(1, "ok", len(kept) + len(dropped), len(kept), 3)]
+    assert rows_of(check_workbooks(workbooks)) == [(1, "ok", len([*kept, *dropped]), len(kept), 3)]
 
 
 def test_unusable_workbooks_are_reported_and_stop_nothing(spark, workbooks_of, output):
@@ -82,7 +83,8 @@ def test_unusable_workbooks_are_reported_and_stop_nothing(spark, workbooks_of, o
     assert [row[1] for row in rows_of(check_workbooks(workbooks))] == [*statuses, "ok", "ok"]
     assert rows_of(import_workbooks(workbooks, output)) == [(12, 2, "A", 2, 1)]
     left_out = spark.read.parquet((output / "workbooks_left_out").path)
-    assert rows_of(left_out, "workbook_id", "reason") == list(enumerate([*statuses, "no_usable_rows"], 1))
+    reasons = [*statuses, "no_usable_rows"]
+    assert rows_of(left_out, "workbook_id", "reason") == list(enumerate(reasons, start=1))
 
 
 def test_no_damage_to_a_file_raises():
@@ -118,8 +120,11 @@ def test_history_is_rebuilt_from_each_days_last_load_with_rows(spark, workbooks_
         (*first, "B", 0, 3),
         (datetime(2023, 7, 2), date(2023, 7, 2), "C", 5, 4),
     ]
-    left_out = dict(rows_of(spark.read.parquet((output / "workbooks_left_out").path), "file_name", "reason"))
-    assert left_out == dict.fromkeys(unstamped, "no_load_time") | {"empty_2023-07-01_23-59-59.xlsx": "empty"}
+    left_out = spark.read.parquet((output / "workbooks_left_out").path)
+    assert dict(rows_of(left_out, "file_name", "reason")) == {
+        **dict.fromkeys(unstamped, "no_load_time"),
+        "empty_2023-07-01_23-59-59.xlsx": "empty",
+    }
 
 
 def test_check_and_import_agree_on_the_sample_workbooks(spark, sample_dir, output):
