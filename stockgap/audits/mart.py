@@ -9,7 +9,7 @@ from stockgap.functions.numbers import or_zero, total
 from stockgap.plans.catalog import item_counts
 from stockgap.plans.mart import unpriced_mart
 from stockgap.plans.positions import is_planned, measure_positions
-from stockgap.plans.purchases import CODE_DAY, listed_days
+from stockgap.plans.purchases import join_lists, listed_days
 from stockgap.plans.stock import (
     PLACE_DAY,
     POSITION,
@@ -36,7 +36,7 @@ def fanout(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
         (F.count("depts") > 0).alias("reported"),
     ).where(is_planned())
     factors = (
-        planned.join(listed_days(sources.purchase_lists), list(CODE_DAY), "left")
+        join_lists(planned, listed_days(sources.purchase_lists))
         .join(item_counts(sources.product_dictionary), "similars_code")
         .join(sources.product_master.groupBy("similars_code").count(), "similars_code", "left")
         .select(

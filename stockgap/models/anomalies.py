@@ -21,7 +21,7 @@ SUSPECT_SCORE = 6.0
 # level. That catches errors which last for several snapshots.
 GREATEST_RISE = 20
 
-_HALF_DAY = (*PLACE_DAY, "evening")
+_HALF_DAY = (*CODE_PLACE, "ddate", "evening")
 
 
 def score_snapshots(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -7,7 +7,7 @@ from stockgap.functions.days import Moment, as_date, days_away
 from stockgap.functions.numbers import ratio
 from stockgap.models.logistic import feature_array, learn_chance, ramps
 from stockgap.plans.positions import fill, is_flagged, is_planned
-from stockgap.plans.purchases import CODE_DAY, listed_days
+from stockgap.plans.purchases import CODE_DAY, join_lists, listed_days
 from stockgap.rules import CENTRAL, SOUTH
 from stockgap.session import checkpoint
 
@@ -32,7 +32,7 @@ def flag_chances(balance: DataFrame, purchase_lists: DataFrame, predict_from: Mo
             F.bool_or(short & (region == SOUTH)).alias("short_south"),
             F.bool_and("reported").alias("reported"),
         )
-        .join(listed_days(purchase_lists), list(CODE_DAY), "left")
+        .transform(join_lists, listed_days(purchase_lists))
         .withColumn("yesterday", F.coalesce(days_away("lowest", ["similars_code"], -1), "lowest"))
     )
     fills = ("lowest", "lowest_reported", "overall", "yesterday")

@@ -7,7 +7,7 @@ from stockgap.functions.days import ONE_DAY, Moment, as_date, days_away, trailin
 from stockgap.functions.numbers import or_zero
 from stockgap.models.logistic import feature_array, learn_chance, ramps
 from stockgap.plans.positions import fill, is_flagged, is_planned
-from stockgap.plans.stock import POSITION, REGION_CODE
+from stockgap.plans.stock import POSITION, SERIES
 from stockgap.rules import STANDARD, Rules
 from stockgap.session import checkpoint
 
@@ -26,7 +26,7 @@ def shortage_risk(balance: DataFrame, predict_from: Moment, rules: Rules = STAND
     The main signal is slack: the days of usual outflow that lie between the stock and the shortage
     line. Features look only backwards, and no outcome from ``predict_from`` on is learned from.
     """
-    recent = trailing_days(REGION_CODE, RECENT_DAYS)
+    recent = trailing_days(SERIES, RECENT_DAYS)
     history = balance.where(is_planned()).withColumns(
         {
             "fill": fill(),
@@ -34,8 +34,8 @@ def shortage_risk(balance: DataFrame, predict_from: Moment, rules: Rules = STAND
             "usual_outflow": F.expm1(F.avg(F.log1p("outflow")).over(recent)),
             "short_share": F.avg("no_product").over(recent),
             "silent_share": F.avg((~F.col("reported")).cast("int")).over(recent),
-            "short_yesterday": days_away("no_product", REGION_CODE, -1),
-            "label": days_away("no_product", REGION_CODE, 1),
+            "short_yesterday": days_away("no_product", SERIES, -1),
+            "label": days_away("no_product", SERIES, 1),
         }
     )
     headroom = (F.col("fill") - 1 / rules.shortage_divisor) * F.col("buffer")

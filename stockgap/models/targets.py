@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from stockgap.functions.numbers import middle, or_zero, total
 from stockgap.plans.positions import daily_balance, is_flagged, is_planned
 from stockgap.plans.prices import with_net_price
-from stockgap.plans.purchases import CODE_DAY, listed_days
-from stockgap.plans.stock import POSITION, REGION_CODE
+from stockgap.plans.purchases import join_lists, listed_days
+from stockgap.plans.stock import POSITION, REGION_CODE, SERIES
 from stockgap.rules import STANDARD, Rules
 from stockgap.sources.tables import Sources
 
@@ -107,7 +107,7 @@ def _demand_to_cover(odds: Column, review_days: float) -> Column:
 def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Economics) -> DataFrame:
     """Outflow and refill statistics per region and code, as of its last planned ``ddate``."""
     quantities = [F.col(name).cast("double") for name in ("buffer", "amount", "outflow")]
-    listed = balance.join(listed_days(purchase_lists), list(CODE_DAY), "left")
+    listed = join_lists(balance, listed_days(purchase_lists))
     days = listed.select(*POSITION, "no_product", "reported", "lines", *quantities)
     planned_day = F.when(is_planned(), F.col("ddate"))
     mean_wait, mean_square = (
@@ -134,14 +134,14 @@ def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Econ
 def _demand() -> Column:
     """A day's outflow with errors capped; null if unknown, as it is when the shelf stood empty."""
     outflow = F.col("outflow")
-    high_day = F.percentile(outflow, 0.9).over(Window.partitionBy(*REGION_CODE))
+    high_day = F.percentile(outflow, 0.9).over(Window.partitionBy(*SERIES))
     capped = F.least(outflow, OUTFLOW_CAP * F.greatest(high_day, F.lit(1)))
     return F.when((outflow > 0) | ((outflow == 0) & (F.col("amount") > 0)), capped)
 
 
 def _with_waits(days: DataFrame) -> DataFrame:
     """On days of delivery, add the ``wait`` since the region was first short or on a list."""
-    in_order = Window.partitionBy(*REGION_CODE).orderBy("ddate")
+    in_order = Window.partitionBy(*SERIES).orderBy("ddate")
     amount, level = F.col("amount"), F.col("level")
     # The median of three days removes one-day errors and silences, and keeps real steps.
     around = [F.coalesce(step(amount).over(in_order), amount) for step in (F.lag, F.lead)]
@@ -149,7 +149,7 @@ def _with_waits(days: DataFrame) -> DataFrame:
     listed = (F.col("lines") > 0) & (amount < F.col("buffer") * REORDER_FILL)
     wanted = F.when(F.col("reported") & (is_flagged() | listed), F.col("ddate"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    first_wanted = F.min(wanted).over(Window.partitionBy(*REGION_CODE, "cycle"))
+    first_wanted = F.min(wanted).over(Window.partitionBy(*SERIES, "cycle"))
     return (
         days.withColumn("level", middle(amount, *around))
         .withColumn("delivery", F.when(delivered, F.col("ddate")))

@@ -20,8 +20,8 @@ from stockgap.operators.repeat import repeat_rows
 from stockgap.plans.catalog import counted_items
 from stockgap.plans.demand import regional_targets
 from stockgap.plans.prices import daily_prices, join_priced_items, zero_missing_prices
-from stockgap.plans.purchases import CODE_DAY, flag_counts
-from stockgap.plans.stock import POSITION, channel_amount, channel_parts, place_days
+from stockgap.plans.purchases import flag_counts, join_lists
+from stockgap.plans.stock import SERIES, channel_amount, channel_parts, place_days
 from stockgap.rules import DYNAMIC_LABEL, PHARMACY_SUFFIX, STANDARD, Rules
 from stockgap.schemas import MART, STORED_MART
 from stockgap.sources.tables import Sources
@@ -79,9 +79,9 @@ def assemble_mart(
         products: from ``mart_products``.
         prices: from ``daily_prices``.
     """
-    demand = regional_targets(targets.join(flags, list(CODE_DAY), "left"))
+    demand = regional_targets(join_lists(targets, flags))
     stock = channel_parts(places, rules).withColumn("stocked", F.lit(True))
-    joined = join_priced_items(lookup(demand, stock, POSITION), products, prices)
+    joined = join_priced_items(lookup(demand, stock, [*SERIES, "ddate"]), products, prices)
     stock_copies = F.when(F.col("stocked"), F.col("item_count")).otherwise(1)
     return (
         zero_missing_prices(joined)
@@ -102,9 +102,10 @@ def assemble_mart(
 def _stock_for_target(rules: Rules) -> Column:
     """The stock of the sales channel that a target is planned for."""
     if rules.pharmacy_stock_only:
-        return F.when(F.col("management").endswith(PHARMACY_SUFFIX), channel_amount("amount_apt"))
-    wholesale = F.col("sign_db") == DYNAMIC_LABEL
-    return F.when(wholesale, channel_amount("amount_opt")).otherwise(channel_amount("amount_total"))
+        for_pharmacies = F.col("management").endswith(PHARMACY_SUFFIX)
+        return F.when(for_pharmacies, channel_amount(rules.pharmacy_groups))
+    wholesale = F.when(F.col("sign_db") == DYNAMIC_LABEL, channel_amount(rules.wholesale_groups))
+    return wholesale.otherwise(channel_amount(rules.total_groups))
 
 
 def expand_mart(counted: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 CODE_DAY = ("ddate", "similars_code")
 
 
+def join_lists(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add ``flag_counts`` or ``listed_days`` to the rows of the same code and day; else nulls."""
+    return rows.join(summary, ["similars_code", "ddate"], "left")
+
+
 def flag_counts(purchase_lists: DataFrame) -> DataFrame:
     """The number of ``lines`` per day, code and ``sign_defecture``."""
     return purchase_lists.groupBy(*CODE_DAY, "sign_defecture").agg(F.count("*").alias("lines"))

@@ -17,6 +17,8 @@ CODE_PLACE = ("similars_code", "depts", "storage_code", "goods_groups")
 PLACE_DAY = ("ddate", *CODE_PLACE)
 REGION_CODE = ("region", "similars_code")
 POSITION = ("ddate", *REGION_CODE)
+# The key for windows and joins. Spark sorts fastest when the first column tells most rows apart.
+SERIES = ("similars_code", "region")
 
 HALF_DAY_MEASURES = ("morning", "evening", "morning_rows", "evening_rows")
 
@@ -101,23 +103,29 @@ def channel_parts(places: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     both_halves = (F.col("morning_rows") > 0) & (F.col("evening_rows") > 0)
     parts = []
-    for channel, groups in channel_groups(rules).items():
+    for groups in set(channel_groups(rules).values()):
         closing = F.when(F.col("goods_groups").isin(*groups), F.col("closing"))
-        parts.append(F.sum(F.when(both_halves, closing)).alias(f"{channel}_per_item"))
-        parts.append(F.sum(F.when(~both_halves, closing)).alias(f"{channel}_once"))
+        per_item, once = _part_names(groups)
+        parts.append(F.sum(F.when(both_halves, closing)).alias(per_item))
+        parts.append(F.sum(F.when(~both_halves, closing)).alias(once))
     return places.groupBy(*POSITION).agg(*parts)
 
 
-def channel_amount(channel: str) -> Column:
+def channel_amount(groups: tuple[int, ...]) -> Column:
     """A channel's stock as the mart sees it, given ``item_count``; null if nothing is known."""
-    multiplied = F.col(f"{channel}_per_item") * F.col("item_count")
-    once = F.col(f"{channel}_once")
-    return F.coalesce(multiplied + or_zero(once), once)
+    per_item, once = _part_names(groups)
+    return F.coalesce(F.col(per_item) * F.col("item_count") + or_zero(once), once)
+
+
+def _part_names(groups: tuple[int, ...]) -> tuple[str, str]:
+    """Parts are named by their goods groups, so that channels with the same groups share them."""
+    suffix = "_".join(map(str, groups))
+    return f"per_item_{suffix}", f"once_{suffix}"
 
 
 def item_stock(places: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each private-label item's stock per day, region and sales channel, as the mart sees it."""
-    amounts = [channel_amount(channel).alias(channel) for channel in channel_groups(rules)]
+    amounts = [channel_amount(groups).alias(name) for name, groups in channel_groups(rules).items()]
     return (
         channel_parts(places, rules)
         .join(counted_items(dictionary), "similars_code")

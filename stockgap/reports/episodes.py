@@ -8,12 +8,12 @@ from stockgap.functions.numbers import total
 from stockgap.operators.running import group_consecutive_days
 from stockgap.plans.positions import gap, is_flagged
 from stockgap.plans.purchases import listed_days
-from stockgap.plans.stock import REGION_CODE
+from stockgap.plans.stock import SERIES
 
 
 def find_episodes(positions: DataFrame) -> DataFrame:
     """Each spell's days and deepest gap. It has ``recovered`` if the next day has a position."""
-    followed = positions.withColumn("followed", days_away("ddate", REGION_CODE, 1).isNotNull())
+    followed = positions.withColumn("followed", days_away("ddate", SERIES, 1).isNotNull())
     return _per_episode(
         followed,
         F.count("*").cast("int").alias("short_days"),
@@ -66,6 +66,7 @@ def reaction_times(positions: DataFrame, purchase_lists: DataFrame) -> DataFrame
 
 
 def _per_episode(positions: DataFrame, *measures: Column) -> DataFrame:
-    spells = group_consecutive_days(positions.where(is_flagged()), REGION_CODE)
+    spells = group_consecutive_days(positions.where(is_flagged()), SERIES)
     span = [F.min("ddate").alias("first_day"), F.max("ddate").alias("last_day")]
-    return spells.agg(*span, *measures).drop("run")
+    episodes = spells.agg(*span, *measures).drop("run")
+    return episodes.select("region", *episodes.drop("region").columns)

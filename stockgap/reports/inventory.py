@@ -10,7 +10,7 @@ from stockgap.operators.running import group_consecutive_days, running_totals
 from stockgap.plans.positions import is_planned
 from stockgap.plans.prices import with_net_price
 from stockgap.plans.purchases import CODE_DAY
-from stockgap.plans.stock import POSITION, REGION_CODE
+from stockgap.plans.stock import POSITION, REGION_CODE, SERIES
 
 # Upper bounds of the classes: percent of all turnover, and coefficient of variation.
 A_PERCENT, B_PERCENT = 80, 95
@@ -38,7 +38,7 @@ def valuation(places: DataFrame, dictionary: DataFrame, price_history: DataFrame
 
 def cover(balance: DataFrame, recent_days: int = 14) -> DataFrame:
     """The days that each position's stock will last at the mean outflow of ``recent_days``."""
-    recent = trailing_days(REGION_CODE, recent_days)
+    recent = trailing_days(SERIES, recent_days)
     observed = F.count("outflow").over(recent)
     mean_outflow = ratio(F.sum("outflow").over(recent), observed)
     return (

@@ -8,7 +8,7 @@ from stockgap.functions.labels import is_short
 from stockgap.functions.numbers import floor_quotient, or_zero, ratio
 from stockgap.operators.running import running_totals
 from stockgap.plans.positions import gap, is_flagged
-from stockgap.plans.purchases import CODE_DAY, listed_days
+from stockgap.plans.purchases import CODE_DAY, join_lists, listed_days
 from stockgap.plans.stock import POSITION, REGION_CODE
 from stockgap.rules import CENTRAL, SOUTH, STANDARD, Rules
 
@@ -50,7 +50,7 @@ def priority_list(priced_positions: DataFrame) -> DataFrame:
 def transfers(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Moves of one region's surplus to the other, where the same code is short that day."""
     # A short position has no surplus, so any surplus of its code and day is the other region's.
-    surplus = F.max(-gap()).over(Window.partitionBy(*CODE_DAY))
+    surplus = F.max(-gap()).over(Window.partitionBy("similars_code", "ddate"))
     quantity = F.least(gap(), F.col("surplus"))
     return (
         positions.withColumn("surplus", surplus)
@@ -72,7 +72,7 @@ def flag_agreement(positions: DataFrame, purchase_lists: DataFrame) -> DataFrame
     return (
         positions.groupBy(*CODE_DAY)
         .agg(F.bool_or(is_flagged()).alias("short"))
-        .join(listed_days(purchase_lists), list(CODE_DAY), "left")
+        .transform(join_lists, listed_days(purchase_lists))
         .groupBy("ddate")
         .agg(
             both.alias("both_count"),

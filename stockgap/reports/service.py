@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockgap.functions.days import days_away, trailing_days, week_start
 from stockgap.functions.numbers import or_zero
 from stockgap.plans.positions import fill, is_flagged
-from stockgap.plans.stock import POSITION, REGION_CODE
+from stockgap.plans.stock import POSITION, REGION_CODE, SERIES
 
 # A quantile's rank is off by at most the number of positions divided by this.
 QUANTILE_ACCURACY = 1000
@@ -18,7 +18,7 @@ def daily_flow(positions: DataFrame) -> DataFrame:
     """Per day and region: shortages that are new, go on, have recovered or have left the plan."""
     short, was_short = is_flagged(), F.col("flag_before").eqNullSafe(1)
     counts = (
-        positions.withColumn("flag_before", days_away("no_product", REGION_CODE, -1))
+        positions.withColumn("flag_before", days_away("no_product", SERIES, -1))
         .groupBy("ddate", "region")
         .agg(
             F.count_if(short & ~was_short).alias("new_short"),
@@ -34,7 +34,7 @@ def availability(positions: DataFrame, lengths: Sequence[int] = (7, 28)) -> Data
     """Each position's planned days, and the share of them in stock, over trailing periods."""
     columns = []
     for length in lengths:
-        period = trailing_days(REGION_CODE, length)
+        period = trailing_days(SERIES, length)
         columns.append(F.count("*").over(period).alias(f"days_{length}"))
         columns.append(F.avg(1 - F.col("no_product")).over(period).alias(f"availability_{length}"))
     return positions.select(*POSITION, *columns)

@@ -13,8 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when the measured partitions of a join side are all this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Snapshots compress to a few bytes a row, so even small files are worth several tasks.
+    # The sources compress to a few bytes a row. So even small files are worth several tasks, and
+    # a broadcast should rest on a measured size rather than on the size of a file.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # One refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockgap.folders import Location
 from stockgap.functions.days import ONE_DAY, days_away, on_days
 from stockgap.plans.positions import balance, is_flagged, is_planned
-from stockgap.plans.stock import POSITION, REGION_CODE, close_days, half_days, merge_half_days
+from stockgap.plans.stock import POSITION, SERIES, close_days, half_days, merge_half_days
 from stockgap.rules import STANDARD, Rules
 from stockgap.schemas import DATE, DECIMAL, DECIMAL_SUM, LONG, TEXT, schema
 from stockgap.sinks.journal import Journal
@@ -30,7 +30,7 @@ ALERTS = schema(
 
 def fresh_shortages(daily_balance: DataFrame) -> DataFrame:
     """Positions that are short but were in stock the day before. Silence alone is no shortage."""
-    before = days_away(F.struct("no_product", "amount"), REGION_CODE, -1)
+    before = days_away(F.struct("no_product", "amount"), SERIES, -1)
     return (
         daily_balance.where(is_planned())
         .withColumn("before", before)
