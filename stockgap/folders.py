@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,6 +44,11 @@ class Location:
         matches = self._fs.globStatus((self / f"*/{name}")._path) or []
         return sorted(status.getPath().getParent().getName() for status in matches)
 
+    def hides_non_ascii_names(self) -> bool:
+        """Whether listings skip such names, as they do on a local disk under the POSIX locale."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding", "UTF-8")
+        return self._fs.getUri().getScheme() == "file" and codecs.lookup(encoding).name == "ascii"
+
     def touch(self) -> None:
         """Create an empty marker file here."""
         self._fs.createNewFile(self._path)

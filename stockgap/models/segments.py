@@ -15,6 +15,7 @@ from stockgap.session import checkpoint
 TRAITS = ("short_share", "over_share", "mean_fill")
 SEED = 1
 PROFILES_PER_TASK = 200_000
+LEAST_TASKS = 8
 
 
 def behaviour_profiles(positions: DataFrame, min_days: int = 14) -> DataFrame:
@@ -46,7 +47,7 @@ def segment_profiles(profiles: DataFrame, segments: int = 4) -> DataFrame:
     if count == 0:
         return profiles.withColumn("segment", F.lit(0))
     points = checkpoint(
-        profiles.repartition(ceil(count / PROFILES_PER_TASK), *REGION_CODE)
+        profiles.repartition(max(ceil(count / PROFILES_PER_TASK), LEAST_TASKS), *REGION_CODE)
         .sortWithinPartitions(*REGION_CODE)
         .withColumn("features", array_to_vector(F.array(*TRAITS)))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.folders import Location
+from stockgap.operators.joins import lookup
 from stockgap.schemas import DECIMAL
 from stockgap.sources.tables import Sources
 from stockgap.sources.workbooks import PRICE_SHEET, decode_price_sheets
@@ -89,7 +90,7 @@ class TableLanding:
 
     def waiting_rows(self) -> DataFrame:
         """The price-sheet rows of all ``files``, each with its file's name and time."""
-        return on_price_sheet(self._sources.price_feed).join(self.files(), "file_id")
+        return lookup(on_price_sheet(self._sources.price_feed), self.files(), ["file_id"], "inner")
 
     def archive(self, file_name: str, archived_as: str) -> None:
         """The rows stay in the feed, so the entry in the load log is all the archive there is."""
@@ -101,6 +102,8 @@ class FolderLanding:
     def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
         self._folder = Location(spark, folder)
         self._archive = Location(spark, archive_folder)
+        if self._folder.hides_non_ascii_names():
+            raise RuntimeError("Start Spark in a UTF-8 locale, or it misses Cyrillic file names.")
 
     def files(self) -> DataFrame:
         """The folder's price lists, with their times in the session's time zone."""

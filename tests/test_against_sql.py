@@ -1,27 +1,26 @@
 """Every query whose result SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockgap import specs
 from stockgap.registry import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
-EXACT_QUERIES = [name for name in QUERIES if specs.has_statement(name)]
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if specs.has_statement(name)])
+def test_query_equals_its_statement(spark, sample_dir, messy_dir, empty_dir, name):
+    def compare(data_dir):
+        expected = run_sql(specs.statement(name), data_dir)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_equals_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(specs.statement(name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    # Small queries mostly wait, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, messy_dir, empty_dir]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT_QUERIES:
-        assert_same_rows(result, run_sql(specs.statement(name), empty_dir))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if not specs.has_statement(name)])
+def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -173,6 +173,16 @@ def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path: Path
     assert len(list(incoming.iterdir())) == 3
 
 
+def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
+    system = spark._jvm.System
+    usual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="UTF-8 locale"):
+            FolderLanding(spark, str(tmp_path), str(tmp_path / "archive"))
+    finally:
+        system.setProperty("sun.jnu.encoding", usual)
+
+
 def test_every_sheet_row_is_either_clean_or_in_quarantine(sources_of, output):
     feed = sheet(1, ("A", 2, 1), ("-", None, 0), (None, None, 1), (None, 2, None))
     for _ in range(2):

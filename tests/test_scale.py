@@ -14,7 +14,10 @@ from stockgap.sources.tables import Sources
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import DAY, entry, line, lot, price, product, target
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 # Spark's thresholds for a skewed partition, shrunk to the size of test data.
 SMALL_SKEW = NO_BROADCAST | {

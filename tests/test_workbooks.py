@@ -1,11 +1,16 @@
 """Reading Excel price lists. The workbooks are made up, and some are damaged on purpose."""
 
+import io
 import random
 import re
+import zipfile
+from collections import defaultdict
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
 
+from stockgap.jobs import queries
 from stockgap.jobs.price_archive import check_workbooks, import_workbooks, rebuild_history
 from stockgap.sources import xlsx
 from stockgap.sources.tables import Sources
@@ -127,9 +132,42 @@ def test_history_is_rebuilt_from_each_days_last_load_with_rows(spark, workbooks_
     }
 
 
-def test_check_and_import_agree_on_the_sample_workbooks(spark, sample_dir, output):
-    workbooks = Sources.from_folder(spark, sample_dir).price_workbooks
-    checked = rows_of(check_workbooks(workbooks), "workbook_id", "kept_rows")
-    imported = rows_of(import_workbooks(workbooks, output).groupBy("workbook_id").count())
-    assert len(checked) == workbooks.count() > len(imported) > 0
-    assert [row for row in checked if row[1] > 0] == imported
+def read_naively(content):
+    """Clean price rows by regular expressions, which suffice for the plain sample workbooks."""
+    if not content or not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    if not (sheet := re.search(f'name="{SHEET}" sheetId="(.)"', parts["xl/workbook.xml"])):
+        return
+    strings = re.findall("<t.*?>(.*?)</t>", parts.get("xl/sharedStrings.xml", ""))
+    grid = defaultdict(dict)
+    cell = r'<c r="([A-Z])(\d+)"(?: t="(\w+)")?>.*?<[vt][^>]*>(.*?)</[vt]>'
+    for column, row_no, kind, text in re.findall(cell, parts[f"xl/worksheets/sheet{sheet[1]}.xml"]):
+        value = strings[int(text)] if kind == "s" else text if kind else float(text)
+        grid[int(row_no)][column] = None if kind == "e" else value
+    columns = {re.sub("Код товара.*", ITEM, title): at for at, title in grid.pop(1, {}).items()}
+    for row_no, row in grid.items() if columns.keys() >= set(HEADERS) else ():
+        item, gross, net = (row.get(columns[header]) for header in HEADERS)
+        if item is not None and isinstance(net, float):
+            code = item if isinstance(item, str) else f"{item:.0f}"
+            yield row_no, code, gross if isinstance(gross, float) else 0, net
+
+
+def test_the_sample_workbooks_read_as_they_do_by_other_means(spark, sample_dir):
+    stored = Sources.from_folder(spark, sample_dir).price_workbooks.collect()
+    rows = {book.workbook_id: list(read_naively(book.file_bytes)) for book in stored}
+    expected = sorted((number, *row) for number, found in rows.items() for row in found)
+    assert len(expected) > 1000
+    assert rows_of(queries.price_workbook_read(spark, sample_dir)) == expected
+    checked = rows_of(queries.price_workbook_check(spark, sample_dir), "workbook_id", "kept_rows")
+    assert dict(checked) == {number: len(found) for number, found in rows.items()}
+
+    history = []
+    for book in stored:
+        with suppress(ValueError):
+            loaded = datetime.strptime(book.file_name[-25:], "_%Y-%m-%d_%H-%M-%S.xlsx")
+            history += [(loaded, loaded.date(), *row[1:]) for row in rows[book.workbook_id]]
+    last_load = {day: loaded for loaded, day, *_ in sorted(history)}
+    standing = sorted(row for row in history if row[0] == last_load[row[1]])
+    assert rows_of(queries.price_archive_rebuild(spark, sample_dir)) == standing
