@@ -68,6 +68,7 @@ def restate_prices(price_history: DataFrame, mart: PartitionedTable, since: Mome
     Only days with an outdated price are rewritten, and they are returned. No other column changes,
     so published stock figures stay as they were and the snapshots are not read at all.
     """
+    mart.recover()
     stored = mart.read().where(F.col("ddate") >= as_date(since))
     prices = F.struct(*PRICE_COLUMNS)
     in_use = stored.select("ddate", "priced_item", prices.alias("stored")).distinct()
@@ -75,7 +76,7 @@ def restate_prices(price_history: DataFrame, mart: PartitionedTable, since: Mome
     days = sorted(row.ddate for row in outdated.select("ddate").distinct().collect())
     if days:
         rows = stored.where(F.col("ddate").isin(days)).drop(*PRICE_COLUMNS)
-        mart.replace(_reprice(rows, daily_prices(price_history, days)), days)
+        mart.rewrite(_reprice(rows, daily_prices(price_history, days)))
     log.info("Restated prices on %d mart days.", len(days))
     return days
 

@@ -23,6 +23,7 @@ def forecast_outflow(
     """
     first_day = as_date(predict_from)
     weekday = F.weekday("ddate").alias("weekday")
+    # A series has at most one row a day, so the calendar bounds its list of days.
     series = checkpoint(
         flows.where(F.col("ddate") < first_day)
         .groupBy(*REGION_CODE)

@@ -2,8 +2,8 @@
 
 The mart holds a target row once per region, item, item-master row and purchase-list line of its
 day, and once more per item where the region reported stock. Its readers rely on these repeats, so
-they are kept. They travel through the joins as a number, ``copies``, and become rows only at the
-very end; reports that merely add the mart up never expand them at all.
+they are kept. Those that add nothing new travel through the joins as a number, ``copies``, and
+become rows only at the very end; reports that merely add the mart up never expand them at all.
 """
 
 from collections.abc import Collection

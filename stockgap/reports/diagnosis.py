@@ -108,6 +108,7 @@ def codes_short_together(
 ) -> DataFrame:
     """Pairs of one maker's codes that are both short on ``min_share`` of the days either is."""
     makers = master.groupBy("similars_code").agg(F.min("concerns").alias("block")).dropna()
+    # The calendar bounds a code's set of days.
     short_days = (
         positions.where(is_flagged())
         .groupBy("similars_code")

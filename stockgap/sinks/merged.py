@@ -1,6 +1,5 @@
 """A table of current values, into which changes are merged."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
 from stockgap.schemas import INT, schema
-from stockgap.sinks.partitioned import PartitionedTable, overwrite_partitions
+from stockgap.sinks.partitioned import PartitionedTable
 
 BUCKETS = 16
 
@@ -17,10 +16,6 @@ BUCKETS = 16
 class MergedTable:
     """A Parquet table in hash buckets of one column, of which a merge rewrites those it touches.
 
-    A merge reads the very rows that it replaces, so it cannot simply be run again after a crash.
-    Its result is therefore staged in full first, and the next merge publishes whatever an
-    interrupted one left staged.
-
     Args:
         bucket_by: a column whose value all versions of a row share.
         combine: reduces the stored and the new versions of rows to the current ones.
@@ -36,8 +31,6 @@ class MergedTable:
         self._table = PartitionedTable(location, schema(columns, bucket=INT), "bucket")
         self._bucket = F.pmod(F.hash(bucket_by), F.lit(BUCKETS))
         self._combine = combine
-        self._staged = location / "_staged"
-        self._merged = location / "_merged"
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -45,30 +38,15 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, step: str | None = None) -> None:
         """Merge ``changes`` in. A named ``step`` takes effect once, however often it is tried."""
-        self._finish_interrupted()
-        step = step or uuid.uuid4().hex
-        if (self._merged / step).exists():
+        self._table.recover()
+        if step and self._table.has_applied(step):
             return
         merged = self._combine(self._stored_beside(changes).unionByName(changes))
-        with self._staged.working_folder(step) as staging:
-            rows = merged.withColumn("bucket", self._bucket).to(self._table.schema)
-            rows.write.parquet(staging.path)
-            self._publish(staging, step)
+        self._table.rewrite(merged.withColumn("bucket", self._bucket), step)
 
     def _stored_beside(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the buckets, at most ``BUCKETS``, that ``changes`` fall into."""
         touched = []
-        if self._merged.exists():
+        if self._table.location.exists():
             touched = [row[0] for row in changes.select(self._bucket).distinct().collect()]
         return self._table.read(touched).drop("bucket")
-
-    def _finish_interrupted(self) -> None:
-        for name in self._staged.names():
-            staging, step = self._staged / name, name.rpartition(".")[0]
-            if (staging / "_SUCCESS").exists() and not (self._merged / step).exists():
-                self._publish(staging, step)
-
-    def _publish(self, staging: Location, step: str) -> None:
-        rows = staging.spark.read.schema(self._table.schema).parquet(staging.path)
-        overwrite_partitions(rows, self._table.location, "bucket")
-        (self._merged / step).touch()

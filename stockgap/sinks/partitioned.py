@@ -1,5 +1,6 @@
 """A table whose partitions, usually days, are replaced one by one."""
 
+import uuid
 from collections.abc import Collection
 from datetime import date
 
@@ -53,6 +54,7 @@ class PartitionedTable:
         Old rows stay readable until the new ones are completely written. A partition that gets no
         rows is emptied, which Spark's dynamic overwrite alone would not do.
         """
+        self.recover()
         if partitions is not None:
             rows = rows.where(F.col(self.partition).isin(list(partitions)))
         folders = [self.location / name for name in self._folders(partitions)]
@@ -63,6 +65,34 @@ class PartitionedTable:
                 nothing = empty_frame(self.location.spark, self.schema).drop(self.partition)
                 nothing.write.mode("overwrite").parquet(folder.path)
 
+    def rewrite(self, rows: DataFrame, step: str | None = None) -> None:
+        """Overwrite the partitions of ``rows`` that were derived from this table itself.
+
+        Such a write cannot simply be run again after a crash, which may have taken its input. So
+        the rows are staged in full first. Call ``recover`` before reading them from the table.
+        """
+        step = step or uuid.uuid4().hex
+        with (self.location / "_staged").working_folder(step) as staging:
+            rows.to(self.schema).write.parquet(staging.path)
+            self._publish(staging, step)
+
+    def recover(self) -> None:
+        """Finish a ``rewrite`` that was interrupted after its rows had been staged."""
+        staged = self.location / "_staged"
+        for name in staged.names():
+            step = name.rpartition(".")[0]
+            if (staged / name / "_SUCCESS").exists() and not self.has_applied(step):
+                self._publish(staged / name, step)
+
+    def has_applied(self, step: str) -> bool:
+        """Whether the ``rewrite`` of that name is complete."""
+        return (self.location / "_applied" / step).exists()
+
+    def _publish(self, staging: Location, step: str) -> None:
+        rows = staging.spark.read.schema(self.schema).parquet(staging.path)
+        overwrite_partitions(rows, self.location, self.partition)
+        (self.location / "_applied" / step).touch()
+
     def _folders(self, partitions: Collection[PartitionValue] | None) -> list[str]:
         stored = [name for name in self.location.names() if name.startswith(f"{self.partition}=")]
         if partitions is None:

@@ -1,5 +1,6 @@
 """Stored tables under repeated, empty, failing and interrupted writes."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stockgap.schemas import DATE, LONG, schema
 from stockgap.session import new_scratch_dir
-from stockgap.sinks import merged
 from stockgap.sinks.journal import Journal
+from stockgap.sinks.merged import MergedTable
 from stockgap.sinks.partitioned import PartitionedTable, overwrite_partitions
 from tests.compare import rows_of
 from tests.files import Stop, data_files, rewritten
@@ -30,11 +31,24 @@ def table(spark, output):
 
 @pytest.fixture
 def sums(output):
-    return merged.MergedTable(
+    return MergedTable(
         output, KEYED, "key", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
     )
 
 
+@contextmanager
+def crash_after_writing(condition):
+    """Let the next write lose all rows but those that meet the condition, and then stop."""
+
+    def write_some(rows, *where):
+        overwrite_partitions(rows.where(condition), *where)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("stockgap.sinks.partitioned.overwrite_partitions", write_some)
+        yield
+
+
 def test_a_table_is_empty_before_its_first_write(output):
     unwritten = PartitionedTable(output, DATED).read()
     assert (unwritten.columns, unwritten.collect()) == (DATED.names, [])
@@ -62,6 +76,15 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
 
 
+def test_an_interrupted_rewrite_is_finished_before_newer_rows_not_over_them(spark, table):
+    stored = table.read()
+    with crash_after_writing("n < 0"):
+        table.rewrite(stored.union(stored.withColumn("n", -F.col("n"))))
+    table.replace(spark.createDataFrame([(THIRD, 9)], DATED), [THIRD])
+    table.recover()
+    assert rows_of(table.read()) == [(FIRST, -1), (FIRST, 1), (SECOND, -2), (SECOND, 2), (THIRD, 9)]
+
+
 def test_a_replayed_batch_is_recorded_once(spark, output):
     journal = Journal(output, DATED)
     rows = spark.createDataFrame([(FIRST, 1), (THIRD, 3)], DATED)
@@ -82,16 +105,10 @@ def test_a_merge_rewrites_only_its_buckets_and_a_step_counts_once(spark, output,
 
 
 @pytest.mark.parametrize(("next_step", "expected"), [("second", 2), ("third", 3)])
-def test_the_next_merge_finishes_an_interrupted_one(spark, monkeypatch, sums, next_step, expected):
+def test_the_next_merge_finishes_an_interrupted_one(spark, sums, next_step, expected):
     ones = spark.createDataFrame([(key, 1) for key in range(50)], KEYED)
     sums.merge(ones, "first")
-
-    def lose_half(rows, *where):
-        overwrite_partitions(rows.where("key < 25"), *where)
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(merged, "overwrite_partitions", lose_half)
+    with crash_after_writing("key < 25"):
         sums.merge(ones, "second")
     sums.merge(ones, next_step)
     assert rows_of(sums.read()) == [(key, expected) for key in range(50)]
