@@ -28,6 +28,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names in this folder, which need not exist."""
         if not self.exists():

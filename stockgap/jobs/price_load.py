@@ -9,30 +9,20 @@ A load goes through three stored steps, so that a run stopped at any point can b
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, as_datetime, wall_clock
 from stockgap.plans.prices import history_rows, is_usable
 from stockgap.sinks.load_log import FAILED, LOADED, SKIPPED, STARTED, PriceLoad
 from stockgap.sinks.warehouse import Warehouse
-from stockgap.sources.landing import Landing, archive_name
+from stockgap.sources.landing import Landing, PriceFile, archive_name, newest_files
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True, order=True)
-class PriceFile:
-    """A waiting file. The greatest, which is the newest, is loaded first."""
-
-    modified_at: datetime
-    file_id: int
-    file_name: str
-
-
 def load_prices(
     landing: Landing, warehouse: Warehouse, run_times: Iterable[Moment]
 ) -> list[PriceLoad]:
@@ -52,22 +42,6 @@ def load_prices(
     return [loads[moment] for moment in asked]
 
 
-def newest_files(files: DataFrame, run_times: Sequence[datetime]) -> list[PriceFile]:
-    """The only files that these runs could take, however many wait.
-
-    Of the files that first show to the same run, ``n`` runs can take no more than the ``n`` newest.
-    """
-    moments = F.array(*[wall_clock(moment) for moment in run_times])
-    newest_first = Window.partitionBy("runs_left").orderBy(F.desc("modified_at"), F.desc("file_id"))
-    shortlist = (
-        files.withColumn("runs_left", F.size(F.filter(moments, lambda t: t >= files.modified_at)))
-        .withColumn("place", F.row_number().over(newest_first))
-        .where((F.col("place") <= len(run_times)) & (F.col("place") <= F.col("runs_left")))
-        .select("modified_at", "file_id", "file_name")
-    )
-    return [PriceFile(*row) for row in shortlist.collect()]
-
-
 def _load(
     landing: Landing,
     warehouse: Warehouse,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, as_date, as_datetime, wall_clock
 from stockgap.functions.numbers import or_zero
-from stockgap.jobs.price_load import newest_files
 from stockgap.operators.asof import asof_left_join
 from stockgap.operators.pick import greatest_row
 from stockgap.operators.running import running_totals
@@ -19,7 +18,7 @@ from stockgap.plans.prices import (
     latest_prices,
 )
 from stockgap.rules import NO_ITEM
-from stockgap.sources.landing import Landing, TableLanding
+from stockgap.sources.landing import Landing, TableLanding, newest_files
 
 ONE_WEEK = timedelta(weeks=1)
 

@@ -1,13 +1,15 @@
 """The landing folder, where price lists arrive at irregular times and wait to be loaded."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockgap.folders import Location
+from stockgap.functions.days import wall_clock
 from stockgap.operators.joins import lookup
 from stockgap.schemas import DECIMAL
 from stockgap.sources.tables import Sources
@@ -20,11 +22,36 @@ _STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _STAMP_PATTERN = r"_(\d{4})-(\d\d)-(\d\d)_(\d\d)-(\d\d)-([0-5]\d)\.xlsx\z"
 
 
+@dataclass(frozen=True, order=True)
+class PriceFile:
+    """A waiting file. The greatest, which is the newest, is loaded first."""
+
+    modified_at: datetime
+    file_id: int
+    file_name: str
+
+
 def is_price_list() -> Column:
     """Whether ``file_name`` is that of a visible Excel file. Case matters."""
     return F.col("file_name").endswith(EXTENSION) & ~F.col("file_name").startswith(".")
 
 
+def newest_files(files: DataFrame, run_times: Sequence[datetime]) -> list[PriceFile]:
+    """The only files that these runs could take, however many wait.
+
+    Of the files that first show to the same run, ``n`` runs can take no more than the ``n`` newest.
+    """
+    moments = F.array(*[wall_clock(moment) for moment in run_times])
+    newest_first = Window.partitionBy("runs_left").orderBy(F.desc("modified_at"), F.desc("file_id"))
+    shortlist = (
+        files.withColumn("runs_left", F.size(F.filter(moments, lambda t: t >= files.modified_at)))
+        .withColumn("place", F.row_number().over(newest_first))
+        .where((F.col("place") <= len(run_times)) & (F.col("place") <= F.col("runs_left")))
+        .select("modified_at", "file_id", "file_name")
+    )
+    return [PriceFile(*row) for row in shortlist.collect()]
+
+
 def archive_name(file_name: str, run_time: datetime) -> str:
     """The name under which a file loaded at ``run_time`` is archived."""
     return f"{file_name.removesuffix(EXTENSION)}_{run_time:{_STAMP_FORMAT}}{EXTENSION}"

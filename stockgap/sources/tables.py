@@ -48,8 +48,16 @@ class Sources:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
-        """Tables registered as ``<database>.<name>``, in any format that Spark reads."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+        """Tables registered as ``<database>.<name>``, in any format and with any other columns."""
+
+        def open_table(name: str) -> DataFrame:
+            table = spark.table(f"{database}.{name}")
+            columns = SOURCE_TABLES[name].names
+            if name in DAY_COLUMNS and "ddate" in table.columns and "ddate" not in columns:
+                columns = [*columns, "ddate"]
+            return table.select(*columns)
+
+        return cls(open_table)
 
     def table(self, name: str) -> DataFrame:
         """The table of that name. The three daily tables all come with ``ddate``."""

@@ -53,7 +53,9 @@ class StreamJob(ABC):
         )
 
     def _read(self, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(SOURCE_TABLES[name]).options(**options)
-        # As a glob, the path may name a single file as well as a folder that files arrive in.
-        stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+        spark, path = self.folder.spark, f"{data_dir}/{name}.parquet"
+        if Location(spark, path).is_file():
+            # Spark follows a folder as it is, but a single file only as the match of a glob.
+            path = f"{data_dir}/{{{name}.parquet}}"
+        stream = spark.readStream.schema(SOURCE_TABLES[name]).options(**options).parquet(path)
         return with_day(stream, name).withColumn("source", F.lit(name))

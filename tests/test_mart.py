@@ -139,9 +139,9 @@ def test_a_dynamic_buffer_gets_wholesale_stock_and_other_targets_all_stock(one_c
     assert rows_of(mart, "sign_db", "amount") == [("ДБ", 1), ("Не ДБ", 21)]
 
 
-def test_catalog_tables_serve_as_sources(spark, one_code):
+def test_catalog_tables_with_further_columns_serve_as_sources(spark, one_code):
     sources = one_code(stock_snapshots=[lot(12)], price_history=[price(5)])
     daily = ["stock_snapshots", "buffer_targets", "purchase_lists"]
     for name in [*daily, "product_dictionary", "product_master", "price_history"]:
-        sources.table(name).createOrReplaceGlobalTempView(name)
+        sources.table(name).selectExpr("*", "'any' AS region").createOrReplaceGlobalTempView(name)
     assert_same_rows(build_mart(Sources.from_catalog(spark, "global_temp")), build_mart(sources))

@@ -130,6 +130,16 @@ def test_a_days_newest_price_file_wins_and_is_recorded(spark, data_dir, output,
     assert rows_of(job.loaded_files.read(), "file_name", "rows_loaded") == [("newer.xlsx", 2)]
 
 
+def test_sources_partitioned_by_day_can_be_followed(data_dir, output, sources_of, deliver):
+    job = PurchaseFlags(output)
+    for day in (DAY, NEXT_DAY):
+        arrived = sources_of(buffer_targets=[target(30, day=day)], purchase_lists=[line(day=day)])
+        for name in job.inputs:
+            arrived.table(name).write.parquet(f"{data_dir}/{name}.parquet", "append", "ddate")
+        deliver(job)
+    assert rows_of(job.table.read(), "ddate", "line_count") == [(DAY, 1), (NEXT_DAY, 1)]
+
+
 def test_a_running_stream_picks_up_files_as_they_come(data_dir, output):
     add_file(data_dir, "stock_snapshots", [lot(5, day=NEXT_DAY)])
     job = CurrentStock(output)
