@@ -16,8 +16,21 @@ from stockgap.session import build_session
 from stockgap.sinks.warehouse import Warehouse
 from stockgap.sources.landing import FolderLanding, Landing, TableLanding
 from stockgap.sources.tables import Sources
+from stockgap.streaming.alerts import ShortageAlerts
+from stockgap.streaming.mart import LiveMart
+from stockgap.streaming.prices import LivePrices
+from stockgap.streaming.purchases import PurchaseFlags
+from stockgap.streaming.stock import ClosingStock, CurrentStock
 
 RULES = {"standard": STANDARD, "legacy": LEGACY}
+STREAMS = {
+    "prices": LivePrices,
+    "mart": LiveMart,
+    "alerts": ShortageAlerts,
+    "closing-stock": lambda folder, sources: ClosingStock(folder),
+    "current-stock": lambda folder, sources: CurrentStock(folder),
+    "purchase-flags": lambda folder, sources: PurchaseFlags(folder),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,6 +76,12 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    job = STREAMS[args.name](Location(spark, args.output), Sources.from_folder(spark, args.sources))
+    job.start(args.sources, args.every, dict(args.option)).awaitTermination()
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     result = QUERIES[args.name](spark, args.sources, **dict(args.set))
     if args.save:
@@ -122,7 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--as-published", action="store_true", help="leave out late rows")
     command.set_defaults(run=_rebuild)
 
-    command = add("query", parents=[reads], help="run a report, audit, stream or model")
+    command = add("stream", parents=[reads], help="keep a table current as source files arrive")
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--output", required=True, help="folder of this stream alone")
+    command.add_argument("--every", help="such as '5 minutes' (default: stop once caught up)")
+    command.add_argument("--option", help="an option of Spark's file source", **settings)
+    command.set_defaults(run=_stream)
+
+    command = add("query", parents=[reads], help="run a report, audit or model, or try out a job")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--set", help="a parameter of the query", **settings)
     command.add_argument("--save", help="new folder for the result (default: show a few rows)")

@@ -20,6 +20,8 @@ SUSPECT_SCORE = 6.0
 # Whatever its neighbours say, a place is not expected to hold more than this many times its high
 # level. That catches errors which last for several snapshots.
 GREATEST_RISE = 20
+# A place that hardly ever moves is still allowed steps of this share of its high level.
+LEAST_STEP = 0.02
 
 _HALF_DAY = (*CODE_PLACE, "ddate", "evening")
 
@@ -69,7 +71,7 @@ def _plausible_ranges(totals: DataFrame) -> DataFrame:
     witnesses = [before[0], after[0], middle(*before), middle(*after)]
     # At either end of a series, one side alone cannot tell a delivery from an error.
     at_end = before[0].isNull() | after[0].isNull()
-    usual_step = F.greatest(F.percentile("step", 0.75).over(place), F.lit(1))
+    usual_step = F.greatest(F.col("large_step"), high_level * LEAST_STEP, F.lit(1))
     ceiling = (high_level + F.col("usual_step")) * GREATEST_RISE
     return (
         totals.where(F.col("amount") >= 0)
@@ -83,7 +85,9 @@ def _plausible_ranges(totals: DataFrame) -> DataFrame:
                 "at_end": at_end,
             }
         )
-        .withColumns({"high_level": F.percentile(level, 0.9).over(place), "usual_step": usual_step})
+        .withColumn("high_level", F.percentile(level, 0.9).over(place))
+        .withColumn("large_step", F.percentile("step", 0.75).over(place))
+        .withColumn("usual_step", usual_step)
         .select(
             *_HALF_DAY,
             "usual_step",

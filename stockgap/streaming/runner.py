@@ -40,7 +40,7 @@ class StreamJob(ABC):
         Args:
             every: an interval such as ``"5 minutes"`` at which to keep looking for new files.
                 Without one, the query ends once it has worked off what has arrived.
-            options: for Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+            options: for Spark's file source; ``maxBytesPerTrigger``, in bytes, bounds a batch.
         """
         streams = [self._read(data_dir, name, options or {}) for name in self.inputs]
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)

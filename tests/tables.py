@@ -15,6 +15,11 @@ DAY = date(2024, 1, 10)
 SHEET = "products_stm_only"
 
 
+def january(day):
+    """A day of January 2024."""
+    return date(2024, 1, day)
+
+
 def lot(amount, at="18:00:00", day=DAY, code=1, reserve=0, place=(10, 31, 7), loaded=None):
     """A row of ``stock_snapshots``; ``place`` is department, storage and goods group."""
     return (f"{day} {at}", code, *place, amount, reserve, loaded or f"{day} {at}")

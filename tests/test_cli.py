@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockgap.cli import main
+from stockgap.cli import STREAMS, main
 from stockgap.registry import QUERIES
 from tests.compare import rows_of
 from tests.tables import DAY, entry, lot, product, sheet, target, write_tables
@@ -22,7 +22,7 @@ def run(spark, tmp_path, output):
     )
 
     def run_command(command, *arguments):
-        warehouse = [] if command == "query" else ["--warehouse", output.path]
+        warehouse = [] if command in ("query", "stream") else ["--warehouse", output.path]
         return main([command, "--sources", data_dir, *warehouse, *arguments])
 
     return run_command
@@ -46,6 +46,13 @@ def test_rebuild_refresh_and_reload(run, warehouse):
         assert rows_of(warehouse.mart.read(), "amount", "price_buy_nonds") == [expected]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_works_off_its_files_and_keeps_its_progress(run, output, name):
+    bounded = ["--option", "maxBytesPerTrigger=1000000"]
+    assert run("stream", name, "--output", output.path, *bounded) == 0
+    assert (output / "progress" / "commits").names() == ["0"]
+
+
 def test_a_query_takes_parameters_and_saves_its_result(spark, run, tmp_path):
     saved = str(tmp_path / "saved")
     assert run("query", "price_file_diff", "--set", "run_time=2024-01-10", "--save", saved) == 0

@@ -1,6 +1,6 @@
 """The stored mart under refreshes, backfills, price corrections and restarts."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -12,11 +12,7 @@ from stockgap.sinks.warehouse import Warehouse
 from stockgap.sources.landing import TableLanding
 from tests.compare import rows_of
 from tests.files import Stop, data_files, rewritten
-from tests.tables import entry, lot, price, product, sheet, target
-
-
-def january(day):
-    return date(2024, 1, day)
+from tests.tables import entry, january, lot, price, product, sheet, target
 
 
 def run_on(day):
