@@ -94,7 +94,9 @@ class PartitionedTable:
         (self.location / "_applied" / step).touch()
 
     def _folders(self, partitions: Collection[PartitionValue] | None) -> list[str]:
-        stored = [name for name in self.location.names() if name.startswith(f"{self.partition}=")]
-        if partitions is None:
-            return stored
-        return sorted({f"{self.partition}={value}" for value in partitions}.intersection(stored))
+        """The names of the folders that exist, of all partitions or of the given ones."""
+        prefix = f"{self.partition}="
+        if partitions is None or not self.location.exists():
+            return [name for name in self.location.names() if name.startswith(prefix)]
+        wanted = sorted({f"{prefix}{value}" for value in partitions})
+        return [name for name in wanted if (self.location / name).exists()]

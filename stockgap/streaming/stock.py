@@ -31,7 +31,7 @@ HALF_DAYS = schema(
     morning_rows=LONG,
     evening_rows=LONG,
 )
-LATE_SNAPSHOTS = schema(SOURCE_TABLES["stock_snapshots"], ddate=DATE)
+LATE_SNAPSHOTS = schema(SOURCE_TABLES["stock_snapshots"], ddate=DATE, batch=LONG)
 CLOSING_STOCK = schema(
     ddate=DATE, region=TEXT, similars_code=LONG, amount=DECIMAL_SUM, row_count=LONG
 )
@@ -49,14 +49,15 @@ class ClosingStock(StreamJob):
 
     def __init__(self, folder: Location, rules: Rules = STANDARD):
         super().__init__(folder, PartitionedTable(folder / "closing_stock", CLOSING_STOCK))
-        self.late_rows = Journal(folder / "late_snapshots", LATE_SNAPSHOTS)
+        self.late_rows = PartitionedTable(folder / "late_snapshots", LATE_SNAPSHOTS, "batch")
         self._journal = Journal(folder / "journal", HALF_DAYS)
         self._rules = rules
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of snapshot rows."""
         in_time = arrived_in_time(self._rules)
-        self.late_rows.record(rows.where(~in_time), batch_id)
+        too_late = rows.where(~in_time).withColumn("batch", F.lit(batch_id))
+        self.late_rows.replace(too_late, [batch_id])
         days = self._journal.record(half_days(rows.where(in_time), self._rules), batch_id)
         places = close_days(merge_half_days(self._journal.read(days)), self._rules)
         totals = places.groupBy(*POSITION).agg(
