@@ -59,7 +59,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
 def _reload_prices(spark: SparkSession, args: argparse.Namespace) -> int:
     sources, warehouse = _open(spark, args)
     landing = _landing(spark, sources, args)
-    return int(daily.reload_past_prices(sources, landing, warehouse, args.run_time).failed)
+    report = daily.reload_past_prices(sources, landing, warehouse, args.run_time, args.file)
+    return int(report.failed)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -130,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_daily)
 
     command = add("reload-prices", parents=[loads], help="load a past day's prices into the mart")
+    command.add_argument("--file", help="name of a corrected list to load, however late it came")
     command.set_defaults(run=_reload_prices)
 
     command = add("refresh", parents=[writes, computes], help="redo the refresh of run dates")

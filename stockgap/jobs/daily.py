@@ -5,7 +5,7 @@ from datetime import date
 
 from stockgap.functions.days import Moment
 from stockgap.jobs.mart_refresh import refresh, restate_prices
-from stockgap.jobs.price_load import load_prices
+from stockgap.jobs.price_load import assign_file, load_prices
 from stockgap.rules import STANDARD, Rules
 from stockgap.sinks.load_log import FAILED, LOADED, PriceLoad
 from stockgap.sinks.warehouse import Warehouse
@@ -47,10 +47,19 @@ def run_day(
 
 
 def reload_past_prices(
-    sources: Sources, landing: Landing, warehouse: Warehouse, run_time: Moment
+    sources: Sources,
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: Moment,
+    file_name: str | None = None,
 ) -> RunReport:
-    """Load prices for a past run, and correct every stored mart day that they reach."""
+    """Load prices for a past run, and correct every stored mart day that they reach.
+
+    The run takes the newest file that waited at its time, or the corrected list ``file_name``.
+    """
     warehouse.adopt_prices(sources)
+    if file_name is not None:
+        assign_file(landing, warehouse, run_time, file_name)
     [load] = load_prices(landing, warehouse, [run_time])
     if load.outcome != LOADED:
         return RunReport(load, [])

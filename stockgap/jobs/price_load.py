@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, as_datetime, wall_clock
@@ -42,14 +43,37 @@ def load_prices(
     return [loads[moment] for moment in asked]
 
 
+def assign_file(landing: Landing, warehouse: Warehouse, run_time: Moment, file_name: str) -> None:
+    """Make the next ``load_prices`` load the waiting file of that name for the given run.
+
+    This is how a corrected list reaches a past day: the file may be newer than the run, and the
+    run may have loaded another file before.
+    """
+    moment = as_datetime(run_time)
+    last = warehouse.load_log.recall([moment]).get(moment)
+    named = _waiting(landing, warehouse).where(F.col("file_name") == file_name)
+    if newest := named.orderBy(F.desc("modified_at"), F.desc("file_id")).first():
+        load = PriceLoad(moment, _next_revision(last), STARTED, newest.file_id, file_name)
+        warehouse.load_log.append([load])
+    elif last is None or last.file_name != file_name:
+        raise ValueError(f"No price file named {file_name!r} is waiting.")
+
+
+def _waiting(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    return landing.files().join(warehouse.load_log.taken_files(), "file_id", "left_anti")
+
+
+def _next_revision(last: PriceLoad | None) -> int:
+    return last.revision + 1 if last else 1
+
+
 def _load(
     landing: Landing,
     warehouse: Warehouse,
     run_times: Sequence[datetime],
     earlier: Mapping[datetime, PriceLoad],
 ) -> list[PriceLoad]:
-    untaken = landing.files().join(warehouse.load_log.taken_files(), "file_id", "left_anti")
-    waiting = newest_files(untaken, run_times)
+    waiting = newest_files(_waiting(landing, warehouse), run_times)
     begun = [load for load in earlier.values() if load.outcome == STARTED]
     usable_rows = _count_usable_rows(landing, [file.file_id for file in (*waiting, *begun)])
 
@@ -86,7 +110,7 @@ def _choose_files(
     waiting, planned = set(files), []
     for run_time in run_times:
         last = earlier.get(run_time)
-        revision = last.revision + 1 if last else 1
+        revision = _next_revision(last)
         visible = (file for file in waiting if file.modified_at <= run_time)
         chosen = last if last and last.outcome == STARTED else max(visible, default=None)
         if chosen is None:

@@ -65,8 +65,9 @@ class LoadLog:
         return greatest_row(self.entries(), ["run_time"], LOAD_LOG.names[1:])
 
     def taken_files(self) -> DataFrame:
-        """The ids of files that some run has loaded or is bound to finish loading."""
-        return self.runs().where(F.col("outcome").isin(STARTED, LOADED)).select("file_id")
+        """The ids of files that were ever loaded, or that some run is bound to finish loading."""
+        loaded = self.entries().where(F.col("outcome") == LOADED)
+        return loaded.unionByName(self.runs().where(F.col("outcome") == STARTED)).select("file_id")
 
     def recall(self, run_times: Collection[datetime]) -> dict[datetime, PriceLoad]:
         """The last entries of these runs, and of any run that was stopped in mid-load."""

@@ -98,6 +98,24 @@ def test_a_reloaded_price_reaches_only_affected_days(nine_days, warehouse, reloa
     assert reload_past_prices(sources, TableLanding(sources), warehouse, run_on(3)).mart_days == []
 
 
+def test_a_corrected_list_replaces_what_a_past_run_loaded(nine_days, warehouse):
+    sources = nine_days(
+        price_files=[(1, "mistyped.xlsx", january(7)), (2, "corrected.xlsx", january(20))],
+        price_feed=sheet(1, ("A", 0, 500)) + sheet(2, ("A", 0, 5)),
+    )
+    job = (sources, TableLanding(sources), warehouse)
+    for day in (7, 9):
+        run_day(*job, run_on(day))
+    assert by_day(warehouse, "price_buy_nonds") == [(4, 1), (5, 1), (6, 1), (7, 500), (8, 500)]
+
+    with pytest.raises(ValueError, match="unknown.xlsx"):
+        reload_past_prices(*job, run_on(7), "unknown.xlsx")
+    reports = [reload_past_prices(*job, run_on(7), "corrected.xlsx") for _ in range(2)]
+    assert [report.mart_days for report in reports] == [[january(7), january(8)], []]
+    assert by_day(warehouse, "price_buy_nonds") == [(4, 1), (5, 1), (6, 1), (7, 5), (8, 5)]
+    assert run_day(*job, run_on(21)).load.outcome == "skipped"
+
+
 @pytest.mark.parametrize("stopped_write", range(1, 6))
 def test_a_run_stopped_at_any_write_restarts_cleanly(nine_days, output, monkeypatch, stopped_write):
     sources = nine_days(
