@@ -49,8 +49,10 @@ def judge_feed(feed: DataFrame) -> DataFrame:
 def validate_feed(feed: DataFrame, output: Location) -> tuple[PartitionedTable, PartitionedTable]:
     """Store each price-sheet row either as clean or in the quarantine; return the two tables."""
     judged, accepted = judge_feed(feed), F.col("verdict").isin(*ACCEPTED_VERDICTS)
-    clean = PartitionedTable(output / "price_feed_clean", JUDGED_ROWS, "verdict")
-    quarantine = PartitionedTable(output / "price_feed_quarantine", JUDGED_ROWS, "verdict")
+    clean, quarantine = (
+        PartitionedTable(output / name, JUDGED_ROWS, "verdict", rebalance=False)
+        for name in ("price_feed_clean", "price_feed_quarantine")
+    )
     clean.replace(judged.where(accepted))
     quarantine.replace(judged.where(~accepted))
     return clean, quarantine

@@ -103,7 +103,7 @@ def channel_parts(places: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     both_halves = (F.col("morning_rows") > 0) & (F.col("evening_rows") > 0)
     parts = []
-    for groups in set(channel_groups(rules).values()):
+    for groups in sorted(set(channel_groups(rules).values())):
         closing = F.when(F.col("goods_groups").isin(*groups), F.col("closing"))
         per_item, once = _part_names(groups)
         parts.append(F.sum(F.when(both_halves, closing)).alias(per_item))

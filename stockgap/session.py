@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress well, so a hot partition is heavier than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split a hot key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when the measured partitions of a join side are all this small.

@@ -21,7 +21,7 @@ class Journal:
         """Store a batch's rows and return the days that they belong to."""
         location = self._table.location
         batch = rows.to(self._table.schema).withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(batch, location, "ddate", "batch")
+        overwrite_partitions(batch, location, ["ddate", "batch"])
         folders = location.names_holding(f"batch={batch_id}")
         return [date.fromisoformat(name.removeprefix("ddate=")) for name in folders]
 

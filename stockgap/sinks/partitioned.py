@@ -1,7 +1,7 @@
 """A table whose partitions, usually days, are replaced one by one."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,27 +14,34 @@ from stockgap.functions.frames import empty_frame
 PartitionValue = date | int | str
 
 
-def overwrite_partitions(rows: DataFrame, location: Location, *partition_by: str) -> None:
+def overwrite_partitions(
+    rows: DataFrame, location: Location, partition_by: Sequence[str], rebalance: bool = True
+) -> None:
     """Write rows over the partitions that they fall into, leaving all others alone.
 
-    Rebalancing gives a small partition one file, and splits a large one over many tasks.
+    Rebalancing gives a small partition one file, and splits a large one over many tasks. It costs
+    a shuffle, which a table of only a few partitions can do without.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(location.path)
-    )
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(location.path)
 
 
 class PartitionedTable:
     """Parquet files in Hive-style folders such as ``ddate=2024-03-01``."""
 
-    def __init__(self, location: Location, schema: StructType, partition: str = "ddate"):
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType,
+        partition: str = "ddate",
+        rebalance: bool = True,
+    ):
         self.location = location
         self.schema = schema
         self.partition = partition
+        self.rebalance = rebalance
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones; none before the first write."""
@@ -59,7 +66,8 @@ class PartitionedTable:
             rows = rows.where(F.col(self.partition).isin(list(partitions)))
         folders = [self.location / name for name in self._folders(partitions)]
         old_files = [(folder, folder.any_name()) for folder in folders]
-        overwrite_partitions(rows.to(self.schema), self.location, self.partition)
+        overwrite_partitions(rows.to(self.schema), self.location, [self.partition], self.rebalance)
+        # Every write names its files anew, so a partition that still has an old file got no rows.
         for folder, old_file in old_files:
             if old_file and (folder / old_file).exists():
                 nothing = empty_frame(self.location.spark, self.schema).drop(self.partition)
@@ -74,6 +82,7 @@ class PartitionedTable:
         step = step or uuid.uuid4().hex
         with (self.location / "_staged").working_folder(step) as staging:
             rows.to(self.schema).write.parquet(staging.path)
+            (staging / "_COMPLETE").touch()
             self._publish(staging, step)
 
     def recover(self) -> None:
@@ -81,7 +90,7 @@ class PartitionedTable:
         staged = self.location / "_staged"
         for name in staged.names():
             step = name.rpartition(".")[0]
-            if (staged / name / "_SUCCESS").exists() and not self.has_applied(step):
+            if (staged / name / "_COMPLETE").exists() and not self.has_applied(step):
                 self._publish(staged / name, step)
 
     def has_applied(self, step: str) -> bool:
@@ -90,7 +99,7 @@ class PartitionedTable:
 
     def _publish(self, staging: Location, step: str) -> None:
         rows = staging.spark.read.schema(self.schema).parquet(staging.path)
-        overwrite_partitions(rows, self.location, self.partition)
+        overwrite_partitions(rows, self.location, [self.partition], self.rebalance)
         (self.location / "_applied" / step).touch()
 
     def _folders(self, partitions: Collection[PartitionValue] | None) -> list[str]:

@@ -2,13 +2,13 @@
 
 import os
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
+from stockgap.jobs.price_archive import rebuild_history
 from stockgap.jobs.price_load import load_prices
 from stockgap.jobs.price_tables import update_current_prices, validate_feed
-from stockgap.sources.landing import FolderLanding, TableLanding
+from stockgap.sources.landing import FolderLanding, TableLanding, read_workbook_folder
 from tests.compare import rows_of
 from tests.excel import price_list
 from tests.files import Stop, data_files, rewritten
@@ -143,7 +143,7 @@ def test_a_stopped_load_keeps_to_its_file(landing_of, warehouse, monkeypatch, th
     assert net_prices(warehouse)[1:] == [(run.date(), "A", net) for run, net in loaded]
 
 
-def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path: Path, warehouse):
+def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path, output, warehouse):
     incoming, archive = tmp_path / "incoming", tmp_path / "archive"
     incoming.mkdir()
     landing = FolderLanding(spark, str(incoming), str(archive))
@@ -172,6 +172,9 @@ def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path: Path
     assert len(list(archive.glob("[!.]*.xlsx"))) == 2
     assert len(list(incoming.iterdir())) == 3
 
+    rebuilt = rebuild_history(read_workbook_folder(spark, str(archive)), output)
+    assert rows_of(rebuilt.read()) == rows_of(warehouse.prices.read())
+
 
 def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
     system = spark._jvm.System
