@@ -43,24 +43,30 @@ def _match_patterns(
     patterns: DataFrame, min_overlap: int, min_jaccard: Fraction, rows_per_tile: int
 ) -> DataFrame:
     """The qualifying pairs of distinct sets, each set with itself included."""
+    share = min_jaccard / (1 + min_jaccard)
 
     def needed_overlap(size_a: Column, size_b: Column) -> Column:
-        share = min_jaccard / (1 + min_jaccard)
         return F.greatest(_ceil_times(size_a + size_b, share), F.lit(min_overlap))
 
+    def smallest_partner(size: Column) -> Column:
+        return F.greatest(_ceil_times(size, min_jaccard), F.lit(min_overlap))
+
     ranked = checkpoint(_rarest_first(patterns, rows_per_tile))
-    size = F.size("elements")
-    # Side a is the larger set of a pair, which allows side b the shorter prefix.
-    larger = _prefixes(ranked, "a", F.greatest(_ceil_times(size, min_jaccard), F.lit(min_overlap)))
+    size, size_a, size_b = F.size("elements"), F.col("size_a"), F.col("size_b")
+    # Side a is the larger set of a pair. It looks only among the sizes that could still match, and
+    # side b needs only the shorter prefix.
+    largest_partner = F.least(size_a, _ceil_times(F.col("rest_a"), 1 / share) - size_a)
+    bands = F.sequence(_size_band(smallest_partner(size_a)), _size_band(largest_partner))
+    larger = _prefixes(ranked, "a", smallest_partner(size)).withColumn("band", F.explode(bands))
     smaller = _prefixes(ranked, "b", needed_overlap(size, size))
+    smaller = smaller.withColumn("band", _size_band(size_b))
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = needed_overlap(size_a, size_b)
     in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("pattern_a") >= F.col("pattern_b")))
     least_different = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
     shared = F.array_intersect("elements_a", "elements_b")
     return (
-        tiled_join(larger, smaller, ["block", "element"], "element_tiles", "pattern_b")
+        tiled_join(larger, smaller, ["block", "element", "band"], "element_tiles", "pattern_b")
         .where(size_a + size_b - least_different >= 2 * needed)
         .where(in_order & (F.least("rest_a", "rest_b") >= needed))
         # A pair meets once for each element in both prefixes, and is kept at the first.
@@ -77,6 +83,11 @@ def _ceil_times(count: Column, share: Fraction) -> Column:
     return F.call_function("div", rounded_up, F.lit(share.denominator)).cast("int")
 
 
+def _size_band(size: Column) -> Column:
+    """Sizes in bands of four to a doubling, so that a set has few bands of partners."""
+    return F.floor(F.log2(size) * 4)
+
+
 def _rarest_first(patterns: DataFrame, rows_per_tile: int) -> DataFrame:
     """Each pattern with its elements ordered by how few patterns of the block hold them."""
     postings = patterns.select("block", "pattern", "tiles", F.explode("elements").alias("element"))
