@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.days import arrived_in_time
 from stockgap.functions.labels import is_short
-from stockgap.functions.numbers import or_zero, total
+from stockgap.functions.numbers import or_zero, ratio, total
 from stockgap.plans.catalog import item_counts
 from stockgap.plans.mart import unpriced_mart
 from stockgap.plans.positions import is_planned, measure_positions
@@ -13,6 +13,7 @@ from stockgap.plans.purchases import join_lists, listed_days
 from stockgap.plans.stock import (
     PLACE_DAY,
     POSITION,
+    REGION_CODE,
     available,
     closing_sum,
     is_counted,
@@ -110,3 +111,23 @@ def legacy_differences(sources: Sources) -> DataFrame:
 
     shared = ["ddate", "management", "mart_rows"]
     return totals(STANDARD, "").join(totals(LEGACY, "legacy_"), shared)
+
+
+def blind_spots(balance: DataFrame) -> DataFrame:
+    """Regions and private-label codes that had outflow on days without a target.
+
+    The mart starts from targets, so on such days no shortage of theirs could have shown in it.
+    """
+    unplanned = ~is_planned() & (F.col("outflow") > 0)
+    unplanned_outflow = F.sum(F.when(unplanned, F.col("outflow")))
+    return (
+        balance.groupBy(*REGION_CODE)
+        .agg(
+            F.count_if(unplanned).alias("unplanned_days"),
+            F.max(F.when(unplanned, F.col("ddate"))).alias("last_unplanned"),
+            F.max(F.when(is_planned(), F.col("ddate"))).alias("last_planned"),
+            unplanned_outflow.alias("unplanned_outflow"),
+            ratio(unplanned_outflow, F.sum("outflow")).alias("unplanned_share"),
+        )
+        .where(F.col("unplanned_days") > 0)
+    )

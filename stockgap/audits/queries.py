@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockgap.audits import catalog, deliveries, mart, prices
 from stockgap.functions.numbers import with_doubles
+from stockgap.plans.positions import daily_balance
 from stockgap.sources.tables import Sources
 
 
@@ -55,3 +56,8 @@ def late_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's figures move when the legacy statement's two faults are put right."""
     return with_doubles(mart.legacy_differences(Sources.from_folder(spark, data_dir)))
+
+
+def unplanned_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Private-label goods that sell without a target, whose shortages the mart cannot see."""
+    return with_doubles(mart.blind_spots(daily_balance(Sources.from_folder(spark, data_dir))))

@@ -19,6 +19,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session, in a time zone far from UTC so that any dependence on it shows."""
+    # The JVM must be able to list Cyrillic file names.
+    os.environ["LC_ALL"] = "C.UTF-8"
     session = build_session(
         {
             "spark.master": "local[*]",
