@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -76,9 +77,9 @@ class PieceModel:
         """The text as the model sees it, with plain spaces."""
         return self._whole.normalize(text).replace(SPACE_MARK, " ")
 
-    def encode_closed(self, texts: list[str]) -> list[list[int]]:
+    def encode_closed(self, texts: list[str]) -> pa.ListArray:
         """The ids of normalised texts whose ends no piece can reach across."""
-        return self._plain.encode(texts, num_threads=1)
+        return pa.array(self._plain.encode(texts, num_threads=1), pa.list_(pa.int32()))
 
     def chunks(self, text: str, size: int) -> Iterator[Chunk]:
         """Cut a normalised text every ``size`` characters, wherever that falls."""

@@ -124,13 +124,12 @@ def _encode_in_chunks(giants: DataFrame, serialized: bytes, chunk_chars: int) ->
     def trace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = PieceModel(serialized)
         encoder = SegmentEncoder(model.encode_closed, model.separators.encode())
-
-        def ids_of(chunk: dict, ends: dict) -> np.ndarray:
-            head, closed, tail = model.backtrace(Chunk(**chunk), **ends)
-            return np.concatenate([head, encoder(pa.array([closed]))[0], tail]).astype(np.int32)
-
         for chunks, ends in batches:
-            yield pa.array(map(ids_of, chunks.to_pylist(), ends.to_pylist()), _INTS)
+            rows = zip(chunks.to_pylist(), ends.to_pylist(), strict=True)
+            heads, closed, tails = zip(*(model.backtrace(Chunk(**c), **e) for c, e in rows), strict=True)
+            ids, bounds = encoder(pa.array(closed))
+            parts = zip(heads, np.split(ids, bounds[1:-1]), tails, strict=True)
+            yield pa.array([np.concatenate(three).astype(np.int32) for three in parts], _INTS)
 
     def in_order(column: str) -> Column:
         return F.array_sort(F.collect_list(F.struct("number", column)))[column].alias(column)

@@ -1,7 +1,8 @@
 """Token ids for whole documents, encoding each distinct word of a task only once."""
 
+import itertools
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 # The second last byte of each white space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_CACHED_SEGMENTS = 500_000
+_CACHED_SEGMENTS = 1_000_000
+_RUN_CHARS = 1000
 
 
 class SegmentEncoder:
@@ -28,17 +30,17 @@ class SegmentEncoder:
     A segment begins at each byte of ``separators`` that follows something other than white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], separators: bytes):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], separators: bytes):
         self._encode = encode
         self._separators = list(separators)
-        self._known: dict[str, bytes] = {}
+        self._known = self._ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's. Null counts as empty."""
         data, text_bounds = arrays.from_binary(texts.fill_null(""), np.uint8)
         cuts = self._cuts(data, text_bounds)
         segments = arrays.as_binary(data, cuts).dictionary_encode()
-        encoded = self._recall(segments.dictionary.cast(pa.string()).to_pylist())
+        encoded = self._recall(segments.dictionary)
         ids, segment_bounds = arrays.from_binary(encoded.take(segments.indices), ID)
         return ids, segment_bounds[np.searchsorted(cuts, text_bounds)]
 
@@ -50,14 +52,16 @@ class SegmentEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _recall(self, segments: list[str]) -> pa.Array:
+    def _recall(self, segments: pa.Array) -> pa.Array:
         if len(self._known) > _CACHED_SEGMENTS:
-            self._known.clear()
-        unknown = [segment for segment in segments if segment not in self._known]
-        lists = pa.array(self._encode(unknown), pa.list_(pa.uint32()))
-        packed = arrays.as_binary(lists.values.to_numpy(), lists.offsets.to_numpy())
-        self._known.update(zip(unknown, packed.to_pylist(), strict=True))
-        return pa.array([self._known[segment] for segment in segments], pa.binary())
+            self._known = self._ids = pa.array([], pa.binary())
+        # Distinct values keep their order of arrival, so the new ones come after the known.
+        merged = pa.concat_arrays([self._known, segments]).dictionary_encode()
+        n_known, self._known = len(self._known), merged.dictionary
+        lists = self._encode(self._known[n_known:].cast(pa.string()).to_pylist())
+        packed = arrays.as_binary(lists.values.to_numpy().astype(ID), lists.offsets.to_numpy())
+        self._ids = pa.concat_arrays([self._ids, packed])
+        return self._ids.take(merged.indices[n_known:])
 
 
 def token_pieces(
@@ -69,17 +73,12 @@ def token_pieces(
     alone. Every row is encoded, also if its ``doc_id`` is null or repeated.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    separators = b" \n" if _splits_at_spaces(json.loads(definition)) else b""
+    if not _splits_at_spaces(json.loads(definition)):
+        raise ValueError(f"{tokenizer_file} is not a byte-level BPE that splits text at spaces.")
     use_small_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = SegmentEncoder(
-            lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts],
-            separators,
-        )
+        encoder = _byte_level_encoder(definition)
         for batch in batches:
             ids, bounds = encoder(batch["text"])
             sizes = np.diff(bounds).astype(np.int64) + 1
@@ -90,7 +89,7 @@ def token_pieces(
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is of the usual byte-level kind. Others have to see each text whole."""
+    """Whether the tokens spell out a text's bytes, and none reaches from a word into white space."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -101,6 +100,36 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
+def _byte_level_encoder(definition: str) -> SegmentEncoder:
+    """Segments are encoded many to a call, and told apart again by the bytes that the ids spell."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    widths = np.array([len(tokenizer.id_to_token(n)) for n in range(tokenizer.get_vocab_size())])
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+
+    def encode(segments: list[str]) -> pa.ListArray:
+        calls = (tokenizer.encode_batch_fast([run], add_special_tokens=False) for run in _runs(segments))
+        ids = np.fromiter(itertools.chain.from_iterable(result.ids for (result,) in calls), ID)
+        _, byte_bounds = arrays.from_binary(pa.array(segments, pa.string()), np.uint8)
+        bounds = np.searchsorted(np.cumsum(widths[ids]), byte_bounds, "right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    return SegmentEncoder(encode, b" \n")
+
+
+def _runs(segments: list[str]) -> Iterator[str]:
+    """Join segments wherever the result would be cut apart at the same place."""
+    run = ""
+    for segment in segments:
+        if len(run) > _RUN_CHARS or run[-1:].isspace() or segment[0] not in " \n":
+            yield run
+            run = ""
+        run += segment
+    yield run
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, length: int) -> pa.RecordBatch:
     counts = -(-sizes // length)
     rows = np.repeat(np.arange(len(sizes)), counts)
