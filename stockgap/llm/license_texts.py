@@ -35,3 +35,32 @@ TEMPLATES = {
     "All rights reserved": "proprietary",
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
+
+# The places of ``PHRASES`` in table ``documents``, stated plainly for DuckDB.
+NAMED_LICENSES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, n - 1 AS word, CASE
+        WHEN words[n:n + 1] = ['mit', 'license'] THEN 'mit'
+        WHEN words[n:n + 1] = ['apache', 'license'] THEN 'apache'
+        WHEN words[n:n + 2] = ['general', 'public', 'license'] THEN 'gpl'
+    END AS label
+    FROM (SELECT *, generate_subscripts(words, 1) AS n FROM split)
+    WHERE label IS NOT NULL
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    count(word) AS n_base,
+    min(word) AS first_word,
+    max(word) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id)
+GROUP BY ALL
+"""
