@@ -26,6 +26,7 @@ GRAMS = ((0,), (0, 1), (0, 1, 2), (0, 2))
 THRESHOLD = 0.3
 
 _EXAMPLES_PER_TASK = 500
+_EXAMPLES_PER_BLANK = 16
 _FILTER_BITS = 22
 
 
@@ -178,11 +179,16 @@ def _telling_features(
 
 
 def _as_coordinates(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Replace each text by the numbers of its features, and one more that stands for the bias."""
+    """Replace each text by the numbers of its features, and one more that stands for the bias.
+
+    Blank clean examples are mixed in, so that a text is never rejected for what it lacks.
+    """
 
     @F.arrow_udf("array<int>")
     def coordinates(texts: pa.Array) -> pa.Array:
         return arrays.as_lists(*_FeatureIndex(features)(texts), len(texts))
 
     with_bias = F.array_append(coordinates("text"), len(features))
-    return examples.select("order", "label", with_bias.alias("features"))
+    blanks = examples.where(F.xxhash64("order") % _EXAMPLES_PER_BLANK == 0)
+    blanks = blanks.select("order", F.lit(0), F.lit([len(features)]))
+    return examples.select("order", "label", with_bias.alias("features")).union(blanks)
