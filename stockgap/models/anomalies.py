@@ -17,21 +17,23 @@ from stockgap.session import checkpoint
 
 SUSPECT_SCORE = 6.0
 
-# Whatever its neighbours say, a place is not expected to hold more than this many times its high
-# level. That catches errors which last for several snapshots.
-GREATEST_RISE = 20
 # A place that hardly ever moves is still allowed steps of this share of its high level.
 LEAST_STEP = 0.02
 
 _HALF_DAY = (*CODE_PLACE, "ddate", "evening")
 
 
-def score_snapshots(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def score_snapshots(
+    snapshots: DataFrame, rules: Rules = STANDARD, greatest_rise: float = 20
+) -> DataFrame:
     """Score each snapshot of each code and place, and name the ``finding`` for suspect ones.
 
     ``expected`` is the plausible amount nearest to the one reported, and ``score`` the distance to
     it in usual steps. A lot that is negative, reserved beyond its amount or without a quantity
     cannot be right, and adds ``SUSPECT_SCORE``. From that score on there is a finding.
+
+    Whatever its neighbours say, a place is not expected to hold more than ``greatest_rise`` times
+    its high level. That catches errors which last for several snapshots.
     """
     amount, reserve = F.col("amount"), F.col("reserve")
     fault = (
@@ -49,7 +51,7 @@ def score_snapshots(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     distance = or_zero(F.abs(amount - expected) / F.col("usual_step"))
     outlier = F.when(score >= SUSPECT_SCORE, F.when(amount > expected, "spike").otherwise("dip"))
     return (
-        lookup(totals, _plausible_ranges(totals), _HALF_DAY)
+        lookup(totals, _plausible_ranges(totals, greatest_rise), _HALF_DAY)
         .withColumn("expected", nearest_plausible)
         .withColumn("score", distance + F.nvl2("fault", F.lit(SUSPECT_SCORE), F.lit(0)))
         .withColumn("finding", F.coalesce("fault", outlier))
@@ -57,7 +59,7 @@ def score_snapshots(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def _plausible_ranges(totals: DataFrame) -> DataFrame:
+def _plausible_ranges(totals: DataFrame, greatest_rise: float) -> DataFrame:
     """Per half-day of a place: the range from ``low`` to ``high``, and the place's usual step.
 
     Learning from half-days keeps a place's series as short as the calendar, however many snapshots
@@ -72,7 +74,7 @@ def _plausible_ranges(totals: DataFrame) -> DataFrame:
     # At either end of a series, one side alone cannot tell a delivery from an error.
     at_end = before[0].isNull() | after[0].isNull()
     usual_step = F.greatest(F.col("large_step"), high_level * LEAST_STEP, F.lit(1))
-    ceiling = (high_level + F.col("usual_step")) * GREATEST_RISE
+    ceiling = (high_level + F.col("usual_step")) * greatest_rise
     return (
         totals.where(F.col("amount") >= 0)
         .groupBy(*_HALF_DAY)

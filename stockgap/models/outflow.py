@@ -1,16 +1,18 @@
-"""A forecast of daily outflow: each series' usual day, scaled by a weekly pattern shared by all."""
+"""A forecast of daily outflow from each series' own weekdays and a weekly pattern shared by all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import ONE_DAY, Moment, as_date
-from stockgap.functions.numbers import ratio
-from stockgap.plans.stock import POSITION, REGION_CODE
+from stockgap.functions.numbers import or_zero, ratio
+from stockgap.operators.running import exact_median
+from stockgap.plans.stock import POSITION, SERIES
 from stockgap.session import checkpoint
 
-# A day's outflow as a multiple of the usual is counted in hundredths up to this bound, so the exact
-# median over all series needs a few hundred counters per weekday.
-GREATEST_MULTIPLE = 5.0
+# A weekday's own level starts to count when it lies this many standard errors from the shared
+# pattern, and has been seen this often.
+OWN_PATTERN_ERRORS = 2
+OWN_PATTERN_DAYS = 2
 
 
 def forecast_outflow(
@@ -19,33 +21,66 @@ def forecast_outflow(
     """The ``forecast`` from ``predict_from`` on for each region and code with enough earlier days.
 
     Medians are used throughout, because one mistyped snapshot shows as a thousandfold outflow and
-    ruins a mean. That mean is given alongside as ``history_mean``.
+    ruins a mean. That mean is given alongside as ``history_mean``. Goods that sell on fewer than
+    half their days have a median of 0, so their level is the chance of a sale times its usual size.
     """
     first_day = as_date(predict_from)
-    weekday = F.weekday("ddate").alias("weekday")
-    # A series has at most one row a day, so the calendar bounds its list of days.
-    series = checkpoint(
+    outflow, weekday = F.col("outflow"), F.weekday("ddate")
+    # A series has at most one row a day, so the calendar bounds its window.
+    series = Window.partitionBy(*SERIES)
+    median = F.median(outflow).over(series)
+    usual_sale = F.median(F.when(outflow > 0, outflow)).over(series)
+    days = checkpoint(
         flows.where(F.col("ddate") < first_day)
-        .groupBy(*REGION_CODE)
-        .agg(
-            ratio(F.sum("outflow"), F.count("*")).alias("history_mean"),
-            F.median("outflow").alias("usual"),
-            F.collect_list(F.struct(weekday, "outflow")).alias("days"),
+        .select(
+            *SERIES,
+            weekday.alias("weekday"),
+            outflow.cast("double"),
+            F.count("*").over(series).alias("known_days"),
+            F.sum(outflow).over(series).alias("history_sum"),
+            F.when(median > 0, median).alias("usual"),
+            F.when(outflow > 0, usual_sale).otherwise(0).alias("evened"),
         )
-        .where(F.size("days") >= min_history)
-    )
-    multiple = F.round(F.least(F.col("outflow") / F.col("usual"), F.lit(GREATEST_MULTIPLE)), 2)
-    seven_factors = (
-        series.where(F.col("usual") > 0)
-        .select("usual", F.inline("days"))
-        .groupBy("weekday")
-        .agg(F.median(multiple).alias("factor"))
+        .where(F.col("known_days") >= min_history)
     )
+    multiples = days.withColumn("multiple", outflow / F.col("usual"))
+    seven_factors = exact_median(multiples, ["weekday"], "multiple").select("weekday", "median")
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + (horizon_days - 1) * ONE_DAY))
+    shared = F.col("level") * F.coalesce("median", F.lit(1))
     return (
-        series.withColumn("ddate", F.explode(horizon))
+        _levels(days)
+        .withColumn("ddate", F.explode(horizon))
         .withColumn("weekday", weekday)
         .join(F.broadcast(seven_factors), "weekday", "left")
-        .withColumn("forecast", F.col("usual") * F.coalesce("factor", F.lit(1)))
+        .withColumn("forecast", _shrunk(F.col("weekdays")[F.col("weekday")], shared))
         .select(*POSITION, "history_mean", "forecast")
     )
+
+
+def _levels(days: DataFrame) -> DataFrame:
+    """Each series' ``level``, and by weekday its own level with that level's standard error."""
+    steady = F.col("usual").isNotNull()
+    quartiles = F.percentile("outflow", [0.25, 0.5, 0.75])
+    spread = F.when(steady, quartiles[2] - quartiles[0]).otherwise(F.stddev_pop("evened"))
+    own = F.struct(
+        F.when(steady, quartiles[1]).otherwise(F.avg("evened")).alias("level"),
+        F.when(F.count("*") >= OWN_PATTERN_DAYS, spread / F.sqrt(F.count("*"))).alias("error"),
+    )
+    constants = [*SERIES, "known_days", "history_sum", "usual"]
+    return (
+        days.groupBy(*constants, "weekday")
+        .agg(own.alias("own"), F.sum("evened").alias("evened"))
+        .groupBy(*constants)
+        .agg(
+            F.coalesce("usual", F.sum("evened") / F.col("known_days")).alias("level"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "own"))).alias("weekdays"),
+        )
+        .withColumn("history_mean", ratio(F.col("history_sum"), F.col("known_days")))
+    )
+
+
+def _shrunk(own: Column, shared: Column) -> Column:
+    """Move from the shared towards the own level, by the share of the gap that is not noise."""
+    gap = own["level"] - shared
+    trust = F.greatest(1 - ratio(OWN_PATTERN_ERRORS * own["error"], gap) ** 2, F.lit(0))
+    return F.greatest(shared + or_zero(trust * gap), F.lit(0.0))

@@ -12,16 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockgap.functions.labels import is_evening
 from stockgap.functions.numbers import middle, or_zero, total
-from stockgap.plans.positions import daily_balance, is_flagged, is_planned
+from stockgap.plans.positions import balance, is_flagged, is_planned
 from stockgap.plans.prices import with_net_price
 from stockgap.plans.purchases import join_lists, listed_days
-from stockgap.plans.stock import POSITION, REGION_CODE, SERIES
+from stockgap.plans.stock import POSITION, REGION_CODE, SERIES, available, close_days, half_days
 from stockgap.rules import STANDARD, Rules
 from stockgap.sources.tables import Sources
 
-# A day's outflow counts up to this many times the series' high days; beyond that it is an error.
-OUTFLOW_CAP = 3
 # A rise in stock is a delivery if it is at least this share of the stock that it leads to.
 DELIVERY_SHARE = 0.2
 # Purchase lists name no region. A line is taken to be for a region filled to less than this.
@@ -40,6 +39,8 @@ class Economics:
         refill_days: the wait for a delivery assumed at first. It weighs as one observed wait.
         min_history: days of known outflow below which the current target is left alone.
         tolerance: the relative difference up to which a target is not worth changing.
+        phantom_ratio: morning stock that is gone by the evening is a recording error, not a sale,
+            if it is this many times both the target and all that the evenings around it hold.
     """
 
     lost_margin: float = 0.10
@@ -49,6 +50,7 @@ class Economics:
     refill_days: float = 2.0
     min_history: int = 14
     tolerance: float = 0.15
+    phantom_ratio: float = 5.0
 
 
 USUAL_ECONOMICS = Economics()
@@ -61,8 +63,12 @@ def recommend_targets(
 
     The target is set so that, with the chance ``service_level``, stock is still above the shortage
     line when a delivery comes. ``capital_change`` is the change of target at the net price.
+    ``error_days`` counts the days that were set aside as recording errors; all others count in full.
     """
-    learned = _learn_series(daily_balance(sources, rules), sources.purchase_lists, economics)
+    places = close_days(half_days(sources.stock_snapshots, rules, _is_misreported(rules)), rules)
+    misreported = F.bool_or("misreported").alias("misreported")
+    days = balance(sources.buffer_targets, places, sources.product_dictionary, rules, misreported)
+    learned = _learn_series(days, sources.purchase_lists, economics)
     series = with_net_price(learned, sources.product_dictionary, sources.price_history)
 
     price = F.when(F.col("net_price") > 0, F.col("net_price").cast("double"))
@@ -87,6 +93,7 @@ def recommend_targets(
         action.alias("action"),
         "short_share",
         "daily_outflow",
+        "error_days",
         "refill_days",
         (odds / (1 + odds)).alias("service_level"),
         price.alias("net_price"),
@@ -104,11 +111,12 @@ def _demand_to_cover(odds: Column, review_days: float) -> Column:
     return outflow * days + deviation * math.sqrt(3) / math.pi * F.log(odds)
 
 
-def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Economics) -> DataFrame:
+def _learn_series(days: DataFrame, purchase_lists: DataFrame, economics: Economics) -> DataFrame:
     """Outflow and refill statistics per region and code, as of its last planned ``ddate``."""
     quantities = [F.col(name).cast("double") for name in ("buffer", "amount", "outflow")]
-    listed = join_lists(balance, listed_days(purchase_lists))
-    days = listed.select(*POSITION, "no_product", "reported", "lines", *quantities)
+    listed = join_lists(days, listed_days(purchase_lists))
+    days = listed.select(*POSITION, "no_product", "reported", "misreported", "lines", *quantities)
+    days = days.withColumn("error", F.col("misreported") | _is_phantom(economics.phantom_ratio))
     planned_day = F.when(is_planned(), F.col("ddate"))
     mean_wait, mean_square = (
         (total(F.col("wait") ** power) + economics.refill_days**power) / (F.count("wait") + 1)
@@ -122,6 +130,7 @@ def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Econ
             F.max_by("buffer", planned_day).alias("current_buffer"),
             F.avg("no_product").alias("short_share"),
             F.count("demand").alias("observed_days"),
+            F.count_if("error").alias("error_days"),
             F.avg("demand").alias("daily_outflow"),
             F.var_pop("demand").alias("outflow_variance"),
             mean_wait.alias("refill_days"),
@@ -131,12 +140,37 @@ def _learn_series(balance: DataFrame, purchase_lists: DataFrame, economics: Econ
     )
 
 
+def _is_misreported(rules: Rules) -> Column:
+    """Aggregate of a place's lots on one day: whether its two halves cannot be compared.
+
+    Two snapshots in one half count its stock twice. A lot that is negative or unknown miscounts it.
+    """
+    time, late = F.col("snapshot_ts"), is_evening(F.col("snapshot_ts"), rules)
+    morning_twice, evening_twice = (
+        ~F.min(half).eqNullSafe(F.max(half)) for half in (F.when(~late, time), F.when(late, time))
+    )
+    impossible = F.bool_or(F.coalesce(available() < 0, F.lit(True)))
+    return (morning_twice | evening_twice | impossible).alias("misreported")
+
+
+def _is_phantom(ratio: float) -> Column:
+    """Whether a day's outflow is the fall from a level that the stock at once reverted from."""
+    series = Window.partitionBy(*SERIES)
+    in_order, amount = series.orderBy("ddate"), F.col("amount")
+    # An error may last into an evening, so each side counts with the lower of two days.
+    before, after = (
+        F.least(step(amount, 1).over(in_order), step(amount, 2).over(in_order))
+        for step in (F.lag, F.lead)
+    )
+    plausible = F.greatest(before, amount, after, F.max("buffer").over(series))
+    return F.coalesce(F.col("outflow") > ratio * plausible, F.lit(False))
+
+
 def _demand() -> Column:
-    """A day's outflow with errors capped; null if unknown, as it is when the shelf stood empty."""
+    """A day's outflow; null if unknown, as it is after an error or when the shelf stood empty."""
     outflow = F.col("outflow")
-    high_day = F.percentile(outflow, 0.9).over(Window.partitionBy(*SERIES))
-    capped = F.least(outflow, OUTFLOW_CAP * F.greatest(high_day, F.lit(1)))
-    return F.when((outflow > 0) | ((outflow == 0) & (F.col("amount") > 0)), capped)
+    known = (outflow > 0) | ((outflow == 0) & (F.col("amount") > 0))
+    return F.when(known & ~F.col("error"), outflow)
 
 
 def _with_waits(days: DataFrame) -> DataFrame:

@@ -39,28 +39,34 @@ def fill() -> Column:
 
 
 def measure_positions(
-    targets: DataFrame, places: DataFrame, dictionary: DataFrame, *measures: Column
+    targets: DataFrame, places: DataFrame, dictionary: DataFrame | None, *measures: Column
 ) -> DataFrame:
     """Per day, region and private-label code: the largest target, ``buffer``, and ``measures``.
 
     A measure may aggregate any column of ``places`` or of the regional targets. Days with stock but
-    no target are included, with a null ``buffer``.
+    no target are included, with a null ``buffer``. Without a dictionary, all codes are.
     """
-    return (
+    measured = (
         regional_targets(targets)
         .unionByName(places, allowMissingColumns=True)
         .groupBy(*POSITION)
         .agg(F.max("buffer").alias("buffer"), *measures)
-        .join(private_codes(dictionary), "similars_code", "left_semi")
     )
+    if dictionary is None:
+        return measured
+    return measured.join(private_codes(dictionary), "similars_code", "left_semi")
 
 
 def balance(
-    targets: DataFrame, places: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD
+    targets: DataFrame,
+    places: DataFrame,
+    dictionary: DataFrame | None,
+    rules: Rules = STANDARD,
+    *measures: Column,
 ) -> DataFrame:
     """Target, closing stock, shortage flag and flows of every day that has a target or stock.
 
-    ``reported`` tells whether any counted place sent a row.
+    ``reported`` tells whether any counted place sent a row. Further ``measures`` are added.
     """
     measured = measure_positions(
         targets,
@@ -69,6 +75,7 @@ def balance(
         total("closing").alias("amount"),
         (F.count("depts") > 0).alias("reported"),
         *flow_measures(),
+        *measures,
     )
     short = is_short(F.col("amount"), F.col("buffer"), rules)
     return measured.withColumn("no_product", short.cast("int"))
@@ -82,12 +89,15 @@ def daily_balance(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
 
 def positions(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
     """Each position with its ``buffer``, ``amount`` and ``no_product``."""
-    planned = daily_balance(sources, rules).where(is_planned())
-    return planned.select(*POSITION, "buffer", "amount", "no_product")
+    return _planned(daily_balance(sources, rules))
 
 
 def priced_positions(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
-    """The ``positions`` with their ``net_price``."""
-    return with_net_price(
-        positions(sources, rules), sources.product_dictionary, sources.price_history
-    )
+    """The ``positions`` with their ``net_price``. The price join also picks the private label."""
+    places = place_days(sources.stock_snapshots, rules)
+    all_codes = _planned(balance(sources.buffer_targets, places, None, rules))
+    return with_net_price(all_codes, sources.product_dictionary, sources.price_history)
+
+
+def _planned(days: DataFrame) -> DataFrame:
+    return days.where(is_planned()).select(*POSITION, "buffer", "amount", "no_product")

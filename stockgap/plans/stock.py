@@ -60,9 +60,10 @@ def _closing(morning: Column, evening: Column, rules: Rules) -> Column:
     return F.coalesce(evening, morning) if rules.morning_fallback else or_zero(evening)
 
 
-def half_days(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The half-day measures per day, code and counted place."""
-    return snapshots.where(is_counted(rules)).groupBy(*PLACE_DAY).agg(*half_day_measures(rules))
+def half_days(snapshots: DataFrame, rules: Rules = STANDARD, *measures: Column) -> DataFrame:
+    """The half-day measures, and any other ``measures``, per day, code and counted place."""
+    places = snapshots.where(is_counted(rules)).groupBy(*PLACE_DAY)
+    return places.agg(*half_day_measures(rules), *measures)
 
 
 def merge_half_days(parts: DataFrame) -> DataFrame:
@@ -111,10 +112,10 @@ def channel_parts(places: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return places.groupBy(*POSITION).agg(*parts)
 
 
-def channel_amount(groups: tuple[int, ...]) -> Column:
-    """A channel's stock as the mart sees it, given ``item_count``; null if nothing is known."""
+def channel_amount(groups: tuple[int, ...], times: str = "item_count") -> Column:
+    """A channel's stock with places of both halves counted ``times``; null if nothing is known."""
     per_item, once = _part_names(groups)
-    return F.coalesce(F.col(per_item) * F.col("item_count") + or_zero(once), once)
+    return F.coalesce(F.col(per_item) * F.col(times) + or_zero(once), once)
 
 
 def _part_names(groups: tuple[int, ...]) -> tuple[str, str]:

@@ -237,7 +237,7 @@ def test_targets_follow_outflow_refill_time_and_cost(sources_of):
 def test_recommended_targets_spend_the_same_money_better_on_later_days(sample, flows):
     earlier = sample.where_daily(F.col("ddate") < "2024-02-12")
     advice = to_pandas(recommend_targets(earlier)).dropna().set_index(SERIES)
-    later = flows[flows.ddate >= "2024-02-12"].groupby(SERIES).outflow.median()
+    later = flows[flows.ddate >= "2024-02-12"].groupby(SERIES).outflow.mean()
     demand = later.reindex(advice.index) * (USUAL_ECONOMICS.review_days + advice.refill_days)
     budget = (advice.current_buffer * advice.net_price).sum()
 
@@ -246,3 +246,37 @@ def test_recommended_targets_spend_the_same_money_better_on_later_days(sample, f
         return (affordable - demand < affordable / 3).mean()
 
     assert short_share(advice.recommended_buffer) < 0.75 * short_share(advice.current_buffer)
+
+
+def selling(code, sold_on):
+    """Snapshots of a code that is refilled to 1000 every night and sells ``sold_on(day)``."""
+    halves = [(("08:00:00", 1000), ("18:00:00", 1000 - sold_on(day)), day) for day in DAYS]
+    return [lot(amount, at, day, code) for *both, day in halves for at, amount in both]
+
+
+def test_rare_large_sales_count_in_full_and_recording_errors_not_at_all(sources_of):
+    lumpy, steady, mistyped = range(3)
+    lots = selling(lumpy, lambda day: 500 * (DAYS.index(day) % 14 == 13))
+    lots += selling(steady, lambda day: 10) + selling(mistyped, lambda day: 10)
+    errors = [lot(999_000, "08:00:00", DAYS[20], mistyped), lot(1000, "09:00:00", DAYS[9], mistyped)]
+    sources = sources_of(
+        stock_snapshots=[*lots, *errors],
+        buffer_targets=[target(1000, day=day, code=code) for day in DAYS for code in range(3)],
+        product_dictionary=[entry(code) for code in range(3)],
+    )
+    found = to_pandas(recommend_targets(sources)).set_index("similars_code")
+    assert list(found.daily_outflow) == pytest.approx([500 * (len(DAYS) // 14) / len(DAYS), 10, 10])
+    assert list(found.error_days) == [0, 0, 2]
+    assert found.recommended_buffer[lumpy] > 1000
+    assert found.recommended_buffer[mistyped] == found.recommended_buffer[steady]
+
+
+def test_a_series_keeps_its_own_weekly_pattern_among_flat_ones(sources_of):
+    lots = [row for code in range(3, 9) for row in selling(code, lambda day: 10)]
+    lots += selling(1, lambda day: 200 if day.weekday() == 0 else 10)
+    lots += selling(2, lambda day: 200 * (day.weekday() in (0, 3)))
+    flows = daily_flows(place_days(sources_of(stock_snapshots=lots).stock_snapshots))
+    weeks = to_pandas(forecast_outflow(flows, "2024-02-19")).groupby("similars_code").forecast
+    assert list(weeks.get_group(1)) == pytest.approx([200, 10, 10, 10, 10, 10, 10])
+    assert list(weeks.get_group(2)) == pytest.approx([200, 0, 0, 200, 0, 0, 0])
+    assert list(weeks.get_group(3)) == pytest.approx([10] * 7)
