@@ -1,14 +1,13 @@
 """Pulling the cells of a few named columns out of an .xlsx file.
 
-This is the library's only Python on the executors. It needs nothing but the standard library, and
-leaves typing and cleaning of the cells to Spark.
+This runs on the executors. It needs nothing but the standard library, and leaves typing and cleaning
+of the cells to Spark.
 """
 
 import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -22,17 +21,8 @@ SheetRow = tuple[int, list[Cell | None]]
 # Cell types of the file format. Booleans and dates are neither prices nor codes.
 _KINDS = {"n": NUMBER, "s": TEXT, "str": TEXT, "inlineStr": TEXT, "e": ERROR}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+# Row numbers of the file format are unsigned 32-bit integers.
+_ROW_NUMBERS = range(1 << 32)
 
 
 def read_columns(
@@ -45,7 +35,10 @@ def read_columns(
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             return _read_columns(archive, sheet, headers)
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Each decompressor and parser has errors of its own, and no file may stop the others.
         return UNREADABLE, []
 
 
@@ -104,6 +97,8 @@ def _sheet_rows(
     row_no = 0
     for row in _elements(archive, part, "row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
+        if row_no not in _ROW_NUMBERS:
+            raise ValueError(f"There is no row {row_no}.")
         for element in row:
             column = _column_number(element.get("r", "")) or column + 1
             if cell := _cell(element, strings):

@@ -9,6 +9,7 @@ from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockgap.jobs import queries
 from stockgap.jobs.price_archive import check_workbooks, import_workbooks, rebuild_history
@@ -92,6 +93,25 @@ def test_unusable_workbooks_are_reported_and_stop_nothing(spark, workbooks_of, o
     assert rows_of(left_out, "workbook_id", "reason") == list(enumerate(reasons, start=1))
 
 
+def with_broken_lzma():
+    """A zip archive whose LZMA member is corrupted on purpose, made up for the test."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", "<Relationships/>" * 20)
+    return content.getvalue()[:50] + b"\xff" * 10 + content.getvalue()[60:]
+
+
+def test_rare_kinds_of_damage_stop_none_of_the_workbook_jobs(spark, workbooks_of, output):
+    endless = workbook({SHEET: {1: HEADERS, 10**20: ("A", 2, 1)}})
+    workbooks = workbooks_of(with_broken_lzma(), endless, price_list(("A", 2, 1)))
+    workbooks = workbooks.withColumn("file_name", F.lit("p_2023-08-01_06-12-00.xlsx"))
+    assert [row[1] for row in rows_of(check_workbooks(workbooks))] == ["unreadable"] * 2 + ["ok"]
+    for job in (import_workbooks, lambda *given: rebuild_history(*given).read()):
+        assert rows_of(job(workbooks, output), "i_code") == [("A",)]
+        left_out = spark.read.parquet((output / "workbooks_left_out").path)
+        assert rows_of(left_out, "reason") == [("unreadable",)] * 2
+
+
 def test_no_damage_to_a_file_raises():
     rng = random.Random(2)
     intact = price_list(("A", 2, 1), ("B", 4, 3))
