@@ -1,50 +1,56 @@
 """The as-of join: give each row the latest fact of its key that is not after its own time.
 
-A history is cut into periods that cover all of time, so every row meets exactly one period in a
-plain equi-join. Only the history is sorted; the rows, where the volume and the hot keys are, never
-are.
+A key's history is folded into one sorted timeline, which the calendar bounds. Every row then meets
+one timeline in a plain equi-join and searches it in a fixed number of steps. The rows, where the
+volume and the hot keys are, are neither multiplied nor tested against each period.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.operators.joins import lookup
 
+# The search is unrolled into plain expressions, as a lambda would end Spark's generated code.
+_WAYS = 8
+_STEPS = 5
+# Enough for a change on every day of 89 years.
+LONGEST_HISTORY = _WAYS**_STEPS - 1
 
-def to_periods(history: DataFrame, on: Sequence[str], since: str) -> DataFrame:
-    """Cut a history, unique by ``on`` and ``since``, into periods for ``join_periods``.
 
-    A key's first period has no start and its last no end. The result may be joined to other tables
-    first, so that rows reach their facts through another key in a single join.
+def to_timelines(history: DataFrame, on: Sequence[str], since: str) -> DataFrame:
+    """Fold a history, unique by ``on`` and ``since``, into one row per key for ``read_timelines``.
+
+    The result may be joined to other tables first, so that rows reach their facts through another
+    key in a single join. A key with more than ``LONGEST_HISTORY`` facts fails the job.
     """
-    in_order = Window.partitionBy(*on).orderBy(since)
-    return history.select(
-        *on,
-        F.when(F.lag(since).over(in_order).isNotNull(), F.col(since)).alias("_opens"),
-        F.lead(since).over(in_order).alias("_closes"),
-        F.col(since).alias("_since"),
-        F.struct(*[name for name in history.columns if name not in on]).alias("_fact"),
-    )
-
-
-def join_periods(
-    rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str, how: str = "left"
-) -> DataFrame:
-    """Add the history's columns as they stood at each row's ``at``; null before the first fact."""
-    moment, opens, closes = F.col(at), F.col("_opens"), F.col("_closes")
-    covers = (opens.isNull() | (opens <= moment)) & (closes.isNull() | (moment < closes))
-    return (
-        lookup(rows, periods, on, how, where=covers)
-        .withColumn("_fact", F.when(F.col("_since") <= moment, F.col("_fact")))
-        .select("*", "_fact.*")
-        .drop("_opens", "_closes", "_since", "_fact")
-    )
+    fact = F.struct(*[name for name in history.columns if name not in on])
+    entry = F.when(F.col(since).isNotNull(), F.struct(F.col(since).alias("since"), fact.alias("fact")))
+    timeline = F.sort_array(F.collect_list(entry))
+    too_long = F.raise_error(f"A key has more than {LONGEST_HISTORY} facts in its history.")
+    checked = F.when(F.size(timeline) > LONGEST_HISTORY, too_long).otherwise(timeline)
+    folded = history.groupBy(*on).agg(checked.alias("entries"))
+    return folded.selectExpr(*on, "entries.since AS _since", "entries.fact AS _facts")
+
+
+def read_timelines(rows: DataFrame, at: str) -> DataFrame:
+    """Replace each row's timeline by its columns as they stood ``at``; null before the first."""
+    rows = rows.withColumn("_found", F.lit(-1))
+    for step in reversed(range(_STEPS)):
+        stride = _WAYS**step
+        probes = (f"get(_since, _found + {way * stride}) <= `{at}`" for way in range(1, _WAYS))
+        cases = " ".join(f"WHEN ({p}) IS NOT TRUE THEN {way}" for way, p in enumerate(probes))
+        passed = F.expr(f"_found + {stride} * CASE {cases} ELSE {_WAYS - 1} END")
+        rows = rows.withColumn("_found", passed)
+    # A generator keeps filters on the facts above the search. Pushed through it, they would swell
+    # by a factor of ``_WAYS`` at every step.
+    facts = F.inline(F.array(F.get("_facts", "_found")))
+    return rows.select("*", facts).drop("_since", "_facts", "_found")
 
 
 def asof_left_join(
     rows: DataFrame, history: DataFrame, on: Sequence[str], at: str, since: str
 ) -> DataFrame:
     """Keep each row once, with the ``history`` row of the latest ``since`` not after its ``at``."""
-    return join_periods(rows, to_periods(history, on, since), on, at)
+    return read_timelines(lookup(rows, to_timelines(history, on, since), on), at)

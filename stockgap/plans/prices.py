@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.numbers import or_zero
-from stockgap.operators.asof import join_periods, to_periods
+from stockgap.operators.asof import read_timelines, to_timelines
 from stockgap.operators.joins import lookup
 from stockgap.operators.pick import greatest_row
 from stockgap.plans.catalog import private_items
@@ -64,18 +64,30 @@ def join_priced_items(rows: DataFrame, items: DataFrame, prices: DataFrame) -> D
     ``prices`` come from ``daily_prices`` and are null where an item has none yet. They are attached
     to the items first, so that the far more numerous rows go through one join instead of two.
     """
-    periods = lookup(items, to_periods(prices, ["i_code"], "price_date"), ["i_code"])
-    # Spark cannot size the periods in advance, and might broadcast the rows if left to choose.
-    return join_periods(rows, periods.hint("shuffle_hash"), ["similars_code"], "ddate", "inner")
+    priced = _with_timelines(items, prices)
+    return read_timelines(lookup(rows, priced, ["similars_code"], "inner"), "ddate")
 
 
 def with_net_price(rows: DataFrame, dictionary: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Add ``net_price``, the highest net price in force among a code's items, to distinct rows.
+    """Add ``net_price``, the highest net price in force among a code's items.
 
-    Rows of codes that are not private label are left out.
+    That price is worked out for each day on which it can change, so the rows go through one join
+    and are never multiplied. Rows of codes that are not private label are left out.
     """
-    priced = join_priced_items(rows, private_items(dictionary), daily_prices(price_history))
-    return priced.groupBy(*rows.columns).agg(F.max("price_buy_nonds").alias("net_price"))
+    code = ["similars_code"]
+    items = _with_timelines(private_items(dictionary), daily_prices(price_history))
+    changes = items.select(*code, F.explode_outer("_since").alias("change_date")).distinct()
+    highest = (
+        read_timelines(lookup(items, changes, code, "inner"), "change_date")
+        .groupBy(*code, "change_date")
+        .agg(F.max("price_buy_nonds").alias("net_price"))
+    )
+    joined = lookup(rows, to_timelines(highest, code, "change_date"), code, "inner")
+    return read_timelines(joined, "ddate").drop("change_date")
+
+
+def _with_timelines(items: DataFrame, prices: DataFrame) -> DataFrame:
+    return lookup(items, to_timelines(prices, ["i_code"], "price_date"), ["i_code"])
 
 
 def zero_missing_prices(rows: DataFrame) -> DataFrame:

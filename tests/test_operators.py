@@ -9,7 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from stockgap.operators.asof import asof_left_join
+from stockgap.operators.asof import LONGEST_HISTORY, asof_left_join
 from stockgap.operators.graph import connected_components, follow_to_root
 from stockgap.operators.joins import lookup, tiled_join
 from stockgap.operators.pick import greatest_row, most_frequent
@@ -70,6 +70,14 @@ def test_most_frequent_skips_nulls_and_breaks_ties_by_code_point(spark):
     assert rows_of(most_frequent(rows, ["k"], "v")) == [(1, "ﬁ"), (2, "b")]
 
 
+def test_asof_join_searches_the_longest_history(spark):
+    history = spark.range(LONGEST_HISTORY).selectExpr("0 AS key", "id * 2 AS since")
+    moments = [*range(-1, 150), *range(8000, 8400), 2 * LONGEST_HISTORY - 2]
+    rows = spark.createDataFrame([(0, at) for at in moments], "key int, at long")
+    found = rows_of(asof_left_join(rows, history, ["key"], "at", "since"), "at", "since")
+    assert found == [(at, at - at % 2 if at >= 0 else None) for at in moments]
+
+
 def test_repeat_rows_is_exact_and_spreads_one_large_count(spark):
     counts = {"once": 1, "below": 9, "batch": 10, "above": 11, "hot": 8000}
     rows = spark.createDataFrame(list(counts.items()), "name string, copies long")
