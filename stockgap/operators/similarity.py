@@ -1,14 +1,16 @@
 """An exact self-join of sets by overlap that does not pair everything with everything.
 
-Equal sets are collapsed first. The distinct ones meet only if they share one of their rarest
+Equal sets are collapsed first. The distinct ones meet only if they share two of their rarest
 elements early enough to reach the required overlap (prefix, length and position filters; Xiao and
-others, 2008), and a 64-bit fingerprint discards most of those before any array is compared
-(Sandes and others, 2020). The filters are bounds, not guesses: no qualifying pair is lost.
+others, 2008; Wang and others, 2012). Sets travel as bitmaps, whose overlap is a population count.
+The filters are bounds, not guesses: no qualifying pair is lost.
 """
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockgap.operators.joins import lookup, tiled_join
@@ -23,7 +25,8 @@ def similar_sets(
     """The pairs of a block that share ``min_overlap`` elements and ``min_jaccard`` of their union.
 
     Args:
-        sets: ``block``, a unique ``id``, and ``elements``, a short array of distinct integers.
+        sets: ``block``, a unique ``id``, and ``elements``, an array of distinct integers from a
+            short range, such as days.
         min_overlap: at least 1.
 
     Returns:
@@ -51,28 +54,27 @@ def _match_patterns(
     def smallest_partner(size: Column) -> Column:
         return F.greatest(_ceil_times(size, min_jaccard), F.lit(min_overlap))
 
-    ranked = checkpoint(_rarest_first(patterns, rows_per_tile))
-    size, size_a, size_b = F.size("elements"), F.col("size_a"), F.col("size_b")
+    ranked = checkpoint(_rarest_first(patterns))
+    words = range(1 + (ranked.agg(F.max(F.array_max("ranks"))).first()[0] or 0) // 64)
+    size, size_a, size_b = F.size("ranks"), F.col("size_a"), F.col("size_b")
     # Side a is the larger set of a pair. It looks only among the sizes that could still match, and
     # side b needs only the shorter prefix.
     largest_partner = F.least(size_a, _ceil_times(F.col("rest_a"), 1 / share) - size_a)
     bands = F.sequence(_size_band(smallest_partner(size_a)), _size_band(largest_partner))
-    larger = _prefixes(ranked, "a", smallest_partner(size)).withColumn("band", F.explode(bands))
-    smaller = _prefixes(ranked, "b", needed_overlap(size, size))
+    larger = _signatures(ranked, "a", smallest_partner(size), min_overlap > 1, words)
+    smaller = _signatures(ranked, "b", needed_overlap(size, size), min_overlap > 1, words)
     smaller = smaller.withColumn("band", _size_band(size_b))
+    keys = ["block", "first", "second", "band"]
+    tiles = checkpoint(smaller.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("n")))
+    sides = [larger.withColumn("band", F.explode(bands)), smaller]
 
-    needed = needed_overlap(size_a, size_b)
     in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("pattern_a") >= F.col("pattern_b")))
-    least_different = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
-    shared = F.array_intersect("elements_a", "elements_b")
     return (
-        tiled_join(larger, smaller, ["block", "element", "band"], "element_tiles", "pattern_b")
-        .where(size_a + size_b - least_different >= 2 * needed)
-        .where(in_order & (F.least("rest_a", "rest_b") >= needed))
-        # A pair meets once for each element in both prefixes, and is kept at the first.
-        .where(F.get(shared, 0) == F.col("element"))
-        .withColumn("overlap", F.size(shared))
-        .where(F.col("overlap") >= needed)
+        tiled_join(*[lookup(side, tiles, keys, "inner") for side in sides], keys, "n", "pattern_b")
+        .withColumn("overlap", _shared_bits("bits", words))
+        .where((F.col("overlap") >= needed_overlap(size_a, size_b)) & in_order)
+        # A pair meets once for each signature that both have, and is kept at the first.
+        .where(_shared_bits("skipped", words) == 0)
         .withColumn("union", size_a + size_b - F.col("overlap"))
         .select("block", "pattern_a", "pattern_b", "tiles_a", "tiles_b", "overlap", "union")
     )
@@ -88,39 +90,55 @@ def _size_band(size: Column) -> Column:
     return F.floor(F.log2(size) * 4)
 
 
-def _rarest_first(patterns: DataFrame, rows_per_tile: int) -> DataFrame:
-    """Each pattern with its elements ordered by how few patterns of the block hold them."""
+def _rarest_first(patterns: DataFrame) -> DataFrame:
+    """Each pattern as the ascending ``ranks`` of its elements, by how few of the block hold them."""
     postings = patterns.select("block", "pattern", "tiles", F.explode("elements").alias("element"))
-    holders = postings.groupBy("block", "element").agg(F.count("*").alias("holders"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("element", 64).cast("int"))
-    element_tiles = F.ceil(F.col("holders") / rows_per_tile).alias("element_tiles")
+    rank = F.row_number().over(Window.partitionBy("block").orderBy("count", "element")) - 1
+    ranks = postings.groupBy("block", "element").count().withColumn("rank", rank)
     return (
-        lookup(postings, holders, ["block", "element"], "inner")
+        lookup(postings, ranks, ["block", "element"], "inner")
         .groupBy("block", "pattern", "tiles")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "element", element_tiles))).alias("by"),
-            F.bit_xor(bit).alias("fingerprint"),
-        )
-        .withColumns({"elements": F.col("by.element"), "element_tiles": F.col("by.element_tiles")})
-        .drop("by")
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     )
 
 
-def _prefixes(ranked: DataFrame, side: str, least_overlap: Column) -> DataFrame:
-    """One row for each element that could be the first of ``least_overlap`` shared ones."""
-    size = F.size("elements")
-    prefix = F.slice("elements", 1, size - least_overlap + 1)
-    carried = ("pattern", "tiles", "fingerprint", "elements")
-    return ranked.select("*", F.posexplode(prefix).alias("place", "element")).select(
-        "block",
-        "element",
-        F.get("element_tiles", "place").alias("element_tiles"),
-        size.alias(f"size_{side}"),
-        (size - F.col("place")).alias(f"rest_{side}"),
-        *[F.col(name).alias(f"{name}_{side}") for name in carried],
+def _signatures(
+    ranked: DataFrame, side: str, least_overlap: Column, in_pairs: bool, words: range
+) -> DataFrame:
+    """A row for each ``first`` and ``second`` element that ``least_overlap`` shared ones may open with.
+
+    Unless ``in_pairs``, the two are the same. ``rest`` is the largest overlap that can open so, and
+    ``skipped`` the bitmap of the other elements before the second.
+    """
+    size, extra = F.size("ranks"), int(in_pairs)
+    prefix = F.slice("ranks", 1 + extra, size - least_overlap + 1)
+    before = F.slice("ranks", 1, F.col("place") + extra)
+    facts = {"size": size, "rest": size - F.col("place")}
+    facts |= {f"skipped{w}": F.col(f"before{w}") - _bit(F.col("first"), w) for w in words}
+    facts |= {name: F.col(name) for name in ("pattern", "tiles", *(f"bits{w}" for w in words))}
+    return (
+        ranked.withColumns({f"bits{w}": _bitmap(F.col("ranks"), w) for w in words})
+        .select("*", F.posexplode(prefix).alias("place", "second"))
+        .withColumns({f"before{w}": _bitmap(before, w) for w in words})
+        .withColumn("first", F.explode(before) if in_pairs else F.col("second"))
+        .select("block", "first", "second", *[v.alias(f"{k}_{side}") for k, v in facts.items()])
     )
 
 
+def _bit(rank: Column, word: int) -> Column:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), rank % 64)
+    return F.when(F.shiftright(rank, 6) == word, bit).otherwise(0)
+
+
+def _bitmap(ranks: Column, word: int) -> Column:
+    return F.aggregate(ranks, F.lit(0).cast("long"), lambda bits, r: bits.bitwiseOR(_bit(r, word)))
+
+
+def _shared_bits(bitmap: str, words: range) -> Column:
+    counts = (F.expr(f"bit_count({bitmap}{word}_a & {bitmap}{word}_b)") for word in words)
+    return reduce(operator.add, counts)
+
+
 def _expand_to_members(matches: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of patterns into pairs of the sets that have them."""
     for side in "ab":
