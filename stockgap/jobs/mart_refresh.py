@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, arrived_in_time, as_date, window_days
 from stockgap.operators.asof import asof_left_join
-from stockgap.plans.mart import build_mart
+from stockgap.plans.mart import build_mart, counted_mart, expand_mart
 from stockgap.plans.prices import PRICE_COLUMNS, daily_prices, zero_missing_prices
 from stockgap.rules import STANDARD, Rules
 from stockgap.sinks.partitioned import PartitionedTable
@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 def rebuild(sources: Sources, mart: PartitionedTable, rules: Rules = STANDARD) -> None:
     """Replace the whole stored mart with what the sources hold now."""
-    mart.replace(build_mart(sources, rules=rules))
+    n_days = len(sources.buffer_targets.select("ddate").distinct().collect())
+    mart.replace(expand_mart(counted_mart(sources, rules=rules), n_days))
 
 
 def rebuild_as_published(sources: Sources, mart: PartitionedTable, rules: Rules = STANDARD) -> None:

@@ -1,6 +1,6 @@
 """Turning counted rows back into repeated rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.session import shuffle_width
@@ -8,17 +8,22 @@ from stockgap.session import shuffle_width
 COPIES_PER_BATCH = 4096
 
 
-def repeat_rows(rows: DataFrame, copies: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, batch: int = COPIES_PER_BATCH, task: Column | None = None
+) -> DataFrame:
     """Emit each row as often as its positive count ``copies`` says, and drop that column.
 
-    Counts are cut into batches that are dealt out over the cluster before they grow into rows, so
-    one row with an enormous count is written out by many tasks.
+    Counts are cut into batches before they grow into rows. A row's first batch goes to the number
+    ``task`` (default: a hash of the row), modulo the shuffle width, and each further batch to the
+    next one. So one row with an enormous count is written out by many tasks.
     """
-    offsets = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(batch)))
-    size = F.least(F.col(copies) - F.col("_offset"), F.lit(batch)).cast("int")
+    width = shuffle_width(rows.sparkSession)
+    first = F.pmod(F.hash("*") if task is None else task, F.lit(width))
+    numbers = F.sequence(F.lit(0), F.expr(f"(`{copies}` - 1) DIV {batch}"))
+    size = F.least(F.col(copies) - F.col("_batch") * batch, F.lit(batch)).cast("int")
     return (
-        rows.withColumn("_offset", offsets)
-        .repartition(shuffle_width(rows.sparkSession))
+        rows.select("*", first.alias("_task"), F.explode(numbers).alias("_batch"))
+        .repartitionById(width, ((F.col("_task") + F.col("_batch")) % width).cast("int"))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(copies, "_offset", "_copy")
+        .drop(copies, "_task", "_batch", "_copy")
     )

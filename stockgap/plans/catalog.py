@@ -23,11 +23,13 @@ def private_codes(dictionary: DataFrame) -> DataFrame:
     return dictionary.where(names_private_item()).select("similars_code").distinct()
 
 
-def item_counts(dictionary: DataFrame) -> DataFrame:
-    """The number of items, ``item_count``, of each private-label code."""
-    return private_items(dictionary).groupBy("similars_code").agg(F.count("*").alias("item_count"))
+def item_counts(dictionary: DataFrame, *measures: Column) -> DataFrame:
+    """The number of items, ``item_count``, of each private-label code, and other ``measures``."""
+    items = private_items(dictionary).groupBy("similars_code")
+    return items.agg(F.count("*").alias("item_count"), *measures)
 
 
-def counted_items(dictionary: DataFrame) -> DataFrame:
-    """The private-label pairs, each with the ``item_count`` of its code."""
-    return lookup(private_items(dictionary), item_counts(dictionary), ["similars_code"], "inner")
+def counted_items(dictionary: DataFrame, *measures: Column) -> DataFrame:
+    """The private-label pairs, each with the ``item_counts`` of its code."""
+    counts = item_counts(dictionary, *measures)
+    return lookup(private_items(dictionary), counts, ["similars_code"], "inner")

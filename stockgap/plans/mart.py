@@ -21,9 +21,17 @@ from stockgap.plans.catalog import counted_items
 from stockgap.plans.demand import regional_targets
 from stockgap.plans.prices import daily_prices, join_priced_items, zero_missing_prices
 from stockgap.plans.purchases import flag_counts, join_lists
-from stockgap.plans.stock import SERIES, channel_amount, channel_parts, place_days
+from stockgap.plans.stock import (
+    SERIES,
+    channel_amount,
+    channel_parts,
+    close_days,
+    half_days,
+    place_days,
+)
 from stockgap.rules import DYNAMIC_LABEL, PHARMACY_SUFFIX, STANDARD, Rules
 from stockgap.schemas import MART, STORED_MART
+from stockgap.session import shuffle_width
 from stockgap.sources.tables import Sources
 
 
@@ -31,7 +39,7 @@ def build_mart(
     sources: Sources, days: Collection[date] | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """The mart rows of ``days`` (default: all days), in the columns of the stored mart."""
-    return expand_mart(counted_mart(sources, days, rules))
+    return expand_mart(counted_mart(sources, days, rules), len(days or ()))
 
 
 def counted_mart(
@@ -50,16 +58,30 @@ def counted_mart(
     )
 
 
-def unpriced_mart(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
-    """The compact mart with all prices 0, which is cheaper and has the same rows and flags."""
-    no_prices = sources.price_history.limit(0)
-    return counted_mart(sources.replacing(price_history=no_prices), rules=rules)
+def unpriced_mart(
+    sources: Sources, rules: Rules = STANDARD, halves: DataFrame | None = None
+) -> DataFrame:
+    """The compact mart with all prices 0, which is cheaper and has the same rows and flags.
+
+    A caller that has the ``half_days`` of the snapshots already can give them as ``halves``.
+    """
+    if halves is None:
+        halves = half_days(sources.stock_snapshots, rules)
+    return assemble_mart(
+        targets=sources.buffer_targets.withColumn("copies", F.lit(1)),
+        places=close_days(halves, rules),
+        flags=flag_counts(sources.purchase_lists),
+        products=mart_products(sources.product_dictionary, sources.product_master),
+        prices=daily_prices(sources.price_history.limit(0)),
+        rules=rules,
+    )
 
 
 def mart_products(dictionary: DataFrame, master: DataFrame) -> DataFrame:
     """Each private-label item with each item-master row of its code."""
     shown = master.withColumnRenamed("i_code", "shown_item")
-    return counted_items(dictionary).join(shown, "similars_code")
+    has_blank_item = F.bool_or(F.col("i_code") == "").alias("has_blank_item")
+    return counted_items(dictionary, has_blank_item).join(shown, "similars_code")
 
 
 def assemble_mart(
@@ -82,14 +104,13 @@ def assemble_mart(
     demand = regional_targets(join_lists(targets, flags))
     stock = channel_parts(places, rules).withColumn("stocked", F.lit(True))
     joined = join_priced_items(lookup(demand, stock, [*SERIES, "ddate"]), products, prices)
-    stock_copies = F.when(F.col("stocked"), F.col("item_count")).otherwise(1)
     return (
-        zero_missing_prices(joined)
+        _with_stock_items(zero_missing_prices(joined), rules)
         .withColumns(
             {
                 "amount": or_zero(_stock_for_target(rules)),
                 "sign_defecture": or_zero("sign_defecture"),
-                "copies": F.col("copies") * F.coalesce("lines", F.lit(1)) * stock_copies,
+                "copies": F.col("copies") * F.coalesce("lines", F.lit(1)) * F.col("stock_items"),
                 "priced_item": F.col("i_code"),
                 "i_code": F.col("shown_item"),
             }
@@ -99,18 +120,41 @@ def assemble_mart(
     )
 
 
+def _with_stock_items(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add how many ``stock_items`` repeat a row, and the ``times`` each counts a place."""
+    count, one = F.col("item_count"), F.lit(1).cast("long")
+    items = F.when(F.col("stocked"), count).otherwise(one)
+    if not rules.blank_item_lost:
+        return rows.withColumns({"stock_items": items, "times": count})
+
+    def kinds(*pairs: tuple[Column, Column]) -> Column:
+        return F.array(*[F.struct(n.alias("stock_items"), t.alias("times")) for n, t in pairs])
+
+    uneven = F.when(F.col("has_blank_item") & (items > 1), kinds((one, one), (count - 1, count + 1)))
+    return rows.select("*", F.inline(uneven.otherwise(kinds((items, count)))))
+
+
 def _stock_for_target(rules: Rules) -> Column:
     """The stock of the sales channel that a target is planned for."""
+    pharmacy, wholesale, overall = (
+        channel_amount(groups, "times")
+        for groups in (rules.pharmacy_groups, rules.wholesale_groups, rules.total_groups)
+    )
     if rules.pharmacy_stock_only:
-        for_pharmacies = F.col("management").endswith(PHARMACY_SUFFIX)
-        return F.when(for_pharmacies, channel_amount(rules.pharmacy_groups))
-    wholesale = F.when(F.col("sign_db") == DYNAMIC_LABEL, channel_amount(rules.wholesale_groups))
-    return wholesale.otherwise(channel_amount(rules.total_groups))
+        return F.when(F.col("management").endswith(PHARMACY_SUFFIX), pharmacy)
+    return F.when(F.col("sign_db") == DYNAMIC_LABEL, wholesale).otherwise(overall)
 
 
-def expand_mart(counted: DataFrame) -> DataFrame:
-    """Write out the repeats of a compact mart."""
-    return repeat_rows(counted, "copies")
+def expand_mart(counted: DataFrame, n_parts: int = 1, part: Column | None = None) -> DataFrame:
+    """Write out the repeats of a compact mart, dealt so that it can be stored without a shuffle.
+
+    The table's ``n_parts`` partitions, numbered by ``part`` (default: the day), share the tasks, so
+    each gets few files. Within them a hot code stays as spread as the joins have left it.
+    """
+    tasks_each = -(-shuffle_width(counted.sparkSession) // max(n_parts, 1))
+    number = F.unix_date("ddate") if part is None else part
+    within = F.pmod(F.hash("similars_code", F.spark_partition_id()), F.lit(tasks_each))
+    return repeat_rows(counted, "copies", task=number.cast("long") * tasks_each + within)
 
 
 def reader_view(mart: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 -- uses: demand_rows, place_days, private_items, daily_prices
+-- A place with both halves pairs each evening item with each morning item. An empty evening item is
+-- taken for a missed join, and the morning item stands in for it.
 WITH evening_stock AS (
-    SELECT ddate, region, similars_code, i_code, sum(coalesce(evening, 0)) AS total
-    FROM (
-        SELECT p.*
-        FROM place_days p
-        LEFT JOIN private_items i
-            ON p.similars_code = i.similars_code AND p.morning_rows > 0 AND p.evening_rows > 0
-    )
-    JOIN private_items USING (similars_code)
-    GROUP BY ALL
+    SELECT
+        ddate,
+        region,
+        p.similars_code,
+        coalesce(nullif(late.i_code, ''), early.i_code, '') AS i_code,
+        sum(coalesce(evening, 0)) AS total
+    FROM place_days p
+    JOIN private_items late ON p.similars_code = late.similars_code
+    LEFT JOIN private_items early
+        ON p.similars_code = early.similars_code AND p.morning_rows > 0 AND p.evening_rows > 0
+    GROUP BY 1, 2, 3, 4
 ),
 stocked AS (
     SELECT d.*, if(management IN ('ЦС_АБ', 'РС_АБ'), coalesce(total, 0), 0) AS amount

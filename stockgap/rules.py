@@ -36,6 +36,8 @@ class Rules:
         refresh_time: time of day of the refresh, which decides whether a row came too late.
         morning_fallback: whether morning stock stands in where a place sent no evening stock.
         pharmacy_stock_only: whether stock is set against pharmacy targets alone.
+        blank_item_lost: whether an item whose code is empty gives up its evening stock to the
+            code's other items.
     """
 
     sale_storages: tuple[int, ...] = (31, 34, 36, 39)
@@ -52,10 +54,12 @@ class Rules:
     refresh_time: time = time(6, 12)
     morning_fallback: bool = True
     pharmacy_stock_only: bool = False
+    blank_item_lost: bool = False
 
 
 STANDARD = Rules()
 
-# The legacy statement lost morning-only stock to a zero-filling join, and a misspelt label kept
-# stock from all but the pharmacy targets. These rules reproduce its figures for reconciliation.
-LEGACY = replace(STANDARD, morning_fallback=False, pharmacy_stock_only=True)
+# The legacy statement lost morning-only stock to a zero-filling join, and took an empty item code
+# for a miss of that join. A misspelt label kept stock from all but the pharmacy targets. These
+# rules reproduce its figures for reconciliation.
+LEGACY = replace(STANDARD, morning_fallback=False, pharmacy_stock_only=True, blank_item_lost=True)
