@@ -13,6 +13,7 @@ from stockgap.functions.numbers import total
 from stockgap.operators.joins import lookup
 from stockgap.rules import KNOWN_METHODS, STANDARD, Rules
 from stockgap.schemas import SOURCE_TABLES
+from stockgap.session import checkpoint
 from stockgap.sources.tables import DAY_COLUMNS, Sources
 
 
@@ -122,6 +123,7 @@ def irregular_half_days(snapshots: DataFrame, rules: Rules = STANDARD) -> DataFr
 def splintered_codes(snapshots: DataFrame, min_percent: int = 1) -> DataFrame:
     """Codes that hold at least ``min_percent`` of a department's snapshot rows, counted exactly."""
     counts = snapshots.groupBy("depts", "similars_code").agg(F.count("*").alias("code_rows"))
-    totals = snapshots.groupBy("depts").agg(F.count("*").alias("dept_rows"))
+    counts = checkpoint(counts)
+    totals = counts.groupBy("depts").agg(F.sum("code_rows").alias("dept_rows"))
     heavy = F.col("code_rows") * 100 >= F.col("dept_rows") * min_percent
     return lookup(counts, totals, ["depts"], "inner", where=heavy)

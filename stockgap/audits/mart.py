@@ -16,10 +16,12 @@ from stockgap.plans.stock import (
     REGION_CODE,
     available,
     closing_sum,
+    half_days,
     is_counted,
     with_region,
 )
 from stockgap.rules import LEGACY, STANDARD, Rules
+from stockgap.session import checkpoint
 from stockgap.sources.tables import Sources
 
 
@@ -96,11 +98,12 @@ def legacy_differences(sources: Sources) -> DataFrame:
 
     Pharmacy managements differ by the morning stock that it lost, the others by its misspelt label.
     """
+    halves = checkpoint(half_days(sources.stock_snapshots))
 
     def totals(rules: Rules, prefix: str) -> DataFrame:
         copies = F.col("copies")
         return (
-            unpriced_mart(sources, rules)
+            unpriced_mart(sources, rules, halves)
             .groupBy("ddate", "management")
             .agg(
                 F.sum(copies).alias("mart_rows"),

@@ -32,8 +32,6 @@ def store_daily_sketches(
     """Store a sketch of the codes that each department could sell on ``days`` (default: all)."""
     sketches = (
         snapshots.where(is_counted(rules) & (F.col("amount") > F.col("reserve")))
-        .select("ddate", "depts", "similars_code")
-        .distinct()
         .groupBy("ddate", "depts")
         .agg(F.theta_sketch_agg("similars_code", SKETCH_BITS).alias("sketch"))
     )
