@@ -5,7 +5,8 @@ from __future__ import annotations
 import codecs
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -43,10 +44,19 @@ class Location:
         entries = self._fs.listStatusIterator(self._path)
         return entries.next().getPath().getName() if entries.hasNext() else None
 
-    def names_holding(self, name: str) -> list[str]:
-        """The names of the subfolders that hold an entry called ``name``."""
-        matches = self._fs.globStatus((self / f"*/{name}")._path) or []
-        return sorted(status.getPath().getParent().getName() for status in matches)
+    def glob(self, pattern: str) -> list[str]:
+        """The paths within this folder that match a pattern such as ``ddate=*/bucket=*``."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        paths = (status.getPath().toString().split("/") for status in matches)
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
+
+    def files(self) -> Iterator[dict]:
+        """The ``uri``, ``file_name`` and ``modified_ms`` of each file here, whatever its name."""
+        for status in self._fs.listStatus(self._path):
+            if status.isFile():
+                path, modified = status.getPath(), status.getModificationTime()
+                uri = quote(path.toUri().toString(), safe="%/:@")
+                yield {"uri": uri, "file_name": path.getName(), "modified_ms": modified}
 
     def hides_non_ascii_names(self) -> bool:
         """Whether listings skip such names, as they do on a local disk under the POSIX locale."""
@@ -57,11 +67,29 @@ class Location:
         """Create an empty marker file here."""
         self._fs.createNewFile(self._path)
 
-    def copy_to(self, target: Location) -> None:
-        """Copy this file, leaving it in place."""
-        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        delete_source, settings = False, self._fs.getConf()
-        files.copy(self._fs, self._path, target._fs, target._path, delete_source, settings)
+    def read_note(self) -> str | None:
+        """The text of a small file, if there is one."""
+        if not self.exists():
+            return None
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, text: str) -> None:
+        """Make this a small file with the text."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, target: Location) -> None:
+        """Give this file a new place, which must be free. To another file system it is copied."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        target._fs.mkdirs(target._path.getParent())
+        if not self._fs.getUri().equals(target._fs.getUri()):
+            files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+            delete_source, settings = False, self._fs.getConf()
+            files.copy(self._fs, self._path, target._fs, target._path, delete_source, settings)
+        elif not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[Location]:

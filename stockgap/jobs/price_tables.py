@@ -48,23 +48,24 @@ def judge_feed(feed: DataFrame) -> DataFrame:
 
 def validate_feed(feed: DataFrame, output: Location) -> tuple[PartitionedTable, PartitionedTable]:
     """Store each price-sheet row either as clean or in the quarantine; return the two tables."""
-    judged, accepted = judge_feed(feed), F.col("verdict").isin(*ACCEPTED_VERDICTS)
+    folder = output / "validated_feed"
+    table = F.when(F.col("verdict").isin(*ACCEPTED_VERDICTS), "clean").otherwise("quarantine")
+    both = PartitionedTable(folder, schema(JUDGED_ROWS, table=TEXT), ("table", "verdict"), False)
+    both.replace(judge_feed(feed).withColumn("table", table))
     clean, quarantine = (
-        PartitionedTable(output / name, JUDGED_ROWS, "verdict", rebalance=False)
-        for name in ("price_feed_clean", "price_feed_quarantine")
+        PartitionedTable(folder / f"table={name}", JUDGED_ROWS, "verdict")
+        for name in ("clean", "quarantine")
     )
-    clean.replace(judged.where(accepted))
-    quarantine.replace(judged.where(~accepted))
     return clean, quarantine
 
 
 def update_current_prices(sources: Sources, output: Location) -> MergedTable:
-    """Merge all waiting files into the one-row-per-item table, which starts from the history.
+    """Merge the history and all waiting files into the one-row-per-item table.
 
     A file's prices date from its modification time, and the newest price wins. So the order of
     merges does not matter, and merging a file again changes nothing.
     """
     table = MergedTable(output / "current_prices", CURRENT_PRICES, "i_code", latest_prices)
-    table.merge(sources.price_history, step="history")
-    table.merge(history_rows(TableLanding(sources).waiting_rows(), "modified_at"))
+    waiting = history_rows(TableLanding(sources).waiting_rows(), "modified_at")
+    table.merge(sources.price_history.unionByName(waiting))
     return table

@@ -1,30 +1,46 @@
-"""A day-partitioned record of what each micro-batch of a stream brought."""
+"""A record of what the micro-batches of a stream brought, by day and bucket."""
 
 from collections.abc import Collection
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
-from stockgap.sinks.partitioned import PartitionedTable, overwrite_partitions
+from stockgap.sinks.buckets import Buckets, Cell, CellTable
 
 
 class Journal:
-    """Rows filed as ``ddate=<day>/batch=<id>``. A replayed batch overwrites itself."""
-
-    def __init__(self, location: Location, schema: StructType):
-        self._table = PartitionedTable(location, schema)
-
-    def record(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store a batch's rows and return the days that they belong to."""
-        location = self._table.location
-        batch = rows.to(self._table.schema).withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(batch, location, ["ddate", "batch"])
-        folders = location.names_holding(f"batch={batch_id}")
-        return [date.fromisoformat(name.removeprefix("ddate=")) for name in folders]
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All that has been recorded for ``days`` (default: all days)."""
-        return self._table.read(days)
+    """The latest batches lie in a ring of ``slots``, where a replayed batch overwrites itself.
+
+    Whenever the ring is full it is folded into one base table. So a cell has a bounded number of
+    files, however long the stream runs. Batches must be recorded in the order of their ids.
+    """
+
+    def __init__(self, location: Location, schema: StructType, buckets: Buckets, slots: int = 16):
+        self._base = CellTable(location / "base", schema, buckets)
+        self._ring = [CellTable(location / f"slot-{n}", schema, buckets) for n in range(slots)]
+
+    def record(self, rows: DataFrame, batch_id: int) -> list[Cell]:
+        """Store a batch's rows and return the cells that they belong to."""
+        self._base.recover()
+        if batch_id >= self._first_unfolded() + len(self._ring):
+            cells = {cell for slot in self._live_slots() for cell in slot.cells()}
+            self._base.rewrite(self.read(cells), step=str(batch_id))
+        slot = self._ring[batch_id % len(self._ring)]
+        slot.start_over(rows)
+        (slot.location / "_BATCH").write_note(str(batch_id))
+        return slot.cells()
+
+    def read(self, cells: Collection[Cell] | None = None) -> DataFrame:
+        """All that has been recorded for ``cells`` (default: all cells)."""
+        parts = [table.read(cells) for table in (self._base, *self._live_slots())]
+        return reduce(DataFrame.union, parts)
+
+    def _first_unfolded(self) -> int:
+        return int(self._base.last_step() or 0)
+
+    def _live_slots(self) -> list[CellTable]:
+        first = self._first_unfolded()
+        batches = (int((slot.location / "_BATCH").read_note() or -1) for slot in self._ring)
+        return [slot for slot, batch in zip(self._ring, batches, strict=True) if batch >= first]

@@ -3,15 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
 from stockgap.schemas import INT, schema
+from stockgap.sinks.buckets import Buckets
 from stockgap.sinks.partitioned import PartitionedTable
 
-BUCKETS = 16
-
 
 class MergedTable:
     """A Parquet table in hash buckets of one column, of which a merge rewrites those it touches.
@@ -19,6 +17,7 @@ class MergedTable:
     Args:
         bucket_by: a column whose value all versions of a row share.
         combine: reduces the stored and the new versions of rows to the current ones.
+        buckets: their number, if the table is new.
     """
 
     def __init__(
@@ -27,9 +26,10 @@ class MergedTable:
         columns: StructType,
         bucket_by: str,
         combine: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
     ):
         self._table = PartitionedTable(location, schema(columns, bucket=INT), "bucket")
-        self._bucket = F.pmod(F.hash(bucket_by), F.lit(BUCKETS))
+        self._bucket = Buckets.kept_in(location, buckets, bucket_by).number
         self._combine = combine
 
     def read(self) -> DataFrame:
@@ -37,16 +37,16 @@ class MergedTable:
         return self._table.read().drop("bucket")
 
     def merge(self, changes: DataFrame, step: str | None = None) -> None:
-        """Merge ``changes`` in. A named ``step`` takes effect once, however often it is tried."""
+        """Merge ``changes`` in. Trying the latest named ``step`` again has no effect."""
         self._table.recover()
-        if step and self._table.has_applied(step):
+        if step and self._table.last_step() == step:
             return
         merged = self._combine(self._stored_beside(changes).unionByName(changes))
         self._table.rewrite(merged.withColumn("bucket", self._bucket), step)
 
     def _stored_beside(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the buckets, at most ``BUCKETS``, that ``changes`` fall into."""
+        """The stored rows of the buckets that ``changes`` fall into."""
         touched = []
-        if self._table.location.exists():
+        if self._table.last_step():
             touched = [row[0] for row in changes.select(self._bucket).distinct().collect()]
         return self._table.read(touched).drop("bucket")

@@ -4,14 +4,15 @@ import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
 from stockgap.functions.frames import empty_frame
 
-PartitionValue = date | int | str
+# A tuple stands for one value of each of several partition columns.
+PartitionValue = date | int | str | tuple
 
 
 def overwrite_partitions(
@@ -29,27 +30,32 @@ def overwrite_partitions(
 
 
 class PartitionedTable:
-    """Parquet files in Hive-style folders such as ``ddate=2024-03-01``."""
+    """Parquet files in Hive-style folders such as ``ddate=2024-03-01``.
+
+    Turn ``rebalance`` off where the rows given to ``replace`` come dealt out for writing already.
+    """
 
     def __init__(
         self,
         location: Location,
         schema: StructType,
-        partition: str = "ddate",
+        partition: str | tuple[str, ...] = "ddate",
         rebalance: bool = True,
     ):
         self.location = location
         self.schema = schema
-        self.partition = partition
+        self.partition_by = (partition,) if isinstance(partition, str) else partition
         self.rebalance = rebalance
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones; none before the first write."""
         spark, root = self.location.spark, self.location.path
-        folders = self._folders(partitions)
-        if not folders:
+        if partitions is None:
+            paths = [root] if self.location.glob(f"{self.partition_by[0]}=*") else []
+        else:
+            paths = [f"{root}/{name}" for name in self._folders(partitions)]
+        if not paths:
             return empty_frame(spark, self.schema)
-        paths = [root] if partitions is None else [f"{root}/{name}" for name in folders]
         rows = spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
         return rows.select(*self.schema.names)
 
@@ -63,14 +69,14 @@ class PartitionedTable:
         """
         self.recover()
         if partitions is not None:
-            rows = rows.where(F.col(self.partition).isin(list(partitions)))
+            rows = rows.where(self._is_in(partitions))
         folders = [self.location / name for name in self._folders(partitions)]
         old_files = [(folder, folder.any_name()) for folder in folders]
-        overwrite_partitions(rows.to(self.schema), self.location, [self.partition], self.rebalance)
+        overwrite_partitions(rows.to(self.schema), self.location, self.partition_by, self.rebalance)
         # Every write names its files anew, so a partition that still has an old file got no rows.
         for folder, old_file in old_files:
             if old_file and (folder / old_file).exists():
-                nothing = empty_frame(self.location.spark, self.schema).drop(self.partition)
+                nothing = empty_frame(self.location.spark, self.schema).drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(folder.path)
 
     def rewrite(self, rows: DataFrame, step: str | None = None) -> None:
@@ -89,23 +95,29 @@ class PartitionedTable:
         """Finish a ``rewrite`` that was interrupted after its rows had been staged."""
         staged = self.location / "_staged"
         for name in staged.names():
-            step = name.rpartition(".")[0]
-            if (staged / name / "_COMPLETE").exists() and not self.has_applied(step):
-                self._publish(staged / name, step)
+            if (staged / name / "_COMPLETE").exists() and not (staged / name / "_APPLIED").exists():
+                self._publish(staged / name, name.rpartition(".")[0])
 
-    def has_applied(self, step: str) -> bool:
-        """Whether the ``rewrite`` of that name is complete."""
-        return (self.location / "_applied" / step).exists()
+    def last_step(self) -> str | None:
+        """The name of the latest ``rewrite`` that is complete."""
+        return (self.location / "_LAST_STEP").read_note()
 
     def _publish(self, staging: Location, step: str) -> None:
         rows = staging.spark.read.schema(self.schema).parquet(staging.path)
-        overwrite_partitions(rows, self.location, [self.partition], self.rebalance)
-        (self.location / "_applied" / step).touch()
+        overwrite_partitions(rows, self.location, self.partition_by)
+        (self.location / "_LAST_STEP").write_note(step)
+        (staging / "_APPLIED").touch()
+
+    def _is_in(self, partitions: Collection[PartitionValue]) -> Column:
+        if len(self.partition_by) == 1:
+            return F.col(*self.partition_by).isin(list(partitions))
+        wanted = ["/".join(map(str, values)) for values in partitions]
+        return F.concat_ws("/", *self.partition_by).isin(wanted)
 
     def _folders(self, partitions: Collection[PartitionValue] | None) -> list[str]:
-        """The names of the folders that exist, of all partitions or of the given ones."""
-        prefix = f"{self.partition}="
+        """The paths of the folders that exist, of all partitions or of the given ones."""
         if partitions is None or not self.location.exists():
-            return [name for name in self.location.names() if name.startswith(prefix)]
-        wanted = sorted({f"{prefix}{value}" for value in partitions})
+            return self.location.glob("/".join(f"{column}=*" for column in self.partition_by))
+        path = "/".join(f"{column}=%s" for column in self.partition_by)
+        wanted = sorted({path % values for values in partitions})
         return [name for name in wanted if (self.location / name).exists()]

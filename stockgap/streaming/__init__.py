@@ -2,5 +2,6 @@
 
 Rows come in any order and may belong to days long past, so no watermark could ever release state.
 Each job therefore keeps its state in Parquet, already aggregated, and a micro-batch reads back only
-the days or buckets that it touches. Every batch may be replayed without changing the result.
+the days and buckets of codes that it touches. Every batch may be replayed without changing the
+result. A job's number of ``buckets`` is settled at its first run (see ``stockgap.sinks.buckets``).
 """

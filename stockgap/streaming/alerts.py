@@ -1,7 +1,6 @@
 """Live alerts for codes that have just fallen short."""
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from stockgap.plans.positions import balance, is_flagged, is_planned
 from stockgap.plans.stock import POSITION, SERIES, close_days, half_days, merge_half_days
 from stockgap.rules import STANDARD, Rules
 from stockgap.schemas import DATE, DECIMAL, DECIMAL_SUM, LONG, TEXT, schema
+from stockgap.sinks.buckets import Buckets, Cell, CellTable
 from stockgap.sinks.journal import Journal
-from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.sources.tables import Sources
 from stockgap.streaming.runner import StreamJob
 from stockgap.streaming.stock import HALF_DAYS
@@ -48,9 +47,12 @@ class ShortageAlerts(StreamJob):
 
     inputs = ("stock_snapshots",)
 
-    def __init__(self, folder: Location, sources: Sources, rules: Rules = STANDARD):
-        super().__init__(folder, PartitionedTable(folder / "shortage_alerts", ALERTS))
-        self._journal = Journal(folder / "journal", HALF_DAYS)
+    def __init__(
+        self, folder: Location, sources: Sources, rules: Rules = STANDARD, buckets: int | None = None
+    ):
+        self._buckets = Buckets.kept_in(folder, buckets)
+        super().__init__(folder, CellTable(folder / "shortage_alerts", ALERTS, self._buckets))
+        self._journal = Journal(folder / "journal", HALF_DAYS, self._buckets)
         self._sources = sources
         self._rules = rules
 
@@ -59,14 +61,15 @@ class ShortageAlerts(StreamJob):
         touched = self._journal.record(half_days(rows, self._rules), batch_id)
         affected = _with_neighbours(touched, 1)
         needed = _with_neighbours(affected, -1)
+        codes = self._buckets.number.isin(sorted({bucket for _, bucket in needed}))
         state = balance(
-            self._sources.buffer_targets.where(on_days(needed)),
+            self._sources.buffer_targets.where(on_days(day for day, _ in needed) & codes),
             close_days(merge_half_days(self._journal.read(needed)), self._rules),
-            self._sources.product_dictionary,
+            self._sources.product_dictionary.where(codes),
             self._rules,
         )
         self.table.replace(fresh_shortages(state), affected)
 
 
-def _with_neighbours(days: Iterable[date], offset: int) -> set[date]:
-    return {day + step * ONE_DAY for day in days for step in (0, offset)}
+def _with_neighbours(cells: Iterable[Cell], offset: int) -> set[Cell]:
+    return {(day + step * ONE_DAY, bucket) for day, bucket in cells for step in (0, offset)}

@@ -16,8 +16,8 @@ from stockgap.plans.stock import (
 )
 from stockgap.rules import STANDARD, Rules
 from stockgap.schemas import DECIMAL, INT, LONG, STORED_MART, TEXT, schema
+from stockgap.sinks.buckets import Buckets, CellTable
 from stockgap.sinks.journal import Journal
-from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.sources.tables import Sources
 from stockgap.streaming.runner import StreamJob
 from stockgap.streaming.stock import HALF_DAYS
@@ -29,14 +29,18 @@ _SUMMARIES = schema(HALF_DAYS, _TARGET, source=TEXT, sign_defecture=INT, copies=
 class LiveMart(StreamJob):
     """Keeps the mart in ``table``, with the dictionary, item master and prices of ``sources``.
 
-    A batch replaces the days that its rows belong to, however long ago those were.
+    A batch replaces the days and buckets of codes that its rows belong to, however old they are.
     """
 
     inputs = ("stock_snapshots", "buffer_targets", "purchase_lists")
 
-    def __init__(self, folder: Location, sources: Sources, rules: Rules = STANDARD):
-        super().__init__(folder, PartitionedTable(folder / "shortage_mart", STORED_MART))
-        self._journal = Journal(folder / "journal", _SUMMARIES)
+    def __init__(
+        self, folder: Location, sources: Sources, rules: Rules = STANDARD, buckets: int | None = None
+    ):
+        self._buckets = Buckets.kept_in(folder, buckets)
+        table = CellTable(folder / "shortage_mart", STORED_MART, self._buckets, rebalance=False)
+        super().__init__(folder, table)
+        self._journal = Journal(folder / "journal", _SUMMARIES, self._buckets)
         self._sources = sources
         self._rules = rules
 
@@ -49,17 +53,21 @@ class LiveMart(StreamJob):
             .groupBy(source, *PLACE_DAY, *_TARGET.names, "sign_defecture")
             .agg(*half_day_measures(rules), F.count("*").alias("copies"))
         )
-        days = self._journal.record(summaries, batch_id)
+        cells = self._journal.record(summaries, batch_id)
 
-        known = self._journal.read(days)
+        touched = self._buckets.number.isin(sorted({bucket for _, bucket in cells}))
+        dictionary = sources.product_dictionary.where(touched)
+        history = sources.price_history.join(dictionary, "i_code", "left_semi")
+        known = self._journal.read(cells)
         targets = known.where(source == "buffer_targets")
         lines = known.where(source == "purchase_lists").groupBy(*CODE_DAY, "sign_defecture")
         counted = assemble_mart(
             targets=targets.select(*CODE_DAY, *_TARGET.names, "copies"),
             places=close_days(merge_half_days(known.where(source == "stock_snapshots")), rules),
             flags=lines.agg(F.sum("copies").alias("lines")),
-            products=mart_products(sources.product_dictionary, sources.product_master),
-            prices=daily_prices(sources.price_history, days),
+            products=mart_products(dictionary, sources.product_master.where(touched)),
+            prices=daily_prices(history, {day for day, _ in cells}),
             rules=rules,
         )
-        self.table.replace(expand_mart(counted), days)
+        cell_number = F.unix_date("ddate").cast("long") * self._buckets.count + self._buckets.number
+        self.table.replace(expand_mart(counted, len(cells), cell_number), cells)

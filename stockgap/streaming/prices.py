@@ -7,6 +7,7 @@ from stockgap.folders import Location
 from stockgap.operators.pick import greatest_row
 from stockgap.plans.prices import history_rows, is_usable
 from stockgap.schemas import DATE, DECIMAL, LONG, TEXT, TIME, schema
+from stockgap.sinks.buckets import Buckets
 from stockgap.sinks.journal import Journal
 from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.sinks.warehouse import Warehouse
@@ -34,16 +35,17 @@ class LivePrices(StreamJob):
         warehouse.adopt_prices(sources)
         super().__init__(folder, warehouse.prices)
         self.loaded_files = PartitionedTable(folder / "loaded_files", LOADED_FILES)
-        self._journal = Journal(folder / "journal", _SHEET_ROWS)
+        # A file replaces a whole day, so buckets would save nothing.
+        self._journal = Journal(folder / "journal", _SHEET_ROWS, Buckets(1, "file_id"))
         self._sources = sources
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of feed rows."""
         arrived = TableLanding(self._sources.replacing(price_feed=rows)).waiting_rows()
         dated = arrived.withColumn("ddate", F.col("modified_at").cast("date"))
-        days = self._journal.record(dated, batch_id)
+        cells = self._journal.record(dated, batch_id)
 
-        known = self._journal.read(days)
+        days, known = [day for day, _ in cells], self._journal.read(cells)
         files = known.groupBy(*_FILE.names).agg(F.count_if(is_usable()).alias("rows_loaded"))
         newest = greatest_row(files, ["ddate"], LOADED_FILES.names[1:])
         # The broadcast holds one id for each day of the batch.

@@ -8,8 +8,8 @@ from stockgap.functions.days import arrived_in_time
 from stockgap.plans.purchases import CODE_DAY
 from stockgap.rules import STANDARD, Rules
 from stockgap.schemas import DATE, INT, LONG, TEXT, TIME, schema
+from stockgap.sinks.buckets import Buckets, CellTable
 from stockgap.sinks.journal import Journal
-from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.streaming.runner import StreamJob
 
 _EVENTS = schema(source=TEXT, ddate=DATE, similars_code=LONG, create_date=TIME, sign_defecture=INT)
@@ -28,9 +28,10 @@ class PurchaseFlags(StreamJob):
 
     inputs = ("buffer_targets", "purchase_lists")
 
-    def __init__(self, folder: Location, rules: Rules = STANDARD):
-        super().__init__(folder, PartitionedTable(folder / "purchase_flags", PURCHASE_FLAGS))
-        self._journal = Journal(folder / "journal", _EVENTS)
+    def __init__(self, folder: Location, rules: Rules = STANDARD, buckets: int | None = None):
+        by_code = Buckets.kept_in(folder, buckets)
+        super().__init__(folder, CellTable(folder / "purchase_flags", PURCHASE_FLAGS, by_code))
+        self._journal = Journal(folder / "journal", _EVENTS, by_code)
         self._rules = rules
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -40,9 +41,9 @@ class PurchaseFlags(StreamJob):
         events = rows.where(
             relevant & arrived_in_time(self._rules) & F.col("similars_code").isNotNull()
         )
-        days = self._journal.record(events.select(*_EVENTS.names).distinct(), batch_id)
+        cells = self._journal.record(events.select(*_EVENTS.names).distinct(), batch_id)
         flags = (
-            self._journal.read(days)
+            self._journal.read(cells)
             .distinct()
             .groupBy(*CODE_DAY)
             .agg(
@@ -53,4 +54,4 @@ class PurchaseFlags(StreamJob):
             )
             .where("planned")
         )
-        self.table.replace(flags, days)
+        self.table.replace(flags, cells)

@@ -16,6 +16,7 @@ from stockgap.plans.stock import (
 )
 from stockgap.rules import STANDARD, Rules
 from stockgap.schemas import DATE, DECIMAL_SUM, INT, LONG, SOURCE_TABLES, TEXT, TIME, schema
+from stockgap.sinks.buckets import Buckets, CellTable
 from stockgap.sinks.journal import Journal
 from stockgap.sinks.merged import MergedTable
 from stockgap.sinks.partitioned import PartitionedTable
@@ -47,37 +48,40 @@ class ClosingStock(StreamJob):
 
     inputs = ("stock_snapshots",)
 
-    def __init__(self, folder: Location, rules: Rules = STANDARD):
-        super().__init__(folder, PartitionedTable(folder / "closing_stock", CLOSING_STOCK))
+    def __init__(self, folder: Location, rules: Rules = STANDARD, buckets: int | None = None):
+        by_code = Buckets.kept_in(folder, buckets)
+        super().__init__(folder, CellTable(folder / "closing_stock", CLOSING_STOCK, by_code))
         self.late_rows = PartitionedTable(folder / "late_snapshots", LATE_SNAPSHOTS, "batch")
-        self._journal = Journal(folder / "journal", HALF_DAYS)
+        self._journal = Journal(folder / "journal", HALF_DAYS, by_code)
         self._rules = rules
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of snapshot rows."""
         in_time = arrived_in_time(self._rules)
-        too_late = rows.where(~in_time).withColumn("batch", F.lit(batch_id))
-        self.late_rows.replace(too_late, [batch_id])
-        days = self._journal.record(half_days(rows.where(in_time), self._rules), batch_id)
-        places = close_days(merge_half_days(self._journal.read(days)), self._rules)
+        rows.persist()
+        try:
+            too_late = rows.where(~in_time).withColumn("batch", F.lit(batch_id))
+            self.late_rows.replace(too_late, [batch_id])
+            cells = self._journal.record(half_days(rows.where(in_time), self._rules), batch_id)
+        finally:
+            rows.unpersist()
+        places = close_days(merge_half_days(self._journal.read(cells)), self._rules)
         totals = places.groupBy(*POSITION).agg(
             total("closing").alias("amount"),
             F.sum(F.col("morning_rows") + F.col("evening_rows")).alias("row_count"),
         )
-        self.table.replace(totals, days)
+        self.table.replace(totals, cells)
 
 
 class CurrentStock(StreamJob):
-    """Keeps the latest snapshot of every code and place in ``table``.
-
-    A department reports all its stock at once, so the table is bucketed by department and a batch
-    rewrites little more than the departments that it holds.
-    """
+    """Keeps the latest snapshot of every code and place in ``table``, in buckets of codes."""
 
     inputs = ("stock_snapshots",)
 
-    def __init__(self, folder: Location):
-        table = MergedTable(folder / "current_stock", CURRENT_STOCK, "depts", _latest_snapshots)
+    def __init__(self, folder: Location, buckets: int | None = None):
+        table = MergedTable(
+            folder / "current_stock", CURRENT_STOCK, "similars_code", _latest_snapshots, buckets
+        )
         super().__init__(folder, table)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:

@@ -11,9 +11,10 @@ class Stop(Exception):
 
 def data_files(location: Location) -> set[Path]:
     """The Parquet files of a table. Spark gives every file that it writes a new name."""
-    return set(Path(location.path).glob("*=*/*.parquet"))
+    return set(Path(location.path).glob("*=*/**/*.parquet"))
 
 
 def rewritten(location: Location, before: set[Path]) -> list[str]:
     """The values of the partitions whose files are no longer those of ``before``."""
-    return sorted({path.parent.name.partition("=")[2] for path in data_files(location) ^ before})
+    folders = {path.parent.relative_to(location.path) for path in data_files(location) ^ before}
+    return sorted("/".join(part.partition("=")[2] for part in folder.parts) for folder in folders)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockgap.schemas import DATE, LONG, schema
 from stockgap.session import new_scratch_dir
+from stockgap.sinks.buckets import Buckets
 from stockgap.sinks.journal import Journal
 from stockgap.sinks.merged import MergedTable
 from stockgap.sinks.partitioned import PartitionedTable, overwrite_partitions
@@ -32,7 +33,7 @@ def table(spark, output):
 @pytest.fixture
 def sums(output):
     return MergedTable(
-        output, KEYED, "key", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        output, KEYED, "key", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 16
     )
 
 
@@ -86,12 +87,31 @@ def test_an_interrupted_rewrite_is_finished_before_newer_rows_not_over_them(spar
 
 
 def test_a_replayed_batch_is_recorded_once(spark, output):
-    journal = Journal(output, DATED)
+    journal = Journal(output, DATED, Buckets(1, "n"))
     rows = spark.createDataFrame([(FIRST, 1), (THIRD, 3)], DATED)
-    assert journal.record(rows, 1) == journal.record(rows, 1) == [FIRST, THIRD]
-    assert journal.record(rows.where("n = 3"), 10) == [THIRD]
+    assert journal.record(rows, 1) == journal.record(rows, 1) == [(FIRST, 0), (THIRD, 0)]
+    assert journal.record(rows.where("n = 3"), 10) == [(THIRD, 0)]
     assert journal.record(rows.limit(0), 11) == []
-    assert rows_of(journal.read([SECOND, THIRD])) == [(THIRD, 3)] * 2
+    assert rows_of(journal.read([(SECOND, 0), (THIRD, 0)])) == [(THIRD, 3)] * 2
+
+
+def test_a_journal_is_compacted_and_loses_nothing_if_that_is_interrupted(spark, output):
+    journal = Journal(output, DATED, Buckets(1, "n"), slots=2)
+    batches = [(FIRST, 0), *((SECOND, n) for n in range(1, 7))]
+    for batch_id, row in enumerate(batches):
+        if batch_id == 4:
+            with crash_after_writing("n = 1"):
+                journal.record(spark.createDataFrame([row], DATED), batch_id)
+        journal.record(spark.createDataFrame([row], DATED), batch_id)
+    assert rows_of(journal.read()) == batches
+    assert len(list(Path(output.path).glob(f"*/ddate={SECOND}/*/*.parquet"))) == 3
+
+
+def test_the_number_of_buckets_is_settled_at_first_use(output):
+    assert Buckets.kept_in(output / "small").count == 1
+    assert Buckets.kept_in(output, 5) == Buckets.kept_in(output) == Buckets(5)
+    with pytest.raises(ValueError, match="has 5 buckets"):
+        Buckets.kept_in(output, 6)
 
 
 def test_a_merge_rewrites_only_its_buckets_and_a_step_counts_once(spark, output, sums):

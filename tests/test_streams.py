@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockgap import specs
 from stockgap.registry import QUERIES
+from stockgap.sinks.buckets import Buckets
 from stockgap.sources.tables import Sources
 from stockgap.streaming.alerts import ShortageAlerts
 from stockgap.streaming.mart import LiveMart
@@ -63,6 +64,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, data_dir, output, mo
     job, tables = JOBS[name], messy_tables(seed=2)
     streamed = {table: tables.pop(table) for table in job.inputs}
     write_tables(data_dir, **tables)
+    Buckets.kept_in(output, 2)
     for rows in streamed.values():
         random.Random(3).shuffle(rows)
 
@@ -90,7 +92,21 @@ def test_late_rows_update_their_own_mart_day_only(spark, data_dir, output, deliv
     deliver(job, stock_snapshots=[lot(20, loaded="2025-01-01")], purchase_lists=[line(), line()])
     columns = ["ddate", "no_product", "sign_defecture"]
     assert rows_of(job.table.read(), *columns) == [(DAY, 0, 1), (DAY, 0, 1), (NEXT_DAY, 1, 0)]
-    assert rewritten(job.table.location, before) == [str(DAY)]
+    assert rewritten(job.table.location, before) == [f"{DAY}/0"]
+
+
+def test_one_late_row_rewrites_one_bucket_of_codes(spark, data_dir, output, deliver):
+    codes = range(20)
+    catalog = {"product_dictionary": map(entry, codes), "product_master": map(product, codes)}
+    write_tables(data_dir, **{name: list(rows) for name, rows in catalog.items()})
+    job = LiveMart(output, Sources.from_folder(spark, str(data_dir)), buckets=4)
+    deliver(job, buffer_targets=[target(30, day=d, code=n) for d in (DAY, NEXT_DAY) for n in codes])
+    before = data_files(job.table.location)
+    deliver(job, stock_snapshots=[lot(20, code=7)])
+    assert (len(before), len(rewritten(job.table.location, before))) == (8, 1)
+    assert rows_of(job.table.read(), "ddate", "similars_code", "amount") == [
+        (day, n, 20 * ((day, n) == (DAY, 7))) for day in (DAY, NEXT_DAY) for n in codes
+    ]
 
 
 def test_alerts_are_raised_changed_and_withdrawn(spark, data_dir, output, deliver):
