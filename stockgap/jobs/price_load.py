@@ -4,7 +4,7 @@ A load goes through three stored steps, so that a run stopped at any point can b
 
 1. the chosen file is noted in the load log, and a restart keeps to it;
 2. the run day is replaced in the price history, which is harmless to repeat;
-3. the file is archived and logged as loaded, after which the run loads nothing more.
+3. the file moves to the archive and is logged as loaded, after which the run loads nothing more.
 """
 
 import logging
@@ -12,7 +12,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, as_datetime, wall_clock
@@ -51,7 +50,7 @@ def assign_file(landing: Landing, warehouse: Warehouse, run_time: Moment, file_n
     """
     moment = as_datetime(run_time)
     last = warehouse.load_log.recall([moment]).get(moment)
-    named = _waiting(landing, warehouse).where(F.col("file_name") == file_name)
+    named = warehouse.remaining(landing).files().where(F.col("file_name") == file_name)
     if newest := named.orderBy(F.desc("modified_at"), F.desc("file_id")).first():
         load = PriceLoad(moment, _next_revision(last), STARTED, newest.file_id, file_name)
         warehouse.load_log.append([load])
@@ -59,10 +58,6 @@ def assign_file(landing: Landing, warehouse: Warehouse, run_time: Moment, file_n
         raise ValueError(f"No price file named {file_name!r} is waiting.")
 
 
-def _waiting(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    return landing.files().join(warehouse.load_log.taken_files(), "file_id", "left_anti")
-
-
 def _next_revision(last: PriceLoad | None) -> int:
     return last.revision + 1 if last else 1
 
@@ -73,17 +68,27 @@ def _load(
     run_times: Sequence[datetime],
     earlier: Mapping[datetime, PriceLoad],
 ) -> list[PriceLoad]:
-    waiting = newest_files(_waiting(landing, warehouse), run_times)
+    waiting = newest_files(warehouse.remaining(landing).files(), run_times)
     begun = [load for load in earlier.values() if load.outcome == STARTED]
-    usable_rows = _count_usable_rows(landing, [file.file_id for file in (*waiting, *begun)])
-
-    planned = _choose_files(run_times, earlier, waiting, usable_rows)
+    row_counts = _count_rows(landing, [file.file_id for file in (*waiting, *begun)])
+    # A file moves only after its prices are written, so all that these loads lack is their entry.
+    moved = {
+        load.file_id: (load.rows_loaded, load.rows_oversized)
+        for load in begun
+        if load.file_id not in row_counts
+        and landing.has_moved(archive_name(load.file_name, load.run_time))
+    }
+
+    planned = _choose_files(run_times, earlier, waiting, row_counts | moved)
     warehouse.load_log.append(planned)
 
     started = [load for load in planned if load.outcome == STARTED]
-    if started:
-        _replace_price_days(landing, warehouse, started)
-    loaded = [_archive(landing, load, usable_rows[load.file_id]) for load in started]
+    if unwritten := [load for load in started if load.file_id not in moved]:
+        _replace_price_days(landing, warehouse, unwritten)
+    loaded = [_finished(load) for load in started]
+    for load in loaded:
+        if load.file_id not in moved:
+            landing.archive(load.file_name, load.archive_name)
     warehouse.load_log.append(loaded)
 
     outcomes = list({load.run_time: load for load in (*planned, *loaded)}.values())
@@ -92,19 +97,20 @@ def _load(
     return outcomes
 
 
-def _count_usable_rows(landing: Landing, file_ids: Sequence[int]) -> dict[int, int]:
-    """The rows that survive cleaning, for each of the files whose price sheet has any rows."""
+def _count_rows(landing: Landing, file_ids: Sequence[int]) -> dict[int, tuple[int, int]]:
+    """The usable and the oversized rows of each of the files whose price sheet has any rows."""
     if not file_ids:
         return {}
-    counts = landing.sheet_rows(file_ids).groupBy("file_id").agg(F.count_if(is_usable()))
-    return dict(counts.collect())
+    by_file = landing.sheet_rows(file_ids).groupBy("file_id")
+    counts = by_file.agg(F.count_if(is_usable()), F.count_if("oversized")).collect()
+    return {file_id: (usable, oversized) for file_id, usable, oversized in counts}
 
 
 def _choose_files(
     run_times: Sequence[datetime],
     earlier: Mapping[datetime, PriceLoad],
     files: Iterable[PriceFile],
-    usable_rows: Mapping[int, int],
+    row_counts: Mapping[int, tuple[int, int]],
 ) -> list[PriceLoad]:
     """Give each run the file that it had begun with, or else the newest that is left for it."""
     waiting, planned = set(files), []
@@ -116,8 +122,10 @@ def _choose_files(
         if chosen is None:
             planned.append(PriceLoad(run_time, revision, SKIPPED))
             continue
-        outcome = STARTED if chosen.file_id in usable_rows else FAILED
-        planned.append(PriceLoad(run_time, revision, outcome, chosen.file_id, chosen.file_name))
+        outcome = STARTED if chosen.file_id in row_counts else FAILED
+        load = PriceLoad(run_time, revision, outcome, chosen.file_id, chosen.file_name)
+        usable, oversized = row_counts.get(chosen.file_id, (0, 0))
+        planned.append(replace(load, rows_loaded=usable, rows_oversized=oversized))
         if outcome == STARTED:
             waiting.discard(chosen)
     return planned
@@ -131,17 +139,16 @@ def _replace_price_days(landing: Landing, warehouse: Warehouse, loads: Sequence[
     warehouse.prices.replace(history_rows(rows, "run_time"), last_of_day)
 
 
-def _archive(landing: Landing, load: PriceLoad, rows_loaded: int) -> PriceLoad:
+def _finished(load: PriceLoad) -> PriceLoad:
     name = archive_name(load.file_name, load.run_time)
-    landing.archive(load.file_name, name)
-    return replace(
-        load, revision=load.revision + 1, outcome=LOADED, rows_loaded=rows_loaded, archive_name=name
-    )
+    return replace(load, revision=load.revision + 1, outcome=LOADED, archive_name=name)
 
 
 def _report(load: PriceLoad) -> None:
     if load.outcome == LOADED:
         log.info("Run %s loaded %d rows of %r.", load.run_time, load.rows_loaded, load.file_name)
+        if load.rows_oversized:
+            log.warning("It left out %d rows with a price too large to store.", load.rows_oversized)
     elif load.outcome == FAILED:
         log.error("Run %s failed: %r has no price rows.", load.run_time, load.file_name)
     else:

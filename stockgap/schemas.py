@@ -59,6 +59,14 @@ SOURCE_TABLES = {
     ),
     "price_ledger": schema(file_id=LONG, loaded_at=TIME),
     "price_workbooks": schema(workbook_id=LONG, file_name=TEXT, file_bytes=BINARY),
+    "deliveries": schema(
+        delivery_id=LONG,
+        similars_code=LONG,
+        region=TEXT,
+        quantity=DECIMAL,
+        order_date=DATE,
+        ddate=DATE,
+    ),
 }
 
 PRICE_HISTORY = SOURCE_TABLES["price_history"]
@@ -84,3 +92,14 @@ MART = schema(
 # The mart shows the item master's ``i_code`` but is priced by the dictionary's. Storing that item
 # too lets a price correction be applied without reading any stock again.
 STORED_MART = schema(MART, priced_item=TEXT)
+
+DIGEST = schema(
+    run_date=DATE,
+    ddate=DATE,
+    region=TEXT,
+    position_count=LONG,
+    short_count=LONG,
+    gap_value=DOUBLE,
+    unpriced_short=LONG,
+    repriced_count=LONG,
+)

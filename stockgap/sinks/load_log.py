@@ -26,6 +26,7 @@ LOAD_LOG = schema(
     file_name=TEXT,
     rows_loaded=LONG,
     archive_name=TEXT,
+    rows_oversized=LONG,
 )
 
 
@@ -40,6 +41,7 @@ class PriceLoad:
     file_name: str | None = None
     rows_loaded: int = 0
     archive_name: str | None = None
+    rows_oversized: int = 0
 
 
 class LoadLog:

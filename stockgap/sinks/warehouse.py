@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.folders import Location
-from stockgap.schemas import PRICE_HISTORY, STORED_MART
+from stockgap.functions.days import Moment
+from stockgap.functions.numbers import total
+from stockgap.schemas import DECIMAL_SUM, DIGEST, PRICE_HISTORY, STORED_MART
+from stockgap.sinks.filed import FiledTable
 from stockgap.sinks.load_log import LoadLog
 from stockgap.sinks.partitioned import PartitionedTable
-from stockgap.sources.tables import Sources
+from stockgap.sources.landing import FolderLanding, Landing, RemainingLanding, TableLanding
+from stockgap.sources.tables import DAY_COLUMNS, Sources
 
 PRICE_TABLE = "price_history"
 MART_TABLE = "shortage_mart"
 
+# The column of each table that control totals add up.
+_CONTROL_COLUMNS = {
+    "stock_snapshots": "amount",
+    "buffer_targets": "buffer_cfo",
+    "purchase_lists": "sign_defecture",
+    MART_TABLE: "amount",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Price history, mart and load log. One job at a time may write to them."""
+    """Price history, mart, load log, digests and filed sources. One job at a time may write."""
 
     prices: PartitionedTable
     mart: PartitionedTable
     load_log: LoadLog
+    digests: PartitionedTable
+    filed: Mapping[str, FiledTable]
 
     @classmethod
     def at(cls, root: Location) -> Warehouse:
         """The warehouse kept in a folder, which need not exist yet."""
         return cls(
             prices=PartitionedTable(root / PRICE_TABLE, PRICE_HISTORY),
-            mart=PartitionedTable(root / MART_TABLE, STORED_MART),
+            mart=PartitionedTable(root / MART_TABLE, STORED_MART, rebalance=False),
             load_log=LoadLog(root / "price_loads"),
+            digests=PartitionedTable(root / "shortage_digests", DIGEST, "run_date"),
+            filed={name: FiledTable(root / f"filed/{name}", name) for name in DAY_COLUMNS},
         )
 
     def adopt_prices(self, sources: Sources) -> None:
@@ -42,9 +61,28 @@ class Warehouse:
 
     def with_stored_prices(self, sources: Sources) -> Sources:
         """The sources with this warehouse's price history, once it keeps one."""
-        if not self._adopted.exists():
-            return sources
-        return sources.replacing(price_history=self.prices.read())
+
+        def open_table(name: str) -> DataFrame:
+            stored = name == PRICE_TABLE and self._adopted.exists()
+            return self.prices.read() if stored else sources.table(name)
+
+        return Sources(open_table)
+
+    def remaining(self, landing: Landing) -> Landing:
+        """The landing without the files that this warehouse has loaded, or has begun to."""
+        return RemainingLanding(landing, self.load_log.taken_files())
+
+    def file_sources(self, data_dir: str, through: Moment | None = None) -> None:
+        """File the stock, target and purchase rows loaded up to ``through`` under their days."""
+        for name, table in self.filed.items():
+            table.file(f"{data_dir}/{name}.parquet", through)
+
+    def with_filed_days(self, sources: Sources, days: Collection[date] | None = None) -> Sources:
+        """The sources with the daily tables as filed here, of which only ``days`` are read."""
+        if not any(table.last_run() for table in self.filed.values()):
+            raise ValueError("No source rows have been filed in this warehouse yet.")
+        filed = {name: table.read(days).drop("run_no") for name, table in self.filed.items()}
+        return sources.replacing(**filed)
 
     def day_totals(self) -> DataFrame:
         """Control totals of both tables per day, to verify a restart or compare two warehouses."""
@@ -60,6 +98,40 @@ class Warehouse:
             )
         )
 
+    def filing_totals(self, mart_run: int) -> DataFrame:
+        """Control totals of the filed sources per day and run, and of the mart as of ``mart_run``."""
+        tables = {name: table.read() for name, table in self.filed.items()}
+        tables[MART_TABLE] = self.mart.read().withColumn("run_no", F.lit(mart_run))
+        totals = [
+            rows.groupBy(F.lit(name).alias("table_name"), "ddate", "run_no").agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("similars_code").alias("code_count"),
+                total(_CONTROL_COLUMNS[name]).cast(DECIMAL_SUM).alias("value_sum"),
+            )
+            for name, rows in tables.items()
+        ]
+        return reduce(DataFrame.union, totals)
+
     @property
     def _adopted(self) -> Location:
         return self.prices.location / "_ADOPTED"
+
+
+def current_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Sources:
+    """A folder's tables, with the prices that the runs have loaded if a warehouse is given."""
+    sources = Sources.from_folder(spark, data_dir)
+    if warehouse_dir is None:
+        return sources
+    return Warehouse.at(Location(spark, warehouse_dir)).with_stored_prices(sources)
+
+
+def current_landing(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, landing_dir: str | None
+) -> Landing:
+    """A view of the lists in ``landing_dir``, or else in the feed tables, that wait for a warehouse."""
+    landing: Landing = TableLanding(Sources.from_folder(spark, data_dir))
+    if landing_dir is not None:
+        landing = FolderLanding(spark, landing_dir, f"{warehouse_dir or landing_dir}/archive")
+    if warehouse_dir is None:
+        return landing
+    return Warehouse.at(Location(spark, warehouse_dir)).remaining(landing)

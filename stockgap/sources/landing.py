@@ -1,19 +1,24 @@
 """The landing folder, where price lists arrive at irregular times and wait to be loaded."""
 
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockgap.folders import Location
 from stockgap.functions.days import wall_clock
+from stockgap.functions.frames import small_frame
 from stockgap.operators.joins import lookup
-from stockgap.schemas import DECIMAL
+from stockgap.schemas import BINARY, LONG, TEXT, schema
+from stockgap.session import checkpoint
 from stockgap.sources.tables import Sources
-from stockgap.sources.workbooks import PRICE_SHEET, decode_price_sheets
+from stockgap.sources.workbooks import PRICE_SHEET, decode_price_sheets, to_stored_prices
 
 EXTENSION = ".xlsx"
 
@@ -21,6 +26,8 @@ EXTENSION = ".xlsx"
 _STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _STAMP_PATTERN = r"_(\d{4})-(\d\d)-(\d\d)_(\d\d)-(\d\d)-([0-5]\d)\.xlsx\z"
 
+_LISTING = schema(uri=TEXT, file_name=TEXT, modified_ms=LONG)
+
 
 @dataclass(frozen=True, order=True)
 class PriceFile:
@@ -69,22 +76,32 @@ def on_price_sheet(feed: DataFrame) -> DataFrame:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``workbook_id``, ``file_name``, ``modified_at`` and ``file_bytes``.
+    """A folder's price lists as ``workbook_id``, ``file_name``, ``modified_at`` and ``file_bytes``.
 
-    The id is drawn from name, time and size, so a name that is used again is a new file. A filter
-    on it is applied to the listing, and bytes are read only if they are selected.
+    The id is drawn from name and content. So a name that is used again for other prices is a new
+    file, and an old list that is touched or put back is not.
     """
-    identity = ["_metadata.file_name", "_metadata.file_modification_time", "_metadata.file_size"]
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.xxhash64(*identity).alias("workbook_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    return _with_content(_list_workbooks(Location(spark, folder)))
+
+
+def _list_workbooks(folder: Location) -> DataFrame:
+    """Spark's own file sources pass over empty files and names that begin with an underscore."""
+    listed = small_frame(folder.spark, list(folder.files()), _LISTING).where(is_price_list())
+    modified_at = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
+    return listed.select("uri", "file_name", modified_at.alias("modified_at"))
+
+
+def _with_content(listed: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, uri in enumerate(batch["uri"].to_pylist()):
+                system, path = FileSystem.from_uri(uri)
+                with system.open_input_file(path) as file:
+                    yield batch.slice(row, 1).append_column("file_bytes", pa.array([file.read()]))
+
+    files = listed.select("uri", "file_name", "modified_at")
+    files = files.mapInArrow(read, schema(files.schema, file_bytes=BINARY))
+    return files.withColumn("workbook_id", F.xxhash64("file_name", "file_bytes"))
 
 
 class Landing(Protocol):
@@ -94,10 +111,19 @@ class Landing(Protocol):
         """The price lists on offer: ``file_id``, ``file_name`` and ``modified_at``."""
 
     def sheet_rows(self, file_ids: Collection[int]) -> DataFrame:
-        """These files' rows: ``file_id``, ``item_code``, ``price_with_vat``, ``price_no_vat``."""
+        """These files' rows: ``file_id``, ``item_code``, ``price_with_vat``, ``price_no_vat``.
+
+        A row that is ``oversized`` had a price too large to store, and comes without prices.
+        """
+
+    def waiting_rows(self) -> DataFrame:
+        """The price-sheet rows of all ``files``."""
 
     def archive(self, file_name: str, archived_as: str) -> None:
-        """Keep a loaded file under its archive name. Doing so twice must do no harm."""
+        """Keep a loaded file under its archive name."""
+
+    def has_moved(self, archived_as: str) -> bool:
+        """Whether a file has left for the archive under that name."""
 
 
 class TableLanding:
@@ -113,7 +139,8 @@ class TableLanding:
 
     def sheet_rows(self, file_ids: Collection[int]) -> DataFrame:
         """The feed's rows on these files' price sheets."""
-        return on_price_sheet(self._sources.price_feed).where(F.col("file_id").isin(list(file_ids)))
+        rows = on_price_sheet(self._sources.price_feed).withColumn("oversized", F.lit(False))
+        return rows.where(F.col("file_id").isin(list(file_ids)))
 
     def waiting_rows(self) -> DataFrame:
         """The price-sheet rows of all ``files``, each with its file's name and time."""
@@ -122,38 +149,83 @@ class TableLanding:
     def archive(self, file_name: str, archived_as: str) -> None:
         """The rows stay in the feed, so the entry in the load log is all the archive there is."""
 
+    def has_moved(self, archived_as: str) -> bool:
+        """No file ever leaves the feed."""
+        return False
+
 
 class FolderLanding:
-    """A folder of Excel files. Loaded files are copied to the archive and never removed."""
+    """A folder of Excel files, each of which moves to the archive folder once it is loaded.
+
+    Unless the names are known to be ``ascii_only``, a JVM that cannot list others is refused.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
-        self._folder = Location(spark, folder)
-        self._archive = Location(spark, archive_folder)
-        if self._folder.hides_non_ascii_names():
+    def __init__(
+        self, spark: SparkSession, folder: str, archive_folder: str, ascii_only: bool = False
+    ):
+        self.folder = Location(spark, folder)
+        self.archive_folder = Location(spark, archive_folder)
+        self._identified: DataFrame | None = None
+        if not ascii_only and self.folder.hides_non_ascii_names():
             raise RuntimeError("Start Spark in a UTF-8 locale, or it misses Cyrillic file names.")
 
     def files(self) -> DataFrame:
-        """The folder's price lists, with their times in the session's time zone."""
-        listed = self._workbooks().where(is_price_list())
-        return listed.select(F.col("workbook_id").alias("file_id"), "file_name", "modified_at")
+        """The price lists that lie there now, with their times in the session's time zone."""
+        self._identified = checkpoint(self.workbooks().drop("file_bytes"))
+        return self._identified.selectExpr("workbook_id AS file_id", "file_name", "modified_at")
+
+    def workbooks(self) -> DataFrame:
+        """The price lists with their content, as ``read_workbook_folder`` gives them."""
+        return read_workbook_folder(self.folder.spark, self.folder.path)
+
+    def archived_files(self) -> DataFrame:
+        """The ``file_name`` of each price list in the archive."""
+        names = [{"file_name": name} for name in self.archive_folder.names()]
+        return small_frame(self.folder.spark, names, schema(file_name=TEXT)).where(is_price_list())
 
     def sheet_rows(self, file_ids: Collection[int]) -> DataFrame:
-        """Decode these files; one that cannot be used has no rows."""
-        chosen = self._workbooks().where(F.col("workbook_id").isin(list(file_ids)))
-        return (
-            decode_price_sheets(chosen)
-            .where(F.col("row_no").isNotNull())
-            .select(
-                F.col("workbook_id").alias("file_id"),
-                "item_code",
-                F.col("price_with_vat").try_cast(DECIMAL),
-                F.col("price_no_vat").try_cast(DECIMAL),
-            )
-        )
+        """Decode these files. One that cannot be used, or has changed since, has no rows."""
+        if self._identified is None:
+            self.files()
+        chosen = F.col("workbook_id").isin(list(file_ids))
+        return _decoded_rows(_with_content(self._identified.where(chosen)).where(chosen))
+
+    def waiting_rows(self) -> DataFrame:
+        """Decode all the folder's price lists."""
+        return _decoded_rows(self.workbooks())
 
     def archive(self, file_name: str, archived_as: str) -> None:
-        """Copy the file to the archive folder."""
-        (self._folder / file_name).copy_to(self._archive / archived_as)
+        """Move the file to the archive. A list that it corrects stays there under a longer name."""
+        target = self.archive_folder / archived_as
+        if target.exists():
+            target.move_to(self.archive_folder / f"{archived_as}.replaced-{uuid.uuid4().hex}")
+        (self.folder / file_name).move_to(target)
+
+    def has_moved(self, archived_as: str) -> bool:
+        """Whether the archive has a file of that name."""
+        return (self.archive_folder / archived_as).exists()
+
+
+class RemainingLanding:
+    """Another landing, without the files whose ``file_id`` is among those ``taken``."""
+
+    def __init__(self, landing: Landing, taken: DataFrame):
+        self._landing = landing
+        self._taken = taken
+        self.sheet_rows = landing.sheet_rows
+        self.archive = landing.archive
+        self.has_moved = landing.has_moved
+
+    def files(self) -> DataFrame:
+        """The price lists that still wait."""
+        return self._landing.files().join(self._taken, "file_id", "left_anti")
+
+    def waiting_rows(self) -> DataFrame:
+        """The price-sheet rows of those lists."""
+        return self._landing.waiting_rows().join(self._taken, "file_id", "left_anti")
+
 
-    def _workbooks(self) -> DataFrame:
-        return read_workbook_folder(self._folder.spark, self._folder.path)
+def _decoded_rows(workbooks: DataFrame) -> DataFrame:
+    rows = to_stored_prices(decode_price_sheets(workbooks)).where(F.col("row_no").isNotNull())
+    columns = ["item_code", "price_with_vat", "price_no_vat", "oversized"]
+    return rows.select(F.col("workbook_id").alias("file_id"), *columns)

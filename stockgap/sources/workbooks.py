@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from stockgap.schemas import LONG, TEXT, schema
+from stockgap.schemas import DECIMAL, LONG, TEXT, schema
 from stockgap.sources import xlsx
 
 # The sheet of a supplier's price list and its three headers. The item header's ending varies.
@@ -65,6 +65,18 @@ def decode_price_sheets(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def to_stored_prices(sheets: DataFrame) -> DataFrame:
+    """Round both prices of decoded rows to those of the history, with halves away from zero.
+
+    A row with a price that does not fit there is marked as ``oversized`` and loses both.
+    """
+    prices = {name: F.col(name).try_cast(DECIMAL) for name in ("price_with_vat", "price_no_vat")}
+    gross_lost, net_lost = (F.col(name).isNotNull() & prices[name].isNull() for name in prices)
+    return sheets.withColumn("oversized", gross_lost | net_lost).withColumns(
+        {name: F.when(~F.col("oversized"), price) for name, price in prices.items()}
+    )
+
+
 def _spread(workbooks: DataFrame) -> DataFrame:
     """Decoding costs far more than reading, so use all cores even if the scan has few splits."""
     cores = workbooks.sparkSession.sparkContext.defaultParallelism

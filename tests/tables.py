@@ -50,6 +50,11 @@ def price(net, gross=0, day=DAY, item="A", at="06:12:00"):
     return (f"{day} {at}", day, item, gross, net)
 
 
+def order(quantity, ordered=DAY, received=None, code=1, region="ЦС", number=1):
+    """A row of ``deliveries``."""
+    return (number, code, region, quantity, ordered, received)
+
+
 def sheet(file_id, *cells, name=SHEET):
     """The ``price_feed`` rows of one sheet, from (item, gross, net) cells."""
     return [(file_id, name, row_no, *row) for row_no, row in enumerate(cells, start=2)]
@@ -119,6 +124,11 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         day -= timedelta(pick([0, 0, 40]))
         return price(pick(nets), pick(grosses), day, pick(items[:7] + items[9:]), pick(times[:3]))
 
+    def some_order(day: date) -> tuple:
+        received = pick([None, *(day + timedelta(wait) for wait in (-1, 0, 1, 1, 2, 3, 9))])
+        quantity, region = pick([0.01, 1, 1, 3, 0, -1, None]), pick(["ЦС", "РС", "цс", "PC", None])
+        return order(quantity, pick([day, day, None]), received, pick(codes), region, pick(range(10**9)))
+
     endings = [".xlsx"] * 6 + [".xlsx.xlsx", ".XLSX", ".csv"]
     files = [
         (n, pick(["p", "p", "п", ".p"]) + pick(endings), f"{pick(days)} 06:12:0{pick([0, 0, 1])}")
@@ -151,4 +161,5 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "price_files": files,
         "price_feed": feed,
         "price_ledger": [(pick(range(100)), "2024-01-01 06:12:00") for _ in range(15)],
+        "deliveries": draw(300, some_order),
     }
