@@ -1,19 +1,24 @@
 """Jobs over many Excel price lists at once: check them, import them, rebuild history from them."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
+from stockgap.jobs.mart_refresh import restate_prices
 from stockgap.operators.joins import lookup
 from stockgap.plans.prices import clean_prices, history_rows, is_usable
 from stockgap.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
 from stockgap.session import checkpoint
 from stockgap.sinks.partitioned import PartitionedTable
+from stockgap.sinks.warehouse import Warehouse
 from stockgap.sources import xlsx
 from stockgap.sources.landing import archived_load_time
-from stockgap.sources.workbooks import decode_price_sheets
+from stockgap.sources.tables import Sources
+from stockgap.sources.workbooks import decode_price_sheets, to_stored_prices
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +48,41 @@ def rebuild_history(workbooks: DataFrame, output: Location) -> PartitionedTable:
     A load replaced its whole day, so each day keeps the last load that had any usable rows.
     Workbooks without a load time or without prices go to ``workbooks_left_out``.
     """
+    history = PartitionedTable(output / "archived_prices", ARCHIVED_PRICES)
+    history.replace(history_rows(_last_loads(workbooks, output), "load_time"))
+    return history
+
+
+def restore_history(
+    workbooks: DataFrame, sources: Sources, warehouse: Warehouse, output: Location
+) -> list[date]:
+    """Put the days of ``rebuild_history`` into the warehouse's prices, and reprice its mart.
+
+    Other price days stay, and restoring again changes nothing. Rows with a price too large to store
+    go to ``rows_left_out``. Returns the mart days that were corrected.
+    """
+    warehouse.adopt_prices(sources)
+    rows = checkpoint(to_stored_prices(_last_loads(workbooks, output)))
+    oversized = rows.where("oversized").withColumn("reason", F.lit("oversized_price"))
+    _report_left_out(oversized, output, "rows", schema(LEFT_OUT, row_no=LONG))
+    history = history_rows(rows, "load_time")
+    days = [row.ddate for row in history.select("ddate").distinct().collect()]
+    if not days:
+        return []
+    warehouse.prices.replace(history, days)
+    return restate_prices(warehouse.prices.read(), warehouse.mart, min(days))
+
+
+def _last_loads(workbooks: DataFrame, output: Location) -> DataFrame:
+    """The usable sheet rows of each day's last load, with its ``load_time``."""
     stamped = archived_load_time().isNotNull()
     sheets = checkpoint(decode_price_sheets(workbooks.where(stamped)))
     unstamped = workbooks.where(~stamped).withColumn("reason", F.lit("no_load_time"))
     _report_left_out(_without_prices(sheets).unionByName(unstamped.to(LEFT_OUT)), output)
 
-    rows = history_rows(sheets.withColumn("load_time", archived_load_time()), "load_time")
-    last_loads = rows.groupBy("ddate").agg(F.max("load_date").alias("load_date"))
-    history = PartitionedTable(output / "archived_prices", ARCHIVED_PRICES)
-    history.replace(lookup(rows, last_loads, ["ddate", "load_date"], "left_semi"))
-    return history
+    rows = sheets.where(is_usable()).withColumn("load_time", archived_load_time())
+    last = rows.groupBy(F.col("load_time").cast("date").alias("day"))
+    return lookup(rows, last.agg(F.max("load_time").alias("load_time")), ["load_time"], "left_semi")
 
 
 def _summarise(sheets: DataFrame) -> DataFrame:
@@ -69,8 +99,10 @@ def _without_prices(sheets: DataFrame) -> DataFrame:
     return unused.select("workbook_id", "file_name", reason.alias("reason"))
 
 
-def _report_left_out(workbooks: DataFrame, output: Location) -> None:
-    table = PartitionedTable(output / "workbooks_left_out", LEFT_OUT, "reason")
-    table.replace(workbooks)
+def _report_left_out(
+    entries: DataFrame, output: Location, kind: str = "workbooks", columns: StructType = LEFT_OUT
+) -> None:
+    table = PartitionedTable(output / f"{kind}_left_out", columns, "reason")
+    table.replace(entries)
     if count := table.read().count():
-        log.warning("%d workbooks were left out; see %s.", count, table.location.path)
+        log.warning("%d %s were left out; see %s.", count, kind, table.location.path)

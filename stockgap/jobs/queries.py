@@ -14,6 +14,7 @@ from stockgap.functions.days import Moment, days_between
 from stockgap.functions.numbers import with_doubles
 from stockgap.jobs import mart_refresh, price_archive, price_tables
 from stockgap.jobs.daily import run_day
+from stockgap.jobs.digest import publish_digest
 from stockgap.jobs.price_load import load_prices
 from stockgap.plans.mart import reader_view
 from stockgap.rules import STANDARD
@@ -48,6 +49,21 @@ def daily_run_sequence(
     return reader_view(warehouse.mart.read())
 
 
+def daily_run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: Moment = "2024-02-26",
+    last_day: Moment = "2024-03-01",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The shortage digests published after consecutive daily runs, at the prices they loaded."""
+    sources, warehouse = _open(spark, data_dir, output_dir)
+    for run_time in _scheduled_runs(first_day, last_day):
+        run = run_day(sources, TableLanding(sources), warehouse, run_time)
+        publish_digest(sources, warehouse, run)
+    return warehouse.digests.read()
+
+
 def price_load(
     spark: SparkSession,
     data_dir: str,
