@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockgap.audits import catalog, deliveries, mart, prices
 from stockgap.functions.numbers import with_doubles
 from stockgap.plans.positions import daily_balance
+from stockgap.sinks.warehouse import current_sources
 from stockgap.sources.tables import Sources
 
 
@@ -28,19 +29,27 @@ def heavy_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.splintered_codes(Sources.from_folder(spark, data_dir).stock_snapshots)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Purchase prices that look mistyped, such as by a misplaced decimal point."""
-    return with_doubles(prices.outliers(Sources.from_folder(spark, data_dir).price_history))
+    sources = current_sources(spark, data_dir, warehouse_dir)
+    return with_doubles(prices.outliers(sources.price_history))
 
 
-def price_vat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_vat_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Price rows whose gross price is missing or implies an unusual VAT rate."""
-    return with_doubles(prices.unusual_vat(Sources.from_folder(spark, data_dir).price_history))
+    sources = current_sources(spark, data_dir, warehouse_dir)
+    return with_doubles(prices.unusual_vat(sources.price_history))
 
 
-def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_conflicts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Codes that the mart loses, multiplies or cannot price because its catalogues disagree."""
-    return catalog.conflicts(Sources.from_folder(spark, data_dir))
+    return catalog.conflicts(current_sources(spark, data_dir, warehouse_dir))
 
 
 def mart_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def late_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's figures move when the legacy statement's two faults are put right."""
+    """How far each day's figures move when the legacy statement's faults are put right."""
     return with_doubles(mart.legacy_differences(Sources.from_folder(spark, data_dir)))
 
 

@@ -6,15 +6,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from stockgap.folders import Location
-from stockgap.functions.days import as_date, as_datetime
+from stockgap.functions.days import as_date, as_datetime, window_days
 from stockgap.jobs import daily, mart_refresh
+from stockgap.jobs.digest import publish_digest
+from stockgap.jobs.price_archive import restore_history
 from stockgap.registry import QUERIES
+from stockgap.reports.pricing import folder_contents
 from stockgap.rules import LEGACY, STANDARD
 from stockgap.session import build_session
-from stockgap.sinks.warehouse import Warehouse
-from stockgap.sources.landing import FolderLanding, Landing, TableLanding
+from stockgap.sinks.warehouse import Warehouse, current_sources
+from stockgap.sources.landing import FolderLanding, Landing, TableLanding, read_workbook_folder
 from stockgap.sources.tables import Sources
 from stockgap.streaming.alerts import ShortageAlerts
 from stockgap.streaming.mart import LiveMart
@@ -24,12 +28,12 @@ from stockgap.streaming.stock import ClosingStock, CurrentStock
 
 RULES = {"standard": STANDARD, "legacy": LEGACY}
 STREAMS = {
-    "prices": LivePrices,
+    "prices": lambda folder, sources, buckets: LivePrices(folder, sources),
     "mart": LiveMart,
     "alerts": ShortageAlerts,
-    "closing-stock": lambda folder, sources: ClosingStock(folder),
-    "current-stock": lambda folder, sources: CurrentStock(folder),
-    "purchase-flags": lambda folder, sources: PurchaseFlags(folder),
+    "closing-stock": lambda folder, sources, buckets: ClosingStock(folder, buckets=buckets),
+    "current-stock": lambda folder, sources, buckets: CurrentStock(folder, buckets),
+    "purchase-flags": lambda folder, sources, buckets: PurchaseFlags(folder, buckets=buckets),
 }
 
 
@@ -42,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     if args.command == "query":
+        folders = {"warehouse_dir": args.warehouse, "landing_dir": args.landing}
+        args.set = [*args.set, *(entry for entry in folders.items() if entry[1])]
         allowed = list(inspect.signature(QUERIES[args.name]).parameters)[2:]
         if unknown := dict(args.set).keys() - allowed:
             parser.error(f"{args.name} has no parameter {unknown.pop()}; it takes {allowed}")
@@ -52,8 +58,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     sources, warehouse = _open(spark, args)
-    landing = _landing(spark, sources, args)
-    return int(daily.run_day(sources, landing, warehouse, args.run_time, RULES[args.rules]).failed)
+    rules = RULES[args.rules]
+    if args.filed:
+        warehouse.file_sources(args.sources, args.run_time)
+        days = window_days([args.run_time], rules.lookback_days)
+        sources = warehouse.with_filed_days(sources, days)
+    run = daily.run_day(sources, _landing(spark, sources, args), warehouse, args.run_time, rules)
+    if args.digest:
+        publish_digest(sources, warehouse, run, rules)
+    return int(run.failed)
+
+
+def _file_sources(spark: SparkSession, args: argparse.Namespace) -> int:
+    Warehouse.at(Location(spark, args.warehouse)).file_sources(args.sources, args.through)
+    return 0
+
+
+def _restore_prices(spark: SparkSession, args: argparse.Namespace) -> int:
+    sources, warehouse = _open(spark, args)
+    archive = read_workbook_folder(spark, args.archive) if args.archive else sources.price_workbooks
+    restore_history(archive, sources, warehouse, Location(spark, args.warehouse))
+    return 0
+
+
+def _backlog(spark: SparkSession, args: argparse.Namespace) -> int:
+    sources, warehouse = _open(spark, args)
+    contents = folder_contents(_landing(spark, sources, args), warehouse)
+    contents.orderBy(F.asc_nulls_last("queue_place"), "file_name").show(args.rows, truncate=False)
+    return 0
 
 
 def _reload_prices(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -65,8 +97,11 @@ def _reload_prices(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     sources, warehouse = _open(spark, args)
-    current = warehouse.with_stored_prices(sources)
-    mart_refresh.backfill(current, warehouse.mart, args.run_dates, args.lookback, RULES[args.rules])
+    current, rules = warehouse.with_stored_prices(sources), RULES[args.rules]
+    if args.filed:
+        days = window_days(args.run_dates, args.lookback or rules.lookback_days)
+        current = warehouse.with_filed_days(current, days)
+    mart_refresh.backfill(current, warehouse.mart, args.run_dates, args.lookback, rules)
     return 0
 
 
@@ -78,7 +113,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    job = STREAMS[args.name](Location(spark, args.output), Sources.from_folder(spark, args.sources))
+    sources = current_sources(spark, args.sources, args.warehouse)
+    job = STREAMS[args.name](Location(spark, args.output), sources, buckets=args.buckets)
     job.start(args.sources, args.every, dict(args.option)).awaitTermination()
     return 0
 
@@ -128,8 +164,24 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_subparsers(dest="command", required=True).add_parser
 
     command = add("daily", parents=[loads, computes], help="load prices and refresh the mart")
+    command.add_argument("--filed", action="store_true", help="file new rows by day, and read those")
+    command.add_argument("--digest", action="store_true", help="publish the run's shortage digest")
     command.set_defaults(run=_daily)
 
+    command = add("file-sources", parents=[writes], help="file new source rows under their days")
+    command.add_argument("--through", type=as_datetime, help="latest load time (default: all)")
+    command.set_defaults(run=_file_sources)
+
+    command = add("restore-prices", parents=[writes], help="restore archived lists, and reprice")
+    command.add_argument("--archive", help="folder of archived files (default: the workbook table)")
+    command.set_defaults(run=_restore_prices)
+
+    command = add("backlog", parents=[writes], help="show the waiting and archived price lists")
+    command.add_argument("--landing", required=True, help="folder of .xlsx files")
+    command.add_argument("--archive", help="folder of loaded files (default: in the warehouse)")
+    command.add_argument("--rows", type=int, default=50, help="how many files to show")
+    command.set_defaults(run=_backlog)
+
     command = add("reload-prices", parents=[loads], help="load a past day's prices into the mart")
     command.add_argument("--file", help="name of a corrected list to load, however late it came")
     command.set_defaults(run=_reload_prices)
@@ -137,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("refresh", parents=[writes, computes], help="redo the refresh of run dates")
     command.add_argument("run_dates", nargs="+", type=as_date, metavar="RUN_DATE")
     command.add_argument("--lookback", type=int, help="days that each run date replaces")
+    command.add_argument("--filed", action="store_true", help="read the sources as filed by day")
     command.set_defaults(run=_refresh)
 
     command = add("rebuild", parents=[writes, computes], help="build the mart for all days")
@@ -148,12 +201,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder of this stream alone")
     command.add_argument("--every", help="such as '5 minutes' (default: stop once caught up)")
     command.add_argument("--option", help="an option of Spark's file source", **settings)
+    command.add_argument("--warehouse", help="use the prices loaded into this warehouse")
+    command.add_argument("--buckets", type=int, help="buckets of codes, settled at the first run")
     command.set_defaults(run=_stream)
 
     command = add("query", parents=[reads], help="run a report, audit or model, or try out a job")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--set", help="a parameter of the query", **settings)
     command.add_argument("--save", help="new folder for the result (default: show a few rows)")
+    command.add_argument("--warehouse", help="use this warehouse's prices and log of loaded files")
+    command.add_argument("--landing", help="preview this folder instead of the feed tables")
     command.set_defaults(run=_query)
 
     add("list", help="list the queries")

@@ -10,6 +10,7 @@ from stockgap.functions.numbers import with_doubles
 from stockgap.models import anomalies, buyers, outflow, risk, segments, targets, vat
 from stockgap.plans.positions import daily_balance, positions
 from stockgap.plans.stock import daily_flows, place_days
+from stockgap.sinks.warehouse import current_sources
 from stockgap.sources.tables import Sources
 
 
@@ -37,10 +38,13 @@ def outflow_forecast(
 
 
 def gross_price_imputation(
-    spark: SparkSession, data_dir: str, predict_from: Moment = "2024-02-01"
+    spark: SparkSession,
+    data_dir: str,
+    predict_from: Moment = "2024-02-01",
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Gross prices estimated from net prices, to replace the zeros of missing ones."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     estimates = vat.estimate_gross(sources.price_history, sources.product_master, predict_from)
     return with_doubles(estimates)
 
@@ -56,6 +60,8 @@ def stock_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_snapshots(Sources.from_folder(spark, data_dir).stock_snapshots)
 
 
-def buffer_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def buffer_recommendation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """New stock targets from learned outflow and refill times, with their cost in capital."""
-    return targets.recommend_targets(Sources.from_folder(spark, data_dir))
+    return targets.recommend_targets(current_sources(spark, data_dir, warehouse_dir))

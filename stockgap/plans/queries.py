@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockgap.functions.numbers import with_doubles
 from stockgap.plans import catalog, demand, mart, positions, stock
 from stockgap.rules import LEGACY
+from stockgap.sinks.warehouse import current_sources
 from stockgap.sources.tables import Sources
 
 
@@ -19,9 +20,11 @@ def demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(demand.item_demand(sources.buffer_targets, sources.product_dictionary))
 
 
-def demand_asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_asof_price(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Demand rows with the purchase price in force on their day, and how stale it is."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     return with_doubles(
         demand.priced_demand(
             sources.buffer_targets, sources.product_dictionary, sources.price_history
@@ -48,11 +51,16 @@ def stock_daily_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(stock.daily_flows(places))
 
 
-def shortage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_positions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Target, stock, shortage flag and price, once per day, region and private-label code."""
-    return with_doubles(positions.priced_positions(Sources.from_folder(spark, data_dir)))
+    return with_doubles(positions.priced_positions(current_sources(spark, data_dir, warehouse_dir)))
 
 
-def shortage_mart_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart with the legacy statement's two faults, to reconcile against old figures."""
-    return mart.reader_view(mart.build_mart(Sources.from_folder(spark, data_dir), rules=LEGACY))
+def shortage_mart_literal(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The mart with the legacy statement's faults, to reconcile against old figures."""
+    sources = current_sources(spark, data_dir, warehouse_dir)
+    return mart.reader_view(mart.build_mart(sources, rules=LEGACY))

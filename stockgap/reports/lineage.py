@@ -42,24 +42,23 @@ def code_families(dictionary: DataFrame) -> DataFrame:
     return lookup(members, families, ["component"], "inner").drop("component", "items")
 
 
-def pooled_shortages(
-    positions: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD
-) -> DataFrame:
-    """Days and regions where one of a family's several planned codes is short, judged as a whole.
+def pooled_shortages(balance: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Days and regions where a code of a family of several is short, with the family judged whole.
 
-    ``no_product`` is 0 where the stock is there, only under another code.
+    ``no_product`` is 0 where the stock is there, only under another code. That code needs no target,
+    as the old code of recoded goods has none. It must be private label, as all of ``balance`` is.
     """
     families = code_families(dictionary).where(F.col("family_size") > 1)
     return (
-        positions.join(families, "similars_code")
+        balance.join(families, "similars_code")
         .groupBy("ddate", "region", "family_code")
         .agg(
-            F.count("*").alias("planned_codes"),
+            F.count("buffer").alias("planned_codes"),
             F.count_if(is_flagged()).alias("short_codes"),
             F.sum("buffer").alias("buffer"),
             F.sum("amount").alias("amount"),
         )
-        .where((F.col("planned_codes") > 1) & (F.col("short_codes") > 0))
+        .where(F.col("short_codes") > 0)
         .withColumn("no_product", is_short(F.col("amount"), F.col("buffer"), rules).cast("int"))
     )
 

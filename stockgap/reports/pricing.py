@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, as_date, as_datetime, wall_clock
-from stockgap.functions.numbers import or_zero
+from stockgap.functions.numbers import or_zero, total
 from stockgap.operators.asof import asof_left_join
 from stockgap.operators.pick import greatest_row
 from stockgap.operators.running import running_totals
@@ -18,7 +18,10 @@ from stockgap.plans.prices import (
     latest_prices,
 )
 from stockgap.rules import NO_ITEM
-from stockgap.sources.landing import Landing, TableLanding, newest_files
+from stockgap.sinks.warehouse import Warehouse
+from stockgap.sources import xlsx
+from stockgap.sources.landing import FolderLanding, Landing, archived_load_time, newest_files
+from stockgap.sources.workbooks import decode_price_sheets, to_stored_prices
 
 ONE_WEEK = timedelta(weeks=1)
 
@@ -85,7 +88,7 @@ def staleness(priced_demand: DataFrame, stale_days: int = 14) -> DataFrame:
     )
 
 
-def pending_files(landing: TableLanding) -> DataFrame:
+def pending_files(landing: Landing) -> DataFrame:
     """The files not yet loaded, in the order that runs would take them, with what each holds."""
     net = F.when(is_usable(), F.col("price_no_vat"))
     contents = (
@@ -104,14 +107,46 @@ def pending_files(landing: TableLanding) -> DataFrame:
             F.count_if("conflicting").alias("conflicting_items"),
         )
     )
-    newest_first = [F.desc("modified_at"), F.desc("file_id")]
-    queue = running_totals(landing.files(), [], newest_first, {"queue_place": F.lit(1)})
+    queue = _queue(landing)
     counts = [or_zero(name).alias(name) for name in contents.columns if name != "file_id"]
     return queue.join(contents, "file_id", "left").select(
         "file_id", "file_name", F.col("queue_place").cast("int"), *counts
     )
 
 
+def folder_contents(landing: FolderLanding, warehouse: Warehouse) -> DataFrame:
+    """Each list that waits in the landing ``folder`` or lies in the archive, with its prices.
+
+    ``price_rows`` and ``net_sum`` are what the history holds of an archived list, and what a waiting
+    one would add. Only the waiting ones have a ``queue_place``, counted from the newest.
+    """
+    net = F.when(is_usable(), F.col("price_no_vat"))
+    offered = (
+        to_stored_prices(decode_price_sheets(landing.workbooks()))
+        .groupBy(F.col("workbook_id").alias("file_id"), "status")
+        .agg(F.count(net).alias("price_rows"), total(net).alias("net_sum"))
+    )
+    waiting = _queue(warehouse.remaining(landing)).join(offered, "file_id")
+    loads = warehouse.prices.read().groupBy("load_date")
+    stored = loads.agg(F.count("*").alias("price_rows"), F.sum("price_buy_nonds").alias("net_sum"))
+    archived = (
+        landing.archived_files()
+        .withColumns({"load_date": archived_load_time(), "status": F.lit(xlsx.OK)})
+        .join(stored, "load_date", "left")
+        .fillna(0)
+    )
+    return (
+        waiting.withColumn("folder", F.lit("landing"))
+        .unionByName(archived.withColumn("folder", F.lit("archive")), allowMissingColumns=True)
+        .select("folder", "file_name", "status", "price_rows", "net_sum", "queue_place")
+    )
+
+
+def _queue(landing: Landing) -> DataFrame:
+    newest_first = [F.desc("modified_at"), F.desc("file_id")]
+    return running_totals(landing.files(), [], newest_first, {"queue_place": F.lit(1)})
+
+
 def rows_to_load(landing: Landing, run_time: Moment) -> DataFrame:
     """The cleaned and stamped rows of the file that a run at ``run_time`` would take."""
     chosen = [file.file_id for file in newest_files(landing.files(), [as_datetime(run_time)])]

@@ -19,11 +19,12 @@ from stockgap.reports import (
     episodes,
     inventory,
     lineage,
+    orders,
     pricing,
     purchasing,
     service,
 )
-from stockgap.sources.landing import TableLanding
+from stockgap.sinks.warehouse import current_landing, current_sources
 from stockgap.sources.tables import Sources
 
 
@@ -32,9 +33,11 @@ def shortage_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.rate_cube(unpriced_mart(Sources.from_folder(spark, data_dir)))
 
 
-def shortage_value_by_concern(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_value_by_concern(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Missing stock at purchase prices per month: by maker, by owner and in total."""
-    mart = counted_mart(Sources.from_folder(spark, data_dir))
+    mart = counted_mart(current_sources(spark, data_dir, warehouse_dir))
     return with_doubles(dashboards.value_by_concern(mart))
 
 
@@ -91,15 +94,19 @@ def co_shortage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.codes_short_together(positions(sources), sources.product_master)
 
 
-def top_shortage_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shortage_codes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The twenty codes of each week and region whose shortages are worth the most money."""
-    priced = priced_positions(Sources.from_folder(spark, data_dir))
+    priced = priced_positions(current_sources(spark, data_dir, warehouse_dir))
     return with_doubles(purchasing.costliest_shortages(priced))
 
 
-def purchase_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_priority_list(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each day's shortages by urgency, with a running cost to cut at any budget."""
-    priced = priced_positions(Sources.from_folder(spark, data_dir))
+    priced = priced_positions(current_sources(spark, data_dir, warehouse_dir))
     return with_doubles(purchasing.priority_list(priced))
 
 
@@ -108,15 +115,29 @@ def transfer_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(purchasing.transfers(positions(Sources.from_folder(spark, data_dir))))
 
 
+def shortage_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether goods are on order for each shortage: where to order, and where to chase."""
+    sources = Sources.from_folder(spark, data_dir)
+    return with_doubles(orders.open_orders(positions(sources), sources.deliveries))
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each maker takes to deliver, usually and at worst, and what is still open."""
+    sources = Sources.from_folder(spark, data_dir)
+    return orders.lead_times(sources.deliveries, sources.product_master)
+
+
 def buyer_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The computed shortage flag against the flags that buyers set, day by day."""
     sources = Sources.from_folder(spark, data_dir)
     return purchasing.flag_agreement(positions(sources), sources.purchase_lists)
 
 
-def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_valuation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each department's closing private-label stock per day, at the prices then in force."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     places = place_days(sources.stock_snapshots)
     return with_doubles(
         inventory.valuation(places, sources.product_dictionary, sources.price_history)
@@ -134,9 +155,11 @@ def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(inventory.idle(daily_flows(places)))
 
 
-def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_xyz_classes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Private-label codes classed by share of turnover and steadiness of outflow."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     return with_doubles(
         inventory.abc_xyz(daily_balance(sources), sources.product_dictionary, sources.price_history)
     )
@@ -157,9 +180,11 @@ def approx_stocked_codes(
     return assortment.weekly_breadth(sketches.read())
 
 
-def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_validity_periods(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Irregular price loads as validity periods per item, with the size of each change."""
-    history = Sources.from_folder(spark, data_dir).price_history
+    history = current_sources(spark, data_dir, warehouse_dir).price_history
     return with_doubles(pricing.validity_periods(history))
 
 
@@ -168,42 +193,58 @@ def price_index_by_concern(
     data_dir: str,
     first_week_end: Moment = "2024-01-07",
     last_week_end: Moment = "2024-03-03",
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Purchase price inflation per maker, as a weekly chained index."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     return pricing.weekly_index(
         sources.price_history, sources.product_master, first_week_end, last_week_end
     )
 
 
-def price_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_staleness(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How old the prices behind each day's demand are, and how much of it has none."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     return pricing.staleness(
         priced_demand(sources.buffer_targets, sources.product_dictionary, sources.price_history)
     )
 
 
-def price_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_pending_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
     """The landing folder's backlog, in the order that runs would take it."""
-    return pricing.pending_files(TableLanding(Sources.from_folder(spark, data_dir)))
+    return pricing.pending_files(current_landing(spark, data_dir, warehouse_dir, landing_dir))
 
 
 def price_latest_batch(
-    spark: SparkSession, data_dir: str, run_time: Moment = "2024-03-01 06:12:00"
+    spark: SparkSession,
+    data_dir: str,
+    run_time: Moment = "2024-03-01 06:12:00",
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The history rows that a price load would write, without writing them."""
-    landing = TableLanding(Sources.from_folder(spark, data_dir))
+    landing = current_landing(spark, data_dir, warehouse_dir, landing_dir)
     return with_doubles(pricing.rows_to_load(landing, run_time))
 
 
 def price_file_diff(
-    spark: SparkSession, data_dir: str, run_time: Moment = "2024-03-01 06:12:00"
+    spark: SparkSession,
+    data_dir: str,
+    run_time: Moment = "2024-03-01 06:12:00",
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The newest waiting price file against the prices in force, item by item."""
-    sources = Sources.from_folder(spark, data_dir)
-    preview = pricing.preview_load(TableLanding(sources), sources.price_history, run_time)
-    return with_doubles(preview)
+    sources = current_sources(spark, data_dir, warehouse_dir)
+    landing = current_landing(spark, data_dir, warehouse_dir, landing_dir)
+    return with_doubles(pricing.preview_load(landing, sources.price_history, run_time))
 
 
 def item_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +260,13 @@ def concern_top_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a shortage stands once recoded goods are counted as one product."""
     sources = Sources.from_folder(spark, data_dir)
-    return with_doubles(lineage.pooled_shortages(positions(sources), sources.product_dictionary))
+    pooled = lineage.pooled_shortages(daily_balance(sources), sources.product_dictionary)
+    return with_doubles(pooled)
 
 
-def shortage_by_top_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_by_top_owner(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Shortage rate and value per month and ultimate owner, for talks with supplier groups."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = current_sources(spark, data_dir, warehouse_dir)
     return with_doubles(lineage.owner_shortages(priced_positions(sources), sources.product_master))

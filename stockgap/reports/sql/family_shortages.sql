@@ -1,5 +1,5 @@
--- uses: positions, item_code_families
-SELECT *, (3 * amount < buffer)::INT AS no_product
+-- uses: positions, item_code_families, private_items, stock_day_close
+SELECT planned.*, coalesce(stock, 0) AS amount, (3 * amount < buffer)::INT AS no_product
 FROM (
     SELECT
         ddate,
@@ -7,10 +7,17 @@ FROM (
         family_code,
         count(*) AS planned_codes,
         count(*) FILTER (no_product = 1) AS short_codes,
-        sum(buffer) AS buffer,
-        sum(amount) AS amount
+        sum(buffer) AS buffer
     FROM positions
     JOIN item_code_families USING (similars_code)
+    WHERE family_size > 1
     GROUP BY ALL
-)
-WHERE planned_codes > 1 AND short_codes > 0
+) planned
+LEFT JOIN (
+    SELECT ddate, region, family_code, sum(closing) AS stock
+    FROM stock_day_close
+    JOIN item_code_families USING (similars_code)
+    WHERE similars_code IN (SELECT similars_code FROM private_items)
+    GROUP BY ALL
+) USING (ddate, region, family_code)
+WHERE short_codes > 0

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from stockgap.schemas import SOURCE_TABLES
 
 
-def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run a statement in DuckDB, with the source tables of a folder as views."""
+def run_sql(sql: str, data_dir: str | Path, **tables: DataFrame) -> pa.Table:
+    """Run a statement in DuckDB, with the source tables of a folder and ``tables`` as views."""
     with duckdb.connect() as connection:
+        for name, frame in tables.items():
+            connection.register(name, frame.toArrow())
         for name in SOURCE_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():

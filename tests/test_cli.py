@@ -34,6 +34,13 @@ def test_daily_runs_fill_the_warehouse_and_signal_failure(run, warehouse):
     assert rows_of(warehouse.mart.read(), "ddate", "amount", "price_buy_nonds") == [(DAY, 20, 5)]
 
 
+def test_a_daily_run_can_file_its_sources_and_publish_a_digest(run, warehouse):
+    assert run("daily", "--run-time", "2024-01-11 06:12", "--filed", "--digest") == 0
+    assert rows_of(warehouse.digests.read(), "ddate", "short_count") == [(DAY, 1)]
+    assert run("file-sources") == run("refresh", "2024-01-11", "--filed") == 0
+    assert rows_of(warehouse.mart.read(), "amount") == [(20,)]
+
+
 def test_rebuild_refresh_and_reload(run, warehouse):
     steps = [
         (["rebuild", "--as-published"], (0, 0)),

@@ -5,14 +5,19 @@ from datetime import date, datetime
 
 import pytest
 
-from stockgap.jobs.price_archive import rebuild_history
+from stockgap.jobs import queries as jobs
+from stockgap.jobs.mart_refresh import rebuild
+from stockgap.jobs.price_archive import rebuild_history, restore_history
 from stockgap.jobs.price_load import load_prices
 from stockgap.jobs.price_tables import update_current_prices, validate_feed
+from stockgap.reports import queries as reports
+from stockgap.reports.pricing import folder_contents
 from stockgap.sources.landing import FolderLanding, TableLanding, read_workbook_folder
+from stockgap.sources.tables import Sources
 from tests.compare import rows_of
 from tests.excel import price_list
 from tests.files import Stop, data_files, rewritten
-from tests.tables import DAY, price, sheet
+from tests.tables import DAY, entry, price, product, sheet, target, write_tables
 
 RUN = datetime(2024, 1, 10, 6, 12)
 NEXT_RUN = datetime(2024, 1, 11, 6, 12)
@@ -170,12 +175,115 @@ def test_excel_files_are_loaded_from_a_folder_and_archived(spark, tmp_path, outp
     assert stored == [(10, "1234", 7), (10, "A", 10.25), (12, "A", 12)]
     assert (archive / "прайс [1]_2024-01-10_06-12-00.xlsx").read_bytes() == first
     assert len(list(archive.glob("[!.]*.xlsx"))) == 2
-    assert len(list(incoming.iterdir())) == 3
+    assert sorted(file.name for file in incoming.iterdir()) == ["broken.xlsx", "notes.txt"]
 
     rebuilt = rebuild_history(read_workbook_folder(spark, str(archive)), output)
     assert rows_of(rebuilt.read()) == rows_of(warehouse.prices.read())
 
 
+@pytest.fixture
+def folder(spark, tmp_path, output):
+    """A real landing folder, and a function that delivers a file to it on a day of January."""
+    (tmp_path / "incoming").mkdir()
+
+    def deliver(name, content, day):
+        (tmp_path / "incoming" / name).write_bytes(content)
+        os.utime(tmp_path / "incoming" / name, (0, datetime(2024, 1, day).timestamp()))
+
+    return FolderLanding(spark, str(tmp_path / "incoming"), (output / "archive").path), deliver
+
+
+def test_no_file_is_overlooked_and_none_is_loaded_twice(folder, warehouse):
+    landing, deliver = folder
+    newer = price_list(("A", 1, 2.675), ("too dear", 1, 1e16))
+    deliver("a.xlsx", price_list(("A", 1, 1)), day=1)
+    deliver("_new.xlsx", newer, day=2)
+    [load] = load_prices(landing, warehouse, [RUN])
+    assert (load.file_name, load.rows_loaded, load.rows_oversized) == ("_new.xlsx", 1, 1)
+
+    deliver("zero.xlsx", b"", day=3)
+    deliver("_new.xlsx", newer, day=4)
+    [load] = load_prices(landing, warehouse, [NEXT_RUN])
+    assert (load.file_name, load.outcome) == ("zero.xlsx", "failed")
+    assert net_prices(warehouse) == [(DAY, "A", 2.68)]
+    assert rows_of(folder_contents(landing, warehouse)) == [
+        ("archive", "_new_2024-01-10_06-12-00.xlsx", "ok", 1, 2.68, None),
+        ("landing", "a.xlsx", "ok", 1, 1, 2),
+        ("landing", "zero.xlsx", "unreadable", 0, 0, 1),
+    ]
+
+
+def test_a_load_stopped_after_its_file_has_moved_is_finished(folder, warehouse, monkeypatch):
+    landing, deliver = folder
+    deliver("older.xlsx", price_list(("A", 1, 1)), day=1)
+    deliver("p.xlsx", price_list(("A", 2, 2)), day=2)
+
+    def move_and_stop(*names, move=landing.archive):
+        move(*names)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(landing, "archive", move_and_stop)
+        load_prices(landing, warehouse, [RUN])
+    [load] = load_prices(landing, warehouse, [RUN])
+    assert (load.outcome, load.file_name, load.rows_loaded) == ("loaded", "p.xlsx", 1)
+    assert net_prices(warehouse) == [(DAY, "A", 2)]
+
+
+@pytest.mark.parametrize("real_folder", [False, True])
+def test_the_preview_is_what_the_next_load_writes(spark, tmp_path, folder, output, warehouse, real_folder):
+    files = [(number, "p.xlsx", f"2024-01-0{number}") for number in (1, 2)]
+    feed = sheet(1, ("A", 1, 1)) + sheet(2, ("A", 2, 2))
+    data_dir = write_tables(tmp_path / "tables", price_files=files, price_feed=feed)
+    landing, deliver = folder
+    for number in (1, 2):
+        deliver(f"{number}.xlsx", price_list(("A", number, number)), day=number)
+    where = {"warehouse_dir": output.path, "landing_dir": landing.folder.path if real_folder else None}
+    if not real_folder:
+        landing = TableLanding(Sources.from_folder(spark, data_dir))
+    load_prices(landing, warehouse, [RUN])
+    assert rows_of(reports.price_pending_files(spark, data_dir, **where), "clean_rows") == [(1,)]
+    preview = rows_of(reports.price_latest_batch(spark, data_dir, NEXT_RUN, **where))
+    load_prices(landing, warehouse, [NEXT_RUN])
+    assert preview == rows_of(warehouse.prices.read([NEXT_RUN.date()])) != []
+
+
+def test_reports_see_the_prices_that_a_run_has_loaded(spark, tmp_path, output):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        buffer_targets=[target(30)],
+        product_dictionary=[entry()],
+        price_history=[price(1, day=EARLIER)],
+        price_files=[(1, "p.xlsx", RUN)],
+        price_feed=sheet(1, ("A", 2, 2)),
+    )
+    jobs.price_load(spark, data_dir, RUN, output.path)
+    for warehouse_dir, age in ((None, 9), (output.path, 0)):
+        assert rows_of(reports.price_staleness(spark, data_dir, warehouse_dir), "max_age_days") == [(age,)]
+
+
+def test_restored_lists_replace_their_days_and_reach_the_mart(spark, sources_of, output, warehouse):
+    archived = price_list(("A", 0, 2.345), ("A", 1e16, 9))
+    sources = sources_of(
+        buffer_targets=[target(30, day=date(2024, 1, 5)), target(30)],
+        product_dictionary=[entry()],
+        product_master=[product()],
+        price_history=[price(1, day=EARLIER), price(7)],
+        price_workbooks=[(1, "p_2024-01-01_06-12-00.xlsx", archived), (2, "no time.xlsx", archived)],
+    )
+    rebuild(sources, warehouse.mart)
+    for corrected in ([date(2024, 1, 5)], []):
+        assert restore_history(sources.price_workbooks, sources, warehouse, output) == corrected
+    assert rows_of(warehouse.mart.read(), "price_buy_nonds") == [(2.35,), (7,)]
+    assert rows_of(spark.read.parquet((output / "rows_left_out").path), "row_no") == [(3,)]
+
+
+def test_a_later_upsert_sees_what_the_history_has_gained(sources_of, output):
+    for history in ([price(10, day=EARLIER)], [price(10, day=EARLIER), price(20)]):
+        table = update_current_prices(sources_of(price_history=history), output)
+    assert rows_of(table.read(), "price_buy_nonds") == [(20,)]
+
+
 def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
     system = spark._jvm.System
     usual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from stockgap import specs
 from stockgap.audits.prices import unusual_vat
+from stockgap.jobs.mart_refresh import rebuild
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.tables import Sources
 from tests.compare import assert_same_rows, run_sql
+from tests.files import data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
 
 NO_BROADCAST = {
@@ -135,3 +137,25 @@ def test_the_join_of_an_item_with_most_prices_is_split(configure, sources_of, pl
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["top_shortage_codes"](spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
+    assert not re.search("Filter .*_since", plan)
+
+
+def test_the_mart_is_not_shuffled_once_its_repeats_are_rows(spark, sample_dir, plan_of, warehouse):
+    sources = Sources.from_folder(spark, sample_dir)
+    plan = plan_of(build_mart(sources))
+    assert "Exchange" not in plan[: plan.index("explode(array_repeat")]
+    rebuild(sources, warehouse.mart)
+    files = data_files(warehouse.mart.location)
+    assert not warehouse.mart.rebalance
+    assert len(files) == len({file.parent for file in files})
+
+
+def test_prices_force_no_hash_table_and_regroup_no_position(spark, configure, sample_dir, plan_of):
+    configure(NO_BROADCAST)
+    plan = plan_of(QUERIES["shortage_positions"](spark, sample_dir))
+    assert not re.search(r"ShuffledHashJoin|LeftSemi|hashpartitioning\([^)]*buffer", plan)
+
+
+@pytest.mark.parametrize("name", ["heavy_stock_codes", "mart_migration_diff"])
+def test_two_sided_audits_share_one_pass_over_the_snapshots(spark, messy_dir, name):
+    assert "stock_snapshots" not in "".join(QUERIES[name](spark, messy_dir).inputFiles())
