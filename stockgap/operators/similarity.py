@@ -114,7 +114,7 @@ def _signatures(
     prefix = F.slice("ranks", 1 + extra, size - least_overlap + 1)
     before = F.slice("ranks", 1, F.col("place") + extra)
     facts = {"size": size, "rest": size - F.col("place")}
-    facts |= {f"skipped{w}": F.col(f"before{w}") - _bit(F.col("first"), w) for w in words}
+    facts |= {f"skipped{w}": F.col(f"before{w}") - _bit(F.col("first"), w) * extra for w in words}
     facts |= {name: F.col(name) for name in ("pattern", "tiles", *(f"bits{w}" for w in words))}
     return (
         ranked.withColumns({f"bits{w}": _bitmap(F.col("ranks"), w) for w in words})
