@@ -66,8 +66,9 @@ def recommend_targets(
     ``error_days`` counts the days that were set aside as recording errors; all others count in full.
     """
     places = close_days(half_days(sources.stock_snapshots, rules, _is_misreported(rules)), rules)
-    misreported = F.bool_or("misreported").alias("misreported")
-    days = balance(sources.buffer_targets, places, sources.product_dictionary, rules, misreported)
+    extra_lots = F.col("evening_rows").between(1, F.col("morning_rows") - 1)
+    signs = [F.bool_or("misreported").alias("misreported"), F.bool_or(extra_lots).alias("extra_lots")]
+    days = balance(sources.buffer_targets, places, sources.product_dictionary, rules, *signs)
     learned = _learn_series(days, sources.purchase_lists, economics)
     series = with_net_price(learned, sources.product_dictionary, sources.price_history)
 
@@ -115,7 +116,8 @@ def _learn_series(days: DataFrame, purchase_lists: DataFrame, economics: Economi
     """Outflow and refill statistics per region and code, as of its last planned ``ddate``."""
     quantities = [F.col(name).cast("double") for name in ("buffer", "amount", "outflow")]
     listed = join_lists(days, listed_days(purchase_lists))
-    days = listed.select(*POSITION, "no_product", "reported", "misreported", "lines", *quantities)
+    flags = ["no_product", "reported", "misreported", "extra_lots"]
+    days = listed.select(*POSITION, "lines", *flags, *quantities)
     days = days.withColumn("error", F.col("misreported") | _is_phantom(economics.phantom_ratio))
     planned_day = F.when(is_planned(), F.col("ddate"))
     mean_wait, mean_square = (
@@ -154,7 +156,10 @@ def _is_misreported(rules: Rules) -> Column:
 
 
 def _is_phantom(ratio: float) -> Column:
-    """Whether a day's outflow is the fall from a level that the stock at once reverted from."""
+    """Whether a day's outflow is the fall from a level that the stock at once reverted from.
+
+    That level has to be far beyond all others, or to rest on extra lots, as repeated rows are.
+    """
     series = Window.partitionBy(*SERIES)
     in_order, amount = series.orderBy("ddate"), F.col("amount")
     # An error may last into an evening, so each side counts with the lower of two days.
@@ -163,7 +168,9 @@ def _is_phantom(ratio: float) -> Column:
         for step in (F.lag, F.lead)
     )
     plausible = F.greatest(before, amount, after, F.max("buffer").over(series))
-    return F.coalesce(F.col("outflow") > ratio * plausible, F.lit(False))
+    outflow = F.col("outflow")
+    reverted = (outflow > 0) & (F.lag(amount).over(in_order) - amount < outflow / 2)
+    return F.coalesce((outflow > ratio * plausible) | (F.col("extra_lots") & reverted), F.lit(False))
 
 
 def _demand() -> Column:
