@@ -18,7 +18,7 @@ from stockgap.session import scratch_table, shuffle_width
 # Pieces of ``length`` from ``first_rank`` up to ``end_rank`` lie in runs of ``copies``, which begin
 # at ``origin`` and then every ``stride`` ids. Positions count on through all sequences.
 _SLOTS = schema(length=LONG, first_rank=LONG, end_rank=LONG, origin=LONG, copies=LONG, stride=LONG)
-_MOST_SALTS = 512
+_PARTS_PER_TASK = 4
 
 
 def pack_documents(
@@ -45,7 +45,8 @@ def pack_documents(
         histogram[length] = count
     slots, n_sequences = _lay_out(plan_patterns(histogram), capacity, max_padding)
     # A plan has a few patterns for each length, so the slots are bounded by the capacity.
-    placed = _place(_ranked(short), F.broadcast(small_frame(docs.sparkSession, slots, _SLOTS)))
+    plan = F.broadcast(small_frame(docs.sparkSession, slots, _SLOTS))
+    placed = _place(_ranked(short, histogram), plan)
     full = pieces.where(F.col("length") == capacity).withColumns(
         {"sequence_id": F.col("number") + n_sequences, "offset": F.lit(0).cast("long")}
     )
@@ -88,13 +89,14 @@ def _lay_out(plan: Plan, capacity: int, max_padding: float) -> tuple[list[dict],
     return slots, -(-position // capacity)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is numbered in many salted parts."""
-    salts = min(shuffle_width(pieces.sparkSession), _MOST_SALTS)
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0, in as many salted parts as its share calls for."""
+    parts = _PARTS_PER_TASK * shuffle_width(pieces.sparkSession)
+    salts = ", ".join(map(str, 1 + histogram * parts // max(histogram.sum(), 1)))
+    salted = pieces.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id), array({salts})[length])"))
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     counts = salted.groupBy("length", "salt").count()
-    # One row for each length and salt at most.
+    # One row for each part, and one more for each length, at most.
     before = counts.select("length", "salt", (up_to_salt - F.col("count")).alias("before"))
     own = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "number"))
     return (
