@@ -30,7 +30,7 @@ def hash_words(word_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hash_grams(
     words: np.ndarray, rows: np.ndarray, steps: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """At each word, the hash of the words ``steps`` further on, and whether its row has them all."""
+    """At each word, the hash of the words ``steps`` further on, and whether its row has them."""
     hashes = np.zeros(len(words), np.uint64)
     complete = np.ones(len(words), bool)
     for step in steps:

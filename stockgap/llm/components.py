@@ -13,7 +13,7 @@ from stockgap.operators.joins import lookup
 
 
 def smallest_reachable(links: DataFrame, store: Store, links_per_task: int = 500_000) -> DataFrame:
-    """For each ``node`` of links (``a``, ``b``) between two ids, the smallest id in its ``component``.
+    """For each ``node`` of links (``a``, ``b``) between two ids, the least id of its ``component``.
 
     The links are dealt to tasks of bounded size, each of which reduces its share to stars. Where
     several tasks took part, the stars that overlap are then joined by distributed contraction.
@@ -32,7 +32,7 @@ def smallest_reachable(links: DataFrame, store: Store, links_per_task: int = 500
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang the larger root of each link under the smaller one, until all links are within a tree."""
+    """Hang the larger root of each link under the smaller, until all links are within a tree."""
     parts = [np.stack([end.to_numpy() for end in batch.columns]) for batch in batches]
     if not parts:
         return

@@ -12,7 +12,8 @@ from html import unescape
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
 _CHROME = frozenset("nav header footer aside form menu dialog".split())
 _CONTAINERS = frozenset(
-    "div section article main table caption tr td th address center details summary fieldset".split()
+    "div section article main table caption tr td th address center details summary"
+    " fieldset".split()
 )
 _BLOCKS = _PROSE | _CHROME | _CONTAINERS
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
@@ -62,7 +63,7 @@ class Page:
     @property
     def skeleton(self) -> str:
         """The tree without its text, in a form that can be stored and compared."""
-        return " ".join(f"{up}:{label}" for up, label in zip(self.parents, self.labels, strict=True))
+        return " ".join(map("{}:{}".format, self.parents, self.labels))
 
     def body_blocks(self) -> list[tuple[int, str]]:
         """The blocks that the page's own markup does not rule out as main text.
@@ -71,7 +72,10 @@ class Page:
         one. Outside an article, a node whose text is mostly links is a menu.
         """
         tags = [label.partition(".")[0] for label in self.labels]
-        marked = {tag: self._within({n for n, own in enumerate(tags) if own == tag}) for tag in ("article", "main")}
+        marked = {
+            tag: self._within({node for node, own in enumerate(tags) if own == tag})
+            for tag in ("article", "main")
+        }
         # Whatever wraps the main element or an article's headline is layout, however it is named.
         layout = set()
         for node, tag in enumerate(tags):
@@ -87,7 +91,7 @@ class Page:
         plain_lead = [0] * len(tags)
         for node, text, linked in blocks:
             plain_lead[node] += len(text) - 2 * linked
-        return [(node, text) for node, text, _ in blocks if plain_lead[node] > 0 or tags[node] == "h1"]
+        return [(n, text) for n, text, _ in blocks if plain_lead[n] > 0 or tags[n] == "h1"]
 
     def _within(self, tops: set[int]) -> set[int]:
         nodes = set(tops)
@@ -204,7 +208,7 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
 def align(skeleton: str, model: str) -> list[str]:
     """The slot of each node of a skeleton, by simple tree matching (Yang, 1991) with a model tree.
 
-    A matched node's slot is its partner's number. Any other is named by its path from a matched one.
+    A matched node's slot is its partner's number. Any other is named by its path from such a node.
     """
     (labels, children), (model_labels, model_children) = _tree(skeleton), _tree(model)
 

@@ -1,4 +1,4 @@
-"""Order MinHash fingerprints (Marçais, DeBlasio, Pandey and Kingsford, 2019), as column expressions.
+"""Order MinHash fingerprints (Marçais and others, 2019), as column expressions.
 
 Plain MinHash sees a text as a set. Here each k-mer is numbered by its occurrence, so repeats count,
 and the least few are hashed in text order, so moved passages count too. The share of equal hashes
@@ -24,7 +24,7 @@ def order_minhash(
 ) -> Column:
     """The fingerprint of a whole text: ``tuples`` integers, each for ``tuple_size`` k-mers.
 
-    A k-mer is ``k`` consecutive matches of ``token``; use ``CHARACTERS`` for scripts without spaces.
+    A k-mer is ``k`` consecutive matches of ``token``; ``CHARACTERS`` suits scripts without spaces.
     A text with fewer tokens is one k-mer, so null, empty and blank texts share a fingerprint.
     """
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0)
@@ -60,7 +60,8 @@ def _numbered(kmers: Column) -> Column:
 
     def occurrences(bounds: Column) -> Column:
         ends = F.slice(bounds, 2, F.size(bounds))
-        return F.flatten(F.transform(ends, lambda end, run: F.sequence(F.lit(1), end - bounds[run])))
+        runs = F.transform(ends, lambda end, run: F.sequence(F.lit(1), end - bounds[run]))
+        return F.flatten(runs)
 
     numbers = let(F.filter(F.sequence(F.lit(0), F.size(kmers)), begins_run), occurrences)
     return F.sort_array(

@@ -98,7 +98,7 @@ class PieceModel:
             for entry, (score, _) in best.items()
         }
 
-    def backtrace(self, chunk: Chunk, first: State, last: State) -> tuple[list[int], str, list[int]]:
+    def backtrace(self, chunk: Chunk, first: State, last: State) -> tuple[list, str, list]:
         """The best path between two states: ids, then text for ``encode_closed``, then more ids."""
         short, seam, closed = self._without_closed_part(chunk)
         entry = (short.begin - first[0], short.begin + first[1])

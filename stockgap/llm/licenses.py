@@ -38,7 +38,7 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``phrases`` and ``matches``, both in text order.
 
-    ``phrases`` lists each ``word`` (from 0) at which a phrase starts, with its ``label``. ``matches``
+    ``phrases`` lists each ``word`` (from 0) where a phrase starts, with its ``label``. ``matches``
     lists the first ``word`` of each block with at least ``percent`` of a template's words, with the
     ``label`` and that share as ``containment``. A null text counts as empty. Each row is scanned on
     its own, also if its ``doc_id`` is null or repeated.
@@ -94,7 +94,8 @@ def _strides(words: Column, vocabulary: list[str], stride: int) -> Column:
     """Each stride's distinct words of the templates. No other word can add to a containment."""
 
     def known_words(start: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice(words, start, stride), lambda w: w.isin(vocabulary)))
+        known = F.filter(F.slice(words, start, stride), lambda word: word.isin(vocabulary))
+        return F.array_distinct(known)
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride))
     return F.transform(starts, known_words)

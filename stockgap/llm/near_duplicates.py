@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents: MinHash bands propose, odd sketches screen, full sets confirm.
+"""Near-duplicate documents: MinHash bands propose, odd sketches screen, full sets confirm.
 
 Candidates are never listed as pairs. They meet in tiles of bounded size, and a tile returns one row
 for each member. A group of copies of any size therefore costs work in proportion to that size:
@@ -67,7 +67,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all columns. A repeated row stays once."""
+    """The whole rows that ``near_duplicate_groups`` keeps. A repeated row stays once."""
     verdicts = (
         near_duplicate_groups(docs, minhash)
         .groupBy("doc_id")
@@ -132,7 +132,7 @@ def _with_block(docs: DataFrame, name: str, keys: list[str], block_places: int)
 
 
 def _cells(placed: DataFrame) -> DataFrame:
-    """The ``docs`` of each bucket and block, with the ``root`` and ``home`` they all have, if any."""
+    """The ``docs`` of each bucket and block, with any ``root`` and ``home`` that they all have."""
     agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in ("root", "home")]
     return (
         placed.withColumn("bucket", F.explode("buckets"))
@@ -166,7 +166,7 @@ def _open_tiles(cells: DataFrame) -> DataFrame:
 
 
 def _link_tiles(visits: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
-    """Give linked members of a tile one ``root``: that of the member who ``leads``, if among them."""
+    """Give linked members of a tile one ``root``, if possible that of a member who ``leads``."""
     most_odd_bits = minhash.most_odd_bits
 
     def link(tile: pa.Table) -> pa.Table:

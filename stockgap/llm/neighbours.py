@@ -199,7 +199,7 @@ def _saturated_meetings(graph: DataFrame, descent: Descent, seed: int) -> DataFr
 
 
 def _introduce(meetings: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """Offer each guest of a meeting its links there, and its nearest that beat its list's ``bar``."""
+    """Offer each guest of a meeting its links there, and its nearest that reach its ``bar``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -50,12 +50,15 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 ids, with its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

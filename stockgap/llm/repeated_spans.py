@@ -45,7 +45,7 @@ def sentence_bounds(text: str) -> list[int]:
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """The spans (``doc_id``, ``start``, ``stop``, in code points) that are not the first of their kind.
+    """The spans (``doc_id``, ``start``, ``stop``, in code points) but for the first of each kind.
 
     Spans are equal if their sentences have the same words, whatever the white space; they are
     compared by 96-bit hashes. First means the smallest ``doc_id``, then the earliest start.
@@ -84,7 +84,8 @@ def cut_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         merged = [_merge(spans) for spans in ranges.to_pylist()]
         kept = pa.array(map(_without, texts.to_pylist(), merged), pa.string())
-        return pa.StructArray.from_arrays([kept, pa.array(merged, ranges.type)], ["text", "removed"])
+        removed = pa.array(merged, ranges.type)
+        return pa.StructArray.from_arrays([kept, removed], ["text", "removed"])
 
     # Texts without repeats skip the join, and so its shuffle, while the others' ids are few.
     affected = broadcast_if_small(cuts.select("doc_id"))
@@ -137,7 +138,7 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
 
 
 def _shortest_runs(rows: np.ndarray, sizes: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The shortest counting run from each sentence on, and up to each. They cover any longer one."""
+    """The shortest counting run from each sentence on, and up to each. They cover all longer."""
     words = np.append(0, np.cumsum(sizes, dtype=np.int64))
     numbers = np.arange(len(sizes))
     counts = (rule.min_words, rule.long_words)

@@ -2,7 +2,7 @@
 
 A document longer than one chunk is cut at fixed places. Each chunk yields its transfer matrix, a
 scan over a document's matrices fixes the state at every boundary, and each chunk is then traced
-back on its own (see ``lattice``). A document of one chunk has no open boundary and needs no shuffle.
+back on its own (see ``lattice``). A document of one chunk has no open boundary and is not shuffled.
 """
 
 import itertools
@@ -42,8 +42,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 32_768) -
         model = PieceModel(serialized)
         encoder = SegmentEncoder(model.encode_closed, model.separators.encode())
         for texts in batches:
-            normalized = pa.array(map(model.normalize, texts.fill_null("").to_pylist()), pa.string())
-            ids, bounds = encoder(normalized)
+            normalized = map(model.normalize, texts.fill_null("").to_pylist())
+            ids, bounds = encoder(pa.array(normalized, pa.string()))
             yield pa.ListArray.from_arrays(bounds, ids.view(np.int32), mask=texts.is_null())
 
     others = F.struct("*").withField("ids", F.lit(0)).dropFields("text")
@@ -76,7 +76,8 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
         lead = b" " if model.adds_space else b""
         for lists in batches:
             numbers = lists.flatten().fill_null(-1).to_numpy()
-            numbers = np.where((numbers < 0) | (numbers >= len(surfaces)), len(surfaces) - 1, numbers)
+            unknown = len(surfaces) - 1
+            numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
             data, bounds = arrays.from_binary(surfaces.take(numbers), np.uint8)
             rows = arrays.row_bounds(arrays.item_rows(lists), len(lists))
             joined = arrays.as_binary(data, bounds[rows]).to_pylist()
@@ -113,7 +114,8 @@ def _encode_in_chunks(giants: DataFrame, serialized: bytes, chunk_chars: int) ->
         model = PieceModel(serialized)
         for chunks in batches:
             matrices = (model.transfer_matrix(Chunk(**chunk)) for chunk in chunks.to_pylist())
-            yield pa.array([[(*ends, score) for ends, score in m.items()] for m in matrices], _MATRIX)
+            cells = [[(*ends, score) for ends, score in matrix.items()] for matrix in matrices]
+            yield pa.array(cells, _MATRIX)
 
     @F.arrow_udf(from_arrow_type(_PATH))
     def scan(documents: pa.Array) -> pa.Array:
@@ -126,7 +128,8 @@ def _encode_in_chunks(giants: DataFrame, serialized: bytes, chunk_chars: int) ->
         encoder = SegmentEncoder(model.encode_closed, model.separators.encode())
         for chunks, ends in batches:
             rows = zip(chunks.to_pylist(), ends.to_pylist(), strict=True)
-            heads, closed, tails = zip(*(model.backtrace(Chunk(**c), **e) for c, e in rows), strict=True)
+            paths = [model.backtrace(Chunk(**chunk), **states) for chunk, states in rows]
+            heads, closed, tails = zip(*paths, strict=True)
             ids, bounds = encoder(pa.array(closed))
             parts = zip(heads, np.split(ids, bounds[1:-1]), tails, strict=True)
             yield pa.array([np.concatenate(three).astype(np.int32) for three in parts], _INTS)

@@ -69,7 +69,7 @@ def token_pieces(
 ) -> DataFrame:
     """Encode each row with a byte-level BPE, append ``end_id`` and cut the ids into ``PIECES``.
 
-    All pieces but a document's last have ``piece_length`` ids. A null or empty text gives the end id
+    All but a document's last piece have ``piece_length`` ids. A null or empty text gives the end id
     alone. Every row is encoded, also if its ``doc_id`` is null or repeated.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -89,14 +89,14 @@ def token_pieces(
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokens spell out a text's bytes, and none reaches from a word into white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether tokens spell out a text's bytes, and none reaches from a word into white space."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(t["rstrip"] or set(t["content"]) & set(" \n") for t in definition["added_tokens"])
+        and not any(t["lstrip"] or t["rstrip"] or {" ", "\n"} & {*t["content"]} for t in added)
     )
 
 
@@ -109,9 +109,11 @@ def _byte_level_encoder(definition: str) -> SegmentEncoder:
     for number, token in tokenizer.get_added_tokens_decoder().items():
         widths[number] = len(token.content.encode())
 
+    def encode_run(run: str) -> list[int]:
+        return tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+
     def encode(segments: list[str]) -> pa.ListArray:
-        calls = (tokenizer.encode_batch_fast([run], add_special_tokens=False) for run in _runs(segments))
-        ids = np.fromiter(itertools.chain.from_iterable(result.ids for (result,) in calls), ID)
+        ids = np.fromiter(itertools.chain.from_iterable(map(encode_run, _runs(segments))), ID)
         _, byte_bounds = arrays.from_binary(pa.array(segments, pa.string()), np.uint8)
         bounds = np.searchsorted(np.cumsum(widths[ids]), byte_bounds, "right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -143,7 +143,7 @@ def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sample(docs: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
-    clean, toxic = (known.where(F.col("label") == y).orderBy("order").limit(per_class) for y in (0, 1))
+    clean, toxic = (known.where(f"label = {y}").orderBy("order").limit(per_class) for y in (0, 1))
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")

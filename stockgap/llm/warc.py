@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives, and reading archives of any size in parallel.
 
-A task that starts in the middle of a file cannot tell a record from one quoted in a payload. So each
-byte range only reports candidates, with the offset that each one's length leads to. The true records
+A task that starts in the middle of a file cannot tell a record from one quoted in a payload. So a
+byte range only reports candidates, with the offset that each one's length leads to. True records
 are those reachable from offset 0, and pointer jumping finds them in a logarithmic number of passes.
 Payloads are read after that, and are never shuffled.
 """
@@ -58,7 +58,7 @@ def write_archives(
 
     The payload is ``html`` in UTF-8, and null counts as empty. Of equal payloads with at least
     ``min_revisit_bytes``, the one with the largest ``page_id`` is a response and the others revisit
-    it. Field ``Page-ID`` holds the id. A row without one is a response, and a repeated row is written
+    it. Field ``Page-ID`` holds the id. A row without one is a response; a repeated row is written
     again. A null URL becomes ``about:blank``, and line breaks in a URL are percent-encoded.
 
     The files go through Spark's text writer, so a task that is run again leaves nothing twice.
@@ -108,7 +108,8 @@ def _record(captured_at: dt.datetime) -> Column:
     date = captured_at.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def record_id(page_id: str) -> Column:
-        name = F.concat_ws(" ", F.coalesce(F.col(page_id).cast("string"), "url"), "digest", F.lit(date))
+        page = F.coalesce(F.col(page_id).cast("string"), "url")
+        name = F.concat_ws(" ", page, "digest", F.lit(date))
         parts = "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$"
         return F.regexp_replace(F.md5(name), parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
@@ -137,7 +138,7 @@ def _record(captured_at: dt.datetime) -> Column:
 
 
 def _range_exits(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
-    """For each candidate's ``offset``, the ``target`` at which its chain leaves the range or breaks."""
+    """For each candidate's ``offset``, the ``target`` where its chain leaves the range or ends."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):

@@ -38,7 +38,7 @@ class Archive:
                 yield offset, record[2]
 
     def record_at(self, offset: int, with_block: bool = True) -> tuple[dict, bytes, int] | None:
-        """The fields by lower-case name, the block and the next offset. None if no record is here."""
+        """The fields by lower-case name, the block and the next offset, if a record is here."""
         self._file.seek(offset)
         source, size = self._file, self._size
         if self._gzipped:
@@ -55,7 +55,7 @@ class Archive:
         return fields, block, self._file.tell()
 
     def _inflate_member(self) -> bytes:
-        """The content of the gzip member here, leaving the file at its end. Empty if it is broken."""
+        """The content of the gzip member here, leaving the file at its end. Empty if broken."""
         inflater, parts = zlib.decompressobj(wbits=31), []
         try:
             while not inflater.eof and (data := self._file.read(_READ_BYTES)):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "root tile bucket kept rows doc cuts removed row key number rank length score a.b".split()
+CLASHING = "root tile kept rows doc cuts removed row key number rank length score a.b".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

@@ -1,4 +1,4 @@
-"""Each stage's decisions reach the packed sequences. The insult is nonsense made up for the test."""
+"""Each stage's decisions reach the packed sequences. The insult is made up for the test."""
 
 import random
 from collections import defaultdict

@@ -24,10 +24,11 @@ def by_definition(tokens, k, tuple_size, tuples):
     for place in range(max(len(tokens) - k, 0) + 1):
         kmer = spark_hash(*(token.encode() for token in tokens[place : place + k])) >> 32
         seen[kmer] += 1
-        kmers.append((place, spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) >> 32))
+        numbered = spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer]))
+        kmers.append((place, numbered >> 32))
     fingerprint = []
     for number in range(tuples):
-        ranked = sorted(kmers, key=lambda kmer: (kmer[1] * tuples - (number << 32)) % (tuples << 32))
+        ranked = sorted(kmers, key=lambda one: (one[1] * tuples - (number << 32)) % (tuples << 32))
         least = sorted((ranked * tuple_size)[:tuple_size])
         parts = [struct.pack("<i", number + 1), *(struct.pack("<q", value) for _, value in least)]
         fingerprint.append(spark_hash(*parts) >> 33)
@@ -59,7 +60,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
 
 def test_characters_serve_as_tokens_and_the_text_form_has_a_fixed_length(spark):
     fingerprint = order_minhash("text", k=3, token=CHARACTERS)
-    [(values, digits)] = documents(spark, [(1, "天地😀玄黄\n宇宙")]).select(fingerprint, to_hex(fingerprint)).collect()
+    docs = documents(spark, [(1, "天地😀玄黄\n宇宙")])
+    [(values, digits)] = docs.select(fingerprint, to_hex(fingerprint)).collect()
     assert values == by_definition(list("天地😀玄黄\n宇宙"), 3, 2, 64)
     assert digits == "".join(f"{value:08x}" for value in values)
 

@@ -15,7 +15,8 @@ from stockgap.llm.runtime import BROADCAST_LIMIT, working_tables
 from tests.compare import rows_of
 from tests.llm.corpus import documents, edited, smallest_of_group, table, words
 
-ODD_TEXTS = [None, "", " \t\n", " ", "One", "oNE\x0b", "one two", "É", "é", "a\xa0b", "a b", "x " * 50]
+ODD_TEXTS = [None, "", " \t\n", " ", "One", "oNE\x0b", "one two", "x " * 50]
+ODD_TEXTS += ["É", "é", "a\xa0b", "a b"]
 
 
 def shingles(text, size):
@@ -26,11 +27,11 @@ def shingles(text, size):
 
 
 def mixed_texts():
-    """A cloud of copies edited to either side of the threshold, a chain, long texts and odd ones."""
+    """Copies edited to either side of the threshold, a chain of edits, long texts and odd ones."""
     rng = random.Random(1)
     source = " ".join(words(rng, 100))
     cloud = [edited(rng, source, rng.randrange(9)) for _ in range(120)]
-    chain = list(itertools.accumulate(range(25), lambda text, _: edited(rng, text, 4), initial=source))
+    chain = list(itertools.accumulate(range(25), lambda t, _: edited(rng, t, 4), initial=source))
     long = " ".join(words(rng, 30_000))
     unrelated = [" ".join(words(rng, 40)) for _ in range(20)]
     texts = [*cloud, *chain, long, edited(rng, long, 50), *unrelated, *ODD_TEXTS]
@@ -72,7 +73,8 @@ def test_the_sketch_passes_pairs_at_the_threshold_and_stops_distant_ones(shared,
     for trial in range(30):
         pool = [f"{trial}w{n}" for n in range(1000)]
         signed = minhash.sign(pa.array([" ".join(pool[own:]), " ".join(pool[:-own])]))
-        sketches = np.stack([np.frombuffer(s, np.uint64) for s in signed.field("sketch").to_pylist()])
+        packed = b"".join(signed.field("sketch").to_pylist())
+        sketches = np.frombuffer(packed, np.uint64).reshape(2, -1)
         assert (odd_bits(sketches, sketches[0])[1] <= minhash.most_odd_bits) == passes
 
 

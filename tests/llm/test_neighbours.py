@@ -34,7 +34,8 @@ def test_links_and_groups_equal_brute_force_though_lists_saturate(spark):
     degrees = {n: sum(n in link for link in links) for n in groups}
 
     result = embedding_groups(with_clashes(table(spark, rows, SCHEMA)), Descent(leaf_size=40))
-    assert rows_of(result) == sorted((n, degrees[n], groups[n], groups[n] == n, 1) for n, *_ in rows)
+    expected = [(n, degrees[n], groups[n], groups[n] == n, 1) for n, *_ in rows]
+    assert rows_of(result) == sorted(expected)
 
 
 def test_the_audit_reports_a_search_that_was_cut_short(spark, caplog):

@@ -38,7 +38,8 @@ def test_cuts_equal_brute_force(spark, configure):
     pool = [prose(rng, 1, length) for length in (1, 1, 2, 3, 4, 5, 7, 9, 14)]
     texts = [rng.choice([" ", "\n", "  "]).join(rng.choices(pool, k=n % 12)) for n in range(150)]
     result = cut_repeated_spans(documents(spark, enumerate(texts)), rule)
-    assert [text.split() for _, text in rows_of(result, "doc.doc_id", "text")] == brute_force(texts, rule)
+    kept = [text.split() for _, text in rows_of(result, "doc.doc_id", "text")]
+    assert kept == brute_force(texts, rule)
 
 
 def test_a_passage_stays_only_in_its_first_document_and_other_texts_are_untouched(spark):

@@ -14,7 +14,8 @@ from stockgap.llm.queries import PIECE_MODEL, tokenizer_file
 from stockgap.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import CLASHING, documents, prose, table
 
-UNBROKEN = [" " * 70 + "a", "=" * 90, "ab" * 40, "thinkingnation" * 9, "天地玄黄𠀋😀" * 9, "a\n\n \n b\t" * 9]
+UNBROKEN = [" " * 70 + "a", "=" * 90, "ab" * 40, "thinkingnation" * 9]
+UNBROKEN += ["天地玄黄𠀋😀" * 9, "a\n\n \n b\t" * 9]
 
 
 def scanned(model, text, size):

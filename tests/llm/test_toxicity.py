@@ -27,7 +27,8 @@ def test_words_pairs_and_skip_grams_are_learned_by_a_compact_model(spark):
     rng = random.Random(1)
     texts, labels = zip(*(example(rng, number) for number in range(800)), strict=True)
     long = f"{prose(rng, 5000)} grobnik"
-    docs = documents(spark, [*enumerate(texts), (900, None), (901, ""), (902, long), (None, "fine")])
+    odd = [(900, None), (901, ""), (902, long), (None, "fine")]
+    docs = documents(spark, [*enumerate(texts), *odd])
     known = [*enumerate(labels[:600]), (0, 1), (900, 0), (901, None), (None, 1), (5000, 1)]
     model = fit_toxicity(docs, table(spark, known, LABELS), 300, ftrl=Ftrl(shard_examples=200))
     assert 3 <= len(model.features) < 40

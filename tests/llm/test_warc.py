@@ -16,7 +16,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d" % len(block)
+    return b"%b\r\n\r\n%b\r\n\r\n" % (head, block)
 
 
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
@@ -36,13 +37,15 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
 
 def test_records_quoted_in_payloads_are_rejected_wherever_ranges_begin(spark, tmp_path):
     # The last decoy ends where its host does, so its successor is a true record.
-    decoys = [record(b"a") * 9, b"WARC/1.1\r\n" * 30, gzip.compress(record(b"z")), record(b"b")[:-4]]
+    inner = record(b"a")
+    decoys = [inner * 9, b"WARC/1.1\r\n" * 30, gzip.compress(inner), inner[:-4]]
     blocks = [b"%d %b" % (n, decoys[n % 4]) for n in range(12)] + [b""]
     (tmp_path / "plain file.warc").write_bytes(b"".join(map(record, blocks)))
     members = [gzip.compress(record(block), compresslevel=0) for block in blocks]
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "empty.warc").touch()
-    found = rows_of(read_archives(spark, str(tmp_path), range_bytes=400), "file", "offset", "payload")
+    records = read_archives(spark, str(tmp_path), range_bytes=400)
+    found = rows_of(records, "file", "offset", "payload")
     assert [payload for *_, payload in found] == blocks * 2
 
 
@@ -54,7 +57,7 @@ def test_a_broken_chain_is_reported_or_read_up_to_the_break(spark, tmp_path):
 
 
 def test_small_copies_are_not_worth_a_revisit(spark, tmp_path):
-    pages = table(spark, [(n, "u", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
+    pages = table(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     write_archives(pages, f"{tmp_path}/out", dt.datetime(2024, 1, 1, tzinfo=dt.UTC), 3)
     content = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
     assert content.count(b"WARC-Type: revisit\r\n") == 1
