@@ -3,18 +3,22 @@
 Each stage takes the session, the documents that the one before kept, and the folder of the tables.
 Null and empty texts pass every filter unchanged and are packed as the end id alone. Extra columns
 are carried along until packing, and a repeated row is dropped as a duplicate.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUT`` to write the finished sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.llm.near_duplicates import drop_near_duplicates
-from stockgap.llm.packing import pack_documents
+from stockgap.llm.packing import assemble_sequences, pack_documents
 from stockgap.llm.queries import BYTE_BPE, read_table, tokenizer_file, toxicity_model
 from stockgap.llm.repeated_spans import drop_repeated_spans
 from stockgap.llm.runtime import working_tables
 from stockgap.llm.toxicity import drop_toxic
-from stockgap.session import scratch_table
+from stockgap.session import build_session, scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return scratch_table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the padded sequences of a folder's documents."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
