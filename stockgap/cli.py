@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_subparsers(dest="command", required=True).add_parser
 
     command = add("daily", parents=[loads, computes], help="load prices and refresh the mart")
-    command.add_argument("--filed", action="store_true", help="file new rows by day, and read those")
+    command.add_argument("--filed", action="store_true", help="file new rows by day and read those")
     command.add_argument("--digest", action="store_true", help="publish the run's shortage digest")
     command.set_defaults(run=_daily)
 

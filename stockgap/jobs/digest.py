@@ -18,7 +18,7 @@ def publish_digest(
     """Store the positions, shortages and worth of missing stock of each day and region of a run.
 
     ``repriced_count`` counts the positions whose price the loads have changed from that in the
-    history of ``sources``. A failed run publishes nothing. Publishing again replaces the run's rows.
+    history of ``sources``. A failed run publishes nothing. Publishing again replaces a run's rows.
     """
     if run.failed:
         return

@@ -3,7 +3,8 @@
 WITH loaded_prices AS (
     FROM price_load
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY i_code, ddate ORDER BY load_date DESC, price_buy_snds DESC, price_buy_nonds DESC
+        PARTITION BY i_code, ddate
+        ORDER BY load_date DESC, price_buy_snds DESC, price_buy_nonds DESC
     )
 ),
 repriced AS (

@@ -63,11 +63,14 @@ def recommend_targets(
 
     The target is set so that, with the chance ``service_level``, stock is still above the shortage
     line when a delivery comes. ``capital_change`` is the change of target at the net price.
-    ``error_days`` counts the days that were set aside as recording errors; all others count in full.
+    ``error_days`` counts the days set aside as recording errors; all others count in full.
     """
     places = close_days(half_days(sources.stock_snapshots, rules, _is_misreported(rules)), rules)
     extra_lots = F.col("evening_rows").between(1, F.col("morning_rows") - 1)
-    signs = [F.bool_or("misreported").alias("misreported"), F.bool_or(extra_lots).alias("extra_lots")]
+    signs = [
+        F.bool_or("misreported").alias("misreported"),
+        F.bool_or(extra_lots).alias("extra_lots"),
+    ]
     days = balance(sources.buffer_targets, places, sources.product_dictionary, rules, *signs)
     learned = _learn_series(days, sources.purchase_lists, economics)
     series = with_net_price(learned, sources.product_dictionary, sources.price_history)
@@ -170,7 +173,8 @@ def _is_phantom(ratio: float) -> Column:
     plausible = F.greatest(before, amount, after, F.max("buffer").over(series))
     outflow = F.col("outflow")
     reverted = (outflow > 0) & (F.lag(amount).over(in_order) - amount < outflow / 2)
-    return F.coalesce((outflow > ratio * plausible) | (F.col("extra_lots") & reverted), F.lit(False))
+    phantom = (outflow > ratio * plausible) | (F.col("extra_lots") & reverted)
+    return F.coalesce(phantom, F.lit(False))
 
 
 def _demand() -> Column:

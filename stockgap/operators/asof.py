@@ -26,7 +26,8 @@ def to_timelines(history: DataFrame, on: Sequence[str], since: str) -> DataFrame
     key in a single join. A key with more than ``LONGEST_HISTORY`` facts fails the job.
     """
     fact = F.struct(*[name for name in history.columns if name not in on])
-    entry = F.when(F.col(since).isNotNull(), F.struct(F.col(since).alias("since"), fact.alias("fact")))
+    start = F.col(since)
+    entry = F.when(start.isNotNull(), F.struct(start.alias("since"), fact.alias("fact")))
     timeline = F.sort_array(F.collect_list(entry))
     too_long = F.raise_error(f"A key has more than {LONGEST_HISTORY} facts in its history.")
     checked = F.when(F.size(timeline) > LONGEST_HISTORY, too_long).otherwise(timeline)

@@ -91,7 +91,7 @@ def _size_band(size: Column) -> Column:
 
 
 def _rarest_first(patterns: DataFrame) -> DataFrame:
-    """Each pattern as the ascending ``ranks`` of its elements, by how few of the block hold them."""
+    """Each pattern as the ascending ``ranks`` of its elements, by their rarity in its block."""
     postings = patterns.select("block", "pattern", "tiles", F.explode("elements").alias("element"))
     rank = F.row_number().over(Window.partitionBy("block").orderBy("count", "element")) - 1
     ranks = postings.groupBy("block", "element").count().withColumn("rank", rank)
@@ -105,7 +105,7 @@ def _rarest_first(patterns: DataFrame) -> DataFrame:
 def _signatures(
     ranked: DataFrame, side: str, least_overlap: Column, in_pairs: bool, words: range
 ) -> DataFrame:
-    """A row for each ``first`` and ``second`` element that ``least_overlap`` shared ones may open with.
+    """A row for each ``first`` and ``second`` element that an overlap of that size may open with.
 
     Unless ``in_pairs``, the two are the same. ``rest`` is the largest overlap that can open so, and
     ``skipped`` the bitmap of the other elements before the second.

@@ -130,7 +130,8 @@ def _with_stock_items(rows: DataFrame, rules: Rules) -> DataFrame:
     def kinds(*pairs: tuple[Column, Column]) -> Column:
         return F.array(*[F.struct(n.alias("stock_items"), t.alias("times")) for n, t in pairs])
 
-    uneven = F.when(F.col("has_blank_item") & (items > 1), kinds((one, one), (count - 1, count + 1)))
+    has_both_kinds = F.col("has_blank_item") & (items > 1)
+    uneven = F.when(has_both_kinds, kinds((one, one), (count - 1, count + 1)))
     return rows.select("*", F.inline(uneven.otherwise(kinds((items, count)))))
 
 

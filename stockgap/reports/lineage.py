@@ -42,10 +42,12 @@ def code_families(dictionary: DataFrame) -> DataFrame:
     return lookup(members, families, ["component"], "inner").drop("component", "items")
 
 
-def pooled_shortages(balance: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def pooled_shortages(
+    balance: DataFrame, dictionary: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
     """Days and regions where a code of a family of several is short, with the family judged whole.
 
-    ``no_product`` is 0 where the stock is there, only under another code. That code needs no target,
+    ``no_product`` is 0 where the stock is there, only under another code. That one needs no target,
     as the old code of recoded goods has none. It must be private label, as all of ``balance`` is.
     """
     families = code_families(dictionary).where(F.col("family_size") > 1)

@@ -117,7 +117,7 @@ def pending_files(landing: Landing) -> DataFrame:
 def folder_contents(landing: FolderLanding, warehouse: Warehouse) -> DataFrame:
     """Each list that waits in the landing ``folder`` or lies in the archive, with its prices.
 
-    ``price_rows`` and ``net_sum`` are what the history holds of an archived list, and what a waiting
+    ``price_rows`` and ``net_sum`` are what the history has of an archived list, and what a waiting
     one would add. Only the waiting ones have a ``queue_place``, counted from the newest.
     """
     net = F.when(is_usable(), F.col("price_no_vat"))

@@ -41,7 +41,7 @@ class FiledTable:
         self._table = PartitionedTable(location, schema(SOURCE_TABLES[name], **day, run_no=INT))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The filed rows with their ``run_no``. Of days not asked for, not even names are listed."""
+        """The filed rows with their ``run_no``. Days not asked for are not even listed."""
         last = self.last_run()
         return self._table.read(days).where(F.col("run_no") <= (last.number if last else 0))
 

@@ -99,7 +99,7 @@ class Warehouse:
         )
 
     def filing_totals(self, mart_run: int) -> DataFrame:
-        """Control totals of the filed sources per day and run, and of the mart as of ``mart_run``."""
+        """Control totals per day and run of the filed sources, and the mart's as ``mart_run``."""
         tables = {name: table.read() for name, table in self.filed.items()}
         tables[MART_TABLE] = self.mart.read().withColumn("run_no", F.lit(mart_run))
         totals = [
@@ -128,7 +128,7 @@ def current_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def current_landing(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, landing_dir: str | None
 ) -> Landing:
-    """A view of the lists in ``landing_dir``, or else in the feed tables, that wait for a warehouse."""
+    """The lists in ``landing_dir``, or else in the feed tables, that wait for a warehouse."""
     landing: Landing = TableLanding(Sources.from_folder(spark, data_dir))
     if landing_dir is not None:
         landing = FolderLanding(spark, landing_dir, f"{warehouse_dir or landing_dir}/archive")

@@ -1,6 +1,6 @@
 """Pulling the cells of a few named columns out of an .xlsx file.
 
-This runs on the executors. It needs nothing but the standard library, and leaves typing and cleaning
+This runs on the executors. It needs only the standard library, and leaves typing and cleaning
 of the cells to Spark.
 """
 

@@ -48,7 +48,11 @@ class ShortageAlerts(StreamJob):
     inputs = ("stock_snapshots",)
 
     def __init__(
-        self, folder: Location, sources: Sources, rules: Rules = STANDARD, buckets: int | None = None
+        self,
+        folder: Location,
+        sources: Sources,
+        rules: Rules = STANDARD,
+        buckets: int | None = None,
     ):
         self._buckets = Buckets.kept_in(folder, buckets)
         super().__init__(folder, CellTable(folder / "shortage_alerts", ALERTS, self._buckets))

@@ -35,7 +35,11 @@ class LiveMart(StreamJob):
     inputs = ("stock_snapshots", "buffer_targets", "purchase_lists")
 
     def __init__(
-        self, folder: Location, sources: Sources, rules: Rules = STANDARD, buckets: int | None = None
+        self,
+        folder: Location,
+        sources: Sources,
+        rules: Rules = STANDARD,
+        buckets: int | None = None,
     ):
         self._buckets = Buckets.kept_in(folder, buckets)
         table = CellTable(folder / "shortage_mart", STORED_MART, self._buckets, rebalance=False)

@@ -127,7 +127,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def some_order(day: date) -> tuple:
         received = pick([None, *(day + timedelta(wait) for wait in (-1, 0, 1, 1, 2, 3, 9))])
         quantity, region = pick([0.01, 1, 1, 3, 0, -1, None]), pick(["ЦС", "РС", "цс", "PC", None])
-        return order(quantity, pick([day, day, None]), received, pick(codes), region, pick(range(10**9)))
+        ordered = pick([day, day, None])
+        return order(quantity, ordered, received, pick(codes), region, pick(range(10**9)))
 
     endings = [".xlsx"] * 6 + [".xlsx.xlsx", ".XLSX", ".csv"]
     files = [

@@ -18,7 +18,7 @@ def test_a_refresh_opens_three_days_and_sees_their_late_rows(spark, tmp_path, wa
     days = [january(n) for n in range(1, 10)]
     data_dir = write_tables(
         tmp_path / "tables",
-        stock_snapshots=[lot(1, day=day) for day in days] + [lot(5, day=days[4], loaded="2025-01-01")],
+        stock_snapshots=[*(lot(1, day=d) for d in days), lot(5, day=days[4], loaded="2025-01-01")],
         buffer_targets=[target(30, day=day) for day in days],
         product_dictionary=[entry()],
         product_master=[product()],
@@ -30,7 +30,8 @@ def test_a_refresh_opens_three_days_and_sees_their_late_rows(spark, tmp_path, wa
     stock_folders = [path.parts[-3] for path in opened if "stock_snapshots" in str(path)]
     assert sorted(stock_folders) == [f"ddate={day}" for day in window]
     refresh(sources, warehouse.mart, days[6])
-    assert rows_of(warehouse.mart.read(), "ddate", "amount") == list(zip(window, [1, 6, 1], strict=True))
+    stored = rows_of(warehouse.mart.read(), "ddate", "amount")
+    assert stored == list(zip(window, [1, 6, 1], strict=True))
 
 
 def test_runs_add_only_new_rows_and_survive_a_stop(tmp_path, output, monkeypatch):
@@ -45,7 +46,8 @@ def test_runs_add_only_new_rows_and_survive_a_stop(tmp_path, output, monkeypatch
     done.write_bytes(b"x" * times.st_size)
     os.utime(done, ns=(times.st_atime_ns, times.st_mtime_ns))
     late = lot(2, day=january(1), loaded="2024-01-03")
-    add_file(tmp_path, "stock_snapshots", [late, late, lot(3, day=january(3)), lot(4, day=january(9))])
+    arrivals = [late, late, lot(3, day=january(3)), lot(4, day=january(9))]
+    add_file(tmp_path, "stock_snapshots", arrivals)
 
     def write_some(rows, write=table.write):
         write(rows.where("amount = 2"))
@@ -57,5 +59,6 @@ def test_runs_add_only_new_rows_and_survive_a_stop(tmp_path, output, monkeypatch
     assert table.read().count() == 2
     for through in (None, None, "2024-01-05"):
         table.file(str(source), through)
-    assert rows_of(table.read(), "run_no", "amount") == [(1, 1), (1, None), (2, 2), (2, 2), (2, 3), (3, 4)]
+    filed = rows_of(table.read(), "run_no", "amount")
+    assert filed == [(1, 1), (1, None), (2, 2), (2, 2), (2, 3), (3, 4)]
     assert rewritten(output, before) == ["2024-01-01/2", "2024-01-03/2", "2024-01-09/3"]

@@ -258,7 +258,8 @@ def test_rare_large_sales_count_in_full_and_recording_errors_not_at_all(sources_
     lumpy, steady, mistyped = range(3)
     lots = selling(lumpy, lambda day: 500 * (DAYS.index(day) % 14 == 13))
     lots += selling(steady, lambda day: 10) + selling(mistyped, lambda day: 10)
-    errors = [lot(999_000, "08:00:00", DAYS[20], mistyped), lot(1000, "09:00:00", DAYS[9], mistyped)]
+    errors = [lot(999_000, "08:00:00", DAYS[20], mistyped)]
+    errors += [lot(1000, "09:00:00", DAYS[9], mistyped)]
     sources = sources_of(
         stock_snapshots=[*lots, *errors],
         buffer_targets=[target(1000, day=day, code=code) for day in DAYS for code in range(3)],

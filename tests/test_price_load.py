@@ -231,14 +231,17 @@ def test_a_load_stopped_after_its_file_has_moved_is_finished(folder, warehouse,
 
 
 @pytest.mark.parametrize("real_folder", [False, True])
-def test_the_preview_is_what_the_next_load_writes(spark, tmp_path, folder, output, warehouse, real_folder):
+def test_the_preview_is_what_the_next_load_writes(
+    spark, tmp_path, folder, output, warehouse, real_folder
+):
     files = [(number, "p.xlsx", f"2024-01-0{number}") for number in (1, 2)]
     feed = sheet(1, ("A", 1, 1)) + sheet(2, ("A", 2, 2))
     data_dir = write_tables(tmp_path / "tables", price_files=files, price_feed=feed)
     landing, deliver = folder
     for number in (1, 2):
         deliver(f"{number}.xlsx", price_list(("A", number, number)), day=number)
-    where = {"warehouse_dir": output.path, "landing_dir": landing.folder.path if real_folder else None}
+    landing_dir = landing.folder.path if real_folder else None
+    where = {"warehouse_dir": output.path, "landing_dir": landing_dir}
     if not real_folder:
         landing = TableLanding(Sources.from_folder(spark, data_dir))
     load_prices(landing, warehouse, [RUN])
@@ -259,7 +262,8 @@ def test_reports_see_the_prices_that_a_run_has_loaded(spark, tmp_path, output):
     )
     jobs.price_load(spark, data_dir, RUN, output.path)
     for warehouse_dir, age in ((None, 9), (output.path, 0)):
-        assert rows_of(reports.price_staleness(spark, data_dir, warehouse_dir), "max_age_days") == [(age,)]
+        staleness = reports.price_staleness(spark, data_dir, warehouse_dir)
+        assert rows_of(staleness, "max_age_days") == [(age,)]
 
 
 def test_restored_lists_replace_their_days_and_reach_the_mart(spark, sources_of, output, warehouse):
@@ -269,7 +273,7 @@ def test_restored_lists_replace_their_days_and_reach_the_mart(spark, sources_of,
         product_dictionary=[entry()],
         product_master=[product()],
         price_history=[price(1, day=EARLIER), price(7)],
-        price_workbooks=[(1, "p_2024-01-01_06-12-00.xlsx", archived), (2, "no time.xlsx", archived)],
+        price_workbooks=[(1, "p_2024-01-01_06-12-00.xlsx", archived), (2, "p.xlsx", archived)],
     )
     rebuild(sources, warehouse.mart)
     for corrected in ([date(2024, 1, 5)], []):

@@ -37,7 +37,7 @@ def result(spark, tmp_path_factory):
 
 
 def planned(stock):
-    """Tables in which each (code, day) has a target of 30 and that closing stock, or no snapshot."""
+    """Tables in which each (code, day) has a target of 30 and that closing stock, if any."""
     return {
         "buffer_targets": [target(30, day=day, code=code) for code, day in stock],
         "stock_snapshots": [lot(n, day=d, code=c) for (c, d), n in stock.items() if n is not None],
@@ -51,7 +51,8 @@ def on_one_day(*amounts):
 
 
 def halves(morning, evening, day=DAY, code=1, place=(10, 31, 7)):
-    return [lot(morning, "15:59:59", day, code, place=place), lot(evening, "16:00:00", day, code, place=place)]
+    times = {"15:59:59": morning, "16:00:00": evening}
+    return [lot(amount, at, day, code, place=place) for at, amount in times.items()]
 
 
 def test_the_cube_adds_up_rows_but_not_codes(result):
@@ -68,7 +69,8 @@ def test_the_cube_adds_up_rows_but_not_codes(result):
 
 def test_a_maker_without_a_name_is_not_a_subtotal(result):
     makers = [product(1, name=None), product(2)]
-    tables = on_one_day(5, 0) | {"product_master": makers, "price_history": [price(2, 3, item="I1")]}
+    prices = [price(2, 3, item="I1")]
+    tables = on_one_day(5, 0) | {"product_master": makers, "price_history": prices}
     assert result("shortage_value_by_concern", **tables) == [
         (MONTH, "concern", "Owner", "Maker", 0, 0, 0, 1),
         (MONTH, "concern", "Owner", None, 60, 50, 75, 0),
@@ -96,7 +98,8 @@ def test_shortages_begin_last_recover_and_leave_the_plan(result):
 
 def test_the_cut_hour_decides_which_lots_close_the_day(result):
     tables = on_one_day(None) | {"stock_snapshots": [lot(9, "12:00:00"), lot(6, "16:00:00")]}
-    sweep = result("shortage_rule_sweep", "cut_hour", "divisor", "short_count", "changed_count", **tables)
+    columns = ["cut_hour", "divisor", "short_count", "changed_count"]
+    sweep = result("shortage_rule_sweep", *columns, **tables)
     assert [row[:2] for row in sweep if row[2:] == (1, 0)] == [(16, 2), (16, 3), (16, 4)]
     assert [row[2:] for row in sweep].count((0, 1)) == 9
 
@@ -106,7 +109,8 @@ def test_causes_are_tried_in_order(result):
     lots = [lot(10, code=2, reserve=5), lot(99, code=2, place=elsewhere)]
     lots += [lot(10, code=3, place=elsewhere), lot(9, code=4)]
     tables = on_one_day(*[None] * 4) | {"stock_snapshots": lots}
-    assert result("shortage_causes", "similars_code", "on_hand", "all_places", "cause", **tables) == [
+    columns = ["similars_code", "on_hand", "all_places", "cause"]
+    assert result("shortage_causes", *columns, **tables) == [
         (1, 0, 0, "no_snapshot"),
         (2, 10, 104, "reserved"),
         (3, 0, 10, "blocked"),
@@ -116,7 +120,8 @@ def test_causes_are_tried_in_order(result):
 
 def test_shortages_roll_up_to_the_top_owner(result):
     makers = [product(1), product(2, name="Owner", owner="Group")]
-    tables = on_one_day(5, 30, 0) | {"product_master": makers, "price_history": [price(2, item="I1")]}
+    prices = [price(2, item="I1")]
+    tables = on_one_day(5, 30, 0) | {"product_master": makers, "price_history": prices}
     assert result("shortage_by_top_owner", **tables) == [
         (MONTH, "Group", 2, 2, 1, 50, 0.5),
         (MONTH, None, 1, 1, 1, 0, 1),
@@ -166,7 +171,8 @@ def test_cover_looks_back_over_exactly_fourteen_days(result):
 def test_stock_is_idle_from_the_twenty_first_day(result):
     lots = [*halves(6, 5, january(1)), *halves(5, 5, january(22))]
     lots += [*halves(6, 5, january(2), code=2), *halves(5, 5, january(22), code=2)]
-    assert result("idle_stock", stock_snapshots=lots) == [(CENTRAL, 1, january(22), january(1), 21, 5)]
+    idle = result("idle_stock", stock_snapshots=lots)
+    assert idle == [(CENTRAL, 1, january(22), january(1), 21, 5)]
 
 
 def test_classes_change_at_exactly_eighty_and_ninety_five_percent(result):
@@ -232,7 +238,8 @@ def test_the_backlog_the_preview_and_the_diff_of_a_price_file(result):
 
 def test_half_a_percent_of_vat_rounds_away_from_zero(result):
     prices = [price(100, gross) for gross in (110, 110.49, 110.5, 0)] + [price(0, 5)]
-    audit = result("price_vat_audit", "price_buy_snds", "vat_percent", "usual_percent", price_history=prices)
+    columns = ["price_buy_snds", "vat_percent", "usual_percent"]
+    audit = result("price_vat_audit", *columns, price_history=prices)
     assert audit == [(0, None, 10), (110.5, 11, 10)]
 
 
@@ -257,7 +264,7 @@ def test_repeats_nulls_and_invalid_rows_are_counted_apart(result):
 
 def test_each_catalog_conflict_is_named(result):
     tables = {
-        "product_dictionary": [entry(1), entry(1, "B"), entry(2), entry(3, "C"), entry(3, "-", None)],
+        "product_dictionary": [entry(1), entry(1, "B"), entry(2), entry(3, "C"), entry(3, "-", "")],
         "product_master": [product(1), product(1), product(2, None)],
         "price_history": [price(1)],
         "buffer_targets": [target(code=4)],
@@ -278,7 +285,8 @@ def test_each_catalog_conflict_is_named(result):
 def test_one_row_in_a_hundred_does_not_set_the_usual_lookback(result):
     lines = [line(loaded="2024-01-11 06:12:00")] * 98
     lines += [line(loaded="2024-01-11 06:12:01"), line(loaded="2024-01-13 06:12:01")]
-    assert result("late_arrival_audit", purchase_lists=lines) == [("purchase_lists", DAY, 100, 2, 1, 4, 2)]
+    audit = result("late_arrival_audit", purchase_lists=lines)
+    assert audit == [("purchase_lists", DAY, 100, 2, 1, 4, 2)]
 
 
 def test_a_row_one_second_after_the_last_refresh_drifts(result):
@@ -314,7 +322,8 @@ def test_the_legacy_rules_hand_a_blank_items_stock_to_the_others(result):
         "buffer_targets": [target(30, method="DB APT")],
         "stock_snapshots": [*halves(0, 5), lot(1, place=(11, 31, 7))],
     }
-    assert result("shortage_mart_literal", "amount", "no_product", **tables) == [(6, 1)] * 3 + [(21, 0)] * 6
+    mart = result("shortage_mart_literal", "amount", "no_product", **tables)
+    assert mart == [(6, 1)] * 3 + [(21, 0)] * 6
 
 
 def test_outflow_without_a_target_is_a_blind_spot(result):
