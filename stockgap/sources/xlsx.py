@@ -35,8 +35,6 @@ def read_columns(
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             return _read_columns(archive, sheet, headers)
-    except MemoryError:
-        raise
     except Exception:
         # Each decompressor and parser has errors of its own, and no file may stop the others.
         return UNREADABLE, []
