@@ -1,9 +1,9 @@
 """An exact self-join of sets by overlap that does not pair everything with everything.
 
-Equal sets are collapsed first. The distinct ones meet only if they share two of their rarest
-elements early enough to reach the required overlap (prefix, length and position filters; Xiao and
-others, 2008; Wang and others, 2012). Sets travel as bitmaps, whose overlap is a population count.
-The filters are bounds, not guesses: no qualifying pair is lost.
+Equal sets are collapsed first. The distinct ones meet only if they share one of their rarest
+elements, or two if a set is small, early enough to reach the required overlap (prefix, length and
+position filters; Xiao and others, 2008; Wang and others, 2012). Sets travel as bitmaps, whose
+overlap is a population count. The filters are bounds, not guesses: no qualifying pair is lost.
 """
 
 import operator
@@ -17,6 +17,8 @@ from stockgap.operators.joins import lookup, tiled_join
 from stockgap.session import checkpoint
 
 ROWS_PER_TILE = 1000
+# Larger sets have so many pairs in their prefixes that single elements bring fewer candidates.
+PAIRS_UP_TO_SIZE = 13
 
 
 def similar_sets(
@@ -61,16 +63,27 @@ def _match_patterns(
     # side b needs only the shorter prefix.
     largest_partner = F.least(size_a, _ceil_times(F.col("rest_a"), 1 / share) - size_a)
     bands = F.sequence(_size_band(smallest_partner(size_a)), _size_band(largest_partner))
-    larger = _signatures(ranked, "a", smallest_partner(size), min_overlap > 1, words)
-    smaller = _signatures(ranked, "b", needed_overlap(size, size), min_overlap > 1, words)
-    smaller = smaller.withColumn("band", _size_band(size_b))
+    last_paired = _size_band(F.lit(PAIRS_UP_TO_SIZE)) if min_overlap > 1 else F.lit(-1)
+
+    def signed(side: str, least_overlap: Column, own_bands: Column) -> DataFrame:
+        small = ranked.where(_size_band(least_overlap) <= last_paired)
+        pairs, singles = (
+            _signatures(sets, side, least_overlap, in_pairs, words)
+            .withColumn("band", F.explode(own_bands))
+            .where((F.col("band") <= last_paired) == in_pairs)
+            for sets, in_pairs in ((small, True), (ranked, False))
+        )
+        return pairs.union(singles)
+
+    larger = signed("a", smallest_partner(size), bands)
+    smaller = signed("b", needed_overlap(size, size), F.array(_size_band(size_b)))
     keys = ["block", "first", "second", "band"]
     tiles = checkpoint(smaller.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("n")))
-    sides = [larger.withColumn("band", F.explode(bands)), smaller]
+    larger, smaller = (lookup(side, tiles, keys, "inner") for side in (larger, smaller))
 
     in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("pattern_a") >= F.col("pattern_b")))
     return (
-        tiled_join(*[lookup(side, tiles, keys, "inner") for side in sides], keys, "n", "pattern_b")
+        tiled_join(larger, smaller, keys, "n", "pattern_b")
         .withColumn("overlap", _shared_bits("bits", words))
         .where((F.col("overlap") >= needed_overlap(size_a, size_b)) & in_order)
         # A pair meets once for each signature that both have, and is kept at the first.
