@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockgap.llm import arrays
 from stockgap.llm.lattice import Chunk, Matrix, PieceModel, boundary_states
 from stockgap.llm.runtime import use_small_batches
 from stockgap.llm.tokens import SegmentEncoder
@@ -25,6 +24,7 @@ _INTS = pa.list_(pa.int32())
 _CHUNKS = pa.list_(pa.struct({"text": pa.string(), "begin": pa.int32(), "end": pa.int32()}))
 _MATRIX = pa.list_(pa.struct({"first": _INTS, "last": _INTS, "score": pa.float64()}))
 _PATH = pa.list_(pa.struct({"first": _INTS, "last": _INTS}))
+_NOT_LATIN_1 = "\u0100"
 
 
 def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 32_768) -> DataFrame:
@@ -67,24 +67,15 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     UTF-8 becomes U+FFFD. Encoding and decoding restores the normalised text, in which a literal
     U+2581 is a space.
     """
-    serialized = _checked_model(model_file)
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(serialized)
-        surfaces = pa.array([*model.surfaces, model.unknown_surface], pa.binary())
-        lead = b" " if model.adds_space else b""
-        for lists in batches:
-            numbers = lists.flatten().fill_null(-1).to_numpy()
-            unknown = len(surfaces) - 1
-            numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
-            data, bounds = arrays.from_binary(surfaces.take(numbers), np.uint8)
-            rows = arrays.row_bounds(arrays.item_rows(lists), len(lists))
-            joined = arrays.as_binary(data, bounds[rows]).to_pylist()
-            texts = [text.removeprefix(lead).decode(errors="replace") for text in joined]
-            yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-    return decode(ids)
+    model = PieceModel(Path(model_file).read_bytes())
+    # A piece may be part of a character, so pieces are joined with one Latin-1 letter per byte.
+    # Spark splits the constant into an array once, while it plans.
+    table = _NOT_LATIN_1.join(surface.decode("latin-1") for surface in model.surfaces)
+    surfaces = F.split(F.lit(table), _NOT_LATIN_1)
+    unknown = F.lit(model.unknown_surface.decode("latin-1"))
+    joined = F.array_join(F.transform(ids, lambda n: F.coalesce(F.get(surfaces, n), unknown)), "")
+    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
 
 
 def _checked_model(model_file: str) -> bytes:
