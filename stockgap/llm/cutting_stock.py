@@ -40,7 +40,10 @@ def solve_relaxation(
     capacity = len(histogram) - 1
     lengths = np.flatnonzero(histogram)
     patterns, uses = _first_basis(histogram)
-    inverse = np.linalg.inv(patterns[:, lengths].T)
+    # Not np.linalg.inv, whose threads can deadlock in a process that has forked to start the JVM.
+    inverse = np.eye(len(lengths))
+    for row, pattern in enumerate(patterns):
+        _exchange(inverse, _direction(inverse, pattern[lengths]), row)
     lower_bound = histogram[lengths] @ lengths / capacity
     prices = np.zeros(capacity + 1)
     for _ in range(max_pricings):
@@ -64,18 +67,23 @@ def solve_relaxation(
 
 
 def _first_basis(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First-fit patterns, each used until one of its lengths runs out: a triangular basis."""
+    """First-fit patterns, each used until one of its lengths runs out, and kept in that one's row.
+
+    No later pattern holds that length, so the basis is triangular.
+    """
     left = histogram.astype(float)
     allowed = np.where(histogram > 0, len(histogram), 0)
     patterns = np.zeros((np.count_nonzero(histogram), len(histogram)), np.int64)
     uses = np.zeros(len(patterns))
-    for row in range(len(patterns)):
-        patterns[row] = _first_fit(allowed)
-        held = np.flatnonzero(patterns[row])
-        possible = left[held] / patterns[row, held]
-        uses[row] = max(possible.min(), 0)
-        left -= uses[row] * patterns[row]
-        allowed[held[possible.argmin()]] = 0
+    while allowed.any():
+        pattern = _first_fit(allowed)
+        held = np.flatnonzero(pattern)
+        possible = left[held] / pattern[held]
+        spent = held[possible.argmin()]
+        row = np.count_nonzero(histogram[:spent])
+        patterns[row], uses[row] = pattern, max(possible.min(), 0)
+        left -= uses[row] * pattern
+        allowed[spent] = 0
     return patterns, uses
 
 
@@ -101,18 +109,28 @@ def _best_patterns(prices: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _pivot(inverse: np.ndarray, uses: np.ndarray, column: np.ndarray) -> int:
     """Bring a column into the basis, in place, and return the row of the one that leaves."""
-    held = np.flatnonzero(column)
-    direction = (inverse[:, held] * column[held]).sum(axis=1)
+    direction = _direction(inverse, column)
     shrinking = np.flatnonzero(direction > 1e-7)
     leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    moved = np.flatnonzero(np.abs(direction) > 1e-12)
-    inverse[moved] -= np.outer(direction[moved], row)
+    step = uses[leaving] / direction[leaving]
     np.maximum(uses - step * direction, 0, out=uses)
-    inverse[leaving], uses[leaving] = row, step
+    uses[leaving] = step
+    _exchange(inverse, direction, leaving)
     return leaving
 
 
+def _direction(inverse: np.ndarray, column: np.ndarray) -> np.ndarray:
+    held = np.flatnonzero(column)
+    return (inverse[:, held] * column[held]).sum(axis=1)
+
+
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    row = inverse[leaving] / direction[leaving]
+    moved = np.flatnonzero(np.abs(direction) > 1e-12)
+    inverse[moved] -= np.outer(direction[moved], row)
+    inverse[leaving] = row
+
+
 def _first_fit(available: np.ndarray) -> np.ndarray:
     """Fill one sequence from the available pieces, the longest that fits first."""
     pattern = np.zeros(len(available), np.int64)

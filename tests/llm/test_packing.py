@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from stockgap.llm.cutting_stock import plan_patterns, solve_relaxation
 from stockgap.llm.packing import assemble_sequences, pack_documents
-from stockgap.llm.queries import BYTE_BPE, tokenizer_file
+from stockgap.llm.queries import BYTE_BPE, packed_pieces, tokenizer_file
 from stockgap.llm.tokens import ID, token_pieces
 from tests.llm.corpus import documents, prose, table
 
@@ -53,6 +53,13 @@ def test_documents_that_fit_together_are_not_cut(spark):
     assert sum(map(len, packed(spark, rows, 64).values())) == len(rows)
 
 
+def test_the_sample_documents_leave_little_padding(spark, sample_dir):
+    pieces = packed_pieces(spark, sample_dir).toPandas()
+    filled = pieces.groupby("sequence_id").length.sum()
+    assert filled.sum() == pieces.groupby("doc_id").doc_tokens.first().sum()
+    assert filled.max() == 1024 and filled.mean() > 0.99 * 1024
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert packed(spark, [], 64) == {}
 
