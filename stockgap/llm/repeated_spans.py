@@ -1,5 +1,8 @@
 """Removing passages that the corpus already holds, found as repeated runs of sentences.
 
+A passage that is pasted into the middle of a sentence, or whose lines are wrapped anew, may share
+no whole run with its source. So each long passage also gives one span that is bounded by words.
+
 Only hashes and positions of spans are shuffled to find the repeats. A span that a third of the
 corpus shares is reduced before the shuffle, and split when it is joined back.
 """
@@ -11,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockgap.llm import arrays
 from stockgap.llm.runtime import broadcast_if_small, use_small_batches, working_tables
 from stockgap.operators.joins import lookup
 from stockgap.session import scratch_table
@@ -24,6 +29,7 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[\n。！？]\s*""")
 _SPANS = "doc_id long, start int, stop int, hash long, check int"
 _CUTS = "array<struct<start: int, stop: int>>"
 _BASE = 0x9E3779B97F4A7C15
+_IS_BLANK = np.array([bytes([byte]).isspace() for byte in range(128)])
 
 
 @dataclass(frozen=True)
@@ -31,11 +37,20 @@ class SpanRule:
     """A run counts with ``sentences`` sentences and ``min_words`` words, or with ``long_words``.
 
     Very short sentences repeat by chance, and a single long one does not.
+
+    Of any ``passage_words`` words in a row, ``long_words`` are a span too, wherever the sentences
+    end, unless they mostly stutter one word. So no repeat of that length stays whole. With None,
+    only whole sentences are compared and cut.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    passage_words: int | None = 50
+
+    def __post_init__(self) -> None:
+        if self.passage_words is not None and self.passage_words < self.long_words:
+            raise ValueError("passage_words must be at least long_words.")
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -69,8 +84,8 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 def cut_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """For each row: itself as ``doc``, its ``text`` without repeats, and the ranges ``removed``.
 
-    A sentence goes if it lies in a run that counts under the rule and has occurred before. A text
-    without such a run, or a null one, is returned as it is; a text of nothing else becomes empty.
+    Text goes if it lies in a span that counts under the rule and has occurred before. A text
+    without such a span, or a null one, is returned as it is; a text of nothing else becomes empty.
     Rows that share an id are taken for copies of one row, and are cut alike. A row without an id
     takes no part and is left as it is.
     """
@@ -117,8 +132,25 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
 
 
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+    found = [_sentence_spans(batch["text"], rule)]
+    if rule.passage_words:
+        found.append(_passage_spans(batch["text"], rule))
+    rows, starts, stops, hashes = (np.concatenate(column) for column in zip(*found, strict=True))
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "start": starts.astype(np.int32),
+            "stop": stops.astype(np.int32),
+            "hash": hashes[:, 0].astype(np.int64),
+            "check": (hashes[:, 1] >> 32).astype(np.int32),
+        }
+    )
+
+
+def _sentence_spans(texts: pa.Array, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The rows, starts, stops and hashes of the runs of sentences."""
     digests, facts = [], []
-    for row, text in enumerate(batch["text"].to_pylist()):
+    for row, text in enumerate(texts.to_pylist()):
         for start, stop in itertools.pairwise(sentence_bounds(text)):
             if words := text[start:stop].split():
                 digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
@@ -126,15 +158,44 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     rows, starts, stops, sizes = np.array(facts, np.int32).reshape(-1, 4).T
     first, end = _shortest_runs(rows, sizes, rule)
     hashes = _run_hashes(np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2), first, end)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows[first]),
-            "start": starts[first],
-            "stop": stops[end - 1],
-            "hash": hashes[:, 0].astype(np.int64),
-            "check": (hashes[:, 1] >> 32).astype(np.int32),
-        }
-    )
+    return rows[first], starts[first], stops[end - 1], hashes
+
+
+def _passage_spans(texts: pa.Array, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The same for the spans that stand for passages. They take in the white space after them."""
+    words, rows = arrays.hash_words(pc.ascii_split_whitespace(texts))
+    first = _least_in_passages(words, rows, rule)
+    stutters = np.append(0, np.cumsum(words[1:] == words[:-1]))
+    first = first[2 * (stutters[first + rule.long_words - 1] - stutters[first]) < rule.long_words]
+    end = first + rule.long_words
+    hashes = _run_hashes(np.column_stack([words, arrays.mix(words)]), first, end)
+    starts, origins = _word_starts(texts.to_pylist())
+    rows = rows[first]
+    stops = np.minimum(starts[end], origins[rows + 1] - 1)
+    return rows, starts[first] - origins[rows], stops - origins[rows], hashes
+
+
+def _least_in_passages(words: np.ndarray, rows: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word of each passage's span of least hash.
+
+    All copies of a passage choose alike, and so do most passages that overlap it.
+    """
+    first = np.arange(len(words) - rule.long_words + 1)
+    hashes = _run_hashes(words[:, None], first, first + rule.long_words)[:, 0]
+    least = hashes >> 32 << 32 | first.astype(np.uint64)
+    for _ in range(rule.passage_words - rule.long_words):
+        least = np.minimum(least[:-1], least[1:])
+    in_one_text = rows[: len(least)] == rows[rule.passage_words - 1 :]
+    chosen = (least[in_one_text] & 0xFFFFFFFF).astype(np.int64)
+    return chosen[np.diff(chosen, prepend=-1) > 0]
+
+
+def _word_starts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Where words and texts start if a space follows each text. Both lists close with the end."""
+    one_byte_each = " ".join(["", *texts, "."]).encode("ascii", "replace")
+    blank = _IS_BLANK[np.frombuffer(one_byte_each, np.uint8)]
+    origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return np.flatnonzero(blank[:-1] & ~blank[1:]), origins
 
 
 def _shortest_runs(rows: np.ndarray, sizes: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, ...]:
@@ -154,12 +215,12 @@ def _shortest_runs(rows: np.ndarray, sizes: np.ndarray, rule: SpanRule) -> tuple
     return first[in_one_text], end[in_one_text]
 
 
-def _run_hashes(sentences: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _run_hashes(parts: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hashes of runs, as differences of prefix sums shifted back to power zero."""
-    powers = np.cumprod(np.full(len(sentences), _BASE, np.uint64))
-    inverses = np.cumprod(np.full(len(sentences), pow(_BASE, -1, 1 << 64), np.uint64))
-    sums = np.zeros((len(sentences) + 1, 2), np.uint64)
-    np.cumsum(sentences * powers[:, None], axis=0, out=sums[1:])
+    powers = np.cumprod(np.full(len(parts), _BASE, np.uint64))
+    inverses = np.cumprod(np.full(len(parts), pow(_BASE, -1, 1 << 64), np.uint64))
+    sums = np.zeros((len(parts) + 1, parts.shape[1]), np.uint64)
+    np.cumsum(parts * powers[:, None], axis=0, out=sums[1:])
     return (sums[end] - sums[first]) * inverses[first, None]
 
 

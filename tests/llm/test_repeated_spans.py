@@ -1,8 +1,10 @@
-"""A sentence goes exactly if it lies in a long enough run that has occurred before."""
+"""Text goes exactly if it lies in a long enough span that has occurred before."""
 
 import itertools
 import random
+import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockgap.llm.repeated_spans import (
@@ -13,7 +15,7 @@ from stockgap.llm.repeated_spans import (
 )
 from stockgap.llm.runtime import BROADCAST_LIMIT
 from tests.compare import rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 
 
 def brute_force(texts, rule):
@@ -28,7 +30,7 @@ def brute_force(texts, rule):
             if (len(run) >= rule.sentences and size >= rule.min_words) or size >= rule.long_words:
                 gone.update(range(first, end) if run in seen else ())
                 seen.add(run)
-        kept.append([word for n, words in enumerate(sentences) if n not in gone for word in words])
+        kept.append([word for n, part in enumerate(sentences) if n not in gone for word in part])
     return kept
 
 
@@ -64,6 +66,34 @@ def test_a_passage_stays_only_in_its_first_document_and_other_texts_are_untouche
     assert rows_of(result, "doc_id", "text", "n_chars", "removed") == expected
 
 
+def test_a_passage_of_fifty_words_is_cut_wherever_its_sentences_end(spark):
+    rng = random.Random(3)
+    passages = [prose(rng, count, 50 // count) for count in (1, 2, 5) * 30]
+    hosts = [(["😀", *words(rng, n % 40)], words(rng, n % 7)) for n in range(len(passages))]
+    copies = [
+        textwrap.fill(" ".join([*before, passage, *after]), rng.choice([60, 5000]))
+        for passage, (before, after) in zip(passages, hosts, strict=True)
+    ]
+    result = cut_repeated_spans(documents(spark, enumerate([*passages, *copies])))
+    texts = [text for _, text in rows_of(result, "doc.doc_id", "text")]
+    assert texts[: len(passages)] == passages
+    for text, passage, (before, after) in zip(texts[len(passages) :], passages, hosts, strict=True):
+        shared = passage.split()
+        cuts = [(a, b) for a in range(21) for b in range(a + 30, 51)]
+        assert text.split() in [before + shared[:a] + shared[b:] + after for a, b in cuts]
+
+
+def test_a_stutter_is_no_passage_and_sentences_can_be_kept_whole(spark):
+    stutters = [(1, "one " + "ha " * 80 + "two"), (2, "three " + "ha " * 90 + "four")]
+    assert rows_of(drop_repeated_spans(documents(spark, stutters)), "doc_id", "text") == stutters
+    passage = prose(random.Random(4), 1, 60)
+    rows = [(1, passage), (2, f"As they say: {passage}")]
+    whole = drop_repeated_spans(documents(spark, rows), SpanRule(passage_words=None))
+    assert rows_of(whole, "doc_id", "text") == rows
+    with pytest.raises(ValueError, match="at least long_words"):
+        SpanRule(long_words=60)
+
+
 def test_sentences_end_at_marks_before_white_space_and_at_line_breaks():
     text = 'Version 2.0 is out! "Really?" Yes\nand more。End'
     sentences = [text[a:b] for a, b in itertools.pairwise(sentence_bounds(text))]
