@@ -28,6 +28,7 @@ from stockgap.session import scratch_table
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[\n。！？]\s*""")
 _SPANS = "doc_id long, start int, stop int, hash long, check int"
 _CUTS = "array<struct<start: int, stop: int>>"
+_PART_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _IS_BLANK = np.array([bytes([byte]).isspace() for byte in range(128)])
 
@@ -68,7 +69,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     use_small_batches(docs.sparkSession)
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spans(batch, rule) for batch in batches)
+        return (_spans(part, rule) for batch in batches for part in _in_parts(batch))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     with working_tables(docs.sparkSession) as store:
@@ -107,11 +108,10 @@ def cut_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     whole = rows.join(affected, "doc_id", "anti")
     shortened = rows.join(affected, "doc_id", "semi").join(cuts, "doc_id")
-    return (
-        shortened.select("doc", cut("doc.text", "cuts").alias("result"))
-        .select("doc", "result.*")
-        .union(whole.select("doc", "doc.text", F.array().cast(_CUTS)))
-    )
+    # A generator keeps filters on the result above the cut. Pushed through it, they would cut each
+    # text twice, with a second Python worker in every task.
+    shortened = shortened.select("doc", F.inline(F.array(cut("doc.text", "cuts"))))
+    return shortened.union(whole.select("doc", "doc.text", F.array().cast(_CUTS)))
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -131,6 +131,14 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     )
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Whole rows with about ``_PART_BYTES`` of text at a time, as hashing takes many times that."""
+    sizes = pc.binary_length(batch["text"]).to_numpy()
+    parts = (np.cumsum(sizes) - sizes) // _PART_BYTES
+    bounds = [*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]
+    return (batch[start:stop] for start, stop in itertools.pairwise(bounds))
+
+
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     found = [_sentence_spans(batch["text"], rule)]
     if rule.passage_words:

@@ -15,7 +15,7 @@ from stockgap.llm.repeated_spans import (
 )
 from stockgap.llm.runtime import BROADCAST_LIMIT
 from tests.compare import rows_of
-from tests.llm.corpus import documents, prose, words
+from tests.llm.corpus import documents, plan_text, prose, words
 
 
 def brute_force(texts, rule):
@@ -103,3 +103,12 @@ def test_sentences_end_at_marks_before_white_space_and_at_line_breaks():
 def test_tables_without_rows_or_without_sentences(spark):
     assert drop_repeated_spans(documents(spark, [])).collect() == []
     assert rows_of(drop_repeated_spans(documents(spark, [(1, " ")])), "text") == [(" ",)]
+
+
+def test_a_repeat_beyond_a_giant_text_is_cut_in_one_pass_through_python(spark):
+    rng = random.Random(1)
+    passage, own, giant = prose(rng, 8), prose(rng, 8), "x" * 1_500_000
+    rows = [(1, passage), (2, giant), (3, f"{own} {passage}"), (4, giant), (5, ""), (6, "Short.")]
+    kept = drop_repeated_spans(documents(spark, rows))
+    assert plan_text(kept).count("ArrowEvalPython") == 1
+    assert dict(kept.select("doc_id", "text").collect()) == dict(rows) | {3: own}
