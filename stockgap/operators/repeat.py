@@ -19,11 +19,23 @@ def repeat_rows(
     """
     width = shuffle_width(rows.sparkSession)
     first = F.pmod(F.hash("*") if task is None else task, F.lit(width))
+    dealt = _batches(rows.withColumn("_task", first), copies, batch).repartitionById(
+        width, ((F.col("_task") + F.col("_batch")) % width).cast("int")
+    )
+    return _write_out(dealt.drop("_task"), copies, batch)
+
+
+def repeat_in_place(rows: DataFrame, copies: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
+    """Like ``repeat_rows`` without a shuffle, for rows whose counts are evenly spread already."""
+    return _write_out(_batches(rows, copies, batch), copies, batch)
+
+
+def _batches(rows: DataFrame, copies: str, batch: int) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.expr(f"(`{copies}` - 1) DIV {batch}"))
+    return rows.withColumn("_batch", F.explode(numbers))
+
+
+def _write_out(batches: DataFrame, copies: str, batch: int) -> DataFrame:
     size = F.least(F.col(copies) - F.col("_batch") * batch, F.lit(batch)).cast("int")
-    return (
-        rows.select("*", first.alias("_task"), F.explode(numbers).alias("_batch"))
-        .repartitionById(width, ((F.col("_task") + F.col("_batch")) % width).cast("int"))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(copies, "_task", "_batch", "_copy")
-    )
+    repeated = batches.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+    return repeated.drop(copies, "_batch", "_copy")

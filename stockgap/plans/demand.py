@@ -17,9 +17,13 @@ def regional_targets(targets: DataFrame) -> DataFrame:
     The two target columns become ``region`` and ``buffer``; other columns are kept.
     """
     kept = [name for name in targets.columns if name not in TARGET_COLUMNS.values()]
-    per_region = [F.col(column).alias(region) for region, column in TARGET_COLUMNS.items()]
+    per_region = [
+        F.struct(F.lit(region).alias("region"), F.col(column).alias("buffer"))
+        for region, column in TARGET_COLUMNS.items()
+    ]
+    # After ``unpivot``, Spark would no longer know how the rows are partitioned.
     return (
-        targets.unpivot(kept, per_region, "region", "buffer")
+        targets.select(*kept, F.inline(F.array(*per_region)))
         .where(F.col("buffer") > 0)
         .withColumns(
             {

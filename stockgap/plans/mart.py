@@ -4,6 +4,10 @@ The mart holds a target row once per region, item, item-master row and purchase-
 day, and once more per item where the region reported stock. Its readers rely on these repeats, so
 they are kept. Those that add nothing new travel through the joins as a number, ``copies``, and
 become rows only at the very end; reports that merely add the mart up never expand them at all.
+
+Stock, lists and priced targets are dealt once into the same slices of days, where they are summed,
+joined and written. Only if one code's day is too much for a task does each join get a shuffle of
+its own, which Spark can split.
 """
 
 from collections.abc import Collection
@@ -14,21 +18,15 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.days import on_days
 from stockgap.functions.labels import is_short
-from stockgap.functions.numbers import or_zero, with_doubles
+from stockgap.functions.numbers import or_zero, total, with_doubles
 from stockgap.operators.joins import lookup
-from stockgap.operators.repeat import repeat_rows
+from stockgap.operators.repeat import repeat_in_place, repeat_rows
+from stockgap.operators.slices import SLICE, SMALL_TASK_ROWS, Slices, is_sliced
 from stockgap.plans.catalog import counted_items
-from stockgap.plans.demand import regional_targets
+from stockgap.plans.demand import TARGET_COLUMNS, regional_targets
 from stockgap.plans.prices import daily_prices, join_priced_items, zero_missing_prices
-from stockgap.plans.purchases import flag_counts, join_lists
-from stockgap.plans.stock import (
-    SERIES,
-    channel_amount,
-    channel_parts,
-    close_days,
-    half_days,
-    place_days,
-)
+from stockgap.plans.purchases import CODE_DAY, flag_counts, join_lists
+from stockgap.plans.stock import SERIES, channel_amount, channel_parts, close_days, half_days
 from stockgap.rules import DYNAMIC_LABEL, PHARMACY_SUFFIX, STANDARD, Rules
 from stockgap.schemas import MART, STORED_MART
 from stockgap.session import shuffle_width
@@ -48,14 +46,7 @@ def counted_mart(
     """The mart in compact form: each row stands for ``copies`` equal rows."""
     if days is not None:
         sources = sources.where_daily(on_days(days))
-    return assemble_mart(
-        targets=sources.buffer_targets.withColumn("copies", F.lit(1)),
-        places=place_days(sources.stock_snapshots, rules),
-        flags=flag_counts(sources.purchase_lists),
-        products=mart_products(sources.product_dictionary, sources.product_master),
-        prices=daily_prices(sources.price_history, days),
-        rules=rules,
-    )
+    return _mart_at_prices(sources, daily_prices(sources.price_history, days), rules)
 
 
 def unpriced_mart(
@@ -65,16 +56,45 @@ def unpriced_mart(
 
     A caller that has the ``half_days`` of the snapshots already can give them as ``halves``.
     """
-    if halves is None:
-        halves = half_days(sources.stock_snapshots, rules)
+    return _mart_at_prices(sources, daily_prices(sources.price_history.limit(0)), rules, halves)
+
+
+def _mart_at_prices(
+    sources: Sources, prices: DataFrame, rules: Rules, halves: DataFrame | None = None
+) -> DataFrame:
+    targets = sources.buffer_targets.withColumn("copies", F.lit(1))
+    flags = flag_counts(sources.purchase_lists)
+    stock = sources.stock_snapshots if halves is None else halves
+    if slices := mart_slices(targets, stock, flags):
+        stock = slices.deal(stock)
     return assemble_mart(
-        targets=sources.buffer_targets.withColumn("copies", F.lit(1)),
-        places=close_days(halves, rules),
-        flags=flag_counts(sources.purchase_lists),
+        targets=targets,
+        places=close_days(half_days(stock, rules) if halves is None else stock, rules),
+        flags=flags,
         products=mart_products(sources.product_dictionary, sources.product_master),
-        prices=daily_prices(sources.price_history.limit(0)),
+        prices=prices,
         rules=rules,
+        slices=slices,
+    )
+
+
+def mart_slices(targets: DataFrame, stock: DataFrame, flags: DataFrame) -> Slices | None:
+    """Slices for the mart of these inputs; none if a single code's day would overfill one."""
+    mart_rows = total("copies") * F.greatest(F.sum("lines"), F.lit(1)) * len(TARGET_COLUMNS)
+    days = (
+        targets.unionByName(flags, allowMissingColumns=True)
+        .groupBy(*CODE_DAY)
+        .agg(mart_rows.alias("rows"))
+        .select("ddate", "rows")
+        .union(stock.select("ddate", F.lit(1)))
+        .groupBy("ddate")
+        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("heaviest"))
+        .collect()
     )
+    day_rows = [day.rows for day in days]
+    slices = Slices.for_days(targets.sparkSession, day_rows)
+    room = max(sum(day_rows) / slices.width, SMALL_TASK_ROWS)
+    return slices if all(day.heaviest <= room for day in days) else None
 
 
 def mart_products(dictionary: DataFrame, master: DataFrame) -> DataFrame:
@@ -91,6 +111,7 @@ def assemble_mart(
     products: DataFrame,
     prices: DataFrame,
     rules: Rules = STANDARD,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Join the prepared inputs into the compact mart. Batch and stream both end here.
 
@@ -100,10 +121,19 @@ def assemble_mart(
         flags: purchase-list lines, from ``flag_counts``.
         products: from ``mart_products``.
         prices: from ``daily_prices``.
+        slices: from ``mart_slices``. The ``places`` must lie in them, and so will the result.
     """
-    demand = regional_targets(join_lists(targets, flags))
     stock = channel_parts(places, rules).withColumn("stocked", F.lit(True))
-    joined = join_priced_items(lookup(demand, stock, [*SERIES, "ddate"]), products, prices)
+    if slices:
+        code_day = ["similars_code", "ddate", SLICE]
+        joined = (
+            regional_targets(slices.deal(join_priced_items(targets, products, prices)))
+            .join(stock, [*code_day, "region"], "left")
+            .join(slices.deal(flags), code_day, "left")
+        )
+    else:
+        demand = regional_targets(join_lists(targets, flags))
+        joined = join_priced_items(lookup(demand, stock, [*SERIES, "ddate"]), products, prices)
     return (
         _with_stock_items(zero_missing_prices(joined), rules)
         .withColumns(
@@ -116,7 +146,7 @@ def assemble_mart(
             }
         )
         .withColumn("no_product", is_short(F.col("amount"), F.col("buffer"), rules).cast("int"))
-        .select(*STORED_MART.names, "copies")
+        .select(*STORED_MART.names, "copies", *([SLICE] if slices else []))
     )
 
 
@@ -151,7 +181,10 @@ def expand_mart(counted: DataFrame, n_parts: int = 1, part: Column | None = None
 
     The table's ``n_parts`` partitions, numbered by ``part`` (default: the day), share the tasks, so
     each gets few files. Within them a hot code stays as spread as the joins have left it.
+    A sliced mart is dealt out well enough as it is.
     """
+    if is_sliced(counted):
+        return repeat_in_place(counted.drop(SLICE), "copies")
     tasks_each = -(-shuffle_width(counted.sparkSession) // max(n_parts, 1))
     number = F.unix_date("ddate") if part is None else part
     within = F.pmod(F.hash("similars_code", F.spark_partition_id()), F.lit(tasks_each))

@@ -1,7 +1,7 @@
 """Stock: from lots in morning and evening snapshots to a region's closing quantity.
 
 A *place* is a department, storage and goods group. Both halves of a day are summed in one pass over
-the snapshots, and the lots of a place are added up before anything is shuffled, so a code with
+the snapshots, and the lots of a place are added up before anything is joined, so a code with
 very many lots weighs no more downstream than any other.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.labels import is_evening, stock_region
 from stockgap.functions.numbers import or_zero
+from stockgap.operators.slices import in_slice
 from stockgap.plans.catalog import counted_items
 from stockgap.rules import STANDARD, Rules
 
@@ -62,7 +63,7 @@ def _closing(morning: Column, evening: Column, rules: Rules) -> Column:
 
 def half_days(snapshots: DataFrame, rules: Rules = STANDARD, *measures: Column) -> DataFrame:
     """The half-day measures, and any other ``measures``, per day, code and counted place."""
-    places = snapshots.where(is_counted(rules)).groupBy(*PLACE_DAY)
+    places = snapshots.where(is_counted(rules)).groupBy(*in_slice(snapshots, *PLACE_DAY))
     return places.agg(*half_day_measures(rules), *measures)
 
 
@@ -109,7 +110,7 @@ def channel_parts(places: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         per_item, once = _part_names(groups)
         parts.append(F.sum(F.when(both_halves, closing)).alias(per_item))
         parts.append(F.sum(F.when(~both_halves, closing)).alias(once))
-    return places.groupBy(*POSITION).agg(*parts)
+    return places.groupBy(*in_slice(places, *POSITION)).agg(*parts)
 
 
 def channel_amount(groups: tuple[int, ...], times: str = "item_count") -> Column:

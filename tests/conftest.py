@@ -93,3 +93,10 @@ def output(spark: SparkSession, tmp_path: Path) -> Location:
 def warehouse(output: Location) -> Warehouse:
     """An empty warehouse."""
     return Warehouse.at(output)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Let a task hold so few rows that test data needs more tasks than the session has."""
+    for name in ("USUAL_TASK_ROWS", "LARGE_TASK_ROWS"):
+        monkeypatch.setattr(f"stockgap.operators.slices.{name}", 50)

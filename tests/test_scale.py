@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockgap import specs
 from stockgap.audits.prices import unusual_vat
 from stockgap.jobs.mart_refresh import rebuild
+from stockgap.operators.slices import sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.tables import Sources
@@ -159,3 +160,23 @@ def test_prices_force_no_hash_table_and_regroup_no_position(spark, configure, sa
 @pytest.mark.parametrize("name", ["heavy_stock_codes", "mart_migration_diff"])
 def test_two_sided_audits_share_one_pass_over_the_snapshots(spark, messy_dir, name):
     assert "stock_snapshots" not in "".join(QUERIES[name](spark, messy_dir).inputFiles())
+
+
+def test_slices_keep_their_size_as_the_rows_grow(sources_of, small_tasks):
+    for n_codes in (250, 1000):
+        lots = [lot(1, day=DAY + timedelta(d), code=n) for d in (0, 1) for n in range(n_codes)]
+        rows = sliced(sources_of(stock_snapshots=lots).stock_snapshots)
+        per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == len(lots)
+        assert max(per_task) < 100
+
+
+def test_an_even_mart_is_summed_joined_and_repeated_where_its_stock_was_dealt(
+    spark, configure, messy_dir, plan_of, small_tasks
+):
+    configure(NO_BROADCAST)
+    mart = build_mart(Sources.from_folder(spark, messy_dir))
+    plan = plan_of(mart)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(region|depts|_slice)", plan)
+    assert plan[: plan.index("Exchange")].count("Join") == 2
+    assert_same_rows(reader_view(mart), run_sql(specs.statement("shortage_mart"), messy_dir))
