@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
 from stockgap.functions.frames import empty_frame
+from stockgap.operators.slices import is_sliced
 
 # A tuple stands for one value of each of several partition columns.
 PartitionValue = date | int | str | tuple
 
+COMPRESSION = "zstd"
+
 
 def overwrite_partitions(
     rows: DataFrame, location: Location, partition_by: Sequence[str], rebalance: bool = True
@@ -26,13 +30,14 @@ def overwrite_partitions(
     if rebalance:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(location.path)
+    writer.partitionBy(*partition_by).parquet(location.path, compression=COMPRESSION)
 
 
 class PartitionedTable:
     """Parquet files in Hive-style folders such as ``ddate=2024-03-01``.
 
-    Turn ``rebalance`` off where the rows given to ``replace`` come dealt out for writing already.
+    Turn ``rebalance`` off where the rows given to the table come dealt out for writing already.
+    Sliced rows are taken as they lie in any case.
     """
 
     def __init__(
@@ -72,7 +77,8 @@ class PartitionedTable:
             rows = rows.where(self._is_in(partitions))
         folders = [self.location / name for name in self._folders(partitions)]
         old_files = [(folder, folder.any_name()) for folder in folders]
-        overwrite_partitions(rows.to(self.schema), self.location, self.partition_by, self.rebalance)
+        rebalance = not self._is_dealt(rows)
+        overwrite_partitions(rows.to(self.schema), self.location, self.partition_by, rebalance)
         # Every write names its files anew, so a partition that still has an old file got no rows.
         for folder, old_file in old_files:
             if old_file and (folder / old_file).exists():
@@ -84,10 +90,14 @@ class PartitionedTable:
 
         Such a write cannot simply be run again after a crash, which may have taken its input. So
         the rows are staged in full first. Call ``recover`` before reading them from the table.
+        Rows that come dealt out are staged in their partitions, and copied without a shuffle.
         """
         step = step or uuid.uuid4().hex
         with (self.location / "_staged").working_folder(step) as staging:
-            rows.to(self.schema).write.parquet(staging.path)
+            writer = rows.to(self.schema).write
+            if self._is_dealt(rows):
+                writer = writer.partitionBy(*self.partition_by)
+            writer.parquet(staging.path, compression=COMPRESSION)
             (staging / "_COMPLETE").touch()
             self._publish(staging, step)
 
@@ -103,11 +113,18 @@ class PartitionedTable:
         return (self.location / "_LAST_STEP").read_note()
 
     def _publish(self, staging: Location, step: str) -> None:
-        rows = staging.spark.read.schema(self.schema).parquet(staging.path)
-        overwrite_partitions(rows, self.location, self.partition_by)
+        reader = staging.spark.read.schema(self.schema).option("basePath", staging.path)
+        folders = staging.glob(f"{self.partition_by[0]}=*")
+        # One scan would pack many partitions into a task, which would have to sort them all.
+        paths = [f"{staging.path}/{name}" for name in folders] or [staging.path]
+        rows = reduce(DataFrame.union, map(reader.parquet, paths))
+        overwrite_partitions(rows, self.location, self.partition_by, not folders)
         (self.location / "_LAST_STEP").write_note(step)
         (staging / "_APPLIED").touch()
 
+    def _is_dealt(self, rows: DataFrame) -> bool:
+        return not self.rebalance or is_sliced(rows)
+
     def _is_in(self, partitions: Collection[PartitionValue]) -> Column:
         if len(self.partition_by) == 1:
             return F.col(*self.partition_by).isin(list(partitions))

@@ -14,7 +14,7 @@ from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.tables import Sources
 from tests.compare import assert_same_rows, run_sql
-from tests.files import data_files
+from tests.files import Stop, data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
 
 NO_BROADCAST = {
@@ -180,3 +180,22 @@ def test_an_even_mart_is_summed_joined_and_repeated_where_its_stock_was_dealt(
     assert not re.search(r"Exchange hashpartitioning\([^)]*(region|depts|_slice)", plan)
     assert plan[: plan.index("Exchange")].count("Join") == 2
     assert_same_rows(reader_view(mart), run_sql(specs.statement("shortage_mart"), messy_dir))
+
+
+def test_rewritten_mart_days_are_published_without_a_shuffle(
+    spark, messy_dir, plan_of, warehouse, monkeypatch
+):
+    sources, plans = Sources.from_folder(spark, messy_dir), []
+    rebuild(sources, warehouse.mart)
+
+    def stop(rows, location, partition_by, rebalance=True):
+        plans.append((rebalance, "Exchange" in plan_of(rows)))
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("stockgap.sinks.partitioned.overwrite_partitions", stop)
+        warehouse.mart.rewrite(warehouse.mart.read().withColumn("replenishment", F.lit(2)))
+    warehouse.mart.recover()
+    assert plans == [(False, False)]
+    expected = build_mart(sources).withColumn("replenishment", F.lit(2))
+    assert_same_rows(reader_view(warehouse.mart.read()), reader_view(expected))
