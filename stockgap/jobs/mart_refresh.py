@@ -3,15 +3,19 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import Moment, arrived_in_time, as_date, window_days
 from stockgap.operators.asof import asof_left_join
+from stockgap.operators.joins import split_by_keys
+from stockgap.operators.slices import SLICE, Slices
 from stockgap.plans.mart import build_mart, counted_mart, expand_mart
 from stockgap.plans.prices import PRICE_COLUMNS, daily_prices, zero_missing_prices
 from stockgap.rules import STANDARD, Rules
+from stockgap.session import checkpoint
 from stockgap.sinks.partitioned import PartitionedTable
 from stockgap.sources.tables import Sources
 
@@ -74,14 +78,26 @@ def restate_prices(price_history: DataFrame, mart: PartitionedTable, since: Mome
     prices = F.struct(*PRICE_COLUMNS)
     in_use = stored.select("ddate", "priced_item", prices.alias("stored")).distinct()
     outdated = _reprice(in_use, daily_prices(price_history)).where(F.col("stored") != prices)
-    days = sorted(row.ddate for row in outdated.select("ddate").distinct().collect())
+    corrections = checkpoint(outdated.select("ddate", "priced_item", prices.alias("corrected")))
+    days = sorted(row.ddate for row in corrections.select("ddate").distinct().collect())
     if days:
-        rows = stored.where(F.col("ddate").isin(days)).drop(*PRICE_COLUMNS)
-        mart.rewrite(_reprice(rows, daily_prices(price_history, days)))
+        # With a scan for each day, no task has to sort many days for writing.
+        rows = reduce(DataFrame.union, [mart.read([day]) for day in days])
+        mart.rewrite(_corrected(rows, corrections))
     log.info("Restated prices on %d mart days.", len(days))
     return days
 
 
+def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The rows with the ``corrected`` prices of their item and day. Other items are not moved."""
+    affected, others = split_by_keys(rows, corrections, "priced_item")
+    slices = Slices.of(affected)
+    affected, corrections = (slices.deal(side, "priced_item") for side in (affected, corrections))
+    joined = affected.join(corrections, ["priced_item", "ddate", SLICE], "left")
+    prices = {name: F.coalesce(f"corrected.{name}", name) for name in PRICE_COLUMNS}
+    return others.unionByName(joined.withColumns(prices).drop("corrected", SLICE))
+
+
 def _reprice(rows: DataFrame, prices: DataFrame) -> DataFrame:
     by_item = prices.withColumnRenamed("i_code", "priced_item")
     priced = asof_left_join(rows, by_item, ["priced_item"], "ddate", "price_date")

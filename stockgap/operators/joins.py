@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stockgap.session import shuffle_width
 
+# One megabyte of bits.
+_BITMAP_WORDS = 1 << 17
+
 
 def lookup(
     rows: DataFrame,
@@ -31,6 +34,19 @@ def lookup(
     return rows.join(keyed, conditions, how).drop(*aliases.values())
 
 
+def split_by_keys(rows: DataFrame, facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the facts, and the others, whose key is surely not.
+
+    The rows are not shuffled. They are tested against a bitmap of the facts' hashed keys, whose
+    size is bounded. More keys only let more rows pass that then find no fact.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+    bitmap = facts.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from stockgap import specs
 from stockgap.audits.prices import unusual_vat
-from stockgap.jobs.mart_refresh import rebuild
+from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.operators.slices import sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.tables import Sources
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
 
@@ -199,3 +199,29 @@ def test_rewritten_mart_days_are_published_without_a_shuffle(
     assert plans == [(False, False)]
     expected = build_mart(sources).withColumn("replenishment", F.lit(2))
     assert_same_rows(reader_view(warehouse.mart.read()), reader_view(expected))
+
+
+def test_restating_prices_does_not_shuffle_the_rows_of_other_items(
+    configure, sources_of, plan_of, warehouse, monkeypatch
+):
+    configure(NO_BROADCAST)
+    sources = sources_of(
+        buffer_targets=[target(30, code=n) for n in (1, 1, 2, 3)],
+        product_dictionary=[entry(n, f"I{n}") for n in (1, 2, 3)],
+        product_master=[product(n) for n in (1, 2, 3)],
+        price_history=[price(n, item=f"I{n}") for n in (1, 2, 3)],
+    )
+    rebuild(sources, warehouse.mart)
+    plans = []
+
+    def rewrite(rows, write=warehouse.mart.rewrite):
+        plans.append(plan_of(rows))
+        write(rows)
+
+    monkeypatch.setattr(warehouse.mart, "rewrite", rewrite)
+    history = sources_of(price_history=[price(9, item="I1"), price(2, item="I2")]).price_history
+    assert restate_prices(history, warehouse.mart, DAY) == [DAY]
+    stored = rows_of(warehouse.mart.read(), "similars_code", "price_buy_nonds")
+    assert stored == [(1, 9), (1, 9), (2, 2), (3, 0)]
+    above_other_items = plans[0].partition("FileScan")[0]
+    assert "LeftAnti" in above_other_items and "Exchange" not in above_other_items
