@@ -5,9 +5,10 @@ from __future__ import annotations
 import codecs
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 from stockgap.session import new_scratch_dir
@@ -50,13 +51,20 @@ class Location:
         paths = (status.getPath().toString().split("/") for status in matches)
         return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
 
+    def uri(self) -> str:
+        """The full address of this place, as Arrow's file systems take it."""
+        return quote(self._fs.makeQualified(self._path).toUri().toString(), safe="%/:@")
+
     def files(self) -> Iterator[dict]:
-        """The ``uri``, ``file_name`` and ``modified_ms`` of each file here, whatever its name."""
-        for status in self._fs.listStatus(self._path):
-            if status.isFile():
-                path, modified = status.getPath(), status.getModificationTime()
-                uri = quote(path.toUri().toString(), safe="%/:@")
-                yield {"uri": uri, "file_name": path.getName(), "modified_ms": modified}
+        """The ``file_name`` and ``modified_ms`` of each file here whose name is valid text.
+
+        Arrow lists the folder in one call, where Hadoop's listing takes several calls a file.
+        """
+        system, path = FileSystem.from_uri(self.uri())
+        for entry in system.get_file_info(FileSelector(path)):
+            if entry.is_file:
+                with suppress(UnicodeDecodeError):
+                    yield {"file_name": entry.base_name, "modified_ms": entry.mtime_ns // 10**6}
 
     def hides_non_ascii_names(self) -> bool:
         """Whether listings skip such names, as they do on a local disk under the POSIX locale."""

@@ -26,7 +26,8 @@ EXTENSION = ".xlsx"
 _STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _STAMP_PATTERN = r"_(\d{4})-(\d\d)-(\d\d)_(\d\d)-(\d\d)-([0-5]\d)\.xlsx\z"
 
-_LISTING = schema(uri=TEXT, file_name=TEXT, modified_ms=LONG)
+_LISTING = schema(file_name=TEXT, modified_ms=LONG)
+_BYTES_PER_BATCH = 4 << 20
 
 
 @dataclass(frozen=True, order=True)
@@ -81,25 +82,34 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     The id is drawn from name and content. So a name that is used again for other prices is a new
     file, and an old list that is touched or put back is not.
     """
-    return _with_content(_list_workbooks(Location(spark, folder)))
+    location = Location(spark, folder)
+    return _with_content(_list_workbooks(location), location)
 
 
 def _list_workbooks(folder: Location) -> DataFrame:
     """Spark's own file sources pass over empty files and names that begin with an underscore."""
     listed = small_frame(folder.spark, list(folder.files()), _LISTING).where(is_price_list())
     modified_at = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
-    return listed.select("uri", "file_name", modified_at.alias("modified_at"))
+    return listed.select("file_name", modified_at.alias("modified_at"))
 
 
-def _with_content(listed: DataFrame) -> DataFrame:
+def _with_content(listed: DataFrame, folder: Location) -> DataFrame:
+    uri = folder.uri()
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(uri)
         for batch in batches:
-            for row, uri in enumerate(batch["uri"].to_pylist()):
-                system, path = FileSystem.from_uri(uri)
-                with system.open_input_file(path) as file:
-                    yield batch.slice(row, 1).append_column("file_bytes", pa.array([file.read()]))
-
-    files = listed.select("uri", "file_name", "modified_at")
+            contents, size = [], 0
+            for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
+                with system.open_input_file(f"{path}/{name}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    files = batch.slice(end - len(contents), len(contents))
+                    yield files.append_column("file_bytes", pa.array(contents))
+                    contents, size = [], 0
+
+    files = listed.select("file_name", "modified_at")
     files = files.mapInArrow(read, schema(files.schema, file_bytes=BINARY))
     return files.withColumn("workbook_id", F.xxhash64("file_name", "file_bytes"))
 
@@ -188,7 +198,8 @@ class FolderLanding:
         if self._identified is None:
             self.files()
         chosen = F.col("workbook_id").isin(list(file_ids))
-        return _decoded_rows(_with_content(self._identified.where(chosen)).where(chosen))
+        workbooks = _with_content(self._identified.where(chosen), self.folder)
+        return _decoded_rows(workbooks.where(chosen))
 
     def waiting_rows(self) -> DataFrame:
         """Decode all the folder's price lists."""

@@ -12,6 +12,7 @@ from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.operators.slices import sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
+from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
@@ -225,3 +226,22 @@ def test_restating_prices_does_not_shuffle_the_rows_of_other_items(
     assert stored == [(1, 9), (1, 9), (2, 2), (3, 0)]
     above_other_items = plans[0].partition("FileScan")[0]
     assert "LeftAnti" in above_other_items and "Exchange" not in above_other_items
+
+
+def test_listing_a_folder_takes_no_jvm_call_for_each_file(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+
+    def count_call(command, *args, send=client.send_command, **options):
+        calls.append(command)
+        return send(command, *args, **options)
+
+    # Made-up contents: these files are only read, not decoded.
+    contents = {f"_{n} 100%.xlsx": b"x" * n for n in range(1000)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr("stockgap.sources.landing._BYTES_PER_BATCH", 5000)
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", count_call)
+        workbooks = read_workbook_folder(spark, str(tmp_path))
+    assert sum(call.startswith("c\n") for call in calls) < len(contents)
+    assert dict(rows_of(workbooks, "file_name", "file_bytes")) == contents
