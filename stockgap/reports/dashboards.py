@@ -6,19 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.numbers import total
+from stockgap.operators.slices import task_count
 from stockgap.plans.positions import gap, is_flagged
 
 
-def rate_cube(counted_mart: DataFrame) -> DataFrame:
-    """Rows, codes and shortage rate by day, management and planning kind, with all subtotals."""
+def rate_cube(counted_mart: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Rows, codes and shortage rate by day, management and planning kind, with all subtotals.
+
+    An estimate of the compact mart's ``n_rows`` saves counting them to size the tasks.
+    """
     dimensions = ["ddate", "management", "sign_db"]
     subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
     sums = [F.sum(name).alias(name) for name in ("mart_rows", "short_rows")]
-    # Keeping the code in every grouping set turns both distinct counts into plain counts.
+    groups = [
+        F.struct(*[F.lit(name in subset).alias(name) for name in dimensions]) for subset in subsets
+    ]
+    n_rows = counted_mart.count() if n_rows is None else n_rows
+    width = task_count(counted_mart.sparkSession, n_rows * len(groups))
+    # Keeping the code in every group turns both distinct counts into plain counts. Exploded groups
+    # stay in the task of their code, whereas grouping sets would be shuffled again.
     return (
-        counted_mart.groupBy(*dimensions, "similars_code")
+        counted_mart.repartition(width, "similars_code")
+        .groupBy(*dimensions, "similars_code")
         .agg(F.sum("copies").alias("mart_rows"), _over_short_rows(F.lit(1)).alias("short_rows"))
-        .groupingSets([[*s, "similars_code"] for s in subsets], *dimensions, "similars_code")
+        .withColumn("by", F.explode(F.array(*groups)))
+        .withColumns({name: F.when(F.col("by")[name], F.col(name)) for name in dimensions})
+        .groupBy(*dimensions, "similars_code")
         .agg(*sums)
         .groupBy(*dimensions)
         .agg(

@@ -9,6 +9,7 @@ from stockgap.folders import output_location
 from stockgap.functions.days import Moment
 from stockgap.functions.numbers import with_doubles
 from stockgap.plans.demand import priced_demand
+from stockgap.plans.demand import TARGET_COLUMNS
 from stockgap.plans.mart import counted_mart, unpriced_mart
 from stockgap.plans.positions import daily_balance, positions, priced_positions
 from stockgap.plans.stock import daily_flows, place_days
@@ -30,7 +31,9 @@ from stockgap.sources.tables import Sources
 
 def shortage_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's shortage rate by day, management and planning kind, with all subtotals."""
-    return dashboards.rate_cube(unpriced_mart(Sources.from_folder(spark, data_dir)))
+    sources = Sources.from_folder(spark, data_dir)
+    n_rows = sources.buffer_targets.count() * len(TARGET_COLUMNS)
+    return dashboards.rate_cube(unpriced_mart(sources), n_rows)
 
 
 def shortage_value_by_concern(

@@ -245,3 +245,18 @@ def test_listing_a_folder_takes_no_jvm_call_for_each_file(spark, tmp_path, monke
         workbooks = read_workbook_folder(spark, str(tmp_path))
     assert sum(call.startswith("c\n") for call in calls) < len(contents)
     assert dict(rows_of(workbooks, "file_name", "file_bytes")) == contents
+
+
+def test_the_cube_counts_codes_in_as_many_tasks_as_its_groups_need(
+    spark, messy_dir, plan_of, small_tasks
+):
+    cube = QUERIES["shortage_rate_cube"](spark, messy_dir)
+    _, by_code = hash_shuffles(plan_of(cube))[:2]
+    assert by_code[0] == ["similars_code"] and by_code[1] > 8
+    assert_same_rows(cube, run_sql(specs.statement("shortage_rate_cube"), messy_dir))
+
+
+def hash_shuffles(plan):
+    """The keys and the width of each shuffle by hash, from the last to the first."""
+    found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan)
+    return [(re.findall(r"(\w+)#", keys), int(width)) for keys, width in found]
