@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.labels import is_evening
 from stockgap.functions.numbers import clamp, middle, or_zero
-from stockgap.operators.joins import lookup
+from stockgap.operators.slices import task_count
 from stockgap.plans.stock import CODE_PLACE, PLACE_DAY
 from stockgap.rules import STANDARD, Rules
-from stockgap.session import checkpoint
 
 SUSPECT_SCORE = 6.0
 
@@ -41,17 +40,21 @@ def score_snapshots(
         .when(F.bool_or(reserve > amount), "over_reserved")
         .when(F.bool_or(amount.isNull() | reserve.isNull()), "missing_quantity")
     )
-    totals = checkpoint(
-        snapshots.groupBy(*PLACE_DAY, "snapshot_ts")
+    width = task_count(snapshots.sparkSession, snapshots.count())
+    # Lots are added up by day first, so that a place with very many of them fills no single task.
+    totals = (
+        snapshots.repartition(width, "similars_code", "ddate")
+        .groupBy(*PLACE_DAY, "snapshot_ts")
         .agg(F.sum(amount).cast("double").alias("amount"), fault.alias("fault"))
         .withColumn("evening", is_evening(F.col("snapshot_ts"), rules))
+        .repartition(width, *CODE_PLACE)
     )
     expected, score = F.col("expected"), F.col("score")
     nearest_plausible = F.when(amount.isNotNull(), clamp(amount, F.col("low"), F.col("high")))
     distance = or_zero(F.abs(amount - expected) / F.col("usual_step"))
     outlier = F.when(score >= SUSPECT_SCORE, F.when(amount > expected, "spike").otherwise("dip"))
     return (
-        lookup(totals, _plausible_ranges(totals, greatest_rise), _HALF_DAY)
+        _with_plausible_ranges(totals, greatest_rise)
         .withColumn("expected", nearest_plausible)
         .withColumn("score", distance + F.nvl2("fault", F.lit(SUSPECT_SCORE), F.lit(0)))
         .withColumn("finding", F.coalesce("fault", outlier))
@@ -59,26 +62,39 @@ def score_snapshots(
     )
 
 
-def _plausible_ranges(totals: DataFrame, greatest_rise: float) -> DataFrame:
-    """Per half-day of a place: the range from ``low`` to ``high``, and the place's usual step.
+def _with_plausible_ranges(totals: DataFrame, greatest_rise: float) -> DataFrame:
+    """Add the range of each snapshot's half-day, ``low`` to ``high``, and its place's usual step.
 
-    Learning from half-days keeps a place's series as short as the calendar, however many snapshots
-    it sends.
+    A place is learned from one ``level`` per half-day, however many snapshots it sends. The first
+    of them carries it. All windows run over the same sorted rows, so none needs a shuffle.
     """
     place = Window.partitionBy(*CODE_PLACE)
-    in_order = place.orderBy("ddate", "evening")
-    level, high_level = F.col("level"), F.col("high_level")
-    before, after = ([step(level, n).over(in_order) for n in (1, 2, 3)] for step in (F.lag, F.lead))
+    in_order = place.orderBy("ddate", "evening", "snapshot_ts")
+    in_half_day = Window.partitionBy(*_HALF_DAY).orderBy("snapshot_ts")
+    half_day = in_half_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    amount, level, high_level = F.col("amount"), F.col("level"), F.col("high_level")
+    before, after = (
+        [F.expr(f"{step}(level, {n}) IGNORE NULLS").over(in_order) for n in (1, 2, 3)]
+        for step in ("lag", "lead")
+    )
     # The median of each side speaks for it where the nearest neighbour is an error itself.
     witnesses = [before[0], after[0], middle(*before), middle(*after)]
     # At either end of a series, one side alone cannot tell a delivery from an error.
     at_end = before[0].isNull() | after[0].isNull()
     usual_step = F.greatest(F.col("large_step"), high_level * LEAST_STEP, F.lit(1))
     ceiling = (high_level + F.col("usual_step")) * greatest_rise
+    learned = {
+        "usual_step": F.col("usual_step"),
+        "low": F.least("low", high_level),
+        "high": F.least(F.greatest("high", F.when(F.col("at_end"), high_level)), ceiling),
+    }
+    shared = {
+        name: F.first(F.when(level.isNotNull(), value)).over(half_day)
+        for name, value in learned.items()
+    }
+    mean = F.avg(F.when(amount >= 0, amount)).over(half_day)
     return (
-        totals.where(F.col("amount") >= 0)
-        .groupBy(*_HALF_DAY)
-        .agg(F.avg("amount").alias("level"))
+        totals.withColumn("level", F.when(F.row_number().over(in_half_day) == 1, mean))
         .withColumns(
             {
                 "step": F.abs(level - before[0]),
@@ -90,10 +106,5 @@ def _plausible_ranges(totals: DataFrame, greatest_rise: float) -> DataFrame:
         .withColumn("high_level", F.percentile(level, 0.9).over(place))
         .withColumn("large_step", F.percentile("step", 0.75).over(place))
         .withColumn("usual_step", usual_step)
-        .select(
-            *_HALF_DAY,
-            "usual_step",
-            F.least("low", high_level).alias("low"),
-            F.least(F.greatest("high", F.when(F.col("at_end"), high_level)), ceiling).alias("high"),
-        )
+        .withColumns(shared)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockgap import specs
 from stockgap.audits.prices import unusual_vat
 from stockgap.jobs.mart_refresh import rebuild, restate_prices
+from stockgap.models.anomalies import score_snapshots
 from stockgap.operators.slices import sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
@@ -260,3 +261,18 @@ def hash_shuffles(plan):
     """The keys and the width of each shuffle by hash, from the last to the first."""
     found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan)
     return [(re.findall(r"(\w+)#", keys), int(width)) for keys, width in found]
+
+
+def test_snapshots_are_scored_with_two_shuffles_and_no_join(sources_of, plan_of, small_tasks):
+    lots = [lot(10, day=DAY + timedelta(d), code=n) for d in range(30) for n in range(20)]
+    fifth = DAY + timedelta(5)
+    lots += [lot(-1, "08:00:00", fifth), lot(None, "17:00:00", fifth), lot(90, "19:00:00", fifth)]
+    scores = score_snapshots(sources_of(stock_snapshots=lots).stock_snapshots)
+    plan = plan_of(scores)
+    assert [width for _, width in hash_shuffles(plan)] == [13, 13]
+    assert not re.search("Join|ExistingRDD", plan)
+    assert rows_of(scores.where("score > 0"), "finding", "expected", "usual_step") == [
+        ("missing_quantity", None, 1),
+        ("negative_amount", -1, None),
+        ("spike", 10, 1),
+    ]
