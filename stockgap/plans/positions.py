@@ -39,19 +39,22 @@ def fill() -> Column:
 
 
 def measure_positions(
-    targets: DataFrame, places: DataFrame, dictionary: DataFrame | None, *measures: Column
+    targets: DataFrame,
+    places: DataFrame,
+    dictionary: DataFrame | None,
+    *measures: Column,
+    width: int | None = None,
 ) -> DataFrame:
     """Per day, region and private-label code: the largest target, ``buffer``, and ``measures``.
 
     A measure may aggregate any column of ``places`` or of the regional targets. Days with stock but
     no target are included, with a null ``buffer``. Without a dictionary, all codes are.
+    Given a ``width``, so many tasks share the codes, and windows over a code's days stay in them.
     """
-    measured = (
-        regional_targets(targets)
-        .unionByName(places, allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(F.max("buffer").alias("buffer"), *measures)
-    )
+    stacked = regional_targets(targets).unionByName(places, allowMissingColumns=True)
+    if width:
+        stacked = stacked.repartition(width, "similars_code")
+    measured = stacked.groupBy(*POSITION).agg(F.max("buffer").alias("buffer"), *measures)
     if dictionary is None:
         return measured
     return measured.join(private_codes(dictionary), "similars_code", "left_semi")
@@ -63,10 +66,12 @@ def balance(
     dictionary: DataFrame | None,
     rules: Rules = STANDARD,
     *measures: Column,
+    width: int | None = None,
 ) -> DataFrame:
     """Target, closing stock, shortage flag and flows of every day that has a target or stock.
 
     ``reported`` tells whether any counted place sent a row. Further ``measures`` are added.
+    ``width`` is that of ``measure_positions``.
     """
     measured = measure_positions(
         targets,
@@ -76,6 +81,7 @@ def balance(
         (F.count("depts") > 0).alias("reported"),
         *flow_measures(),
         *measures,
+        width=width,
     )
     short = is_short(F.col("amount"), F.col("buffer"), rules)
     return measured.withColumn("no_product", short.cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.labels import is_evening, stock_region
 from stockgap.functions.numbers import or_zero
-from stockgap.operators.slices import in_slice
+from stockgap.operators.slices import in_slice, sliced
 from stockgap.plans.catalog import counted_items
 from stockgap.rules import STANDARD, Rules
 
@@ -70,10 +70,11 @@ def half_days(snapshots: DataFrame, rules: Rules = STANDARD, *measures: Column)
 def merge_half_days(parts: DataFrame) -> DataFrame:
     """Add up the results of ``half_days`` over separate batches of snapshots.
 
-    The parts are condensed already, so one shuffle by day and code serves the regional sums too.
+    The result is sliced, so the one shuffle serves the regional sums and their storing too.
     """
     sums = [F.sum(name).alias(name) for name in HALF_DAY_MEASURES]
-    return parts.repartition("ddate", "similars_code").groupBy(*PLACE_DAY).agg(*sums)
+    parts = sliced(parts)
+    return parts.groupBy(*in_slice(parts, *PLACE_DAY)).agg(*sums)
 
 
 def close_days(halves: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockgap.folders import Location
 from stockgap.functions.days import ONE_DAY, days_away, on_days
+from stockgap.operators.slices import sliced, task_count
 from stockgap.plans.positions import balance, is_flagged, is_planned
 from stockgap.plans.stock import POSITION, SERIES, close_days, half_days, merge_half_days
 from stockgap.rules import STANDARD, Rules
@@ -62,15 +63,18 @@ class ShortageAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of snapshot rows."""
-        touched = self._journal.record(half_days(rows, self._rules), batch_id)
+        touched = self._journal.record(half_days(sliced(rows), self._rules), batch_id)
         affected = _with_neighbours(touched, 1)
         needed = _with_neighbours(affected, -1)
         codes = self._buckets.number.isin(sorted({bucket for _, bucket in needed}))
+        targets = self._sources.buffer_targets.where(on_days(day for day, _ in needed) & codes)
+        halves = self._journal.read(needed)
         state = balance(
-            self._sources.buffer_targets.where(on_days(day for day, _ in needed) & codes),
-            close_days(merge_half_days(self._journal.read(needed)), self._rules),
+            targets,
+            close_days(merge_half_days(halves), self._rules),
             self._sources.product_dictionary.where(codes),
             self._rules,
+            width=task_count(self.folder.spark, targets.count() + halves.count()),
         )
         self.table.replace(fresh_shortages(state), affected)
 

@@ -15,6 +15,7 @@ from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
+from stockgap.streaming.alerts import ShortageAlerts
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
@@ -276,3 +277,20 @@ def test_snapshots_are_scored_with_two_shuffles_and_no_join(sources_of, plan_of,
         ("negative_amount", -1, None),
         ("spike", 10, 1),
     ]
+
+
+def test_alerts_are_found_in_as_many_tasks_as_the_positions_need(
+    configure, sources_of, output, plan_of, monkeypatch, small_tasks
+):
+    configure(NO_BROADCAST)
+    codes, amounts = range(150), {DAY: 20, DAY + timedelta(1): 5}
+    sources = sources_of(
+        stock_snapshots=[lot(amounts[day], day=day, code=n) for day in amounts for n in codes],
+        buffer_targets=[target(30, day=day, code=n) for day in amounts for n in codes],
+        product_dictionary=[entry(n) for n in codes],
+    )
+    job, written = ShortageAlerts(output, sources), []
+    monkeypatch.setattr(job.table, "replace", lambda rows, cells: written.append(rows))
+    job.apply(sources.stock_snapshots, 0)
+    assert hash_shuffles(plan_of(written[0]))[0] == (["similars_code"], 12)
+    assert rows_of(written[0], "similars_code", "amount") == [(n, 5) for n in codes]
