@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockgap.folders import Location
+from stockgap.operators.slices import is_sliced
 from stockgap.schemas import INT, schema
 from stockgap.session import shuffle_width
-from stockgap.sinks.partitioned import PartitionedTable
+from stockgap.sinks.partitioned import COMPRESSION, PartitionedTable
 
 # A day and a bucket of codes.
 Cell = tuple[date, int]
@@ -77,9 +78,11 @@ class CellTable(PartitionedTable):
 
     def start_over(self, rows: DataFrame) -> None:
         """Make the table consist of the cells of ``rows`` alone. Readers must wait for the end."""
-        dealt = self._with_bucket(rows).to(self.schema).hint("rebalance", *CELL)
+        dealt = self._with_bucket(rows).to(self.schema)
+        if not is_sliced(rows):
+            dealt = dealt.hint("rebalance", *CELL)
         dealt.write.option("partitionOverwriteMode", "static").parquet(
-            self.location.path, "overwrite", list(CELL)
+            self.location.path, "overwrite", list(CELL), COMPRESSION
         )
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:

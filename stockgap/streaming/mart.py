@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.folders import Location
-from stockgap.plans.mart import assemble_mart, expand_mart, mart_products
+from stockgap.operators.slices import SLICE, sliced
+from stockgap.plans.mart import assemble_mart, expand_mart, mart_products, mart_slices
 from stockgap.plans.prices import daily_prices
 from stockgap.plans.purchases import CODE_DAY
 from stockgap.plans.stock import (
@@ -53,8 +54,8 @@ class LiveMart(StreamJob):
         sources, rules, source = self._sources, self._rules, F.col("source")
         # Each table's rows are null in the others' columns, so one aggregation condenses all three.
         summaries = (
-            rows.where((source != "stock_snapshots") | is_counted(rules))
-            .groupBy(source, *PLACE_DAY, *_TARGET.names, "sign_defecture")
+            sliced(rows.where((source != "stock_snapshots") | is_counted(rules)))
+            .groupBy(source, *PLACE_DAY, *_TARGET.names, "sign_defecture", SLICE)
             .agg(*half_day_measures(rules), F.count("*").alias("copies"))
         )
         cells = self._journal.record(summaries, batch_id)
@@ -64,14 +65,20 @@ class LiveMart(StreamJob):
         history = sources.price_history.join(dictionary, "i_code", "left_semi")
         known = self._journal.read(cells)
         targets = known.where(source == "buffer_targets")
+        targets = targets.select(*CODE_DAY, *_TARGET.names, "copies")
         lines = known.where(source == "purchase_lists").groupBy(*CODE_DAY, "sign_defecture")
+        flags = lines.agg(F.sum("copies").alias("lines"))
+        stock = known.where(source == "stock_snapshots")
+        if slices := mart_slices(targets, stock, flags):
+            stock = slices.deal(stock)
         counted = assemble_mart(
-            targets=targets.select(*CODE_DAY, *_TARGET.names, "copies"),
-            places=close_days(merge_half_days(known.where(source == "stock_snapshots")), rules),
-            flags=lines.agg(F.sum("copies").alias("lines")),
+            targets=targets,
+            places=close_days(merge_half_days(stock), rules),
+            flags=flags,
             products=mart_products(dictionary, sources.product_master.where(touched)),
             prices=daily_prices(history, {day for day, _ in cells}),
             rules=rules,
+            slices=slices,
         )
         cell_number = F.unix_date("ddate").cast("long") * self._buckets.count + self._buckets.number
         self.table.replace(expand_mart(counted, len(cells), cell_number), cells)

@@ -16,6 +16,7 @@ from stockgap.registry import QUERIES
 from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
 from stockgap.streaming.alerts import ShortageAlerts
+from stockgap.streaming.mart import LiveMart
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
@@ -294,3 +295,19 @@ def test_alerts_are_found_in_as_many_tasks_as_the_positions_need(
     job.apply(sources.stock_snapshots, 0)
     assert hash_shuffles(plan_of(written[0]))[0] == (["similars_code"], 12)
     assert rows_of(written[0], "similars_code", "amount") == [(n, 5) for n in codes]
+
+
+def test_a_large_batch_is_journalled_and_joined_in_slices(sources_of, output, small_tasks):
+    codes = range(300)
+    sources = sources_of(
+        stock_snapshots=[lot(n, code=n) for n in codes],
+        buffer_targets=[target(30, code=n) for n in codes],
+        product_dictionary=[entry(n) for n in codes],
+        product_master=[product(n) for n in codes],
+    )
+    job = LiveMart(output, sources)
+    stock, targets, lines = (sources.table(n).withColumn("source", F.lit(n)) for n in job.inputs)
+    job.apply(stock.unionByName(targets, True).unionByName(lines, True), 0)
+    assert len(data_files(output / "journal/slot-0")) == 12
+    assert len(data_files(job.table.location)) == 18
+    assert rows_of(job.table.read(), "similars_code", "amount") == [(n, n) for n in codes]
