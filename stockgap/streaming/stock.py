@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockgap.folders import Location
 from stockgap.functions.days import arrived_in_time
 from stockgap.functions.numbers import total
+from stockgap.operators.slices import SLICE, sliced
 from stockgap.plans.stock import (
     CODE_PLACE,
     POSITION,
@@ -58,15 +59,11 @@ class ClosingStock(StreamJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of snapshot rows."""
         in_time = arrived_in_time(self._rules)
-        rows.persist()
-        try:
-            too_late = rows.where(~in_time).withColumn("batch", F.lit(batch_id))
-            self.late_rows.replace(too_late, [batch_id])
-            cells = self._journal.record(half_days(rows.where(in_time), self._rules), batch_id)
-        finally:
-            rows.unpersist()
+        too_late = rows.where(~in_time).withColumn("batch", F.lit(batch_id))
+        self.late_rows.replace(too_late, [batch_id])
+        cells = self._journal.record(half_days(sliced(rows.where(in_time)), self._rules), batch_id)
         places = close_days(merge_half_days(self._journal.read(cells)), self._rules)
-        totals = places.groupBy(*POSITION).agg(
+        totals = places.groupBy(*POSITION, SLICE).agg(
             total("closing").alias("amount"),
             F.sum(F.col("morning_rows") + F.col("evening_rows")).alias("row_count"),
         )

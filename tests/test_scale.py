@@ -17,6 +17,7 @@ from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
 from stockgap.streaming.alerts import ShortageAlerts
 from stockgap.streaming.mart import LiveMart
+from stockgap.streaming.stock import ClosingStock
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
 from tests.tables import DAY, entry, line, lot, price, product, target
@@ -311,3 +312,10 @@ def test_a_large_batch_is_journalled_and_joined_in_slices(sources_of, output, sm
     assert len(data_files(output / "journal/slot-0")) == 12
     assert len(data_files(job.table.location)) == 18
     assert rows_of(job.table.read(), "similars_code", "amount") == [(n, n) for n in codes]
+
+
+def test_closing_stock_of_a_large_day_is_summed_in_slices(sources_of, output, small_tasks):
+    job, codes = ClosingStock(output), range(600)
+    job.apply(sources_of(stock_snapshots=[lot(n, code=n) for n in codes]).stock_snapshots, 0)
+    assert len(data_files(output / "journal/slot-0")) == len(data_files(job.table.location)) == 12
+    assert rows_of(job.table.read(), "similars_code", "amount") == [(n, n) for n in codes]
