@@ -11,6 +11,7 @@ from stockgap.functions.days import needed_lookback
 from stockgap.functions.labels import is_evening
 from stockgap.functions.numbers import total
 from stockgap.operators.joins import lookup
+from stockgap.operators.slices import task_count
 from stockgap.rules import KNOWN_METHODS, STANDARD, Rules
 from stockgap.schemas import SOURCE_TABLES
 from stockgap.session import checkpoint
@@ -24,8 +25,10 @@ def quality(sources: Sources) -> DataFrame:
     def per_day(name: str) -> DataFrame:
         content = [column for column in SOURCE_TABLES[name].names if column != "loaded_at"]
         has_null = reduce(operator.or_, [F.col(column).isNull() for column in content])
+        rows = sources.table(name)
+        # Nearly all rows differ, so grouping them before the shuffle would only fill memory.
         return (
-            sources.table(name)
+            rows.repartition(task_count(rows.sparkSession, rows.count()), *content)
             .groupBy(*content)
             .count()
             .groupBy(F.col(DAY_COLUMNS[name]).cast("date").alias("ddate"))

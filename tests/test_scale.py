@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockgap import specs
+from stockgap.audits.deliveries import quality
 from stockgap.audits.prices import unusual_vat
 from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.models.anomalies import score_snapshots
@@ -319,3 +320,9 @@ def test_closing_stock_of_a_large_day_is_summed_in_slices(sources_of, output, sm
     job.apply(sources_of(stock_snapshots=[lot(n, code=n) for n in codes]).stock_snapshots, 0)
     assert len(data_files(output / "journal/slot-0")) == len(data_files(job.table.location)) == 12
     assert rows_of(job.table.read(), "similars_code", "amount") == [(n, n) for n in codes]
+
+
+def test_repeats_are_counted_in_as_many_tasks_as_a_table_needs(sources_of, plan_of, small_tasks):
+    report = quality(sources_of(stock_snapshots=[lot(n % 500) for n in range(600)]))
+    assert [width for keys, width in hash_shuffles(plan_of(report)) if "reserve" in keys] == [12]
+    assert rows_of(report, "row_count", "repeated_rows") == [(600, 100)]
