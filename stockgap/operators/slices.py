@@ -57,10 +57,10 @@ class Slices:
         return cls(min(width, per_day * len(day_rows)), per_day)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Slices:
-        """Slices for these rows, which are counted by ``ddate`` for that."""
+    def of(cls, rows: DataFrame, weight: int = 1) -> Slices:
+        """Slices for these rows, which are counted by ``ddate`` for that, each ``weight`` times."""
         days = rows.groupBy("ddate").count().collect()
-        return cls.for_days(rows.sparkSession, [count for _, count in days])
+        return cls.for_days(rows.sparkSession, [count * weight for _, count in days])
 
     def deal(self, rows: DataFrame, key: str = "similars_code") -> DataFrame:
         """Send each row to the task of its ``ddate`` and ``key``, noted in column ``SLICE``."""
@@ -69,9 +69,9 @@ class Slices:
         return rows.withColumn(SLICE, number.cast("int")).repartitionById(self.width, F.col(SLICE))
 
 
-def sliced(rows: DataFrame) -> DataFrame:
+def sliced(rows: DataFrame, weight: int = 1) -> DataFrame:
     """The rows in slices of their own, unless they have been dealt already."""
-    return rows if is_sliced(rows) else Slices.of(rows).deal(rows)
+    return rows if is_sliced(rows) else Slices.of(rows, weight).deal(rows)
 
 
 def is_sliced(rows: DataFrame) -> bool:

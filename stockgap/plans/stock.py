@@ -73,7 +73,8 @@ def merge_half_days(parts: DataFrame) -> DataFrame:
     The result is sliced, so the one shuffle serves the regional sums and their storing too.
     """
     sums = [F.sum(name).alias(name) for name in HALF_DAY_MEASURES]
-    parts = sliced(parts)
+    # Condensed rows hardly shrink, and each of the two sums holds them in two hash tables.
+    parts = sliced(parts, weight=4)
     return parts.groupBy(*in_slice(parts, *PLACE_DAY)).agg(*sums)
 
 

@@ -318,7 +318,8 @@ def test_a_large_batch_is_journalled_and_joined_in_slices(sources_of, output, sm
 def test_closing_stock_of_a_large_day_is_summed_in_slices(sources_of, output, small_tasks):
     job, codes = ClosingStock(output), range(600)
     job.apply(sources_of(stock_snapshots=[lot(n, code=n) for n in codes]).stock_snapshots, 0)
-    assert len(data_files(output / "journal/slot-0")) == len(data_files(job.table.location)) == 12
+    assert len(data_files(output / "journal/slot-0")) == 12
+    assert len(data_files(job.table.location)) == 48
     assert rows_of(job.table.read(), "similars_code", "amount") == [(n, n) for n in codes]
 
 
