@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockgap.functions.days import Moment, arrived_in_time, as_date, window_days
 from stockgap.operators.asof import asof_left_join
 from stockgap.operators.joins import split_by_keys
-from stockgap.operators.slices import SLICE, Slices
+from stockgap.operators.slices import SLICE, Slices, is_sliced
 from stockgap.plans.mart import build_mart, counted_mart, expand_mart
 from stockgap.plans.prices import PRICE_COLUMNS, daily_prices, zero_missing_prices
 from stockgap.rules import STANDARD, Rules
@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 
 def rebuild(sources: Sources, mart: PartitionedTable, rules: Rules = STANDARD) -> None:
     """Replace the whole stored mart with what the sources hold now."""
-    n_days = len(sources.buffer_targets.select("ddate").distinct().collect())
-    mart.replace(expand_mart(counted_mart(sources, rules=rules), n_days))
+    counted = counted_mart(sources, rules=rules)
+    # Only a mart without slices still has to be dealt out by its days.
+    days = [] if is_sliced(counted) else sources.buffer_targets.select("ddate").distinct().collect()
+    mart.replace(expand_mart(counted, len(days)))
 
 
 def rebuild_as_published(sources: Sources, mart: PartitionedTable, rules: Rules = STANDARD) -> None:
@@ -75,27 +77,48 @@ def restate_prices(price_history: DataFrame, mart: PartitionedTable, since: Mome
     """
     mart.recover()
     stored = mart.read().where(F.col("ddate") >= as_date(since))
-    prices = F.struct(*PRICE_COLUMNS)
-    in_use = stored.select("ddate", "priced_item", prices.alias("stored")).distinct()
-    outdated = _reprice(in_use, daily_prices(price_history)).where(F.col("stored") != prices)
-    corrections = checkpoint(outdated.select("ddate", "priced_item", prices.alias("corrected")))
+    corrections, day_sizes = _check_prices(stored, price_history)
     days = sorted(row.ddate for row in corrections.select("ddate").distinct().collect())
     if days:
-        # With a scan for each day, no task has to sort many days for writing.
-        rows = reduce(DataFrame.union, [mart.read([day]) for day in days])
-        mart.rewrite(_corrected(rows, corrections))
+        is_outdated = F.col("ddate").isin(days)
+        affected, _ = split_by_keys(stored.where(is_outdated), corrections, "priced_item")
+        # Other items are not moved. With a scan for each day, no task sorts many days for writing.
+        day_by_day = reduce(DataFrame.union, [mart.read([day]) for day in days])
+        _, others = split_by_keys(day_by_day, corrections, "priced_item")
+        # Slices with room for the whole days hold the affected rows, however many those are.
+        slices = Slices.of(day_sizes.where(is_outdated), F.col("day_rows"))
+        mart.rewrite(others.unionByName(_corrected(affected, corrections, slices)))
     log.info("Restated prices on %d mart days.", len(days))
     return days
 
 
-def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows with the ``corrected`` prices of their item and day. Other items are not moved."""
-    affected, others = split_by_keys(rows, corrections, "priced_item")
-    slices = Slices.of(affected)
+def _check_prices(stored: DataFrame, price_history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``corrected`` prices of each outdated item and day, and the ``day_rows`` of every day.
+
+    One scan of the stored rows gives both. A day's total has no prices, so it passes as outdated.
+    """
+    keys = ["ddate", "priced_item", *PRICE_COLUMNS]
+    stored_names = {name: f"stored_{name}" for name in PRICE_COLUMNS}
+    in_use = (
+        stored.groupingSets([keys, ["ddate"]], *keys)
+        .agg(F.when(F.grouping("priced_item") == 1, F.count("*")).alias("day_rows"))
+        .withColumnsRenamed(stored_names)
+    )
+    prices = F.struct(*PRICE_COLUMNS)
+    stored_prices = F.struct(*[F.col(stored_names[name]).alias(name) for name in PRICE_COLUMNS])
+    outdated = _reprice(in_use, daily_prices(price_history)).where(stored_prices != prices)
+    corrected = prices.alias("corrected")
+    kept = checkpoint(outdated.select("ddate", "priced_item", "day_rows", corrected))
+    is_total = F.col("day_rows").isNotNull()
+    return kept.where(~is_total).drop("day_rows"), kept.where(is_total).select("ddate", "day_rows")
+
+
+def _corrected(affected: DataFrame, corrections: DataFrame, slices: Slices) -> DataFrame:
+    """The rows with the ``corrected`` prices of their item and day, where there are any."""
     affected, corrections = (slices.deal(side, "priced_item") for side in (affected, corrections))
     joined = affected.join(corrections, ["priced_item", "ddate", SLICE], "left")
     prices = {name: F.coalesce(f"corrected.{name}", name) for name in PRICE_COLUMNS}
-    return others.unionByName(joined.withColumns(prices).drop("corrected", SLICE))
+    return joined.withColumns(prices).drop("corrected", SLICE)
 
 
 def _reprice(rows: DataFrame, prices: DataFrame) -> DataFrame:

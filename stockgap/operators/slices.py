@@ -10,7 +10,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.functions.numbers import or_zero
@@ -57,10 +57,10 @@ class Slices:
         return cls(min(width, per_day * len(day_rows)), per_day)
 
     @classmethod
-    def of(cls, rows: DataFrame, weight: int = 1) -> Slices:
+    def of(cls, rows: DataFrame, weight: Column | int = 1) -> Slices:
         """Slices for these rows, which are counted by ``ddate`` for that, each ``weight`` times."""
-        days = rows.groupBy("ddate").count().collect()
-        return cls.for_days(rows.sparkSession, [count * weight for _, count in days])
+        days = rows.groupBy("ddate").agg(F.sum(F.lit(weight))).collect()
+        return cls.for_days(rows.sparkSession, [count for _, count in days])
 
     def deal(self, rows: DataFrame, key: str = "similars_code") -> DataFrame:
         """Send each row to the task of its ``ddate`` and ``key``, noted in column ``SLICE``."""

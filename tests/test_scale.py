@@ -11,7 +11,7 @@ from stockgap.audits.deliveries import quality
 from stockgap.audits.prices import unusual_vat
 from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.models.anomalies import score_snapshots
-from stockgap.operators.slices import sliced
+from stockgap.operators.slices import Slices, sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
 from stockgap.registry import QUERIES
 from stockgap.sources.landing import read_workbook_folder
@@ -48,6 +48,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def metered(spark):
+    """A function that wraps frames, and the number of rows that Spark has read from them."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_row():
+        rows_read.add(1)
+        return True
+
+    counted = F.udf(count_row, "boolean").asNondeterministic()
+    return lambda frame: frame.where(counted()), rows_read
+
+
 def many(frame, count):
     """A frame's one row, ``count`` times over eight partitions, numbered in column ``n``."""
     return frame.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count)))).repartition(8)
@@ -233,6 +246,60 @@ def test_restating_prices_does_not_shuffle_the_rows_of_other_items(
     assert "LeftAnti" in above_other_items and "Exchange" not in above_other_items
 
 
+def test_a_rebuild_reads_the_targets_only_to_size_and_to_build(sources_of, warehouse, metered):
+    meter, rows_read = metered
+    sources = sources_of(
+        buffer_targets=[target(30)], product_dictionary=[entry()], product_master=[product()]
+    )
+    rebuild(sources.replacing(buffer_targets=meter(sources.buffer_targets)), warehouse.mart)
+    assert rows_read.value == 2
+    assert rows_of(warehouse.mart.read(), "ddate", "buffer") == [(DAY, 30)]
+
+
+def test_restating_prices_sizes_its_tasks_without_a_scan_of_its_own(
+    sources_of, warehouse, metered, monkeypatch, small_tasks
+):
+    meter, rows_read = metered
+    next_day = DAY + timedelta(1)
+    sources = sources_of(
+        buffer_targets=[target(30)] * 100 + [target(30, day=next_day)] * 200,
+        product_dictionary=[entry()],
+        product_master=[product()],
+    )
+    rebuild(sources, warehouse.mart)
+    used = set()
+
+    def deal(slices, *args, deal=Slices.deal):
+        used.add(slices)
+        return deal(slices, *args)
+
+    history, read = sources_of(price_history=[price(9, day=next_day)]), warehouse.mart.read
+    monkeypatch.setattr(Slices, "deal", deal)
+    monkeypatch.setattr(warehouse.mart, "read", lambda *days: meter(read(*days)))
+    assert restate_prices(history.price_history, warehouse.mart, DAY) == [next_day]
+    assert used == {Slices(width=4, per_day=4)}
+    assert rows_read.value <= 300 + 300 + 200
+    assert rows_of(read(), "price_buy_nonds") == [(0,)] * 100 + [(9,)] * 200
+
+
+def test_restating_keeps_repeats_and_rows_without_item_or_day(spark, sources_of, warehouse):
+    days = [DAY + timedelta(n) for n in range(4)]
+    history = sources_of(price_history=[price(5), price(5), price(7, item=None)]).price_history
+    assert restate_prices(history, warehouse.mart, DAY) == []
+
+    columns = ["ddate", "priced_item", "price_buy_snds", "price_buy_nonds"]
+    stay = [(days[1], None, None, None), (days[2], None, 0, 0), (days[3], "A", 0, 5)]
+    stay += [(None, "A", 0, 1)]
+
+    def mart_rows(*rows):
+        given = spark.createDataFrame(rows, columns)
+        return given.unionByName(warehouse.mart.read([]), True).to(warehouse.mart.schema)
+
+    warehouse.mart.replace(mart_rows(*stay, *[(DAY, "A", None, None)] * 2))
+    assert restate_prices(history, warehouse.mart, DAY) == days[:2]
+    assert_same_rows(warehouse.mart.read(), mart_rows(*stay, *[(DAY, "A", 0, 5)] * 2))
+
+
 def test_listing_a_folder_takes_no_jvm_call_for_each_file(spark, tmp_path, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, []
 
