daily_run_reports: work on the runs' days only, picked once

Symptom: Every run scanned all stock, target and list rows again for its mart and its digest, and priced the whole history twice, all for three days.
Evidence: With 11.2 million stock rows the five runs scanned the stock twelve times, read 148,989,945 rows in 258 stages and shuffled 626 MB, about 120 MB of it for each digest.
Fix: The days of all runs are filtered once into the scratch folder, the sources' own prices for those days are worked out once, and a digest takes from the stored history only the prices that hold on its days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2468 -> 1269 s, shuffle 7.32 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 1.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 283 -> 283 MB; at 6 GB of input CPU 6929 -> 4267 s, shuffle 44.54 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 36.19 -> 11.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 474 -> 470 MB; with hot keys, at 1 GB of input CPU 2430 -> 1683 s, shuffle 7.72 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 1.97 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 240 -> 175 MB.

@@ -1,16 +1,18 @@
 """The jobs that a scheduler calls: the daily run, and the reload of a past day's prices."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from stockgap.functions.days import Moment
+from stockgap.functions.days import Moment, on_days
 from stockgap.jobs.mart_refresh import refresh, restate_prices
 from stockgap.jobs.price_load import assign_file, load_prices
 from stockgap.rules import STANDARD, Rules
+from stockgap.session import scratch_table
 from stockgap.sinks.load_log import FAILED, LOADED, PriceLoad
 from stockgap.sinks.warehouse import Warehouse
 from stockgap.sources.landing import Landing
-from stockgap.sources.tables import Sources
+from stockgap.sources.tables import DAY_COLUMNS, Sources
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,16 @@ def run_day(
     return RunReport(load, refresh(current, warehouse.mart, run_time, rules=rules))
 
 
+def pick_days(sources: Sources, days: Collection[date]) -> Sources:
+    """The sources with only the stock, targets and lists of ``days``, for runs that share them.
+
+    Spark cannot skip rows by a zone-less timestamp, so each use of a few days would scan all days.
+    Here they are filtered once, into the scratch folder. Files that arrive later are not seen.
+    """
+    chosen = sources.where_daily(on_days(days))
+    return sources.replacing(**{name: scratch_table(chosen.table(name)) for name in DAY_COLUMNS})
+
+
 def reload_past_prices(
     sources: Sources,
     landing: Landing,

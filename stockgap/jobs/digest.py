@@ -1,5 +1,6 @@
 """The shortage digest that is published after a daily run, at the prices the runs have loaded."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.days import on_days
@@ -13,20 +14,26 @@ from stockgap.sources.tables import Sources
 
 
 def publish_digest(
-    sources: Sources, warehouse: Warehouse, run: RunReport, rules: Rules = STANDARD
+    sources: Sources,
+    warehouse: Warehouse,
+    run: RunReport,
+    rules: Rules = STANDARD,
+    first_prices: DataFrame | None = None,
 ) -> None:
     """Store the positions, shortages and worth of missing stock of each day and region of a run.
 
     ``repriced_count`` counts the positions whose price the loads have changed from that in the
     history of ``sources``. A failed run publishes nothing. Publishing again replaces a run's rows.
+    Several runs can share the ``net_price_timelines`` of that history, as ``first_prices``.
     """
     if run.failed:
         return
-    at_first = priced_positions(sources.where_daily(on_days(run.mart_days)), rules)
+    at_first = priced_positions(sources.where_daily(on_days(run.mart_days)), rules, first_prices)
     positions = with_net_price(
         at_first.withColumnRenamed("net_price", "first_price"),
         sources.product_dictionary,
         warehouse.prices.read(),
+        run.mart_days,
     )
     price, run_date = F.col("net_price"), run.load.run_time.date()
     worth = F.when(is_flagged() & (price > 0), gap() * price)

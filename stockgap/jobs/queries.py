@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.folders import output_location
-from stockgap.functions.days import Moment, days_between
+from stockgap.functions.days import Moment, days_between, window_days
 from stockgap.functions.numbers import with_doubles
 from stockgap.jobs import mart_refresh, price_archive, price_tables
-from stockgap.jobs.daily import run_day
+from stockgap.jobs.daily import pick_days, run_day
 from stockgap.jobs.digest import publish_digest
 from stockgap.jobs.price_load import load_prices
 from stockgap.plans.mart import reader_view
+from stockgap.plans.prices import net_price_timelines
 from stockgap.rules import STANDARD
+from stockgap.session import checkpoint
 from stockgap.sinks.warehouse import Warehouse
 from stockgap.sources.landing import TableLanding
 from stockgap.sources.tables import Sources
@@ -58,9 +60,16 @@ def daily_run_reports(
 ) -> DataFrame:
     """The shortage digests published after consecutive daily runs, at the prices they loaded."""
     sources, warehouse = _open(spark, data_dir, output_dir)
-    for run_time in _scheduled_runs(first_day, last_day):
-        run = run_day(sources, TableLanding(sources), warehouse, run_time)
-        publish_digest(sources, warehouse, run)
+    run_times = _scheduled_runs(first_day, last_day)
+    days = window_days(run_times, STANDARD.lookback_days)
+    # No run changes the source rows or the sources' own prices, so all runs share them.
+    recent = pick_days(sources, days)
+    first_prices = checkpoint(
+        net_price_timelines(sources.product_dictionary, sources.price_history, days)
+    )
+    for run_time in run_times:
+        run = run_day(recent, TableLanding(sources), warehouse, run_time)
+        publish_digest(recent, warehouse, run, first_prices=first_prices)
     return warehouse.digests.read()
 
 

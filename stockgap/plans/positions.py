@@ -12,7 +12,7 @@ from stockgap.functions.labels import is_short
 from stockgap.functions.numbers import ratio, total
 from stockgap.plans.catalog import private_codes
 from stockgap.plans.demand import regional_targets
-from stockgap.plans.prices import with_net_price
+from stockgap.plans.prices import join_net_price, with_net_price
 from stockgap.plans.stock import POSITION, flow_measures, place_days
 from stockgap.rules import STANDARD, Rules
 from stockgap.sources.tables import Sources
@@ -98,10 +98,17 @@ def positions(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
     return _planned(daily_balance(sources, rules))
 
 
-def priced_positions(sources: Sources, rules: Rules = STANDARD) -> DataFrame:
-    """The ``positions`` with their ``net_price``. The price join also picks the private label."""
+def priced_positions(
+    sources: Sources, rules: Rules = STANDARD, timelines: DataFrame | None = None
+) -> DataFrame:
+    """The ``positions`` with their ``net_price``. The price join also picks the private label.
+
+    A caller that has the sources' ``net_price_timelines`` already can give them as ``timelines``.
+    """
     places = place_days(sources.stock_snapshots, rules)
     all_codes = _planned(balance(sources.buffer_targets, places, None, rules))
+    if timelines is not None:
+        return join_net_price(all_codes, timelines)
     return with_net_price(all_codes, sources.product_dictionary, sources.price_history)
 
 

@@ -68,21 +68,39 @@ def join_priced_items(rows: DataFrame, items: DataFrame, prices: DataFrame) -> D
     return read_timelines(lookup(rows, priced, ["similars_code"], "inner"), "ddate")
 
 
-def with_net_price(rows: DataFrame, dictionary: DataFrame, price_history: DataFrame) -> DataFrame:
+def with_net_price(
+    rows: DataFrame,
+    dictionary: DataFrame,
+    price_history: DataFrame,
+    days: Collection[date] | None = None,
+) -> DataFrame:
     """Add ``net_price``, the highest net price in force among a code's items.
 
     That price is worked out for each day on which it can change, so the rows go through one join
-    and are never multiplied. Rows of codes that are not private label are left out.
+    and are never multiplied. Rows of codes that are not private label are left out. Given the
+    ``days`` that the rows lie on, prices that held only before or after them are passed over.
     """
+    return join_net_price(rows, net_price_timelines(dictionary, price_history, days))
+
+
+def net_price_timelines(
+    dictionary: DataFrame, price_history: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
+    """Each private-label code's timeline of ``net_price``, right on ``days`` (default: all)."""
     code = ["similars_code"]
-    items = _with_timelines(private_items(dictionary), daily_prices(price_history))
+    items = _with_timelines(private_items(dictionary), daily_prices(price_history, days))
     changes = items.select(*code, F.explode_outer("_since").alias("change_date")).distinct()
     highest = (
         read_timelines(lookup(items, changes, code, "inner"), "change_date")
         .groupBy(*code, "change_date")
         .agg(F.max("price_buy_nonds").alias("net_price"))
     )
-    joined = lookup(rows, to_timelines(highest, code, "change_date"), code, "inner")
+    return to_timelines(highest, code, "change_date")
+
+
+def join_net_price(rows: DataFrame, timelines: DataFrame) -> DataFrame:
+    """The rows of the codes in ``net_price_timelines``, with the ``net_price`` of their day."""
+    joined = lookup(rows, timelines, ["similars_code"], "inner")
     return read_timelines(joined, "ddate").drop("change_date")
 
 

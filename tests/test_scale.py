@@ -13,6 +13,7 @@ from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.models.anomalies import score_snapshots
 from stockgap.operators.slices import Slices, sliced
 from stockgap.plans.mart import build_mart, counted_mart, reader_view
+from stockgap.plans.prices import with_net_price
 from stockgap.registry import QUERIES
 from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
@@ -21,7 +22,7 @@ from stockgap.streaming.mart import LiveMart
 from stockgap.streaming.stock import ClosingStock
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.files import Stop, data_files
-from tests.tables import DAY, entry, line, lot, price, product, target
+from tests.tables import DAY, entry, january, line, lot, price, product, sheet, target, write_tables
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -300,6 +301,38 @@ def test_restating_keeps_repeats_and_rows_without_item_or_day(spark, sources_of,
     assert_same_rows(warehouse.mart.read(), mart_rows(*stay, *[(DAY, "A", 0, 5)] * 2))
 
 
+def test_consecutive_digests_read_the_source_stock_and_prices_once(
+    spark, tmp_path, metered, monkeypatch
+):
+    meter, rows_read = metered
+    lots = [lot(2), lot(2), lot(None), lot(9, code=None)]
+    history = [price(1, day=january(1)), price(1, day=january(1)), price(8, item=None)]
+    data_dir = write_tables(
+        tmp_path,
+        stock_snapshots=lots,
+        buffer_targets=[target(30), target(30), target(30, code=2), target(30, code=None)],
+        product_dictionary=[entry(), entry(), entry(2, "B"), entry(None), entry(2, None)],
+        price_history=history,
+        price_files=[(1, "p.xlsx", january(9))],
+        price_feed=sheet(1, ("A", 0, 2)),
+    )
+    sources = Sources.from_folder(spark, data_dir)
+    watched = {name: meter(sources.table(name)) for name in ("stock_snapshots", "price_history")}
+    monkeypatch.setattr(Sources, "from_folder", lambda *_: sources.replacing(**watched))
+    digests = QUERIES["daily_run_reports"](spark, data_dir, DAY, january(11))
+    assert rows_of(digests) == [(january(11), DAY, "ЦС", 2, 2, 52, 1, 1)]
+    # The history is read a second time to start the warehouse's own.
+    assert rows_read.value == len(lots) + 2 * len(history)
+
+
+def test_the_prices_of_a_few_days_are_those_of_the_whole_history(spark, messy_dir, sources_of):
+    sources, days = Sources.from_folder(spark, messy_dir), [january(29), january(31)]
+    odd = [price(None, day=january(30)), price(9, item=None), (None, None, "B", 0, 99)]
+    history = sources.price_history.union(sources_of(price_history=odd).price_history)
+    inputs = (sources.buffer_targets.where(F.col("ddate").isin(days)), sources.product_dictionary)
+    assert_same_rows(with_net_price(*inputs, history, days), with_net_price(*inputs, history))
+
+
 def test_listing_a_folder_takes_no_jvm_call_for_each_file(spark, tmp_path, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, []
 
