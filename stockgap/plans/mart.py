@@ -12,6 +12,7 @@ its own, which Spark can split.
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from stockgap.operators.slices import SLICE, SMALL_TASK_ROWS, Slices, is_sliced
 from stockgap.plans.catalog import counted_items
 from stockgap.plans.demand import TARGET_COLUMNS, regional_targets
 from stockgap.plans.prices import daily_prices, join_priced_items, zero_missing_prices
-from stockgap.plans.purchases import CODE_DAY, flag_counts, join_lists
+from stockgap.plans.purchases import flag_counts, join_lists
 from stockgap.plans.stock import SERIES, channel_amount, channel_parts, close_days, half_days
 from stockgap.rules import DYNAMIC_LABEL, PHARMACY_SUFFIX, STANDARD, Rules
 from stockgap.schemas import MART, STORED_MART
@@ -65,7 +66,7 @@ def _mart_at_prices(
     targets = sources.buffer_targets.withColumn("copies", F.lit(1))
     flags = flag_counts(sources.purchase_lists)
     stock = sources.stock_snapshots if halves is None else halves
-    if slices := mart_slices(targets, stock, flags):
+    if slices := mart_slices(targets, stock.select("ddate"), flags):
         stock = slices.deal(stock)
     return assemble_mart(
         targets=targets,
@@ -78,21 +79,26 @@ def _mart_at_prices(
     )
 
 
-def mart_slices(targets: DataFrame, stock: DataFrame, flags: DataFrame) -> Slices | None:
-    """Slices for the mart of these inputs; none if a single code's day would overfill one."""
+def mart_slices(*inputs: DataFrame) -> Slices | None:
+    """Slices for the mart of these inputs; none if a single code's day would overfill one.
+
+    Rows with ``copies`` are targets, rows with ``lines`` are flags, and all others are stock. So a
+    table that holds all three kinds is scanned once.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
+    is_stock = F.col("copies").isNull() & F.col("lines").isNull()
+    # Stock is only counted by day, so any one group of that day can take it.
+    code = F.when(is_stock, 0).otherwise(F.col("similars_code"))
     mart_rows = total("copies") * F.greatest(F.sum("lines"), F.lit(1)) * len(TARGET_COLUMNS)
     days = (
-        targets.unionByName(flags, allowMissingColumns=True)
-        .groupBy(*CODE_DAY)
-        .agg(mart_rows.alias("rows"))
-        .select("ddate", "rows")
-        .union(stock.select("ddate", F.lit(1)))
+        stacked.groupBy("ddate", code)
+        .agg(mart_rows.alias("rows"), F.count_if(is_stock).alias("stock_rows"))
         .groupBy("ddate")
-        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("heaviest"))
+        .agg((F.sum("rows") + F.sum("stock_rows")).alias("rows"), F.max("rows").alias("heaviest"))
         .collect()
     )
     day_rows = [day.rows for day in days]
-    slices = Slices.for_days(targets.sparkSession, day_rows)
+    slices = Slices.for_days(stacked.sparkSession, day_rows)
     room = max(sum(day_rows) / slices.width, SMALL_TASK_ROWS)
     return slices if all(day.heaviest <= room for day in days) else None
 

@@ -23,6 +23,9 @@ CELL = ("ddate", "bucket")
 # Unless a number is given, a session sized for more data gets more buckets.
 _TASKS_PER_BUCKET = 64
 
+# Readers skip whole pages, so a sorted file gets pages no longer than one of Spark's read batches.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "4096"}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -76,12 +79,19 @@ class CellTable(PartitionedTable):
         """Overwrite the cells of ``rows`` that were derived from this table itself."""
         super().rewrite(self._with_bucket(rows), step)
 
-    def start_over(self, rows: DataFrame) -> None:
-        """Make the table consist of the cells of ``rows`` alone. Readers must wait for the end."""
+    def start_over(self, rows: DataFrame, sort_by: str | None = None) -> None:
+        """Make the table consist of the cells of ``rows`` alone. Readers must wait for the end.
+
+        Writing sorts the rows by cell in any case. With ``sort_by`` as a further key, a filter on
+        that column skips the pages of its other values.
+        """
         dealt = self._with_bucket(rows).to(self.schema)
         if not is_sliced(rows):
             dealt = dealt.hint("rebalance", *CELL)
-        dealt.write.option("partitionOverwriteMode", "static").parquet(
+        writer = dealt.write
+        if sort_by:
+            writer = dealt.sortWithinPartitions(*CELL, sort_by).write.options(**_SHORT_PAGES)
+        writer.option("partitionOverwriteMode", "static").parquet(
             self.location.path, "overwrite", list(CELL), COMPRESSION
         )
 

@@ -15,9 +15,18 @@ class Journal:
 
     Whenever the ring is full it is folded into one base table. So a cell has a bounded number of
     files, however long the stream runs. Batches must be recorded in the order of their ids.
+    A filter on the column ``sort_by`` reads little more than its own share of each slot.
     """
 
-    def __init__(self, location: Location, schema: StructType, buckets: Buckets, slots: int = 16):
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType,
+        buckets: Buckets,
+        slots: int = 16,
+        sort_by: str | None = None,
+    ):
+        self._sort_by = sort_by
         self._base = CellTable(location / "base", schema, buckets)
         self._ring = [CellTable(location / f"slot-{n}", schema, buckets) for n in range(slots)]
 
@@ -28,7 +37,7 @@ class Journal:
             cells = {cell for slot in self._live_slots() for cell in slot.cells()}
             self._base.rewrite(self.read(cells), step=str(batch_id))
         slot = self._ring[batch_id % len(self._ring)]
-        slot.start_over(rows)
+        slot.start_over(rows, self._sort_by)
         (slot.location / "_BATCH").write_note(str(batch_id))
         return slot.cells()
 

@@ -45,7 +45,7 @@ class LiveMart(StreamJob):
         self._buckets = Buckets.kept_in(folder, buckets)
         table = CellTable(folder / "shortage_mart", STORED_MART, self._buckets, rebalance=False)
         super().__init__(folder, table)
-        self._journal = Journal(folder / "journal", _SUMMARIES, self._buckets)
+        self._journal = Journal(folder / "journal", _SUMMARIES, self._buckets, sort_by="source")
         self._sources = sources
         self._rules = rules
 
@@ -69,7 +69,12 @@ class LiveMart(StreamJob):
         lines = known.where(source == "purchase_lists").groupBy(*CODE_DAY, "sign_defecture")
         flags = lines.agg(F.sum("copies").alias("lines"))
         stock = known.where(source == "stock_snapshots")
-        if slices := mart_slices(targets, stock, flags):
+        sizes = known.select(
+            *CODE_DAY,
+            F.when(source == "buffer_targets", F.col("copies")).alias("copies"),
+            F.when(source == "purchase_lists", F.col("copies")).alias("lines"),
+        )
+        if slices := mart_slices(sizes):
             stock = slices.deal(stock)
         counted = assemble_mart(
             targets=targets,

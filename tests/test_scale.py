@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +13,10 @@ from stockgap.audits.prices import unusual_vat
 from stockgap.jobs.mart_refresh import rebuild, restate_prices
 from stockgap.models.anomalies import score_snapshots
 from stockgap.operators.slices import Slices, sliced
-from stockgap.plans.mart import build_mart, counted_mart, reader_view
+from stockgap.plans.mart import build_mart, counted_mart, mart_slices, reader_view
 from stockgap.plans.prices import with_net_price
 from stockgap.registry import QUERIES
+from stockgap.sinks.journal import Journal
 from stockgap.sources.landing import read_workbook_folder
 from stockgap.sources.tables import Sources
 from stockgap.streaming.alerts import ShortageAlerts
@@ -427,3 +429,40 @@ def test_repeats_are_counted_in_as_many_tasks_as_a_table_needs(sources_of, plan_
     report = quality(sources_of(stock_snapshots=[lot(n % 500) for n in range(600)]))
     assert [width for keys, width in hash_shuffles(plan_of(report)) if "reserve" in keys] == [12]
     assert rows_of(report, "row_count", "repeated_rows") == [(600, 100)]
+
+
+def test_the_live_mart_sizes_its_journal_in_one_scan_and_keeps_each_source_together(
+    spark, messy_dir, output, metered, monkeypatch
+):
+    meter, rows_read = metered
+    sources, read, after_sizing = Sources.from_folder(spark, messy_dir), Journal.read, []
+
+    def size_and_note(*inputs):
+        slices = mart_slices(*inputs)
+        after_sizing.append(rows_read.value)
+        return slices
+
+    monkeypatch.setattr(Journal, "read", lambda *args: meter(read(*args)))
+    monkeypatch.setattr("stockgap.streaming.mart.mart_slices", size_and_note)
+    job = LiveMart(output, sources)
+    stock, targets, lines = (sources.table(n).withColumn("source", F.lit(n)) for n in job.inputs)
+    job.apply(stock.unionByName(targets, True).unionByName(lines, True), 0)
+    files = [pq.read_table(f)["source"].to_pylist() for f in data_files(output / "journal/slot-0")]
+    assert after_sizing == [sum(map(len, files))]
+    assert all(names == sorted(names) for names in files)
+    expected = run_sql(specs.statement("mart_update_stream"), messy_dir)
+    assert_same_rows(reader_view(job.table.read()), expected)
+
+
+def test_stock_adds_to_the_slices_but_never_makes_a_code_too_heavy(sources_of, small_tasks):
+    sources = sources_of(
+        stock_snapshots=[lot(1, code=0), lot(1, code=None)],
+        buffer_targets=[target(30, code=0), target(30, code=0), target(30, code=None)],
+        purchase_lists=[line(code=0), line(code=None), line(code=2)],
+    )
+    targets = sources.buffer_targets.withColumn("copies", F.lit(5))
+    flags = sources.purchase_lists.withColumn("lines", F.lit(10))
+    width = (2 * 60_000 + 3 * 5 * 10 * 2) // 50
+    inputs = (targets, many(sources.stock_snapshots, 60_000), flags)
+    assert mart_slices(*inputs) == Slices(width, per_day=width)
+    assert mart_slices(*(frame.limit(0) for frame in inputs)) == Slices(1, 1)
